@@ -3,13 +3,23 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _FIELD_BYTES = 16
 
 
+def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A handful of rows as a DataFrame. Passed through Arrow, they need no Python worker to be read."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -47,3 +57,9 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     row_bytes = " + ".join([f"{_FIELD_BYTES * len(rows.columns)}L", *texts])
     size = rows.selectExpr(f"sum({row_bytes})").first()[0] or 0
     return F.broadcast(rows) if size <= limit_bytes else rows
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows before costly per-row work, if their source has too few partitions to use the cluster."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 < cores else rows

@@ -83,9 +83,8 @@ class RangeMatch:
 
         bounded = self._bounded(spans)
         tiled_slots = F.broadcast(self._finest_tiles(bounded))
-        routed = bounded.join(tiled_slots, "_slot", "left")
 
-        listed = self._listed_cells(routed.where("NOT _finest <=> 0"))
+        listed = self._listed_cells(bounded.join(tiled_slots.where("_finest = 0"), "_slot", "left_anti"))
         from_points = listed.join(self._locate(points), self._cell_key).where(self._holds)
 
         tiled_points = self._in_slots(points, tiled_slots).join(tiled_slots, "_slot")
@@ -96,7 +95,8 @@ class RangeMatch:
             .agg(*combined)
         )
         tiles = _enclosing_tiles(leaves).groupBy(self._tile_key).agg(*combined)
-        from_tiles = _covering_tiles(routed.where("_finest = 0 OR _long")).join(tiles, self._tile_key)
+        tiled_spans = bounded.join(tiled_slots, "_slot").where("_finest = 0 OR _long")
+        from_tiles = _covering_tiles(tiled_spans).join(tiles, self._tile_key)
 
         parts = [from_points.selectExpr(*columns, *values), from_tiles.selectExpr(*columns, *totals), spans]
         return union_all(parts).groupBy(columns).agg(*combined)

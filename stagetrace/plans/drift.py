@@ -11,7 +11,7 @@ from stagetrace.model import PRODUCT_KEY, STAGE_1
 from stagetrace.operators.frames import broadcast_if_small, join_null_safe
 from stagetrace.operators.ordered import OrderedGroups, min_so_far, sum_before, sum_so_far
 from stagetrace.operators.quantiles import median, rank_values
-from stagetrace.plans.products import process_intervals, summarize_stages
+from stagetrace.plans.products import first_stage_summaries
 from stagetrace.reports import report
 from stagetrace.sources.readings import TIME_ORDER, measure_values, while_running
 from stagetrace.sources.tables import PlantTables
@@ -131,8 +131,7 @@ def find_level_shifts(readings: DataFrame) -> DataFrame:
 @report
 def rolling_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creeping temperature and vibration: each product's recent level against its machine's history."""
-    intervals = process_intervals(spark, data_dir).where(f"process = '{STAGE_1.process}'")
-    return follow_drift(summarize_stages(intervals, PlantTables(spark, data_dir).readings(STAGE_1)))
+    return follow_drift(first_stage_summaries(spark, data_dir))
 
 
 @report

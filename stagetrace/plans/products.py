@@ -154,7 +154,7 @@ def _summary_columns(stage: Stage) -> dict[str, str]:
     return {name: f"max({only_for(stage, value)})" for name, value in columns.items()}
 
 
-def combine_stages(stage_totals: DataFrame) -> DataFrame:
+def combine_stages(stage_totals: DataFrame, **aggregates: str) -> DataFrame:
     """Put each product's completed stages side by side, given intervals with their reading totals.
 
     Stage 1 makes a product. Stage 2 joins it only on an equal, non-null serial and machine.
@@ -164,6 +164,7 @@ def combine_stages(stage_totals: DataFrame) -> DataFrame:
         **_summary_columns(STAGE_1),
         **_summary_columns(STAGE_2),
         has_disturbance="max(has_reason_flag = 1 OR coalesce(non_running, false))",
+        **aggregates,
     )
     products = completed(stage_totals).where(belongs).groupBy(*PRODUCT_KEY).agg(*columns)
     return products.where("process_1_start IS NOT NULL")
@@ -198,6 +199,12 @@ def stage_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_stages(process_intervals(spark, data_dir), PlantTables(spark, data_dir).readings())
 
 
+def first_stage_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stage summaries of stage 1, for which sensor B need not be read."""
+    intervals = process_intervals(spark, data_dir).where(f"process = '{STAGE_1.process}'")
+    return summarize_stages(intervals, PlantTables(spark, data_dir).readings(STAGE_1))
+
+
 @report
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per product with both stages' times, sensor statistics and a disturbance flag."""

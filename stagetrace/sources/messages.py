@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stagetrace.functions.clock import event_time, wire_time
 from stagetrace.model import PROCESS_EVENTS, STAGES, TOPICS, Topic, wire_name
@@ -66,6 +67,11 @@ def _is_no_number(field: str) -> str:
     return f"coalesce(_marked.{field}, _fields.{field}) NOT RLIKE '^[-0-9]'"
 
 
+def without_valid_payloads(records: DataFrame) -> DataFrame:
+    """Records made small enough to keep: only a rejected message still needs its text."""
+    return records.withColumn("payload", F.expr("IF(problem IS NULL, NULL, payload)"))
+
+
 def valid_rows(records: DataFrame, topic: Topic, *leading: str) -> DataFrame:
     """One topic's valid records, with its own columns after the `leading` ones."""
     return records.where(f"topic = '{topic.name}' AND problem IS NULL").selectExpr(*leading, *topic.columns)

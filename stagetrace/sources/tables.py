@@ -15,7 +15,7 @@ from stagetrace.sources.readings import to_events, to_readings
 MESSAGE_SCHEMA = "topic string, partition_no bigint, msg_offset bigint, arrived_at timestamp_ntz, payload string"
 
 # A backlog is worked off in micro-batches of about this size.
-BYTES_PER_BATCH = "64g"
+BYTES_PER_BATCH = 64 * 1024**3
 
 
 def _typed_schema(topic: Topic) -> str:

@@ -1,10 +1,13 @@
 """Working space on the storage that all executors share."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stagetrace.storage.files import Files, new_folder
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -23,10 +26,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return new_folder(f"{shared_folder(spark)}/{purpose}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them where they survive the loss of an executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold `rows` as a Parquet table in the shared folder for the length of the block.
+
+    Unlike with a checkpoint, Spark then knows their true size. It broadcasts them if they are small,
+    and so spares the large side of a join its shuffle.
+    """
+    folder = work_folder(spark, "staged")
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        Files(spark).remove_if_own(folder)
