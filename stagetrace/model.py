@@ -51,6 +51,7 @@ PROCESS_EVENTS = Topic(
     machine_column="equipment_id",
 )
 TOPICS = (SENSOR_A, SENSOR_B, PROCESS_EVENTS)
+TOPIC_NAMES = tuple(topic.name for topic in TOPICS)
 
 
 def wire_name(column: str) -> str:

@@ -71,17 +71,21 @@ class RangeMatch:
         return join_null_safe(self._locate(points), cells, self._cell_key, "left_anti", self._holds).drop("_cell")
 
     def totals(self, spans: DataFrame, points: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
-        """Each row of `spans`, which must all differ, with `totals` over its points; null if it has none.
+        """Each row of `spans`, which must all differ, with `totals` over its points; null if it has none."""
+        parts = self.partial_totals(spans, points, totals)
+        return union_all([parts, fence(spans)]).groupBy(spans.columns).agg(*combine_totals(totals))
+
+    def partial_totals(self, spans: DataFrame, points: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
+        """Any number of rows per span, whose `totals` combine to those over its points.
 
         The work grows with spans plus points, not with their pairs. The inside of a long span is
         answered from totals per tile. So are all spans of a crowded key, with tiles down to a millisecond.
         """
         columns = spans.columns
-        spans = fence(spans)
         values = [f"{total.value} AS {name}" for name, total in totals.items()]
         combined = combine_totals(totals)
 
-        bounded = self._bounded(spans)
+        bounded = self._bounded(fence(spans))
         tiled_slots = F.broadcast(self._finest_tiles(bounded))
 
         listed = self._listed_cells(bounded.join(tiled_slots.where("_finest = 0"), "_slot", "left_anti"))
@@ -98,8 +102,7 @@ class RangeMatch:
         tiled_spans = bounded.join(tiled_slots, "_slot").where("_finest = 0 OR _long")
         from_tiles = _covering_tiles(tiled_spans).join(tiles, self._tile_key)
 
-        parts = [from_points.selectExpr(*columns, *values), from_tiles.selectExpr(*columns, *totals), spans]
-        return union_all(parts).groupBy(columns).agg(*combined)
+        return from_points.selectExpr(*columns, *values).union(from_tiles.selectExpr(*columns, *totals))
 
     @property
     def _cell_key(self) -> list[str]:

@@ -62,6 +62,9 @@ _SIGNAL_KEY = ("equipment_id", "_serial", "_period")
 _PERIOD_BITS = 16
 _MOST_WATCHED_PERIODS = 8
 
+# A few time ranges in a filter let Parquet skip most of a day. Many would cost more than they save.
+_MOST_PUSHED_RANGES = 16
+
 
 def _period(time: str) -> str:
     """The number of the period, of about a minute, that holds `time`."""
@@ -92,7 +95,7 @@ class Tracker(ABC):
             self._intervals.commit(number, self._first_state(arrived, load.readings))
         elif self._intervals.version < number:
             with staged(self.spark, self._candidates(arrived, load)) as candidates:
-                self._intervals.commit(number, self._next_state(number, candidates, load.readings))
+                self._intervals.commit(number, self._next_state(candidates, load.readings))
         return self._result(self._intervals.written_by(number))
 
     @abstractmethod
@@ -100,8 +103,8 @@ class Tracker(ABC):
         """The state after the first load."""
 
     @abstractmethod
-    def _next_state(self, number: int, candidates: DataFrame, readings: DataFrame) -> DataFrame:
-        """The new state of those `candidates` that load `number` really changes."""
+    def _next_state(self, candidates: DataFrame, readings: DataFrame) -> DataFrame:
+        """The new state of those `candidates` that the load, which brought `readings`, really changes."""
 
     @abstractmethod
     def _result(self, state: DataFrame) -> DataFrame:
@@ -149,8 +152,11 @@ class Tracker(ABC):
                     AND has_reason_flag <=> former_reason_flag) AS revised""",
         )
 
-    def _readings_during(self, spans: DataFrame, start: str, end: str) -> DataFrame:
-        """The stored readings in the times that `spans` cover. Other days' folders are not even listed."""
+    def _readings_during(self, spans: DataFrame, start: str, end: str, up_to_load: int | None = None) -> DataFrame:
+        """The stored readings in the times that `spans` cover. Other days' folders are not even listed.
+
+        One row per calendar day is collected to find those times.
+        """
         per_day = spans.where(f"{start} <= {end}").groupBy(*named(day=date_of(start)))
         extents = per_day.agg(*named(first=f"string(min({start}))", last=f"string(max({end}))")).drop("day")
         ranges: list[list[str]] = []
@@ -167,9 +173,8 @@ class Tracker(ABC):
         inside = " OR ".join(
             f"sensor_time >= TIMESTAMP_NTZ '{first}' AND sensor_time <= TIMESTAMP_NTZ '{last}'" for first, last in ranges
         )
-        readings = self._readings.stored_rows(is_covered)
-        # A few ranges let Parquet skip most of a day. Many would cost more than they save.
-        return readings.where(inside) if 0 < len(ranges) <= 8 else readings
+        readings = self._readings.stored_rows(up_to_load, is_covered)
+        return readings.where(inside) if 0 < len(ranges) <= _MOST_PUSHED_RANGES else readings
 
 
 class SummaryTracker(Tracker):
@@ -185,7 +190,7 @@ class SummaryTracker(Tracker):
     def _first_state(self, intervals: DataFrame, readings: DataFrame) -> DataFrame:
         return self._watch_products(total_readings(intervals, readings).selectExpr("*", "true AS revised"))
 
-    def _next_state(self, number: int, candidates: DataFrame, readings: DataFrame) -> DataFrame:
+    def _next_state(self, candidates: DataFrame, readings: DataFrame) -> DataFrame:
         # An interval takes the new readings in all of its length, and old ones where it has grown.
         was_counted = "former_start <= former_end"
         uncounted = candidates.selectExpr(
@@ -196,20 +201,13 @@ class SummaryTracker(Tracker):
                 false, IF({was_counted}, {add_millis("former_end", 1)}, NULL), process_end
             ) AS (is_new, range_start, range_end)""",
         ).where("range_start <= range_end")
-        stored = self._readings_during(uncounted.where("NOT is_new"), "range_start", "range_end")
-        points = reading_points(readings, "true AS is_new").union(
-            reading_points(stored.where(f"_version < {number}"), "false AS is_new")
-        )
+        stored = self._readings_during(uncounted.where("NOT is_new"), "range_start", "range_end", self._intervals.version)
+        points = reading_points(readings, "true AS is_new").union(reading_points(stored, "false AS is_new"))
         match = RangeMatch((*READINGS_IN_INTERVAL.keys, "is_new"), "range_start", "range_end", at="sensor_time")
-        gains = match.totals(uncounted, points, READING_TOTALS).where("reading_count > 0")
-        stages = (
-            union_all([candidates, gains.selectExpr("*", "true AS revised")])
-            .groupBy(*INTERVAL_KEY)
-            .agg(
-                *named(**{name: f"max({name})" for name in ("process_start", "process_end", "has_reason_flag", "revised")}),
-                *combine_totals(READING_TOTALS),
-            )
-        )
+        gains = match.partial_totals(uncounted, points, READING_TOTALS).selectExpr("*", "true AS revised")
+        facts = {name: f"max({name})" for name in ("process_start", "process_end", "has_reason_flag", "revised")}
+        stages = union_all([candidates, gains]).groupBy(*INTERVAL_KEY)
+        stages = stages.agg(*named(**facts), *combine_totals(READING_TOTALS))
         return self._watch_products(stages)
 
     @staticmethod
@@ -235,7 +233,7 @@ class DetailTracker(Tracker):
     def _first_state(self, intervals: DataFrame, readings: DataFrame) -> DataFrame:
         return self._watch_intervals(intervals)
 
-    def _next_state(self, number: int, candidates: DataFrame, readings: DataFrame) -> DataFrame:
+    def _next_state(self, candidates: DataFrame, readings: DataFrame) -> DataFrame:
         points = readings.select(*READINGS_IN_INTERVAL.keys, "sensor_time")
         reached = READINGS_IN_INTERVAL.pairs(candidates.where("NOT revised"), points).drop("sensor_time").distinct()
         return self._watch_intervals(candidates.where("revised").unionByName(reached))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from stagetrace.functions import named
 from stagetrace.functions.clock import from_epoch_millis
-from stagetrace.functions.text import quote_text, whole_number
+from stagetrace.functions.text import quote_name, quote_text, whole_number
 from stagetrace.operators.json_objects import with_json_object
 from stagetrace.operators.ordered import ROW_NUMBER, OrderedGroups
 from stagetrace.reports import report
 from stagetrace.sources.tables import PlantTables
+from stagetrace.storage.iceberg import CATALOG_NAME, RestCatalog
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +48,27 @@ def list_entries(entries: DataFrame) -> DataFrame:
     return numbered.rows.selectExpr("row_no", *_ENTRY_COLUMNS)
 
 
+def plan_binding(entries: DataFrame, catalog_name: str, scheme: str = STORE_SCHEME) -> DataFrame:
+    """For each entry, its name in the remote catalog and the statement that registers it there, or why none can."""
+    namespace, name = (f"concat('`', replace({part}, '`', '``'), '`')" for part in FOLDER_KEY)
+
+    def as_literal(text: str) -> str:
+        return f"""concat("'", replace(replace({text}, r'\', r'\\'), "'", r"\'"), "'")"""
+
+    call = quote_text(f"CALL {quote_name(catalog_name)}.system.register_table(%s, %s)")
+    return entries.selectExpr("*", f"concat({namespace}, '.', {name}) AS local_name").selectExpr(
+        *ENTRY_KEY,
+        f"concat({quote_text(quote_name(catalog_name))}, '.', local_name) AS identifier",
+        f"""CASE
+            WHEN iceberg_type = 'VIEW' THEN 'view'
+            WHEN metadata_location IS NULL THEN 'no_metadata'
+            WHEN NOT startswith(metadata_location, {quote_text(scheme)}) THEN 'outside_store'
+        END AS obstacle""",
+        f"""IF(obstacle IS NULL, format_string({call}, {as_literal("local_name")}, {as_literal("metadata_location")}), NULL)
+            AS register_statement""",
+    )
+
+
 def _parse_metadata(files: DataFrame) -> DataFrame:
     """Bodies are parsed where they are read, so that no join has to shuffle their text."""
     return with_json_object(files, "metadata", "body", _METADATA_FIELDS).select("metadata_location", "metadata")
@@ -212,6 +234,16 @@ def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_entries(PlantTables(spark, data_dir).read("catalog_entries"))
 
 
+@report
+def remote_catalog_binding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach the catalog in `spark.stagetrace.catalog.*`, if set, and say how each registered table joins it."""
+    catalog = RestCatalog.from_session(spark)
+    if catalog is not None:
+        catalog.attach()
+    binding = plan_binding(PlantTables(spark, data_dir).read("catalog_entries"), CATALOG_NAME)
+    return binding.withColumn("catalog_attached", F.lit(catalog is not None))
+
+
 @report
 def snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current snapshot of every metadata file, tolerating bad JSON."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagetrace.functions.clock import event_time, wire_time
-from stagetrace.model import PROCESS_EVENTS, STAGES, TOPICS, Topic, wire_name
+from stagetrace.model import PROCESS_EVENTS, STAGES, TOPIC_NAMES, TOPICS, Topic, wire_name
 from stagetrace.operators.frames import union_all
 from stagetrace.operators.json_objects import with_json_object
 from stagetrace.sources.readings import to_events, to_readings
@@ -39,7 +39,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         *messages.columns,
         *(f"try_cast(_fields.{wire_name(column)} AS {kind}) AS {column}" for column, kind in _COLUMN_TYPES.items()),
         f"""CASE
-            WHEN topic NOT IN {tuple(topic.name for topic in TOPICS)} THEN 'unknown_topic'
+            WHEN topic NOT IN {TOPIC_NAMES} THEN 'unknown_topic'
             WHEN payload IS NULL OR payload = '' THEN 'empty'
             WHEN _fields IS NULL THEN 'not_an_object'
             {bad_measures}
@@ -126,3 +126,12 @@ class Load:
 
     def where(self, condition: str) -> Self:
         return type(self)(self.events.where(condition), self.readings.where(condition))
+
+
+def decode_load(messages: DataFrame) -> Load:
+    """The events and readings in `messages`, each parsed by its own topic's branch. The offset serves as `msg_id`."""
+
+    def typed(topic: Topic) -> DataFrame:
+        return valid_rows(decode_messages(messages.where(f"topic = '{topic.name}'")), topic, "msg_offset AS msg_id")
+
+    return Load(to_events(typed(PROCESS_EVENTS)), union_all(to_readings(typed(stage.topic), stage) for stage in STAGES))

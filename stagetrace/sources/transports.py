@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from stagetrace.model import TOPICS
+from stagetrace.model import TOPIC_NAMES
 from stagetrace.operators.frames import union_all
 from stagetrace.sources.tables import BYTES_PER_BATCH, MESSAGE_SCHEMA
 
-_TOPIC_NAMES = tuple(topic.name for topic in TOPICS)
 _OFFSETS_PER_BATCH = 200_000_000
 
+BROKERS_SETTING = "spark.stagetrace.brokers"
+
 
 class Transport(Protocol):
     def scan(self) -> DataFrame:
@@ -55,7 +56,7 @@ class KafkaTopics:
     @property
     def _reading(self) -> dict[str, str]:
         return {
-            "subscribe": ",".join(_TOPIC_NAMES),
+            "subscribe": ",".join(TOPIC_NAMES),
             "startingOffsets": "earliest",
             # Splits offset ranges, so that a topic with few or uneven partitions still uses every core.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
@@ -89,7 +90,7 @@ class JsonLineTopics:
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> Self:
         """The folders in `root` that are named after the topics."""
-        return cls(spark, {topic: f"{root}/{topic}" for topic in _TOPIC_NAMES})
+        return cls(spark, {topic: f"{root}/{topic}" for topic in TOPIC_NAMES})
 
     def scan(self) -> DataFrame:
         return self._read(self.spark.read)

@@ -42,6 +42,12 @@ class Catalog(Protocol):
     def open_table(self, namespace: str, name: str) -> Table:
         """The table as its last writer left it. Raises `TableNotFoundError`."""
 
+    def tables(self) -> list[tuple[str, str]]:
+        """The namespace and name of every table."""
+
+    def attach(self) -> None:
+        """Make every table reachable from the session's SQL."""
+
 
 def list_tables(spark: SparkSession, namespace: str) -> list[str]:
     """The tables and views in a namespace, which may start with its catalog; none if it is missing."""
@@ -130,8 +136,11 @@ class Warehouse:
             raise TableNotFoundError(namespace, name, [table for space, table in self.tables() if space == namespace])
         return self._register(namespace, name, location, TableSpec(**self._files.read_json(f"{location}/table.json")))
 
+    def attach(self) -> None:
+        for namespace, name in self.tables():
+            self.open_table(namespace, name)
+
     def tables(self) -> list[tuple[str, str]]:
-        """The namespace and name of every table."""
         return [
             (namespace, name)
             for namespace in filter(_PLAIN_NAME.fullmatch, self._files.names(self.root))

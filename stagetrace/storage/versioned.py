@@ -103,7 +103,7 @@ class VersionedTable:
 
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows as of `version` (by default the current one); with `only`, just those of its keys."""
-        segments = (self._head if version is None else self._find(version)).segments
+        segments = self._find(version).segments
 
         def scan(chosen: Sequence[Segment]) -> DataFrame:
             rows = self._scan(chosen)
@@ -113,9 +113,9 @@ class VersionedTable:
             return scan(segments).where("NOT _removed").selectExpr(*self.columns)
         return self.spark.sql(self._newest_rows("{rows}", "{later}"), rows=scan(segments), later=scan(segments[1:]))
 
-    def stored_rows(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
-        """All rows with their `_version`, superseded or not, from the partitions that are `wanted`."""
-        return self._scan(self._head.segments, wanted).where("NOT _removed").drop("_removed")
+    def stored_rows(self, version: int | None = None, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        """All rows as of `version` with their `_version`, superseded or not, from the `wanted` partitions."""
+        return self._scan(self._find(version).segments, wanted).where("NOT _removed").drop("_removed")
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that the commit of `version` brought."""
@@ -225,8 +225,8 @@ class VersionedTable:
         names = {int(name.partition(".")[0]): name for name in self._files.names(f"{self.location}/commits")}
         return {version: name for version, name in names.items() if self._head.oldest_version <= version}
 
-    def _find(self, version: int) -> Commit:
-        if version == self.version:
+    def _find(self, version: int | None) -> Commit:
+        if version in (None, self.version):
             return self._head
         records = self._records()
         if version not in records:

@@ -27,6 +27,7 @@ from stagetrace.sources.messages import (
 from stagetrace.sources.tables import MESSAGE_SCHEMA, PlantTables
 from stagetrace.storage.catalog import Catalog, Table, Warehouse
 from stagetrace.storage.files import Files
+from stagetrace.storage.iceberg import RestCatalog
 from stagetrace.storage.scratch import staged, work_folder
 from stagetrace.storage.versioned import TableSpec, VersionedTable
 from stagetrace.streaming.runtime import COMMIT_INTERVAL, UNTIL_DRAINED, Job, for_each_batch
@@ -39,6 +40,11 @@ _COUNTS_TABLE = TableSpec(
 )
 
 
+def default_catalog(spark: SparkSession, home: str) -> Catalog:
+    """The remote catalog if the session names one, otherwise a Parquet warehouse under `home`."""
+    return RestCatalog.from_session(spark) or Warehouse(spark, f"{home}/warehouse")
+
+
 def quarantine_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The messages that the job in `folder` has set aside."""
     return VersionedTable(spark, f"{folder}/quarantine", TableSpec(f"{MESSAGE_SCHEMA}, problem string"))
@@ -75,8 +81,8 @@ class JobRunner:
     """Runs one job at a time and keeps each submission's checkpoint and state under `home`.
 
     `detail` and `summary` print up to `printed_rows` of the rows that each batch adds or changes, and keep
-    all of them as versions of a table of their own. `table` keeps the summary in `catalog`, by default a
-    Parquet warehouse under `home`.
+    all of them as versions of a table of their own. `table` keeps the summary in `catalog`, or else in
+    the `default_catalog`.
     """
 
     spark: SparkSession
@@ -89,6 +95,7 @@ class JobRunner:
     printed_rows: int = 20
     job: Job | None = field(default=None, init=False)
     folder: str | None = field(default=None, init=False)
+    _runs_at_start: int = field(default=0, init=False)
 
     def submit(self, name: str, stream: DataFrame) -> Job:
         """Stop the running job and start `name` from the earliest message, with a new, empty table."""
@@ -114,6 +121,10 @@ class JobRunner:
             self.job.query.stop()
             self.job = None
 
+    def is_superseded(self) -> bool:
+        """Whether another runner, in any process, has submitted a job here since this one started."""
+        return len(self._runs()) > self._runs_at_start
+
     def _runs(self) -> list[str]:
         return Files(self.spark).names(f"{self.home}/runs")
 
@@ -126,14 +137,14 @@ class JobRunner:
             if name != "table" and self.printed_rows:
                 _print_changes(f"{name}, batch {number}", table.written_by(number), self.printed_rows)
 
-        self.folder = folder
+        self.folder, self._runs_at_start = folder, len(self._runs())
         self.job = Job(for_each_load(stream, deliver, folder, self.every, self.strict), table.read)
         return self.job
 
     def _table(self, name: str, folder: str) -> Table:
         if name != "table":
             return VersionedTable(self.spark, f"{folder}/output", DETAIL_TABLE if name == "detail" else SUMMARY_TABLE)
-        catalog = self.catalog or Warehouse(self.spark, f"{self.home}/warehouse")
+        catalog = self.catalog or default_catalog(self.spark, self.home)
         if "checkpoint" in Files(self.spark).names(folder):
             return catalog.open_table(self.namespace, self.table_name)
         return catalog.create_table(self.namespace, self.table_name, SUMMARY_TABLE)
