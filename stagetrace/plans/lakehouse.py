@@ -50,22 +50,22 @@ def list_entries(entries: DataFrame) -> DataFrame:
 
 def plan_binding(entries: DataFrame, catalog_name: str, scheme: str = STORE_SCHEME) -> DataFrame:
     """For each entry, its name in the remote catalog and the statement that registers it there, or why none can."""
-    namespace, name = (f"concat('`', replace({part}, '`', '``'), '`')" for part in FOLDER_KEY)
-
-    def as_literal(text: str) -> str:
-        return f"""concat("'", replace(replace({text}, r'\', r'\\'), "'", r"\'"), "'")"""
-
-    call = quote_text(f"CALL {quote_name(catalog_name)}.system.register_table(%s, %s)")
-    return entries.selectExpr("*", f"concat({namespace}, '.', {name}) AS local_name").selectExpr(
-        *ENTRY_KEY,
-        f"concat({quote_text(quote_name(catalog_name))}, '.', local_name) AS identifier",
+    catalog = quote_name(catalog_name)
+    name = F.concat_ws(".", *(F.format_string("`%s`", F.regexp_replace(part, "`", "``")) for part in FOLDER_KEY))
+    arguments = (F.regexp_replace(text, r"['\\]", r"\\$0") for text in (name, "metadata_location"))
+    obstacle = F.expr(
         f"""CASE
             WHEN iceberg_type = 'VIEW' THEN 'view'
             WHEN metadata_location IS NULL THEN 'no_metadata'
             WHEN NOT startswith(metadata_location, {quote_text(scheme)}) THEN 'outside_store'
-        END AS obstacle""",
-        f"""IF(obstacle IS NULL, format_string({call}, {as_literal("local_name")}, {as_literal("metadata_location")}), NULL)
-            AS register_statement""",
+        END"""
+    )
+    statement = F.format_string(f"CALL {catalog}.system.register_table('%s', '%s')", *arguments)
+    return entries.select(
+        *ENTRY_KEY,
+        F.concat(F.lit(f"{catalog}."), name).alias("identifier"),
+        obstacle.alias("obstacle"),
+        F.when(obstacle.isNull(), statement).alias("register_statement"),
     )
 
 
