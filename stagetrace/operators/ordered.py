@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -76,7 +76,8 @@ class OrderedGroups:
     _chunked: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    _cuts: Column | None
+    _cuts: Column | None = None
+    _cut_group_hashes: frozenset[int] = frozenset()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: int | None = None) -> Self:
@@ -88,21 +89,23 @@ class OrderedGroups:
         chunks = min(chunks or _CHUNKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, MOST_CHUNKS)
         positions = rows.selectExpr(*keys, *order)
         found = _choose_cuts(positions, keys, order, chunks)
-        chunked = rows.selectExpr("*", "0 AS _chunk")
         if not found:
-            return cls(chunked, tuple(keys), tuple(order), None)
+            return cls(rows.selectExpr("*", f"{_hash(keys)} AS _group_hash", "0 AS _chunk"), tuple(keys), tuple(order))
 
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(found)}]"), ArrayType(positions.schema), _EXACT_JSON))
-        chunk, position = F.col("_chunk"), F.struct(*keys, *order)
+        listed = F.lit(f"[{','.join(cut.position for cut in found)}]")
+        cuts = F.sort_array(F.from_json(listed, ArrayType(positions.schema), _EXACT_JSON))
+        chunked = rows.selectExpr("*", f"struct({', '.join(positions.columns)}) AS _position", "0 AS _chunk")
+        chunk, position = F.col("_chunk"), F.col("_position")
         # A row's chunk is the number of cuts before it, found one binary digit at a time.
         for digit in reversed(range(len(found).bit_length())):
             is_further = F.get(cuts, chunk + (2**digit - 1)) < position
             chunked = chunked.withColumn("_chunk", F.when(is_further, chunk + 2**digit).otherwise(chunk))
-        return cls(fence(chunked, "_chunk"), tuple(keys), tuple(order), cuts)
+        chunked = fence(chunked, "_chunk").selectExpr("* EXCEPT (_position)", f"{_hash(keys)} AS _group_hash")
+        return cls(chunked, tuple(keys), tuple(order), cuts, frozenset(cut.group_hash for cut in found))
 
     @property
     def rows(self) -> DataFrame:
-        return self._chunked.drop("_chunk")
+        return self._chunked.drop("_group_hash", "_chunk")
 
     def with_previous(self) -> Self:
         """Add the struct `previous` with the `order` columns of the row before; null for a group's first row."""
@@ -137,7 +140,7 @@ class OrderedGroups:
         Rows are numbered and dealt into blocks, each with a copy of the rows just outside it.
         """
         if self._cuts is None:
-            return self._chunked.withColumns(dict(columns(self._in_chunk))).drop("_chunk")
+            return replace(self, _chunked=self._chunked.withColumns(dict(columns(self._in_chunk)))).rows
         blocks = f"sequence((_row - {after}) div {_BLOCK_ROWS}, (_row + {before}) div {_BLOCK_ROWS})"
         dealt = self.scan(_row=ROW_NUMBER).rows.selectExpr("*", f"explode({blocks}) AS _block")
         windowed = dealt.withColumns(dict(columns(Window.partitionBy("_block", *self.keys).orderBy("_row"))))
@@ -145,7 +148,8 @@ class OrderedGroups:
 
     @property
     def _in_chunk(self) -> WindowSpec:
-        return Window.partitionBy("_chunk", *self.keys).orderBy(*self.order)
+        """The hash comes first because Spark sorts fastest by a leading number that tells rows apart."""
+        return Window.partitionBy("_group_hash", "_chunk", *self.keys).orderBy(*self.order)
 
     def _cut(self, offset: int) -> Column:
         """The cut that ends the row's chunk (0) or the chunk before it (-1)."""
@@ -159,7 +163,9 @@ class OrderedGroups:
 
     def _carries(self, scans: Mapping[str, Scan]) -> DataFrame:
         """What each chunk of a cut group takes over from the others: at most two rows per cut."""
-        beside_cut = self._chunked.where(self._in_group(self._cut(-1)) | self._in_group(self._cut(0)))
+        # The first condition follows from the second. It is there because it can be tested right after the scan.
+        cut_groups = self._chunked.where(f"_group_hash IN ({', '.join(map(str, sorted(self._cut_group_hashes)))})")
+        beside_cut = cut_groups.where(self._in_group(self._cut(-1)) | self._in_group(self._cut(0)))
         totals = beside_cut.groupBy("_chunk", *self.keys).agg(
             *named(**{name: f"{scan.aggregate}({scan.value})" for name, scan in scans.items()})
         )
@@ -171,9 +177,15 @@ class OrderedGroups:
         return totals.withColumns(carries).drop(*scans)
 
 
-def _choose_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: int) -> list[str]:
-    """About `chunks` evenly spaced rows at most, as JSON. A group smaller than a chunk gets none."""
+def _hash(keys: Sequence[str]) -> str:
+    return f"hash({', '.join(keys)})" if keys else "0"
+
+
+def _choose_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: int) -> list[Row]:
+    """Up to about `chunks` evenly spaced positions, as JSON. A group smaller than a chunk gets none."""
     share = min(1.0, chunks * _PROBES_PER_CHUNK / max(positions.count(), 1))
     probe_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    probes = positions.sample(share, seed=0).select(F.to_json(F.struct("*"), _EXACT_JSON), probe_no.alias("_probe"))
-    return [row[0] for row in probes.where(f"pmod(_probe, {_PROBES_PER_CHUNK}) = 0").collect()]
+    probes = positions.sample(share, seed=0).select(
+        F.to_json(F.struct("*"), _EXACT_JSON).alias("position"), *named(group_hash=_hash(keys)), probe_no.alias("probe_no")
+    )
+    return probes.where(f"pmod(probe_no, {_PROBES_PER_CHUNK}) = 0").collect()

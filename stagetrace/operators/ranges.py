@@ -58,7 +58,7 @@ class RangeMatch:
     end: str
     at: str
     cell_bits: int = 14
-    crowd: int = 256
+    crowd: int = 64
 
     def pairs(self, spans: DataFrame, points: DataFrame) -> DataFrame:
         """One row per span and point inside it, with the columns of both."""

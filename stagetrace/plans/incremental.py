@@ -89,6 +89,8 @@ class Tracker(ABC):
 
     def apply(self, number: int, load: Load) -> DataFrame:
         """Take in `load` and return the result rows that it adds or revises."""
+        if number > self._intervals.version + 1:
+            raise ValueError(f"Load {number} cannot be applied before load {self._intervals.version + 1}.")
         self._readings.commit(number, placed(load.readings))
         arrived = pair_events(load.events.where(IS_KNOWN_STAGE))
         if self._intervals.version == 0:

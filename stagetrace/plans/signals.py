@@ -9,7 +9,7 @@ from stagetrace.operators.ordered import OrderedGroups, max_so_far, sum_so_far
 from stagetrace.operators.quantiles import median, rank_values
 from stagetrace.plans.products import READINGS_IN_INTERVAL, completed, process_intervals
 from stagetrace.reports import report
-from stagetrace.sources.readings import TIME_ORDER, measure_values, placed
+from stagetrace.sources.readings import TIME_ORDER, measure_name, measure_values, placed
 from stagetrace.sources.tables import PlantTables
 from stagetrace.storage.scratch import checkpoint
 
@@ -118,13 +118,13 @@ def profile_stages(intervals: DataFrame, readings: DataFrame) -> DataFrame:
 
 def estimate_ranges(readings: DataFrame) -> DataFrame:
     """Estimated 1st, 50th and 99th percentiles per machine, measure and status, from mergeable sketches."""
-    quantiles = f"percentile_approx(value, array(0.01, 0.5, 0.99), {_QUANTILE_ACCURACY})"
-    return (
-        measure_values(readings)
-        .groupBy("equipment_id", "measure", "status")
-        .agg(*named(value_count="count(*)", quantiles=quantiles))
-        .selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p01", "quantiles[1] AS p50", "quantiles[2] AS p99")
+    groups = readings.groupBy("equipment_id", "process", "status").agg(
+        *named(**{f"count_{n}": f"count(value_{n})" for n in (1, 2)}),
+        *named(**{f"q_{n}": f"percentile_approx(value_{n}, array(0.01, 0.5, 0.99), {_QUANTILE_ACCURACY})" for n in (1, 2)}),
     )
+    measures = ", ".join(f"{measure_name(n)}, status, count_{n}, q_{n}[0], q_{n}[1], q_{n}[2]" for n in (1, 2))
+    stacked = groups.selectExpr("equipment_id", f"stack(2, {measures}) AS (measure, status, value_count, p01, p50, p99)")
+    return stacked.where("value_count > 0")
 
 
 @report

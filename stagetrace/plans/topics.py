@@ -12,10 +12,10 @@ from stagetrace.operators.ordered import OrderedGroups, max_before
 from stagetrace.reports import report
 from stagetrace.sources.messages import (
     decode_messages,
+    decode_valid,
     encode_messages,
     fail_on_rejected,
     rejected_messages,
-    valid_rows,
 )
 from stagetrace.sources.tables import PlantTables
 from stagetrace.sources.transports import JsonLineTopics
@@ -24,8 +24,7 @@ from stagetrace.storage.scratch import work_folder
 
 def decode_topic(messages: DataFrame, topic: Topic) -> DataFrame:
     """One topic's valid messages as typed rows with their position and `event_time`."""
-    records = decode_messages(messages.where(f"topic = '{topic.name}'"))
-    typed = valid_rows(records, topic, "partition_no", "msg_offset")
+    typed = decode_valid(messages, topic, "partition_no", "msg_offset")
     return typed.selectExpr("*", f"{event_time(topic.time_column)} AS event_time")
 
 

@@ -5,7 +5,7 @@ columns of all three topics side by side, so that one pass and one stream serve
 `problem` says why the message was rejected, and is null for a valid one.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,33 +13,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagetrace.functions.clock import event_time, wire_time
-from stagetrace.model import PROCESS_EVENTS, STAGES, TOPIC_NAMES, TOPICS, Topic, wire_name
+from stagetrace.model import PROCESS_EVENTS, STAGES, TOPICS, Topic, wire_name
 from stagetrace.operators.frames import union_all
 from stagetrace.operators.json_objects import with_json_object
 from stagetrace.sources.readings import to_events, to_readings
 
-_COLUMN_TYPES = {column: topic.column_type(column) for topic in TOPICS for column in topic.columns}
-_MEASURE_FIELDS = [wire_name(column) for topic in TOPICS for column in topic.measure_columns]
-
 
 class InvalidMessageError(ValueError):
     """Raised in strict mode for a message that does not fit its topic's layout."""
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the typed columns and `problem` to every message. Works on streams too."""
-    fields = with_json_object(messages, "_fields", "payload", _as_text(map(wire_name, _COLUMN_TYPES)))
-    measured = _with_quotes_marked(fields)
+def decode_messages(messages: DataFrame, topics: Sequence[Topic] = TOPICS) -> DataFrame:
+    """Add the typed columns of `topics` and `problem` to every message. Works on streams too."""
+    types = {column: topic.column_type(column) for topic in topics for column in topic.columns}
+    measures = {wire_name(column): topic.name for topic in topics for column in topic.measure_columns}
+    parsed = with_json_object(messages, "_fields", "payload", _as_text(map(wire_name, types)))
+    if measures:
+        parsed = _with_quotes_marked(parsed, list(measures))
     bad_measures = " ".join(
-        f"WHEN topic = '{topic.name}' AND {_is_no_number(wire_name(column))} THEN 'bad_measure'"
-        for topic in TOPICS
-        for column in topic.measure_columns
+        f"WHEN topic = '{topic}' AND {_is_no_number(field)} THEN 'bad_measure'" for field, topic in measures.items()
     )
-    return measured.selectExpr(
+    return parsed.selectExpr(
         *messages.columns,
-        *(f"try_cast(_fields.{wire_name(column)} AS {kind}) AS {column}" for column, kind in _COLUMN_TYPES.items()),
+        *(f"try_cast(_fields.{wire_name(column)} AS {kind}) AS {column}" for column, kind in types.items()),
         f"""CASE
-            WHEN topic NOT IN {TOPIC_NAMES} THEN 'unknown_topic'
+            WHEN topic NOT IN ({", ".join(repr(topic.name) for topic in topics)}) THEN 'unknown_topic'
             WHEN payload IS NULL OR payload = '' THEN 'empty'
             WHEN _fields IS NULL THEN 'not_an_object'
             {bad_measures}
@@ -51,16 +49,17 @@ def _as_text(fields: Iterable[str]) -> str:
     return ", ".join(f"{field} string" for field in fields)
 
 
-def _with_quotes_marked(messages: DataFrame) -> DataFrame:
+def _with_quotes_marked(parsed: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add `_marked`: the measures, with a `~` before any number that was written in quotes.
 
-    Read as text, 1.5 and "1.5" look alike. Only the few payloads that may quote a measure are parsed
-    this second time; `_marked` is null for the others.
+    Read as text, 1.5 and "1.5" look alike. Only the few payloads that hold a measure's text in quotes,
+    or an escape that could hide it, are parsed this second time; `_marked` is null for the others.
     """
-    may_quote = rf"""payload RLIKE r'"(?:{"|".join(_MEASURE_FIELDS)})"\s*:\s*"' OR contains(payload, r'\u00')"""
+    signs = [r"'\\'", *(f"""concat('"', _fields.{field}, '"')""" for field in measures)]
+    may_quote = " OR ".join(f"contains(payload, {sign})" for sign in signs)
     marked = r"""regexp_replace(payload, r'"(?=[-0-9\\])', '"~')"""
-    suspects = messages.selectExpr("*", f"IF({may_quote}, {marked}, NULL) AS _marked_payload")
-    return with_json_object(suspects, "_marked", "_marked_payload", _as_text(_MEASURE_FIELDS))
+    suspects = parsed.selectExpr("*", f"IF({may_quote}, {marked}, NULL) AS _marked_payload")
+    return with_json_object(suspects, "_marked", "_marked_payload", _as_text(measures))
 
 
 def _is_no_number(field: str) -> str:
@@ -77,9 +76,14 @@ def valid_rows(records: DataFrame, topic: Topic, *leading: str) -> DataFrame:
     return records.where(f"topic = '{topic.name}' AND problem IS NULL").selectExpr(*leading, *topic.columns)
 
 
+def decode_valid(messages: DataFrame, topic: Topic, *leading: str) -> DataFrame:
+    """Like `valid_rows`, straight from messages. Those of other topics are not parsed."""
+    return valid_rows(decode_messages(messages.where(f"topic = '{topic.name}'"), [topic]), topic, *leading)
+
+
 def rejected_messages(records: DataFrame) -> DataFrame:
     """The invalid messages, unchanged, each with its `problem`."""
-    return records.where("problem IS NOT NULL").drop(*_COLUMN_TYPES)
+    return records.where("problem IS NOT NULL").drop(*(column for topic in TOPICS for column in topic.columns))
 
 
 def fail_on_rejected(rejected: DataFrame) -> None:
@@ -129,9 +133,6 @@ class Load:
 
 
 def decode_load(messages: DataFrame) -> Load:
-    """The events and readings in `messages`, each parsed by its own topic's branch. The offset serves as `msg_id`."""
-
-    def typed(topic: Topic) -> DataFrame:
-        return valid_rows(decode_messages(messages.where(f"topic = '{topic.name}'")), topic, "msg_offset AS msg_id")
-
-    return Load(to_events(typed(PROCESS_EVENTS)), union_all(to_readings(typed(stage.topic), stage) for stage in STAGES))
+    """The valid events and readings in `messages`. A reading's offset serves as its `msg_id`."""
+    readings = (to_readings(decode_valid(messages, stage.topic, "msg_offset AS msg_id"), stage) for stage in STAGES)
+    return Load(to_events(decode_valid(messages, PROCESS_EVENTS)), union_all(readings))

@@ -79,5 +79,7 @@ def test_a_load_touches_only_its_products_and_days(spark, tmp_path):
     for file in spoilt:
         file.write_text("not parquet")
     assert len(spoilt) == 2
+    with pytest.raises(ValueError, match="before load 2"):
+        tracker.apply(3, second)
     revised = tracker.apply(2, second).select(*PRODUCT_KEY, "avg_temp_a", "cnt_sensor_a")
     assert_same_rows(revised, [("late reading", "m1", 31.0, 2), ("late end", "m1", 35.0, 2)])

@@ -36,6 +36,7 @@ PROBLEMS = {
     '{"value_temp" :\n"-2"}': "bad_measure",
     '{"value_temp": "NaN"}': "bad_measure",
     '{"value_temp": ""}': "bad_measure",
+    r'{"value_temp": "1\n"}': "bad_measure",
     r'{"value_temp": "\u0031"}': "bad_measure",
     r'{"value\u005ftemp": "1"}': "bad_measure",
     '{"value_vibration": [1]}': "bad_measure",
@@ -43,6 +44,7 @@ PROBLEMS = {
     '{"value_temp": 3, "value_temp": "3"}': "bad_measure",
     '{"value_temp": "ERR", "value_temp": 3}': None,
     '{"value_temp": null, "Value_Temp": "x", "pressure": "x", "nested": {"value_temp": "1"}}': None,
+    '{"value_temp": 7, "unit": "7"}': None,
     "{}": None,
 }
 

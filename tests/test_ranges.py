@@ -75,3 +75,21 @@ def test_totals_do_not_form_the_pairs_of_a_crowded_key(spark):
     )
     points = spark.range(100_000).selectExpr("'busy' AS key", f"{from_epoch_millis('id')} AS time")
     assert_same_rows(MATCH.totals(spans, points, {"points": POINT_COUNT}).groupBy("points").count(), [(50_000, count)])
+
+
+def test_a_cell_full_of_copies_is_split_over_tasks(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    spans = session.range(1000).selectExpr(
+        "'busy' AS key", f"{from_epoch_millis('id * 10000')} AS first", f"{from_epoch_millis('id * 10000 + 99')} AS last"
+    )
+    points = session.range(100_000).selectExpr(
+        "'busy' AS key", f"{from_epoch_millis('IF(id < 1000, id * 10000, 0)')} AS time", "id AS point_no"
+    )
+    totals = MATCH.totals(spans, points, TOTALS)
+    assert max(row.points for row in totals.collect()) == 99_001
+    totals.explain()
+    assert "skew=true" in capsys.readouterr().out
