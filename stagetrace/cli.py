@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stagetrace.model import STAGE_1
 from stagetrace.operators.frames import literal_frame
 from stagetrace.plans import dashboard, lakehouse, stored, topics
+from stagetrace.plans.history import change_feed, commit_history
 from stagetrace.reports import all_reports
 from stagetrace.session import build_session
 from stagetrace.sources import object_store
@@ -72,7 +73,8 @@ def backfill(spark: SparkSession, options: Options) -> DataFrame:
     """Rebuild the stored summary from all messages in one batch."""
     messages, catalog = _transport(spark, options).scan(), default_catalog(spark, options.home)
     quarantine = new_folder(f"{options.home}/quarantine/backfill")
-    return stored.backfill_summary(messages, catalog, options.namespace, options.table, quarantine, options.strict).read()
+    table = stored.backfill_summary(messages, catalog, options.namespace, options.table, quarantine, options.strict)
+    return table.read()
 
 
 def read(spark: SparkSession, options: Options) -> DataFrame:
@@ -91,13 +93,13 @@ def history(spark: SparkSession, options: Options) -> DataFrame:
     """List the stored summary's commits."""
     table = _table(spark, options)
     if isinstance(table, VersionedTable):
-        return stored.commit_history(table)
+        return commit_history(table)
     return table.history().join(table.snapshots().drop("parent_id"), "snapshot_id", "left")
 
 
 def changes(spark: SparkSession, options: Options) -> DataFrame:
     """List the products that each commit inserted or revised."""
-    return stored.change_feed(_warehouse_table(spark, options))
+    return change_feed(_warehouse_table(spark, options))
 
 
 def compact(spark: SparkSession, options: Options) -> None:
@@ -201,14 +203,14 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, *parents: argparse.ArgumentParser, **settings) -> argparse.ArgumentParser:
-        text = command.__doc__
-        added = commands.add_parser(command.__name__, parents=[*parents, common], help=text, description=text, **settings)
+        name, text = command.__name__, command.__doc__
+        added = commands.add_parser(name, parents=[*parents, common], help=text, description=text, **settings)
         added.set_defaults(command=command)
         return added
 
     running = add(run, source, table, pace, strict)
     running.add_argument("job", type=str.lower, choices=JOB_NAMES)
-    running.add_argument("--resume", action="store_true", help="go on with the last submission instead of starting over")
+    running.add_argument("--resume", action="store_true", help="go on with the last submission; do not start over")
     add(monitor, source, table, pace).add_argument("view", choices=_MONITORS)
     add(backfill, source, table, strict)
     add(read, table).add_argument("--version", type=int)

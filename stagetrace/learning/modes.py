@@ -69,8 +69,8 @@ def _assign(points: DataFrame, centres: Mapping[str, _Centres]) -> DataFrame:
     """Add each point's nearest centre as `mode_no`, the lower one on a tie, and its squared `distance`."""
 
     def distances(own: _Centres) -> str:
-        unit_1, unit_2 = own.units
-        squares = (f"pow((value_1 - {x}D) / {unit_1}D, 2) + pow((value_2 - {y}D) / {unit_2}D, 2)" for x, y in own.points)
+        dx, dy = own.units
+        squares = (f"pow((value_1 - {x}D) / {dx}D, 2) + pow((value_2 - {y}D) / {dy}D, 2)" for x, y in own.points)
         return f"array({', '.join(squares)})"
 
     measured = points.where(points.sensor_type.isin(*centres)).selectExpr(
@@ -90,7 +90,7 @@ def _starting_centres(points: DataFrame, modes: int) -> dict[str, _Centres]:
     moments = points.groupBy("sensor_type").agg(
         *named(means="array(avg(value_1), avg(value_2))", spreads="array(stddev_pop(value_1), stddev_pop(value_2))")
     )
-    scales = {sensor: (means, tuple(spread or 1.0 for spread in spreads)) for sensor, means, spreads in moments.collect()}
+    scales = {row.sensor_type: (row.means, tuple(spread or 1.0 for spread in row.spreads)) for row in moments.collect()}
     if not scales:
         return {}
 

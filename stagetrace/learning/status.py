@@ -64,8 +64,8 @@ def _is_no_spike(profiles: Sequence[Row]) -> str:
 
 def _log_likelihood(profile: Row) -> str:
     prior = math.log(profile.readings) - sum(math.log(profile[measure].spread) for measure in _MEASURES)
-    misfit = " + ".join(f"log1p(pow({_deviations(profile, measure)}, 2) / {_DEGREES_OF_FREEDOM})" for measure in _MEASURES)
-    return f"{prior}D - {(_DEGREES_OF_FREEDOM + 1) / 2}D * ({misfit})"
+    misfits = (f"log1p(pow({_deviations(profile, measure)}, 2) / {_DEGREES_OF_FREEDOM})" for measure in _MEASURES)
+    return f"{prior}D - {(_DEGREES_OF_FREEDOM + 1) / 2}D * ({' + '.join(misfits)})"
 
 
 def _likeliest(profiles: Sequence[Row]) -> str:

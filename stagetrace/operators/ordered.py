@@ -186,6 +186,8 @@ def _choose_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str]
     share = min(1.0, chunks * _PROBES_PER_CHUNK / max(positions.count(), 1))
     probe_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     probes = positions.sample(share, seed=0).select(
-        F.to_json(F.struct("*"), _EXACT_JSON).alias("position"), *named(group_hash=_hash(keys)), probe_no.alias("probe_no")
+        F.to_json(F.struct("*"), _EXACT_JSON).alias("position"),
+        *named(group_hash=_hash(keys)),
+        probe_no.alias("probe_no"),
     )
     return probes.where(f"pmod(probe_no, {_PROBES_PER_CHUNK}) = 0").collect()

@@ -8,7 +8,7 @@ A span may be of any length, so a long one does not list its cells. Its inside i
 1, 16, 256, ... cells: at most 30 of each size, whether it lasts an hour or a century.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
@@ -75,13 +75,15 @@ class RangeMatch:
         parts = self.partial_totals(spans, points, totals)
         return union_all([parts, fence(spans)]).groupBy(spans.columns).agg(*combine_totals(totals))
 
-    def partial_totals(self, spans: DataFrame, points: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
-        """Any number of rows per span, whose `totals` combine to those over its points.
+    def partial_totals(
+        self, spans: DataFrame, points: DataFrame, totals: Mapping[str, Total], per: Sequence[str] = ()
+    ) -> DataFrame:
+        """Rows whose `totals` combine to those of each span, or of each span and value of the points' `per` columns.
 
         The work grows with spans plus points, not with their pairs. The inside of a long span is
         answered from totals per tile. So are all spans of a crowded key, with tiles down to a millisecond.
         """
-        columns = spans.columns
+        columns = [*spans.columns, *per]
         values = [f"{total.value} AS {name}" for name, total in totals.items()]
         combined = combine_totals(totals)
 
@@ -92,13 +94,13 @@ class RangeMatch:
         from_points = listed.join(self._locate(points), self._cell_key).where(self._holds)
 
         tiled_points = self._in_slots(points, tiled_slots).join(tiled_slots, "_slot")
+        leaf = f"shiftright({epoch_millis(self.at)}, _finest) AS _leaf"
         leaves = (
-            tiled_points.selectExpr(*self.keys, "_finest", f"shiftright({epoch_millis(self.at)}, _finest) AS _leaf", *values)
-            .transform(fence, "_leaf")
-            .groupBy("_leaf", "_finest", *self.keys)
+            fence(tiled_points.selectExpr(*self.keys, *per, "_finest", leaf, *values), "_leaf")
+            .groupBy("_leaf", "_finest", *self.keys, *per)
             .agg(*combined)
         )
-        tiles = _enclosing_tiles(leaves).groupBy(self._tile_key).agg(*combined)
+        tiles = _enclosing_tiles(leaves).groupBy(*self._tile_key, *per).agg(*combined)
         tiled_spans = bounded.join(tiled_slots, "_slot").where("_finest = 0 OR _long")
         from_tiles = _covering_tiles(tiled_spans).join(tiles, self._tile_key)
 

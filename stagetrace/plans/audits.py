@@ -127,13 +127,14 @@ def find_overlaps(intervals: DataFrame) -> DataFrame:
     Two intervals overlap if one starts inside the other, so the starts are matched as points. No pair
     is formed that is not in the result.
     """
+    match = replace(READINGS_IN_INTERVAL, at="overlap_start")
     spans = well_formed(intervals).selectExpr(*INTERVAL_KEY, "process_start", "process_end")
     starts = fence(spans).selectExpr(
-        "process", "equipment_id", "serial_no AS later_serial", "process_start AS overlap_start", "process_end AS later_end"
+        *match.keys, "serial_no AS later_serial", "process_start AS overlap_start", "process_end AS later_end"
     )
     # Inside an array, a null serial compares as less than any other.
     sorts_first = "array(serial_no) < array(later_serial)"
-    pairs = replace(READINGS_IN_INTERVAL, at="overlap_start").pairs(spans, starts)
+    pairs = match.pairs(spans, starts)
     return pairs.where(f"process_start < overlap_start OR {sorts_first}").selectExpr(
         "process",
         "equipment_id",

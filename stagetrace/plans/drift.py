@@ -90,7 +90,14 @@ def find_outliers(readings: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -
     spreads = _weighted_medians(distances, keys, "distance", "group_mad", group_median="max(group_median)")
     is_far = f"group_mad > 0 AND abs(value - group_median) > {deviations}D * group_mad"
     return join_null_safe(values, spreads, keys, condition=is_far).selectExpr(
-        "measure", "msg_id", "equipment_id", "status", "sensor_time", "value AS reading_value", "group_median", "group_mad"
+        "measure",
+        "msg_id",
+        "equipment_id",
+        "status",
+        "sensor_time",
+        "value AS reading_value",
+        "group_median",
+        "group_mad",
     )
 
 

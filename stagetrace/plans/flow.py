@@ -121,8 +121,8 @@ def estimate_serials(events: DataFrame, recent_days: int = 30) -> DataFrame:
         sketches.agg(*named(event_count="count(*)", sketch=f"hll_sketch_agg(xxhash64(serial_no), {_SKETCH_BITS})"))
     )
     to_date = OrderedGroups.of(daily, [], ["event_date"]).scan(to_date=_UNION_SO_FAR).rows
-    following_days = f"explode(sequence(event_date, date_add(event_date, {recent_days - 1}))) AS event_date"
-    recent = daily.selectExpr("sketch", following_days).groupBy("event_date").agg(*named(recent="hll_union_agg(sketch)"))
+    counts_on = f"explode(sequence(event_date, date_add(event_date, {recent_days - 1}))) AS event_date"
+    recent = daily.selectExpr("sketch", counts_on).groupBy("event_date").agg(*named(recent="hll_union_agg(sketch)"))
     return to_date.join(recent, "event_date").selectExpr(
         "event_date",
         "event_count",

@@ -173,7 +173,8 @@ class Tracker(ABC):
             return position < len(ranges) and ranges[position][0][: len(day)] <= day
 
         inside = " OR ".join(
-            f"sensor_time >= TIMESTAMP_NTZ '{first}' AND sensor_time <= TIMESTAMP_NTZ '{last}'" for first, last in ranges
+            f"sensor_time >= TIMESTAMP_NTZ '{first}' AND sensor_time <= TIMESTAMP_NTZ '{last}'"
+            for first, last in ranges
         )
         readings = self._readings.stored_rows(up_to_load, is_covered)
         return readings.where(inside) if 0 < len(ranges) <= _MOST_PUSHED_RANGES else readings
@@ -203,7 +204,8 @@ class SummaryTracker(Tracker):
                 false, IF({was_counted}, {add_millis("former_end", 1)}, NULL), process_end
             ) AS (is_new, range_start, range_end)""",
         ).where("range_start <= range_end")
-        stored = self._readings_during(uncounted.where("NOT is_new"), "range_start", "range_end", self._intervals.version)
+        growth = uncounted.where("NOT is_new")
+        stored = self._readings_during(growth, "range_start", "range_end", self._intervals.version)
         points = reading_points(readings, "true AS is_new").union(reading_points(stored, "false AS is_new"))
         match = RangeMatch((*READINGS_IN_INTERVAL.keys, "is_new"), "range_start", "range_end", at="sensor_time")
         gains = match.partial_totals(uncounted, points, READING_TOTALS).selectExpr("*", "true AS revised")

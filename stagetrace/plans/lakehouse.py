@@ -199,7 +199,8 @@ def take_inventory(objects: DataFrame, root: str = WAREHOUSE_ROOT) -> DataFrame:
 def find_orphans(entries: DataFrame, objects: DataFrame, root: str = WAREHOUSE_ROOT) -> DataFrame:
     """The objects that lie in no registered table's folder. Nothing is deleted."""
     orphans = locate_objects(objects, root).join(entries.select(*FOLDER_KEY).distinct(), list(FOLDER_KEY), "left_anti")
-    return orphans.selectExpr(*objects.columns, "IF(table_name IS NULL, 'outside_tables', 'unregistered_table') AS cause")
+    cause = "IF(table_name IS NULL, 'outside_tables', 'unregistered_table')"
+    return orphans.selectExpr(*objects.columns, f"{cause} AS cause")
 
 
 def list_table_objects(entries: DataFrame, objects: DataFrame, root: str = WAREHOUSE_ROOT) -> DataFrame:

@@ -47,12 +47,12 @@ SUMMARY_SCHEMA = (
 )
 
 
-def pair_events(events: DataFrame, **aggregates: str) -> DataFrame:
+def pair_events(events: DataFrame, *also_by: str, **aggregates: str) -> DataFrame:
     """One interval per serial, process and machine, from its earliest start to its latest end.
 
     Repeated events widen the interval. A bound without an event is null. Works on streams too.
     """
-    return events.groupBy(*INTERVAL_KEY).agg(
+    return events.groupBy(*INTERVAL_KEY, *also_by).agg(
         *named(
             process_start="min(IF(event_type = 'start', event_time, NULL))",
             process_end="max(IF(event_type = 'end', event_time, NULL))",
@@ -98,9 +98,8 @@ def attribute_readings(intervals: DataFrame, readings: DataFrame) -> DataFrame:
 
 def reading_points(readings: DataFrame, *carried: str) -> DataFrame:
     """Readings cut down, before any shuffle, to what `READING_TOTALS` needs."""
-    return readings.selectExpr(
-        "process", "equipment_id", "sensor_time", "value_1", "value_2", f"status <> '{RUNNING}' AS non_running", *carried
-    )
+    non_running = f"status <> '{RUNNING}' AS non_running"
+    return readings.selectExpr("process", "equipment_id", "sensor_time", "value_1", "value_2", non_running, *carried)
 
 
 def total_readings(intervals: DataFrame, readings: DataFrame) -> DataFrame:
@@ -154,7 +153,7 @@ def _summary_columns(stage: Stage) -> dict[str, str]:
     return {name: f"max({only_for(stage, value)})" for name, value in columns.items()}
 
 
-def combine_stages(stage_totals: DataFrame, **aggregates: str) -> DataFrame:
+def combine_stages(stage_totals: DataFrame, *also_by: str, **aggregates: str) -> DataFrame:
     """Put each product's completed stages side by side, given intervals with their reading totals.
 
     Stage 1 makes a product. Stage 2 joins it only on an equal, non-null serial and machine.
@@ -166,7 +165,7 @@ def combine_stages(stage_totals: DataFrame, **aggregates: str) -> DataFrame:
         has_disturbance="max(has_reason_flag = 1 OR coalesce(non_running, false))",
         **aggregates,
     )
-    products = completed(stage_totals).where(belongs).groupBy(*PRODUCT_KEY).agg(*columns)
+    products = completed(stage_totals).where(belongs).groupBy(*PRODUCT_KEY, *also_by).agg(*columns)
     return products.where("process_1_start IS NOT NULL")
 
 

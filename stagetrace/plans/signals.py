@@ -118,13 +118,17 @@ def profile_stages(intervals: DataFrame, readings: DataFrame) -> DataFrame:
 
 def estimate_ranges(readings: DataFrame) -> DataFrame:
     """Estimated 1st, 50th and 99th percentiles per machine, measure and status, from mergeable sketches."""
-    groups = readings.groupBy("equipment_id", "process", "status").agg(
-        *named(**{f"count_{n}": f"count(value_{n})" for n in (1, 2)}),
-        *named(**{f"q_{n}": f"percentile_approx(value_{n}, array(0.01, 0.5, 0.99), {_QUANTILE_ACCURACY})" for n in (1, 2)}),
-    )
+    aggregates = {}
+    for n in (1, 2):
+        aggregates[f"count_{n}"] = f"count(value_{n})"
+        aggregates[f"q_{n}"] = f"percentile_approx(value_{n}, array(0.01, 0.5, 0.99), {_QUANTILE_ACCURACY})"
     measures = ", ".join(f"{measure_name(n)}, status, count_{n}, q_{n}[0], q_{n}[1], q_{n}[2]" for n in (1, 2))
-    stacked = groups.selectExpr("equipment_id", f"stack(2, {measures}) AS (measure, status, value_count, p01, p50, p99)")
-    return stacked.where("value_count > 0")
+    return (
+        readings.groupBy("equipment_id", "process", "status")
+        .agg(*named(**aggregates))
+        .selectExpr("equipment_id", f"stack(2, {measures}) AS (measure, status, value_count, p01, p50, p99)")
+        .where("value_count > 0")
+    )
 
 
 @report

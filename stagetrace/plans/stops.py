@@ -40,7 +40,8 @@ def signature_before_stops(intervals: DataFrame, readings: DataFrame, look_back_
         f"{add_millis('process_start', -1)} AS prior_end",
     )
     running = reading_points(readings.where(f"status = '{RUNNING}'"))
-    prior = replace(READINGS_IN_INTERVAL, start="prior_start", end="prior_end").totals(lead_ups, running, READING_TOTALS)
+    match = replace(READINGS_IN_INTERVAL, start="prior_start", end="prior_end")
+    prior = match.totals(lead_ups, running, READING_TOTALS)
     keys = ["process", "equipment_id"]
     baselines = placed(running).groupBy(keys).agg(*named(baseline_1="avg(value_1)", baseline_2="avg(value_2)"))
     measures = ", ".join(

@@ -1,14 +1,10 @@
-"""The stored summary in batch: building it, merging loads into it, and looking into its past."""
+"""The stored summary in batch: building it, reading it by name, and merging loads into it."""
 
 import uuid
-from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagetrace.functions import named
-from stagetrace.model import PRODUCT_KEY
-from stagetrace.operators.frames import spread, union_all
+from stagetrace.operators.frames import spread
 from stagetrace.plans.audits import PUBLISHED_UNTIL
 from stagetrace.plans.incremental import DETAIL_TABLE, SUMMARY_TABLE, DetailTracker, SummaryTracker, Tracker
 from stagetrace.plans.products import pair_events, product_summary, summarize_products
@@ -23,20 +19,6 @@ from stagetrace.storage.versioned import TableSpec, VersionedTable
 NAMESPACE = "plant"
 SUMMARY_NAME = "product_summary"
 
-# The reports on the table's past commit the plant's data in four quarterly loads, cut on these days.
-QUARTER_STARTS = (date(2025, 5, 1), date(2025, 8, 1), date(2025, 11, 1))
-
-# Every other summary column changes only if one of these does.
-_TELLING_COLUMNS = (
-    "process_1_start",
-    "process_1_end",
-    "cnt_sensor_a",
-    "process_2_start",
-    "process_2_end",
-    "cnt_sensor_b",
-    "has_disturbance",
-)
-
 
 def private_namespace() -> str:
     """A namespace for one report run, which then cannot replace anybody's table."""
@@ -54,57 +36,13 @@ def backfill_summary(
         return catalog.create_table(namespace, name, SUMMARY_TABLE, summary)
 
 
-def change_feed(table: VersionedTable) -> DataFrame:
-    """What each readable version of a summary table inserted, and each revised product before and after.
-
-    Only the rows that the commits wrote are read. The oldest readable version counts as inserted whole.
-    """
-    oldest, *later = table.versions() or [0]
-    written = {oldest: table.read(oldest), **{version: table.written_by(version) for version in later}}
-    steps = union_all(
-        rows.selectExpr(f"{version} AS version", *PRODUCT_KEY, "struct(*) AS new") for version, rows in written.items()
-    ).selectExpr("version", "new", f"lag(new) OVER (PARTITION BY {', '.join(PRODUCT_KEY)} ORDER BY version) AS old")
-    unchanged = " AND ".join(f"old.{column} <=> new.{column}" for column in _TELLING_COLUMNS)
-    changes = steps.where(f"NOT ({unchanged})").selectExpr(
-        "version", "stack(2, 'update_before', old, IF(old IS NULL, 'insert', 'update_after'), new) AS (change_type, product)"
-    )
-    return changes.where("product IS NOT NULL").select("version", "change_type", "product.*")
-
-
-def commit_history(table: VersionedTable) -> DataFrame:
-    """The readable versions of a summary table with their parents, times and row counts."""
-    counts = change_feed(table).groupBy("version").agg(
-        *named(added="count_if(change_type = 'insert')", updated="count_if(change_type = 'update_after')")
-    )
-    return (
-        table.history()
-        .join(counts, "version", "left")
-        .selectExpr(
-            "version",
-            "parent_version",
-            "made_current_at",
-            # This window holds one row per kept version.
-            "coalesce(sum(added) OVER (ORDER BY version), 0) AS total_rows",
-            "coalesce(added, 0) AS added_rows",
-            "coalesce(updated, 0) AS updated_rows",
-            "is_current",
-        )
-    )
-
-
-def _load_in_turn(
-    spark: SparkSession, data_dir: str, cutoffs: Sequence[date], tracker_type: type[Tracker], spec: TableSpec
-) -> VersionedTable:
-    """A new table that has taken in the plant's data as one load per arrival period."""
+def _load_twice(spark: SparkSession, data_dir: str, tracker_type: type[Tracker], spec: TableSpec) -> DataFrame:
+    """Store what was published in a new table, merge all later arrivals into it as one load, and read it."""
     folder = work_folder(spark, "loads")
     table, tracker = VersionedTable(spark, f"{folder}/table", spec), tracker_type(spark, f"{folder}/state")
-    for number, load in enumerate(PlantTables(spark, data_dir).loads(*cutoffs), start=1):
+    for number, load in enumerate(PlantTables(spark, data_dir).loads(PUBLISHED_UNTIL), start=1):
         tracker.merge_into(table, number, load)
-    return table
-
-
-def _quarterly_summary(spark: SparkSession, data_dir: str) -> VersionedTable:
-    return _load_in_turn(spark, data_dir, QUARTER_STARTS, SummaryTracker, SUMMARY_TABLE)
+    return table.read()
 
 
 @report
@@ -119,37 +57,10 @@ def stored_summary_read(spark: SparkSession, data_dir: str) -> DataFrame:
 @report
 def summary_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary stored at the end of June 2025, after all later arrivals were merged in as one load."""
-    return _load_in_turn(spark, data_dir, [PUBLISHED_UNTIL], SummaryTracker, SUMMARY_TABLE).read()
+    return _load_twice(spark, data_dir, SummaryTracker, SUMMARY_TABLE)
 
 
 @report
 def detail_incremental_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail stored at the end of June 2025, after all later arrivals were merged in as one load."""
-    return _load_in_turn(spark, data_dir, [PUBLISHED_UNTIL], DetailTracker, DETAIL_TABLE).read()
-
-
-@report
-def summary_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commits of a summary table that was loaded quarter by quarter, with their row counts."""
-    return commit_history(_quarterly_summary(spark, data_dir)).drop("made_current_at")
-
-
-@report
-def summary_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarterly loaded summary as it stood after its second commit, to reproduce a past report."""
-    return _quarterly_summary(spark, data_dir).read(version=2)
-
-
-@report
-def summary_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarterly loaded summary as a log of inserted and revised products."""
-    return change_feed(_quarterly_summary(spark, data_dir))
-
-
-@report
-def summary_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarterly loaded summary after its files were compacted and its old versions expired."""
-    table = _quarterly_summary(spark, data_dir)
-    table.compact()
-    table.expire()
-    return table.read()
+    return _load_twice(spark, data_dir, DetailTracker, DETAIL_TABLE)

@@ -116,7 +116,9 @@ class RestCatalog:
         }
         listed = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(self.name, namespace)}")
-        self.spark.sql(f"CREATE OR REPLACE TABLE {table.identifier} ({spec.schema}) USING iceberg TBLPROPERTIES ({listed})")
+        self.spark.sql(
+            f"CREATE OR REPLACE TABLE {table.identifier} ({spec.schema}) USING iceberg TBLPROPERTIES ({listed})"
+        )
         if rows is not None:
             table.commit(1, rows)
         return table

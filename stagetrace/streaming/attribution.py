@@ -69,7 +69,7 @@ def for_each_load(
             rejected = rejected_messages(records)
             if strict:
                 fail_on_rejected(rejected)
-            elif not rejected.isEmpty():
+            else:
                 quarantine.commit(number, rejected)
             handle(number, Load.of(records))
 

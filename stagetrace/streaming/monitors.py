@@ -28,9 +28,12 @@ HIGH_TEMP = 33.0
 HIGH_VIBRATION = 0.55
 HIGH_READINGS_FOR_WARNING = 5
 
-RUN_GAP_MS = MINUTE_MS
 STAGE_DEADLINE_MS = 30 * SECOND_MS
 
+# A longer pause between two readings ends a machine's run. Runs last minutes, and so do their cells.
+RUN_GAP_MS = MINUTE_MS
+_RUN_CELL_BITS = 18
+
 _RUNS_TABLE = TableSpec(
     "equipment_id string, run_start timestamp_ntz, run_end timestamp_ntz, readings bigint, idle_readings bigint",
     keys=("equipment_id", "run_start"),
@@ -105,41 +108,43 @@ def start_machine_runs(readings: DataFrame, folder: str, every: str | None = COM
     """
     spark = readings.sparkSession
     runs = VersionedTable(spark, f"{folder}/output", _RUNS_TABLE)
-    within_reach = RangeMatch(("equipment_id",), "reach_start", "reach_end", at="edge", cell_bits=18)
 
     def update(number: int, batch: DataFrame) -> None:
         if number <= runs.version:
             return
-        per_period = batch.groupBy("equipment_id", *named(period=floor_time("sensor_time", RUN_GAP_MS))).agg(
-            *named(
-                run_start="min(sensor_time)",
-                run_end="max(sensor_time)",
-                readings="count(*)",
-                idle_readings=f"count_if(status = '{IDLE}')",
-            )
-        )
-        with staged(spark, per_period.drop("period")) as pieces:
-            # A piece is shorter than the gap, so it reaches a run only if one of its two edges does.
-            edges = pieces.selectExpr("equipment_id", "explode(array(run_start, run_end)) AS edge")
-            stored = runs.read().select(
-                "*", *named(reach_start=add_millis("run_start", -RUN_GAP_MS), reach_end=add_millis("run_end", RUN_GAP_MS))
-            )
-            with staged(spark, within_reach.pairs(stored, edges).select(runs.columns).distinct()) as reached:
-                merged = merge_spans(
-                    pieces.unionByName(reached),
-                    ["equipment_id"],
-                    "run_start",
-                    "run_end",
-                    gap_ms=RUN_GAP_MS,
-                    readings="sum(readings)",
-                    idle_readings="sum(idle_readings)",
-                )
-                runs.commit(number, merged, removed=reached)
+        with staged(spark, _run_pieces(batch)) as pieces, staged(spark, _reached_runs(runs.read(), pieces)) as reached:
+            sums = {"readings": "sum(readings)", "idle_readings": "sum(idle_readings)"}
+            parts = pieces.unionByName(reached)
+            merged = merge_spans(parts, ["equipment_id"], "run_start", "run_end", RUN_GAP_MS, **sums)
+            runs.commit(number, merged, removed=reached)
 
     stream = placed(readings).select("equipment_id", "sensor_time", "status")
     return Job(for_each_batch(stream, update, folder, every), runs.read)
 
 
+def _run_pieces(readings: DataFrame) -> DataFrame:
+    """One short run per machine and period as long as the gap, since no gap fits inside one."""
+    periods = readings.groupBy("equipment_id", *named(period=floor_time("sensor_time", RUN_GAP_MS)))
+    return periods.agg(
+        *named(
+            run_start="min(sensor_time)",
+            run_end="max(sensor_time)",
+            readings="count(*)",
+            idle_readings=f"count_if(status = '{IDLE}')",
+        )
+    ).drop("period")
+
+
+def _reached_runs(runs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The runs within the gap of some piece. A piece is so short that one of its two edges must be, too."""
+    reaches = runs.select(
+        "*", *named(reach_start=add_millis("run_start", -RUN_GAP_MS), reach_end=add_millis("run_end", RUN_GAP_MS))
+    )
+    edges = pieces.selectExpr("equipment_id", "explode(array(run_start, run_end)) AS edge")
+    within_reach = RangeMatch(("equipment_id",), "reach_start", "reach_end", at="edge", cell_bits=_RUN_CELL_BITS)
+    return within_reach.pairs(reaches, edges).select(runs.columns).distinct()
+
+
 def start_overdue_stages(events: DataFrame, folder: str, every: str | None = COMMIT_INTERVAL) -> Job:
     """The stages that ended after their deadline, or are open though the newest event is past it.
 

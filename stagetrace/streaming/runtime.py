@@ -1,6 +1,8 @@
 """Starting streaming queries, with the settings that all jobs share."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +14,17 @@ COMMIT_INTERVAL = "10 seconds"
 # In place of an interval: work off what the source holds, then stop.
 UNTIL_DRAINED = None
 
-# Late data can revise any result, so state is never dropped. It must not be limited by the heap.
+# Late data can revise any result, so state is never dropped. It must not be limited by the heap, and
+# needs no empty batches to clear it.
 _STATE_SETTINGS = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -35,21 +40,25 @@ class Job:
         return self.read()
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Start `writer`, or resume it if `folder` holds its checkpoint.
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that the caller has not chosen. A query copies them as it starts."""
+    with _settings_lock:
+        lent = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in lent:
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)
 
-    A query copies the session's settings as it starts, so the state settings that the caller has not
-    chosen are set only for that moment.
-    """
+
+def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+    """Start `writer`, or resume it if `folder` holds its checkpoint."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
+    with _state_settings(spark):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def for_each_batch(

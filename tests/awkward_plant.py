@@ -7,6 +7,7 @@ exact limits are common. The broken payloads and metadata files are corrupted on
 import json
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -128,12 +129,13 @@ def _messages(random: Random, tables: Mapping[str, list[tuple]]) -> list[tuple]:
     for topic in [*(topic.name for topic in TOPICS), "Sensor-A", "", "ü/x=1"]:
         sent += [(topic, random.choice(_SHIFTS[2:4]), payload) for payload in odd_payloads * 2]
     random.shuffle(sent)
-    return [(topic, place % 3, place // 3, arrived_at, payload) for place, (topic, arrived_at, payload) in enumerate(sent)]
+    return [(topic, place % 3, place // 3, *rest) for place, (topic, *rest) in enumerate(sent)]
 
 
 def _inspections(random: Random, events: list[tuple]) -> list[tuple]:
+    times, verdicts = [None, *_SHIFTS[3:]], [True, False, False, None]
     inspections = [
-        (number, event[1], event[5], random.choice([None, *_SHIFTS[3:]]), random.choice([True, False, False, None]), None)
+        (number, event[1], event[5], random.choice(times), random.choice(verdicts), None)
         for number, event in enumerate(random.sample(events, 220))
     ]
     return inspections + inspections[:10]
@@ -170,8 +172,9 @@ def _lakehouse() -> dict[str, list[tuple]]:
     files.append(("file:/elsewhere.json", bodies[0]))
 
     locations = [*(location for location, _ in files), None, "s3://warehouse/lost.json"] * 3
-    names = [(c, n, t) for c in ("lake", "Lake") for n in ("n", "N", "é") for t in ("t", "t_old", "T", "𝒯", "ｔ", "it's")]
-    entries = [(*name, location, None, [None, "TABLE", "VIEW"][len(name[2]) % 3]) for name, location in zip(names, locations)]
+    names = product(("lake", "Lake"), ("n", "N", "é"), ("t", "t_old", "T", "𝒯", "ｔ", "it's"))
+    kinds = {"t_old": "VIEW", "T": None}
+    entries = [(*name, location, None, kinds.get(name[2], "TABLE")) for name, location in zip(names, locations)]
 
     paths = ["n/t/data/a", "n/t/data/b/c", "n/t/metadata/m", "n/t/data", "n/t/", "n/t", "n//x", "/t/x", "n/t/Data/a"]
     paths += ["n/t_gone/data/a", "é/𝒯/data/", "n/t/x\ny"]

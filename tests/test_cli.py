@@ -38,7 +38,8 @@ def test_backfill_and_the_commands_on_its_table(spark, run, topics, awkward_dir,
     assert "product_summary" in run("tables", *home)
     assert "no version 7" in run("read", *home, "--version", 7, status=1)
     assert "|insert" in run("changes", *home)
-    for command in (("overview", *home), ("history", *home), ("sql", "SELECT count(*) FROM cli.product_summary", *home[:2])):
+    counting = ("sql", "SELECT count(*) FROM cli.product_summary", "--home", tmp_path / "home")
+    for command in (("overview", *home), ("history", *home), counting):
         assert f"|{summary.count()} " in run(*command)
 
 

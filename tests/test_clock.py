@@ -23,7 +23,8 @@ def damaged_times() -> set[str | None]:
     random = Random(0)
     good = ["2025-03-09T02:30:00.123456", "2024-02-29 23:59:59", "0001-01-01T00:00:00.5", "2025-11-02T01:00:00.12"]
     texts = {None, "", "0000-01-01T00:00:00.000", "02025-1-01T00:00:00.000", "2025-01-01T00:00:00.UTC", *good}
-    texts |= {f"2025-01-01T10:00:00{end}" for end in (".", ".1+1", ".+09", ".12Z", ".1 ", ".12\n", "\n", "+09:00", ".123Z")}
+    endings = (".", ".1+1", ".+09", ".12Z", ".1 ", ".12\n", "\n", "+09:00", ".123Z")
+    texts |= {f"2025-01-01T10:00:00{ending}" for ending in endings}
     while len(texts) < 20_000:
         letters = list(random.choice(good))
         for _ in range(random.randint(1, 3)):

@@ -34,7 +34,7 @@ def crash_before_commit(monkeypatch, folder_name: str) -> None:
     ("tracker_type", "spec", "statement"),
     [(SummaryTracker, SUMMARY_TABLE, "product_summary"), (DetailTracker, DETAIL_TABLE, "product_sensor_detail")],
 )
-def test_shuffled_loads_with_crashes_equal_the_batch(spark, awkward_dir, tmp_path, monkeypatch, tracker_type, spec, statement):
+def test_shuffled_loads_with_crashes(spark, awkward_dir, tmp_path, monkeypatch, tracker_type, spec, statement):
     (everything,) = PlantTables(spark, awkward_dir).loads()
 
     def merge(number: int) -> VersionedTable:
@@ -56,15 +56,16 @@ def test_shuffled_loads_with_crashes_equal_the_batch(spark, awkward_dir, tmp_pat
 def test_a_load_touches_only_its_products_and_days(spark, tmp_path):
     def load(name: str, events: list[tuple], readings: list[tuple]) -> Load:
         tables = {
-            "process_events_raw": [(0, serial, "process_1", kind, time, "m1", None, None) for serial, kind, time in events],
+            "process_events_raw": [(0, serial, "process_1", *mark, "m1", None, None) for serial, *mark in events],
             "sensor_a_raw": [(0, "A", time, temp, None, "m1", "RUNNING", None) for time, temp in readings],
         }
         return PlantTables(spark, write_tables(tmp_path / name, tables)).loads()[0]
 
     days = {"untouched": "2025-01-01", "late reading": "2025-02-01", "late end": "2025-03-01"}
+    bounds = {"start": "10:00:00", "end": "10:00:05"}
     first = load(
         "first",
-        [(serial, kind, f"{day}T10:00:0{second}") for serial, day in days.items() for kind, second in (("start", 0), ("end", 5))],
+        [(serial, kind, f"{day}T{time}") for serial, day in days.items() for kind, time in bounds.items()],
         [(f"{day}T10:00:0{second}", temp) for day in days.values() for second, temp in ((5, 30.0), (7, 40.0))],
     )
     second = load(

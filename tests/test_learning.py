@@ -90,7 +90,8 @@ def test_status_is_inferred_from_measures_alone(plant):
     assert accuracy["A"] >= 0.93 and accuracy["B"] >= 0.89
 
     blinded = plant.readings().withColumn("status", F.expr(f"IF({IS_HELD_OUT} sensor_time, 'IDLE', status)"))
-    assert infer_statuses(blinded, LEARN_UNTIL).drop("reported_status").exceptAll(inferred.drop("reported_status")).isEmpty()
+    inferred_blindly = infer_statuses(blinded, LEARN_UNTIL)
+    assert inferred_blindly.drop("reported_status").exceptAll(inferred.drop("reported_status")).isEmpty()
 
     untrained = infer_statuses(plant.readings().where(f"{IS_HELD_OUT} sensor_time"), LEARN_UNTIL)
     assert_same_rows(untrained.select("inferred_status").distinct(), [("RUNNING",)])
@@ -113,7 +114,8 @@ def test_operating_modes(plant):
     modes = find_modes(plant.readings()).collect()
     readings = plant.readings().select("sensor_type", "value_1", "value_2").dropna().toArrow().to_pandas()
     for sensor, own in readings.groupby("sensor_type"):
-        assert assert_resting_centres([mode for mode in modes if mode.sensor_type == sensor], own.iloc[:, 1:].to_numpy()) < 1
+        own_modes = [mode for mode in modes if mode.sensor_type == sensor]
+        assert assert_resting_centres(own_modes, own[["value_1", "value_2"]].to_numpy()) < 1
 
 
 def test_operating_modes_of_very_few_points(spark):
@@ -178,18 +180,24 @@ def test_a_planted_shape_is_discovered(spark, tmp_path):
     for number in range(50):
         start = pd.Timestamp("2025-01-01") + timedelta(minutes=number)
         reason = "OVERHEAT" if number % 5 == 0 else None
-        events += [(0, f"SN{number}", "process_1", kind, start.isoformat(), "m1", reason, None) for kind in ("start", "end")]
+        for kind in ("start", "end"):
+            events.append((0, f"SN{number}", "process_1", kind, start.isoformat(), "m1", reason, None))
         for seconds, temp in zip((40, 24, 8), (25.0, 30.0, 35.0) if reason else (30.0, 30.0, 30.0)):
-            readings.append((0, "A", (start - timedelta(seconds=seconds)).isoformat(), temp, None, "m1", "RUNNING", None))
+            time = start - timedelta(seconds=seconds)
+            readings.append((0, "A", time.isoformat(), temp, None, "m1", "RUNNING", None))
     data_dir = write_tables(tmp_path, {"process_events_raw": events, "sensor_a_raw": readings})
     assert_same_rows(
         pre_stop_pattern_discovery(spark, data_dir).drop("z_score"),
-        [(1, "low normal high", None, 10, 10, 1.0, 5.0), (2, "low normal high", "silent silent silent", 10, 10, 1.0, 5.0)],
+        [
+            (1, "low normal high", None, 10, 10, 1.0, 5.0),
+            (2, "low normal high", "silent silent silent", 10, 10, 1.0, 5.0),
+        ],
     )
 
 
 def test_estimated_quantiles_are_close_in_rank(spark, plant):
-    sorted_values = f"SELECT equipment_id, measure, status, list(v ORDER BY v) FROM ({duckdb_sql('measure_values')}) GROUP BY ALL"
+    all_values = duckdb_sql("measure_values")
+    sorted_values = f"SELECT equipment_id, measure, status, list(v ORDER BY v) FROM ({all_values}) GROUP BY ALL"
     groups = {row[:3]: row[3] for row in duckdb_over(plant.data_dir).sql(sorted_values).fetchall()}
     estimates = approx_sensor_quantiles(spark, plant.data_dir).collect()
     assert {row[:3]: row.value_count for row in estimates} == {key: len(values) for key, values in groups.items()}
@@ -202,8 +210,11 @@ def test_estimated_quantiles_are_close_in_rank(spark, plant):
 
 
 def test_estimated_serial_counts_are_close(spark, plant):
-    events = f"SELECT event_time::DATE, list(serial_no) FROM ({duckdb_sql('plant_events')})"
-    days = dict(duckdb_over(plant.data_dir).sql(f"{events} WHERE serial_no NOTNULL AND event_time NOTNULL GROUP BY 1").fetchall())
+    serials_per_day = duckdb_over(plant.data_dir).sql(
+        f"SELECT event_time::DATE, list(serial_no) FROM ({duckdb_sql('plant_events')}) "
+        "WHERE serial_no IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"
+    )
+    days = dict(serials_per_day.fetchall())
     estimates = approx_distinct_products(spark, plant.data_dir).collect()
     assert {row.event_date: row.event_count for row in estimates} == {day: len(serials) for day, serials in days.items()}
     for row in estimates:

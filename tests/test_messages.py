@@ -67,7 +67,11 @@ def test_fields_are_taken_as_written(spark):
     ]
     assert_same_rows(
         decode_topic(sensor_a_messages(spark, payloads), SENSOR_A).select("unit", "value_temp", "status"),
-        [('1 "é"\n', -100.0, ""), ("12", 1.2345678901234567e19, '{"b":[true,null],"a":"x"}'), (None, 0.12345678901234568, None)],
+        [
+            ('1 "é"\n', -100.0, ""),
+            ("12", 1.2345678901234567e19, '{"b":[true,null],"a":"x"}'),
+            (None, 0.12345678901234568, None),
+        ],
     )
 
 

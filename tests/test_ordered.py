@@ -63,8 +63,8 @@ def test_slide_sees_rows_across_block_borders(rows):
 
 def test_a_burst_with_one_key_and_time_is_split_evenly(spark):
     burst = spark.range(50_000).selectExpr("'hot' AS key", "0 AS time", "id")
-    sizes = [row["count"] for row in OrderedGroups.of(burst, ["key"], ["time", "id"], 20)._chunked.groupBy("_chunk").count().collect()]
-    assert max(sizes) < 50_000 / 10
+    chunks = OrderedGroups.of(burst, ["key"], ["time", "id"], chunks=20)._chunked.groupBy("_chunk").count()
+    assert max(size for _, size in chunks.collect()) < 50_000 / 10
 
 
 def test_exact_quantiles(rows):

@@ -112,5 +112,7 @@ def test_detail(spark, data_dir):
 def test_plan_has_only_keyed_joins_and_reads_only_needed_columns(spark, data_dir, report, capsys):
     report(spark, data_dir).explain("formatted")
     plan = capsys.readouterr().out
-    for unwanted in ("CartesianProduct", "NestedLoop", "Python", "SinglePartition", "sensor_id", "arrived_at", "msg_id"):
-        assert unwanted not in plan
+    for operator in ("CartesianProduct", "NestedLoop", "Python", "SinglePartition"):
+        assert operator not in plan
+    for column in ("sensor_id", "arrived_at", "msg_id"):
+        assert column not in plan

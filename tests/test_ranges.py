@@ -19,7 +19,8 @@ def build_rows() -> tuple[list[tuple], list[tuple]]:
 
     def time() -> datetime | None:
         border = random.choice([-1, 1]) * random.randrange(3) * 2 ** random.randrange(45)
-        return None if random.random() < 0.02 else datetime(1970, 1, 1) + timedelta(milliseconds=border + random.randint(-1, 1))
+        near_border = datetime(1970, 1, 1) + timedelta(milliseconds=border + random.randint(-1, 1))
+        return None if random.random() < 0.02 else near_border
 
     keys = ["busy"] * 6 + ["quiet", None]
     spans = [(number, random.choice(keys), time(), time()) for number in range(150)]
@@ -83,8 +84,8 @@ def test_a_cell_full_of_copies_is_split_over_tasks(spark, capsys):
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    spans = session.range(1000).selectExpr(
-        "'busy' AS key", f"{from_epoch_millis('id * 10000')} AS first", f"{from_epoch_millis('id * 10000 + 99')} AS last"
+    spans = session.range(0, 10_000_000, 10_000).selectExpr(
+        "'busy' AS key", f"{from_epoch_millis('id')} AS first", f"{from_epoch_millis('id + 99')} AS last"
     )
     points = session.range(100_000).selectExpr(
         "'busy' AS key", f"{from_epoch_millis('IF(id < 1000, id * 10000, 0)')} AS time", "id AS point_no"

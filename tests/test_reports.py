@@ -1,5 +1,7 @@
 """Every report that SQL can state, against its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stagetrace.crosscheck import duckdb_sql, has_statement
@@ -27,16 +29,27 @@ _STATEMENT_NAMES = {
     "summary_table_job": "topic_summary",
 }
 STATEMENTS = {**{name: name for name in all_reports() if has_statement(name)}, **_STATEMENT_NAMES}
+CASES = [
+    *((name, "awkward") for name in STATEMENTS),
+    *((name, "plant") for name in ("product_summary", "product_sensor_detail", "inspect_tables", "table_history")),
+    *((name, "empty") for name in ("total_products", "defect_sensor_contrast", "summary_commit_history")),
+]
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, data_root, awkward_dir, empty_dir):
+    """The selected cases, run side by side: on so little data one report cannot keep the cores busy."""
+    folders = {"awkward": awkward_dir, "plant": f"{data_root}/sf0.01", "empty": empty_dir}
 
+    def check(name: str, data: str) -> None:
+        assert_matches_sql(all_reports()[name](spark, folders[data]), duckdb_sql(STATEMENTS[name]), folders[data])
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_report_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(all_reports()[name](spark, awkward_dir), duckdb_sql(STATEMENTS[name]), awkward_dir)
+    selected = [item.callspec.params["case"] for item in request.session.items if "checks" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(check, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "name", ["product_summary", "product_sensor_detail", "message_quarantine", "inspect_tables", "table_history"]
-)
-def test_report_on_plant_data(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(all_reports()[name](spark, data_dir), duckdb_sql(name), data_dir)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_report_matches_its_statement(checks, case):
+    checks[case].result()

@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -82,7 +83,7 @@ def test_expiry_only_reports_files_that_it_did_not_write(spark, table, tmp_path)
 
 def test_many_commits_keep_few_segments(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "_SEGMENTS_PER_MERGE", 2)
-    table = Warehouse(spark, str(tmp_path)).create_table("upkeep", "t", TableSpec(SPEC.schema, ["key"], kept_versions=2))
+    table = Warehouse(spark, str(tmp_path)).create_table("upkeep", "t", replace(SPEC, kept_versions=2))
     for version in range(1, 7):
         table.commit(version, frame(("last", version), (str(version), 0)), removed=frame((str(version - 3), 0)))
     assert table.versions() == [5, 6]

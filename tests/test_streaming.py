@@ -62,7 +62,8 @@ def test_archive_holds_every_message_once_and_can_be_replayed(spark, tmp_path):
     assert_same_rows(run_in_two_parts(spark, tmp_path, start).read(), TABLES["topic_messages"])
     assert (tmp_path / "job/output/topic_folder=sensor-a/arrival_date=2025-07-01").is_dir()
     replay = ParquetLog(spark, str(tmp_path / "job/output")).subscribe()
-    assert_same_rows(landing.start_archive(replay, str(tmp_path / "copy"), UNTIL_DRAINED).result(), TABLES["topic_messages"])
+    copy = landing.start_archive(replay, str(tmp_path / "copy"), UNTIL_DRAINED)
+    assert_same_rows(copy.result(), TABLES["topic_messages"])
 
 
 def test_resends_are_dropped_across_a_restart(spark, tmp_path):
@@ -83,7 +84,8 @@ def test_table_job_resumes_in_a_new_runner(spark, awkward_dir, tmp_path):
     run_in_two_parts(spark, tmp_path, start)
     start(PlantTables(spark, str(tmp_path / "in"), streaming=True), str(tmp_path / "job")).result()
     assert_matches_sql(read_table(spark, "resumed", "product_summary"), duckdb_sql("topic_summary"), awkward_dir)
-    assert_matches_sql(quarantine_table(spark, runners[-1].folder).read(), duckdb_sql("message_quarantine"), awkward_dir)
+    quarantine = quarantine_table(spark, runners[-1].folder)
+    assert_matches_sql(quarantine.read(), duckdb_sql("message_quarantine"), awkward_dir)
 
 
 def test_runner_keeps_one_job_running(spark, empty_dir, tmp_path):
