@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from stagetrace.functions import named
+from stagetrace.functions.statistics import deviation
 from stagetrace.operators.frames import fence, literal_frame
 from stagetrace.reports import report
 from stagetrace.sources.tables import PlantTables
@@ -21,10 +22,11 @@ MODES_SCHEMA = "sensor_type string, mode_no int, center_1 double, center_2 doubl
 # The grid has at most (2 * 48 + 1) ** 2 cells per sensor. Values beyond it count to its outer cells.
 _CELLS_PER_DEVIATION = 8
 _OUTER_CELL = 48
-_STARTS = 8
+_STARTS = 12
 _STEPS_ON_GRID = 50
 # Centres rest once none is further than this from its readings' mean, in standard deviations.
 _RESTING = 0.01
+_MOST_STEPS = 100
 
 
 class _Centres(NamedTuple):
@@ -41,14 +43,16 @@ def find_modes(readings: DataFrame, modes: int = 3) -> DataFrame:
     """
     points = readings.select("sensor_type", "value_1", "value_2").where("value_1 IS NOT NULL AND value_2 IS NOT NULL")
     moving, found = _starting_centres(points, modes), []
-    while moving:
+    for _ in range(_MOST_STEPS):
+        if not moving:
+            return literal_frame(readings.sparkSession, found, MODES_SCHEMA)
         assigned = _assign(points, moving)
         members = named(readings="count(*)", mean="array(avg(value_1), avg(value_2))")
-        clusters = assigned.groupBy("sensor_type", "mode_no").agg(*members).collect()
-        for sensor, centres in list(moving.items()):
-            own = sorted(cluster for cluster in clusters if cluster.sensor_type == sensor)
+        clusters = sorted(assigned.groupBy("sensor_type", "mode_no").agg(*members).collect())
+        for sensor in list(moving):
+            centres = moving.pop(sensor)
+            own = [cluster for cluster in clusters if cluster.sensor_type == sensor]
             means = [tuple(cluster.mean) for cluster in own]
-            del moving[sensor]
             if len(own) < modes:
                 # A centre without readings moves to the point that is served worst, if any is off a centre.
                 if stray := _farthest_point(assigned, sensor):
@@ -58,7 +62,7 @@ def find_modes(readings: DataFrame, modes: int = 3) -> DataFrame:
                 moving[sensor] = centres._replace(points=sorted(means))
             else:
                 found += [(sensor, each.mode_no, *centres.points[each.mode_no - 1], each.readings) for each in own]
-    return literal_frame(readings.sparkSession, found, MODES_SCHEMA)
+    raise RuntimeError(f"The operating modes did not settle in {_MOST_STEPS} steps.")
 
 
 def _per_sensor(values: Mapping[str, str]) -> str:
@@ -87,9 +91,8 @@ def _farthest_point(assigned: DataFrame, sensor: str) -> Row | None:
 
 
 def _starting_centres(points: DataFrame, modes: int) -> dict[str, _Centres]:
-    moments = points.groupBy("sensor_type").agg(
-        *named(means="array(avg(value_1), avg(value_2))", spreads="array(stddev_pop(value_1), stddev_pop(value_2))")
-    )
+    spreads = f"array({deviation('value_1', 'stddev_pop')}, {deviation('value_2', 'stddev_pop')})"
+    moments = points.groupBy("sensor_type").agg(*named(means="array(avg(value_1), avg(value_2))", spreads=spreads))
     scales = {row.sensor_type: (row.means, tuple(spread or 1.0 for spread in row.spreads)) for row in moments.collect()}
     if not scales:
         return {}
@@ -108,7 +111,7 @@ def _starting_centres(points: DataFrame, modes: int) -> dict[str, _Centres]:
     starts = {}
     for sensor, (_, units) in scales.items():
         cells = np.array([(row.mean_1, row.mean_2, row.weight) for row in sorted(grid) if row.sensor_type == sensor])
-        centres = _cluster_cells(cells[:, :2] / units, cells[:, 2], min(modes, len(cells))) * units
+        centres = _cluster_cells(cells[:, :2] / units, cells[:, 2], modes) * units
         starts[sensor] = _Centres(sorted(map(tuple, centres.tolist())), units)
     return starts
 
@@ -118,7 +121,7 @@ def _cluster_cells(cells: np.ndarray, weights: np.ndarray, modes: int) -> np.nda
     random = np.random.default_rng(0)
     solutions = []
     for _ in range(_STARTS):
-        centres = cells[random.choice(len(cells), modes, replace=False, p=weights / weights.sum())]
+        centres = _spread_out_cells(cells, weights, modes, random)
         for _ in range(_STEPS_ON_GRID):
             squares = ((cells[:, None] - centres) ** 2).sum(axis=2)
             nearest = squares.argmin(axis=1)
@@ -128,6 +131,15 @@ def _cluster_cells(cells: np.ndarray, weights: np.ndarray, modes: int) -> np.nda
     return min(solutions, key=lambda solution: solution[0])[1]
 
 
+def _spread_out_cells(cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Up to `count` cells, each likelier the further it is from those drawn before (k-means++)."""
+    drawn, odds = [], weights
+    while len(drawn) < count and odds.any():
+        drawn.append(cells[random.choice(len(cells), p=odds / odds.sum())])
+        odds = weights * ((cells[:, None] - drawn) ** 2).sum(axis=2).min(axis=1)
+    return np.array(drawn)
+
+
 @report
 def operating_mode_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's three operating modes, found without trusting the reported status."""

@@ -44,6 +44,10 @@ def combine_totals(totals: Mapping[str, Total]) -> list[Column]:
     return named(**{name: f"{total.aggregate}({name})" for name, total in totals.items()})
 
 
+def _point_values(totals: Mapping[str, Total]) -> list[str]:
+    return [f"{total.value} AS {name}" for name, total in totals.items()]
+
+
 @dataclass(frozen=True)
 class RangeMatch:
     """The rule "equal, non-null `keys` and `start` <= `at` <= `end`" for times in whole milliseconds.
@@ -66,15 +70,22 @@ class RangeMatch:
         return cells.join(self._locate(points), self._cell_key).where(self._holds).drop("_cell")
 
     def outside(self, spans: DataFrame, points: DataFrame) -> DataFrame:
-        """The points with keys and a time that lie in no span."""
-        cells = self._span_cells(spans.select(*self.keys, self.start, self.end), points)
-        return join_null_safe(self._locate(points), cells, self._cell_key, "left_anti", self._holds).drop("_cell")
+        """The points that lie in no span, which includes those without a key or a time."""
+        cells = self._span_cells(spans.select(*self.keys, self.start, self.end).dropna(), points)
+        return join_null_safe(self._with_cell(points), cells, self._cell_key, "left_anti", self._holds).drop("_cell")
 
     def totals(self, spans: DataFrame, points: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
         """Each row of `spans`, which must all differ, with `totals` over its points; null if it has none."""
         parts = self.partial_totals(spans, points, totals)
         return union_all([parts, fence(spans)]).groupBy(spans.columns).agg(*combine_totals(totals))
 
+    def totals_of_few(self, spans: DataFrame, points: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
+        """Like `totals`, for spans that the caller has limited to a few dozen. They are broadcast to the points."""
+        few, keys = F.broadcast(spans), list(self.keys)
+        pairs = fence(points.join(few, keys, "left_semi"), self.at).join(few, keys).where(self._holds)
+        parts = pairs.selectExpr(*spans.columns, *_point_values(totals))
+        return union_all([parts, spans]).groupBy(spans.columns).agg(*combine_totals(totals))
+
     def partial_totals(
         self, spans: DataFrame, points: DataFrame, totals: Mapping[str, Total], per: Sequence[str] = ()
     ) -> DataFrame:
@@ -84,8 +95,7 @@ class RangeMatch:
         answered from totals per tile. So are all spans of a crowded key, with tiles down to a millisecond.
         """
         columns = [*spans.columns, *per]
-        values = [f"{total.value} AS {name}" for name, total in totals.items()]
-        combined = combine_totals(totals)
+        values, combined = _point_values(totals), combine_totals(totals)
 
         bounded = self._bounded(fence(spans))
         tiled_slots = F.broadcast(self._finest_tiles(bounded))
@@ -122,9 +132,12 @@ class RangeMatch:
     def _slot(self) -> str:
         return f"pmod(hash({', '.join(self.keys)}), {_SLOTS}) AS _slot"
 
+    def _with_cell(self, points: DataFrame) -> DataFrame:
+        return fence(points.selectExpr("*", f"{epoch_millis(self.at)} >> {self.cell_bits} AS _cell"), self.at, "_cell")
+
     def _locate(self, points: DataFrame) -> DataFrame:
-        located = points.selectExpr("*", f"{epoch_millis(self.at)} >> {self.cell_bits} AS _cell")
-        return fence(located, self.at, "_cell").where(" AND ".join(f"{key} IS NOT NULL" for key in self._cell_key))
+        """The points that can lie in a span, with their cell."""
+        return self._with_cell(points).where(" AND ".join(f"{key} IS NOT NULL" for key in self._cell_key))
 
     def _in_slots(self, points: DataFrame, slots: DataFrame) -> DataFrame:
         """Spark runs this semi-join right after the scan, before the points' times are parsed."""

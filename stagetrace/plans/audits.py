@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stagetrace.functions import named
 from stagetrace.functions.clock import HOUR_MS, date_of, millis_between
 from stagetrace.model import IDLE, INTERVAL_KEY, PRODUCT_KEY, STAGE_1, STAGE_2
-from stagetrace.operators.frames import fence, union_all
+from stagetrace.operators.frames import fence
 from stagetrace.operators.spans import merge_spans
 from stagetrace.plans.products import (
     IS_COMPLETE,
@@ -113,9 +113,8 @@ def count_unattributed(intervals: DataFrame, readings: DataFrame) -> DataFrame:
         WHEN idle THEN 'idle'
         ELSE 'no_product'
     END"""
-    unplaced = points.where("equipment_id IS NULL OR sensor_time IS NULL")
     return (
-        union_all([match.outside(covered, points), unplaced])
+        match.outside(covered, points)
         .groupBy(*named(sensor_type=per_stage(lambda stage: stage.sensor_type)), "equipment_id", *named(cause=cause))
         .agg(*named(readings="count(*)", first_time="min(sensor_time)", last_time="max(sensor_time)"))
     )

@@ -9,17 +9,27 @@ from pyspark.sql import functions as F
 from stagetrace.functions import named
 from stagetrace.functions.clock import HOUR_MS, event_time, floor_time, grain_start, moment
 from stagetrace.model import PRODUCT_KEY, TOPICS
+from stagetrace.operators.frames import fence, join_null_safe
 from stagetrace.plans.products import (
+    READING_TOTALS,
+    READINGS_IN_INTERVAL,
     attribute_readings,
+    combine_stages,
+    completed,
     listed_products,
     pair_events,
     process_intervals,
     product_summary,
+    reading_points,
     summarize_products,
     summarize_stages,
 )
 from stagetrace.reports import report
 from stagetrace.sources.tables import PlantTables
+from stagetrace.storage.scratch import checkpoint
+
+PREVIEW_ROWS = 20
+LATEST_ROWS = 25
 
 _STAGE_FIGURES = ("process_1_duration_sec", "process_2_duration_sec", "cnt_sensor_a", "cnt_sensor_b")
 FILTER_COLUMNS = ("equipment_id", "has_disturbance", *_STAGE_FIGURES)
@@ -61,15 +71,31 @@ def distinct_values(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summary.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, filter_value)").distinct()
 
 
-def preview(summary: DataFrame, count: int = 20) -> DataFrame:
+def _newest_first() -> list[Column | str]:
+    return [F.desc("process_1_start"), *PRODUCT_KEY]
+
+
+def preview(summary: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     return summary.orderBy(*PRODUCT_KEY).limit(count)
 
 
-def latest_products(summary: DataFrame, count: int = 25) -> DataFrame:
+def latest_products(summary: DataFrame, count: int = LATEST_ROWS) -> DataFrame:
     """The `count` products that started last, numbered from the newest."""
-    newest_first = [F.desc("process_1_start"), *PRODUCT_KEY]
-    row_no = F.row_number().over(Window.orderBy(*newest_first)).alias("row_no")
-    return summary.orderBy(*newest_first).limit(count).select(row_no, *PRODUCT_KEY, "has_disturbance", *_STAGE_FIGURES)
+    latest = summary.orderBy(*_newest_first()).limit(count)
+    row_no = F.row_number().over(Window.orderBy(*_newest_first())).alias("row_no")
+    return latest.select(row_no, *PRODUCT_KEY, "has_disturbance", *_STAGE_FIGURES)
+
+
+def summarize_top(intervals: DataFrame, readings: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first `count` summary rows in an `order` of key and `process_1_start`, without computing the others.
+
+    The events decide that order. The chosen products have two intervals each at most, so these are
+    broadcast and no reading is shuffled.
+    """
+    stages = fence(completed(intervals))
+    top = listed_products(stages).orderBy(*order).limit(count)
+    chosen = checkpoint(join_null_safe(stages, F.broadcast(top), PRODUCT_KEY, "left_semi"))
+    return combine_stages(READINGS_IN_INTERVAL.totals_of_few(chosen, reading_points(readings), READING_TOTALS))
 
 
 def overview(summary: DataFrame) -> DataFrame:
@@ -165,13 +191,15 @@ def filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
 @report
 def summary_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 summary rows by serial and machine."""
-    return preview(product_summary(spark, data_dir))
+    intervals, readings = process_intervals(spark, data_dir), PlantTables(spark, data_dir).readings()
+    return preview(summarize_top(intervals, readings, PRODUCT_KEY, PREVIEW_ROWS))
 
 
 @report
 def recent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 latest products with their durations, reading counts and disturbance flag."""
-    return latest_products(product_summary(spark, data_dir))
+    intervals, readings = process_intervals(spark, data_dir), PlantTables(spark, data_dir).readings()
+    return latest_products(summarize_top(intervals, readings, _newest_first(), LATEST_ROWS))
 
 
 @report

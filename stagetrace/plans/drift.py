@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stagetrace.functions import named
 from stagetrace.functions.clock import date_of
+from stagetrace.functions.statistics import deviation
 from stagetrace.model import PRODUCT_KEY, STAGE_1
 from stagetrace.operators.frames import broadcast_if_small, join_null_safe
 from stagetrace.operators.ordered import OrderedGroups, min_so_far, sum_before, sum_so_far
@@ -60,13 +61,9 @@ def cusum_chart(readings: DataFrame, slack: float = 0.5, limit: float = 5.0) ->
     the steps minus its lowest point so far, which needs no pass from row to row.
     """
     values = measure_values(while_running(readings))
-    moments = (
-        values.groupBy(*SERIES_KEY)
-        .agg(*named(mean="avg(value)", deviation="stddev_samp(value)", varies="min(value) < max(value)"))
-        .where("varies")
-    )
+    moments = values.groupBy(*SERIES_KEY).agg(*named(mean="avg(value)", spread=deviation("value"))).where("spread > 0")
     steps = values.join(broadcast_if_small(checkpoint(moments)), list(SERIES_KEY)).selectExpr(
-        *SERIES_KEY, *TIME_ORDER, f"try_divide(value - mean, deviation) - {slack} AS step"
+        *SERIES_KEY, *TIME_ORDER, f"(value - mean) / spread - {slack} AS step"
     )
     walk = OrderedGroups.of(steps, SERIES_KEY, TIME_ORDER).scan(height=sum_so_far("step"))
     scored = walk.scan(lowest=min_so_far("height")).rows.selectExpr("*", "height - least(lowest, 0) AS score")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagetrace.functions import named
 from stagetrace.functions.clock import DAY_MS, HOUR_MS, date_of, floor_time, midnight, millis_between
-from stagetrace.model import INTERVAL_KEY, PRODUCT_KEY, STAGES
+from stagetrace.model import INTERVAL_KEY, PRODUCT_KEY, STAGE_1, STAGE_2, STAGES
 from stagetrace.operators.frames import fence
 from stagetrace.operators.ordered import OrderedGroups, Scan, max_before, sum_so_far
 from stagetrace.operators.quantiles import percentile, rank_values
@@ -63,6 +63,26 @@ def lead_times(intervals: DataFrame) -> DataFrame:
     )
 
 
+def count_handoffs(intervals: DataFrame, longest_wait_ms: int = HOUR_MS) -> DataFrame:
+    """How many products went from stage 1 on one machine straight to stage 2 on another, and how long that took.
+
+    Serials are reused, so a second stage is paired with the stage that its serial started just before it.
+    """
+    order = ["process_start", "process", "equipment_id", "process_end"]
+    stages = well_formed(intervals).where("serial_no IS NOT NULL AND equipment_id IS NOT NULL")
+    steps = OrderedGroups.of(checkpoint(stages), ["serial_no"], order).with_previous().rows
+    moves = steps.where(f"previous.process = '{STAGE_1.process}' AND process = '{STAGE_2.process}'").selectExpr(
+        "previous.equipment_id AS from_equipment_id",
+        "equipment_id AS to_equipment_id",
+        f"{millis_between('previous.process_end', 'process_start')} AS wait_ms",
+    )
+    return (
+        moves.where(f"from_equipment_id <> to_equipment_id AND wait_ms >= 0 AND wait_ms <= {longest_wait_ms}")
+        .groupBy("from_equipment_id", "to_equipment_id")
+        .agg(*named(products="count(*)", avg_wait_ms="avg(wait_ms)", max_wait_ms="max(wait_ms)"))
+    )
+
+
 def duration_percentiles(intervals: DataFrame) -> DataFrame:
     """Exact percentiles of the intervals' lengths per machine and stage."""
     keys = ["equipment_id", "process"]
@@ -144,6 +164,12 @@ def product_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return lead_times(process_intervals(spark, data_dir))
 
 
+@report
+def stage_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes of products that changed machine between the stages, which the summary shows as unfinished."""
+    return count_handoffs(process_intervals(spark, data_dir))
+
+
 @report
 def stage_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst processing time per machine and stage, to find bottlenecks."""

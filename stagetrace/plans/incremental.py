@@ -10,12 +10,11 @@ a crash at any point or after none, finishes what is missing and repeats nothing
 """
 
 from abc import ABC, abstractmethod
-from bisect import bisect_left
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stagetrace.functions import named
-from stagetrace.functions.clock import add_millis, date_of, epoch_millis
+from stagetrace.functions.clock import add_millis, epoch_millis
 from stagetrace.model import INTERVAL_KEY, PRODUCT_KEY
 from stagetrace.operators.frames import join_null_safe, union_all
 from stagetrace.operators.ranges import RangeMatch, combine_totals
@@ -32,8 +31,8 @@ from stagetrace.plans.products import (
     total_readings,
 )
 from stagetrace.sources.messages import Load
-from stagetrace.sources.readings import placed
 from stagetrace.storage.catalog import Table
+from stagetrace.storage.reading_history import ReadingHistory
 from stagetrace.storage.scratch import staged
 from stagetrace.storage.versioned import TableSpec, VersionedTable
 
@@ -41,13 +40,6 @@ SUMMARY_TABLE = TableSpec(SUMMARY_SCHEMA, PRODUCT_KEY)
 # Detail rows have no key of their own. All rows of an interval are replaced together.
 DETAIL_TABLE = TableSpec(DETAIL_SCHEMA, INTERVAL_KEY)
 
-_READING_HISTORY = TableSpec(
-    "process string, equipment_id string, sensor_time timestamp_ntz, value_1 double, value_2 double, status string",
-    partition=date_of("sensor_time"),
-    sort_by=["sensor_time"],
-    kept_versions=2,
-)
-
 # A stored interval is looked at again if an event names its product, or if its machine has a new
 # reading between `watch_start` and `watch_end`.
 _INTERVAL_STATE = (
@@ -62,9 +54,6 @@ _SIGNAL_KEY = ("equipment_id", "_serial", "_period")
 _PERIOD_BITS = 16
 _MOST_WATCHED_PERIODS = 8
 
-# A few time ranges in a filter let Parquet skip most of a day. Many would cost more than they save.
-_MOST_PUSHED_RANGES = 16
-
 
 def _period(time: str) -> str:
     """The number of the period, of about a minute, that holds `time`."""
@@ -79,7 +68,7 @@ class Tracker(ABC):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self._readings = VersionedTable(spark, f"{folder}/readings", _READING_HISTORY)
+        self._readings = ReadingHistory(spark, f"{folder}/readings")
         self._intervals = VersionedTable(spark, f"{folder}/intervals", self._state_spec)
 
     def merge_into(self, table: Table, number: int, load: Load) -> None:
@@ -91,7 +80,7 @@ class Tracker(ABC):
         """Take in `load` and return the result rows that it adds or revises."""
         if number > self._intervals.version + 1:
             raise ValueError(f"Load {number} cannot be applied before load {self._intervals.version + 1}.")
-        self._readings.commit(number, placed(load.readings))
+        self._readings.add(number, load.readings)
         arrived = pair_events(load.events.where(IS_KNOWN_STAGE))
         if self._intervals.version == 0:
             self._intervals.commit(number, self._first_state(arrived, load.readings))
@@ -154,31 +143,6 @@ class Tracker(ABC):
                     AND has_reason_flag <=> former_reason_flag) AS revised""",
         )
 
-    def _readings_during(self, spans: DataFrame, start: str, end: str, up_to_load: int | None = None) -> DataFrame:
-        """The stored readings in the times that `spans` cover. Other days' folders are not even listed.
-
-        One row per calendar day is collected to find those times.
-        """
-        per_day = spans.where(f"{start} <= {end}").groupBy(*named(day=date_of(start)))
-        extents = per_day.agg(*named(first=f"string(min({start}))", last=f"string(max({end}))")).drop("day")
-        ranges: list[list[str]] = []
-        for first, last in sorted(extents.collect()):
-            if ranges and first <= ranges[-1][1]:
-                ranges[-1][1] = max(ranges[-1][1], last)
-            else:
-                ranges.append([first, last])
-
-        def is_covered(day: str) -> bool:
-            position = bisect_left(ranges, day, key=lambda bounds: bounds[1])
-            return position < len(ranges) and ranges[position][0][: len(day)] <= day
-
-        inside = " OR ".join(
-            f"sensor_time >= TIMESTAMP_NTZ '{first}' AND sensor_time <= TIMESTAMP_NTZ '{last}'"
-            for first, last in ranges
-        )
-        readings = self._readings.stored_rows(up_to_load, is_covered)
-        return readings.where(inside) if 0 < len(ranges) <= _MOST_PUSHED_RANGES else readings
-
 
 class SummaryTracker(Tracker):
     """Revises the product summary. Totals are only added to, so no reading is ever counted a second time."""
@@ -205,7 +169,7 @@ class SummaryTracker(Tracker):
             ) AS (is_new, range_start, range_end)""",
         ).where("range_start <= range_end")
         growth = uncounted.where("NOT is_new")
-        stored = self._readings_during(growth, "range_start", "range_end", self._intervals.version)
+        stored = self._readings.during(growth, "range_start", "range_end", self._intervals.version)
         points = reading_points(readings, "true AS is_new").union(reading_points(stored, "false AS is_new"))
         match = RangeMatch((*READINGS_IN_INTERVAL.keys, "is_new"), "range_start", "range_end", at="sensor_time")
         gains = match.partial_totals(uncounted, points, READING_TOTALS).selectExpr("*", "true AS revised")
@@ -247,4 +211,4 @@ class DetailTracker(Tracker):
         return intervals.selectExpr("*", "process_start AS watch_start", "process_end AS watch_end")
 
     def _result(self, state: DataFrame) -> DataFrame:
-        return attribute_readings(state, self._readings_during(state, "process_start", "process_end"))
+        return attribute_readings(state, self._readings.during(state, "process_start", "process_end"))

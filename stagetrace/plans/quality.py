@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stagetrace.functions import named
+from stagetrace.functions.statistics import correlation
 from stagetrace.model import PRODUCT_KEY
 from stagetrace.operators.quantiles import rank_values
 from stagetrace.plans.products import product_summary
@@ -34,14 +35,13 @@ def contrast_features(judged: DataFrame) -> DataFrame:
     """One row per sensor feature, even without products: good against defective, and their correlation."""
 
     def contrast(feature: str) -> str:
-        outcome = f"IF({feature} IS NULL, NULL, int(defective))"
         return f"""struct(
             '{feature}' AS feature,
             count({feature}) FILTER (WHERE NOT defective) AS good_products,
             count({feature}) FILTER (WHERE defective) AS defective_products,
             avg({feature}) FILTER (WHERE NOT defective) AS good_mean,
             avg({feature}) FILTER (WHERE defective) AS defective_mean,
-            try_divide(covar_pop({feature}, {outcome}), stddev_pop({feature}) * stddev_pop({outcome})) AS correlation
+            {correlation(feature, "int(defective)")} AS correlation
         )"""
 
     contrasts = judged.selectExpr(f"array({', '.join(map(contrast, SENSOR_FEATURES))}) AS contrasts")

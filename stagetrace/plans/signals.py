@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagetrace.functions import named
 from stagetrace.functions.clock import SECOND_MS, floor_time, millis_between
+from stagetrace.functions.statistics import deviation
 from stagetrace.model import INTERVAL_KEY, STAGE_1
 from stagetrace.operators.ordered import OrderedGroups, max_so_far, sum_so_far
 from stagetrace.operators.quantiles import median, rank_values
@@ -109,7 +110,7 @@ def profile_stages(intervals: DataFrame, readings: DataFrame) -> DataFrame:
             min_value="min(value)",
             max_value="max(value)",
             median_value=median("value"),
-            spread="stddev_samp(value)",
+            spread=deviation("value"),
             opening_value="min_by(value, struct(sensor_time, msg_id))",
             closing_value="max_by(value, struct(sensor_time, msg_id))",
         )

@@ -7,7 +7,8 @@ WITH steps AS (
 ), walk AS (
     SELECT *, sum(step) OVER (PARTITION BY equipment_id, measure ORDER BY sensor_time, msg_id) AS height FROM steps
 ), scores AS (
-    SELECT *, height - least(0, min(height) OVER (PARTITION BY equipment_id, measure ORDER BY sensor_time, msg_id)) AS score
+    SELECT *,
+           height - least(0, min(height) OVER (PARTITION BY equipment_id, measure ORDER BY sensor_time, msg_id)) AS score
     FROM walk
 )
 SELECT equipment_id, measure, sensor_time::DATE AS reading_date,

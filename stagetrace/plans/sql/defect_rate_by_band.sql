@@ -1,5 +1,6 @@
 WITH banded AS (
-    SELECT *, 1 + 10 * (rank() OVER (PARTITION BY feature ORDER BY v) - 1) // count(*) OVER (PARTITION BY feature) AS band
+    SELECT *,
+           1 + 10 * (rank() OVER (PARTITION BY feature ORDER BY v) - 1) // count(*) OVER (PARTITION BY feature) AS band
     FROM judged_features
     WHERE feature IN ('max_temp_a', 'max_pressure_b')
 )

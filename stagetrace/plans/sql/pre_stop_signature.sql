@@ -5,7 +5,8 @@ WITH stops AS (
     FROM completed_stages
     WHERE has_reason_flag = 1 AND equipment_id IS NOT NULL
 ), paired AS (
-    SELECT s.*, m.v, m.sensor_time >= s.process_start - INTERVAL 60 SECOND AND m.sensor_time < s.process_start AS is_prior
+    SELECT s.*, m.v,
+           m.sensor_time >= s.process_start - INTERVAL 60 SECOND AND m.sensor_time < s.process_start AS is_prior
     FROM stops s
     LEFT JOIN placed_values m ON m.equipment_id = s.equipment_id AND m.measure = s.measure AND m.status = 'RUNNING'
 )

@@ -1,6 +1,7 @@
 -- The product summary over what had arrived by each of the four quarterly commits.
 WITH cutoffs (version, cutoff) AS (
-    VALUES (1, TIMESTAMP '2025-05-01'), (2, TIMESTAMP '2025-08-01'), (3, TIMESTAMP '2025-11-01'), (4, TIMESTAMP 'infinity')
+    VALUES (1, TIMESTAMP '2025-05-01'), (2, TIMESTAMP '2025-08-01'),
+           (3, TIMESTAMP '2025-11-01'), (4, TIMESTAMP 'infinity')
 ), bounds AS (
     SELECT version, cutoff, serial_no, process, equipment_id, count(reason) > 0 AS has_reason,
            min(event_time) FILTER (event_type = 'start') AS began, max(event_time) FILTER (event_type = 'end') AS ended

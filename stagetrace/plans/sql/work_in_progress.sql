@@ -15,5 +15,6 @@ SELECT hour_start,
        (SELECT count(*) FROM stays WHERE date_trunc('hour', left_at) = hour_start) AS finished,
        peak_in_progress,
        (SELECT count(*) FROM stays
-        WHERE entered_at < hour_start + INTERVAL 1 HOUR AND left_at >= hour_start + INTERVAL 1 HOUR) AS in_progress_at_end
+        WHERE entered_at < hour_start + INTERVAL 1 HOUR
+          AND left_at >= hour_start + INTERVAL 1 HOUR) AS in_progress_at_end
 FROM hours

@@ -48,6 +48,18 @@ def first_messages(messages: DataFrame, count: int = 5) -> DataFrame:
     return ranked.where(f"row_no <= {count}").join(sizes, "topic")
 
 
+def check_partitions(messages: DataFrame) -> DataFrame:
+    """Each partition's offset range, how many offsets in it are missing, and its share of the topic."""
+    partitions = messages.groupBy("topic", "partition_no").agg(
+        *named(messages="count(*)", first_offset="min(msg_offset)", last_offset="max(msg_offset)")
+    )
+    return partitions.selectExpr(
+        "*",
+        "last_offset - first_offset + 1 - messages AS missing_offsets",
+        "messages / sum(messages) OVER (PARTITION BY topic) AS topic_share",
+    )
+
+
 def encode_tables(tables: PlantTables) -> DataFrame:
     """Every row of the three typed tables as a message in its topic's wire layout."""
     return union_all(encode_messages(tables.read(topic.table), topic) for topic in TOPICS)
@@ -106,6 +118,12 @@ def topic_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_messages(PlantTables(spark, data_dir).messages())
 
 
+@report
+def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the log has lost messages, and how evenly each topic is spread over its partitions."""
+    return check_partitions(PlantTables(spark, data_dir).messages())
+
+
 @report
 def publish_wire_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the typed tables as one folder of JSON lines per topic, and list what was sent."""

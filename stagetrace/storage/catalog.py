@@ -77,8 +77,11 @@ class WarehouseTable(VersionedTable):
         self._current = quote_name(namespace, name)
         self._segments = quote_name(namespace, f"{name}_segments")
         self._listed: set[str] = set()
-        # The table is external, so dropping it deletes no file.
-        spark.sql(f"DROP TABLE IF EXISTS {self._segments}")
+        if spark.catalog.tableExists(self._segments):
+            # Dropping an external table deletes no file. A managed one is somebody else's.
+            if spark.catalog.getTable(self._segments).tableType != "EXTERNAL":
+                raise ValueError(f"The name {self._segments} is taken by a table that this warehouse did not create.")
+            spark.sql(f"DROP TABLE {self._segments}")
         spark.sql(
             f"CREATE TABLE {self._segments} ({spec.schema}, {BOOKKEEPING_SCHEMA}, _segment string) "
             f"USING parquet PARTITIONED BY (_segment) LOCATION {quote_text(f'{location}/data')}"

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stagetrace.session import is_local
 from stagetrace.storage.files import Files, new_folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="stagetrace-")
     if not context.getCheckpointDir():

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stagetrace.session import is_local
 from stagetrace.storage.versioned import TableSpec, VersionedTable
 
 COMMIT_INTERVAL = "10 seconds"
@@ -24,6 +25,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_LEAST_STORES_ON_CLUSTER = 200
 _settings_lock = threading.Lock()
 
 
@@ -43,10 +45,13 @@ class Job:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings that the caller has not chosen. A query copies them as it starts."""
+    # Each shuffle partition has a state store of its own. A cluster may grow, so it gets some to spare.
+    stores = max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else _LEAST_STORES_ON_CLUSTER)
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(stores)}
     with _settings_lock:
-        lent = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        lent = [key for key in settings if spark.conf.get(key, None) is None]
         for key in lent:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+            spark.conf.set(key, settings[key])
         try:
             yield
         finally:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagetrace.crosscheck import duckdb_sql
+from stagetrace.functions.statistics import correlation, deviation
 from stagetrace.learning.conditions import CONDITIONS, find_similar, score_anomalies
 from stagetrace.learning.modes import find_modes
 from stagetrace.learning.patterns import pre_stop_pattern_discovery
@@ -125,6 +126,18 @@ def test_operating_modes_of_very_few_points(spark):
     assert_resting_centres(modes, np.array(three_points))
 
 
+def test_operating_modes_when_two_spikes_hold_all_the_variance(spark):
+    points = np.vstack([np.random.default_rng(0).normal(size=(5000, 2)), [[1e7, 0], [0, -1e7]]])
+    rows = [("A", *point) for point in points]
+    modes = find_modes(literal_frame(spark, rows, "sensor_type string, value_1 double, value_2 double")).collect()
+    assert assert_resting_centres(modes, points) < 1
+
+
+def test_equal_values_have_no_spread_and_no_correlation(spark):
+    equal = spark.range(0, 98, numPartitions=2).selectExpr("id", "1.0D AS level")
+    assert_same_rows(equal.selectExpr(deviation("level") + " = 0", correlation("level", "id")), [(True, None)])
+
+
 def test_anomaly_scores_equal_the_textbook_formula(summary):
     products = summary.dropna(subset=CONDITIONS).toArrow().to_pandas()
     vectors = products[list(CONDITIONS)].to_numpy()
@@ -216,7 +229,7 @@ def test_estimated_serial_counts_are_close(spark, plant):
     )
     days = dict(serials_per_day.fetchall())
     estimates = approx_distinct_products(spark, plant.data_dir).collect()
-    assert {row.event_date: row.event_count for row in estimates} == {day: len(serials) for day, serials in days.items()}
+    assert {row.event_date: row.event_count for row in estimates} == {day: len(days[day]) for day in days}
     for row in estimates:
         for estimate, span in ((row.serials_day, 1), (row.serials_30_days, 30), (row.serials_to_date, 10**6)):
             true = len({serial for day in days if 0 <= (row.event_date - day).days < span for serial in days[day]})

@@ -63,8 +63,8 @@ def test_totals_are_the_same_from_points_and_from_tiles(frames, cell_bits, crowd
 def test_outside_leaves_the_points_of_no_span(frames):
     spans, points = frames
     matched = {point for span in range(6) for point in INSIDE[span]}
-    expected = [(number,) for number, key, time in POINTS if key and time and number not in matched]
-    assert matched and expected
+    expected = [(number,) for number, *_ in POINTS if number not in matched]
+    assert 0 < len(matched) < 500
     assert_same_rows(MATCH.outside(spans.where("span_no < 6"), points).select("point_no"), expected)
 
 

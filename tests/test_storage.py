@@ -5,6 +5,7 @@ from unittest.mock import MagicMock
 
 import pytest
 
+from stagetrace.functions.clock import from_epoch_millis
 from stagetrace.operators.frames import literal_frame
 from stagetrace.plans.lakehouse import inspect_tables, remote_catalog_binding, report_snapshots, take_inventory
 from stagetrace.sources.object_store import list_objects, read_metadata_files
@@ -12,6 +13,7 @@ from stagetrace.storage import versioned
 from stagetrace.storage.catalog import TableNotFoundError, Warehouse, read_table
 from stagetrace.storage.files import Files
 from stagetrace.storage.iceberg import RestCatalog
+from stagetrace.storage.reading_history import ReadingHistory
 from stagetrace.storage.scratch import shared_folder, staged
 from stagetrace.storage.versioned import TableSpec, UnknownVersionError, VersionedTable
 from tests.compare import assert_same_rows
@@ -108,6 +110,28 @@ def test_a_named_table_is_found_reopened_and_created_anew(spark, frame, tmp_path
         Warehouse(spark, str(tmp_path)).create_table("named", "../t", SPEC)
 
 
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark, frame, tmp_path):
+    frame(("a", 1)).write.saveAsTable("default.theirs_segments")
+    with pytest.raises(ValueError, match="is taken"):
+        Warehouse(spark, str(tmp_path)).create_table("default", "theirs", SPEC)
+    assert_same_rows(spark.table("default.theirs_segments"), [("a", 1)])
+
+
+def test_reading_history_fetches_the_wanted_times_and_little_else(spark, tmp_path, capsys):
+    every_ten_minutes = spark.range(-144, 288).selectExpr(
+        "id", f"{from_epoch_millis('id * 600000')} AS sensor_time", "double(id) AS value_1", "value_1 AS value_2"
+    )
+    history = ReadingHistory(spark, str(tmp_path))
+    history.add(1, every_ten_minutes.selectExpr("*", "'process_1' AS process", "'m1' AS equipment_id", "'' AS status"))
+    wanted = every_ten_minutes.where("id % 12 = 0 AND id <= 144")
+    fetched = history.during(wanted, "sensor_time", "sensor_time")
+
+    assert wanted.join(fetched, ["sensor_time", "value_1"], "left_anti").isEmpty()
+    assert fetched.count() < every_ten_minutes.count() / 3
+    fetched.explain("formatted")
+    assert "GreaterThanOrEqual(sensor_ms" in capsys.readouterr().out
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = MagicMock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
