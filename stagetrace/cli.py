@@ -1,7 +1,9 @@
 """The command line: `python -m stagetrace <command>`."""
 
 import argparse
+import signal
 import sys
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -23,7 +25,7 @@ from stagetrace.storage.files import new_folder
 from stagetrace.storage.versioned import VersionedTable
 from stagetrace.streaming import landing, monitors
 from stagetrace.streaming.attribution import JOB_NAMES, JobRunner, default_catalog, start_dashboard_counts
-from stagetrace.streaming.runtime import COMMIT_INTERVAL, UNTIL_DRAINED
+from stagetrace.streaming.runtime import COMMIT_INTERVAL, UNTIL_DRAINED, Job
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | None]
@@ -53,20 +55,16 @@ def run(spark: SparkSession, options: Options) -> None:
         spark, options.home, None, options.namespace, options.table, options.every, options.strict, options.rows
     )
     job = (runner.resume if options.resume else runner.submit)(options.job, _transport(spark, options).subscribe())
-    try:
-        while not job.query.awaitTermination(_POLL_SECONDS):
-            if runner.is_superseded():
-                print("Another job was submitted, so this one stops.")
-                break
-    finally:
-        runner.stop()
+    _follow(job, until=runner.is_superseded)
 
 
 def monitor(spark: SparkSession, options: Options) -> DataFrame:
     """Keep a live view current under the home folder, going on from its checkpoint if it has one."""
     start, prepare = _MONITORS[options.view]
     stream = prepare(_transport(spark, options).subscribe())
-    return start(stream, f"{options.home}/monitors/{options.view}", options.every).result()
+    job = start(stream, f"{options.home}/monitors/{options.view}", options.every)
+    _follow(job)
+    return job.read()
 
 
 def backfill(spark: SparkSession, options: Options) -> DataFrame:
@@ -153,6 +151,21 @@ def report(spark: SparkSession, options: Options) -> DataFrame:
     return all_reports()[options.name](spark, options.data)
 
 
+def _follow(job: Job, until: Callable[[], bool] = lambda: False) -> None:
+    """Wait for `job` to end. Stop it in good order on an interrupt or termination signal, or once `until` holds."""
+    signalled = threading.Event()
+    handlers = {number: signal.signal(number, lambda *_: signalled.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        while not job.query.awaitTermination(_POLL_SECONDS):
+            if signalled.is_set() or until():
+                print("Stopping the job.")
+                return
+    finally:
+        job.query.stop()
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
 def _transport(spark: SparkSession, options: Options) -> Transport:
     if options.brokers:
         return KafkaTopics(spark, options.brokers, dict(options.kafka_option))

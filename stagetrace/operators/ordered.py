@@ -16,10 +16,11 @@ from pyspark.sql.types import ArrayType
 
 from stagetrace.functions import named
 from stagetrace.operators.frames import fence, join_null_safe
+from stagetrace.session import parallelism
 
 # Bounds the cuts that are collected, and the carried rows that are broadcast (two per cut).
 MOST_CHUNKS = 4096
-_CHUNKS_PER_CORE = 2
+_CHUNKS_PER_TASK = 2
 _PROBES_PER_CHUNK = 24
 _BLOCK_ROWS = 4096
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -86,7 +87,7 @@ class OrderedGroups:
         `rows` is read several times and must give the same keys and order each time. Checkpoint it
         first if it is costly to compute.
         """
-        chunks = min(chunks or _CHUNKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, MOST_CHUNKS)
+        chunks = min(chunks or _CHUNKS_PER_TASK * parallelism(rows.sparkSession), MOST_CHUNKS)
         positions = rows.selectExpr(*keys, *order)
         found = _choose_cuts(positions, keys, order, chunks)
         if not found:

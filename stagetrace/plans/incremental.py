@@ -60,6 +60,28 @@ def _period(time: str) -> str:
     return f"shiftright({epoch_millis(time)}, {_PERIOD_BITS})"
 
 
+def _signals(load: Load) -> DataFrame:
+    """A signal for each product with an event. A reading gives two for its machine: with and without its period."""
+    products = load.events.selectExpr("equipment_id", "serial_no AS _serial")
+    machines = load.readings.selectExpr("equipment_id", f"explode(array({_period('sensor_time')}, NULL)) AS _period")
+    return union_all([products, machines]).distinct()
+
+
+def _listeners(stored: DataFrame) -> DataFrame:
+    """One row per stored interval and signal that wakes it: its product's, and its machine's for each watched period.
+
+    A watch over very many periods listens to the machine's signal without a period instead.
+    """
+    first, last = _period("watch_start"), _period("watch_end")
+    watched = f"""CASE
+        WHEN {last} - {first} >= {_MOST_WATCHED_PERIODS} THEN array(NULL)
+        WHEN {last} >= {first} THEN sequence({first}, {last})
+        ELSE array()
+    END"""
+    listening = stored.selectExpr("*", f"posexplode(array_prepend({watched}, NULL)) AS (_position, _period)")
+    return listening.selectExpr("*", "IF(_position = 0, serial_no, NULL) AS _serial")
+
+
 class Tracker(ABC):
     """Stores intervals and readings under `folder`, and works out which result rows each load revises."""
 
@@ -85,7 +107,10 @@ class Tracker(ABC):
         if self._intervals.version == 0:
             self._intervals.commit(number, self._first_state(arrived, load.readings))
         elif self._intervals.version < number:
-            with staged(self.spark, self._candidates(arrived, load)) as candidates:
+            with (
+                staged(self.spark, _signals(load)) as signals,
+                staged(self.spark, self._candidates(arrived, signals)) as candidates,
+            ):
                 self._intervals.commit(number, self._next_state(candidates, load.readings))
         return self._result(self._intervals.written_by(number))
 
@@ -101,31 +126,13 @@ class Tracker(ABC):
     def _result(self, state: DataFrame) -> DataFrame:
         """The result rows for changed state."""
 
-    def _candidates(self, arrived: DataFrame, load: Load) -> DataFrame:
-        """The intervals that the load may touch, with new bounds, former bounds and stored totals.
+    def _candidates(self, arrived: DataFrame, signals: DataFrame) -> DataFrame:
+        """The intervals that a load may touch, with new bounds, former bounds and stored totals.
 
-        The stored intervals are scanned once and, if the load is small, not shuffled.
+        The stored intervals are scanned once, and not shuffled if the signals are few enough to broadcast.
         """
-        signals = union_all(
-            [
-                load.events.selectExpr("equipment_id", "serial_no AS _serial"),
-                load.readings.selectExpr("equipment_id", f"explode(array({_period('sensor_time')}, NULL)) AS _period"),
-            ]
-        )
-        # A watch over very many periods listens to the signal without a period, which every reading gives.
-        first, last = _period("watch_start"), _period("watch_end")
-        watched = f"""CASE
-            WHEN {last} - {first} >= {_MOST_WATCHED_PERIODS} THEN array(NULL)
-            WHEN {last} >= {first} THEN sequence({first}, {last})
-            ELSE array()
-        END"""
-        listeners = (
-            self._intervals.stored_rows()
-            .selectExpr("*", f"posexplode(array_prepend({watched}, NULL)) AS (_position, _period)")
-            .selectExpr("*", "IF(_position = 0, serial_no, NULL) AS _serial")
-        )
         # Watches only grow, so whenever a superseded row is woken, the current one is too.
-        woken = join_null_safe(listeners, signals.distinct(), _SIGNAL_KEY, "left_semi")
+        woken = join_null_safe(_listeners(self._intervals.stored_rows()), signals, _SIGNAL_KEY, "left_semi")
         merged = union_all([woken, arrived]).groupBy(*INTERVAL_KEY)
         return merged.agg(
             *named(

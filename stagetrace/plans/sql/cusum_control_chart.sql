@@ -7,9 +7,9 @@ WITH steps AS (
 ), walk AS (
     SELECT *, sum(step) OVER (PARTITION BY equipment_id, measure ORDER BY sensor_time, msg_id) AS height FROM steps
 ), scores AS (
-    SELECT *,
-           height - least(0, min(height) OVER (PARTITION BY equipment_id, measure ORDER BY sensor_time, msg_id)) AS score
+    SELECT *, height - least(0, min(height) OVER so_far) AS score
     FROM walk
+    WINDOW so_far AS (PARTITION BY equipment_id, measure ORDER BY sensor_time, msg_id)
 )
 SELECT equipment_id, measure, sensor_time::DATE AS reading_date,
        count(*) AS readings, max(score) AS peak_score, count(*) FILTER (score > 5) AS alarms

@@ -25,6 +25,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks work should be cut into: one per core, or per shuffle partition if more were asked for."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("stagetrace").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})

@@ -1,3 +1,7 @@
+import signal
+import threading
+import time
+
 import pytest
 
 from stagetrace.cli import main
@@ -49,6 +53,18 @@ def test_a_job_is_started_by_name_and_prints_its_rows(run, topics, tmp_path):
     assert run("run", "detail", *topics, "--home", tmp_path, "--drain", "--resume") == ""
 
 
+def test_a_signal_stops_a_job_in_good_order(spark, run, tmp_path):
+    def interrupt_once_running() -> None:
+        while signal.getsignal(signal.SIGTERM) == signal.SIG_DFL:
+            time.sleep(0.1)
+        signal.raise_signal(signal.SIGTERM)
+
+    (tmp_path / "log").mkdir()
+    threading.Thread(target=interrupt_once_running, daemon=True).start()
+    assert "Stopping" in run("run", "summary", "--log", tmp_path / "log", "--home", tmp_path / "home")
+    assert not spark.streams.active
+
+
 def test_a_live_view_runs_on_messages(spark, run, topics, awkward_dir, tmp_path):
     run("monitor", "warnings", *topics, "--home", tmp_path, "--drain", "--output", tmp_path / "out")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), duckdb_sql("stop_warnings"), awkward_dir)

@@ -1,6 +1,7 @@
 """Every report that SQL can state, against its DuckDB statement."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -53,3 +54,8 @@ def checks(request, spark, data_root, awkward_dir, empty_dir):
 @pytest.mark.parametrize("case", CASES, ids="-".join)
 def test_report_matches_its_statement(checks, case):
     checks[case].result()
+
+
+def test_every_report_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+    assert [name for name in all_reports() if f"`{name}`" not in documented] == []
