@@ -1,8 +1,4 @@
-"""Landing raw messages in folders.
-
-Both jobs write to `<folder>/output` through Spark's file sink. Its log names the files of each batch
-and readers follow that log, so a batch that is delivered twice is stored once.
-"""
+"""Landing raw messages in `<folder>/output`, exactly once across restarts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +6,7 @@ from pyspark.sql import functions as F
 from stagetrace.functions import named
 from stagetrace.functions.clock import date_of
 from stagetrace.sources.transports import ParquetLog
-from stagetrace.streaming.runtime import COMMIT_INTERVAL, Job, start
+from stagetrace.streaming.runtime import COMMIT_INTERVAL, Job, keep_current, start
 
 # A busy topic's day is written by one task per this many offsets.
 _OFFSETS_PER_FILE = 500_000
@@ -18,7 +14,11 @@ _LONGEST_FOLDER_LABEL = 200
 
 
 def start_archive(messages: DataFrame, folder: str, every: str | None = COMMIT_INTERVAL) -> Job:
-    """Archive every message unchanged, in folders by topic and arrival date, for any job to replay."""
+    """Archive every message unchanged, in folders by topic and arrival date, for any job to replay.
+
+    Spark's file sink logs the files of each batch and readers follow that log, so a batch that is
+    delivered twice is stored once.
+    """
     spark = messages.sparkSession
     # The topic stays a column of the files, since not every name survives as the name of a folder.
     label = f"left(regexp_replace(topic, '[^A-Za-z0-9._-]', '_'), {_LONGEST_FOLDER_LABEL})"
@@ -46,9 +46,12 @@ def describe_archive(messages: DataFrame) -> DataFrame:
 
 
 def start_resend_filter(messages: DataFrame, folder: str, every: str | None = COMMIT_INTERVAL) -> Job:
-    """Write each different topic and payload once. The checkpoint remembers them all, for good."""
-    spark = messages.sparkSession
-    first_copies = messages.where("payload IS NOT NULL").select("topic", "payload").dropDuplicates()
-    writer = first_copies.writeStream.format("parquet").option("path", f"{folder}/output")
-    reader = spark.read.schema(first_copies.schema)
-    return Job(start(spark, writer, folder, every), lambda: reader.parquet(f"{folder}/output"))
+    """Write each different topic and payload once. The checkpoint remembers them all, for good.
+
+    `dropDuplicates` would send a sender's whole retry storm to one task. An aggregate merges copies
+    before the shuffle. In a stream, `current_timestamp` is the batch's own time, also when it is replayed,
+    so a message is new if it has only ever been seen at one time.
+    """
+    seen = messages.where("payload IS NOT NULL").selectExpr("topic", "payload", "current_timestamp() AS batch_time")
+    sightings = seen.groupBy("topic", "payload").agg(*named(is_new="min(batch_time) = max(batch_time)"))
+    return keep_current(sightings.where("is_new").drop("is_new"), keys=(), folder=folder, every=every)

@@ -75,7 +75,7 @@ def for_each_batch(
 
 
 def keep_current(updates: DataFrame, keys: tuple[str, ...], folder: str, every: str | None) -> Job:
-    """Upsert a streaming aggregate's updated rows into the table `<folder>/output`, one version per batch."""
+    """Upsert a streaming aggregate's updated rows into the table `<folder>/output`; without `keys`, append them."""
     schema = ", ".join(f"{name} {kind}" for name, kind in updates.dtypes)
     table = VersionedTable(updates.sparkSession, f"{folder}/output", TableSpec(schema, keys))
 
