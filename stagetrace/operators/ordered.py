@@ -18,8 +18,9 @@ from stagetrace.functions import named
 from stagetrace.operators.frames import fence, join_null_safe
 from stagetrace.session import parallelism
 
-# Bounds the cuts that are collected, and the carried rows that are broadcast (two per cut).
-MOST_CHUNKS = 4096
+# Bounds the cuts that are collected, and with them the carried rows that are broadcast.
+_MOST_CUTS = 5000
+_MOST_CHUNKS = 4096
 _CHUNKS_PER_TASK = 2
 _PROBES_PER_CHUNK = 24
 _BLOCK_ROWS = 4096
@@ -87,22 +88,23 @@ class OrderedGroups:
         `rows` is read several times and must give the same keys and order each time. Checkpoint it
         first if it is costly to compute.
         """
-        chunks = min(chunks or _CHUNKS_PER_TASK * parallelism(rows.sparkSession), MOST_CHUNKS)
+        chunks = min(chunks or _CHUNKS_PER_TASK * parallelism(rows.sparkSession), _MOST_CHUNKS)
         positions = rows.selectExpr(*keys, *order)
-        found = _choose_cuts(positions, keys, order, chunks)
-        if not found:
-            return cls(rows.selectExpr("*", f"{_hash(keys)} AS _group_hash", "0 AS _chunk"), tuple(keys), tuple(order))
+        cuts = _choose_cuts(positions, keys, order, chunks)
+        group_hash = f"{_hash(keys)} AS _group_hash"
+        if not cuts:
+            return cls(rows.selectExpr("*", group_hash, "0 AS _chunk"), tuple(keys), tuple(order))
 
-        listed = F.lit(f"[{','.join(cut.position for cut in found)}]")
-        cuts = F.sort_array(F.from_json(listed, ArrayType(positions.schema), _EXACT_JSON))
-        chunked = rows.selectExpr("*", f"struct({', '.join(positions.columns)}) AS _position", "0 AS _chunk")
-        chunk, position = F.col("_chunk"), F.col("_position")
         # A row's chunk is the number of cuts before it, found one binary digit at a time.
-        for digit in reversed(range(len(found).bit_length())):
-            is_further = F.get(cuts, chunk + (2**digit - 1)) < position
-            chunked = chunked.withColumn("_chunk", F.when(is_further, chunk + 2**digit).otherwise(chunk))
-        chunked = fence(chunked, "_chunk").selectExpr("* EXCEPT (_position)", f"{_hash(keys)} AS _group_hash")
-        return cls(chunked, tuple(keys), tuple(order), cuts, frozenset(cut.group_hash for cut in found))
+        chunked = rows.selectExpr("*", f"struct({', '.join(positions.columns)}) AS _position", "0 AS _chunk")
+        for digit in reversed(range(len(cuts).bit_length())):
+            step = 2**digit
+            deciding = F.get(_as_literal(cuts[step - 1 :: 2 * step], positions), F.expr(f"_chunk >> {digit + 1}"))
+            further = F.when(deciding < F.col("_position"), step).otherwise(0)
+            chunked = chunked.withColumn("_chunk", F.col("_chunk") + further)
+        chunked = fence(chunked, "_chunk").selectExpr("* EXCEPT (_position)", group_hash)
+        cut_groups = frozenset(cut.group_hash for cut in cuts)
+        return cls(chunked, tuple(keys), tuple(order), _as_literal(cuts, positions), cut_groups)
 
     @property
     def rows(self) -> DataFrame:
@@ -110,13 +112,17 @@ class OrderedGroups:
 
     def with_previous(self) -> Self:
         """Add the struct `previous` with the `order` columns of the row before; null for a group's first row."""
-        previous = F.lag(F.struct(*self.order)).over(self._in_chunk)
+        chunked = self._chunked.withColumn("previous", F.lag(F.struct(*self.order)).over(self._in_chunk))
         if self._cuts is not None:
             # A cut is the last row of its chunk, so it is the one before the next chunk's first.
-            cut = self._cut(-1)
-            at_cut = F.struct(*(cut[column].alias(column) for column in self.order))
-            previous = F.coalesce(previous, F.when(self._in_group(cut), at_cut))
-        return replace(self, _chunked=self._chunked.withColumn("previous", previous))
+            same_group = " AND ".join(["_cut IS NOT NULL", *(f"_cut.{key} <=> {key}" for key in self.keys)])
+            at_cut = f"struct({', '.join(f'_cut.{column} AS {column}' for column in self.order)})"
+            chunked = (
+                chunked.withColumn("_cut", F.get(self._cuts, F.expr("_chunk - 1")))
+                .withColumn("previous", F.expr(f"coalesce(previous, IF({same_group}, {at_cut}, NULL))"))
+                .drop("_cut")
+            )
+        return replace(self, _chunked=chunked)
 
     def scan(self, **scans: Scan) -> Self:
         """Add one column per scan, as if its window ran over the uncut group."""
@@ -152,22 +158,10 @@ class OrderedGroups:
         """The hash comes first because Spark sorts fastest by a leading number that tells rows apart."""
         return Window.partitionBy("_group_hash", "_chunk", *self.keys).orderBy(*self.order)
 
-    def _cut(self, offset: int) -> Column:
-        """The cut that ends the row's chunk (0) or the chunk before it (-1)."""
-        return F.get(self._cuts, F.col("_chunk") + offset)
-
-    def _in_group(self, cut: Column) -> Column:
-        inside = cut.isNotNull()
-        for key in self.keys:
-            inside &= cut[key].eqNullSafe(F.col(key))
-        return inside
-
     def _carries(self, scans: Mapping[str, Scan]) -> DataFrame:
         """What each chunk of a cut group takes over from the others: at most two rows per cut."""
-        # The first condition follows from the second. It is there because it can be tested right after the scan.
         cut_groups = self._chunked.where(f"_group_hash IN ({', '.join(map(str, sorted(self._cut_group_hashes)))})")
-        beside_cut = cut_groups.where(self._in_group(self._cut(-1)) | self._in_group(self._cut(0)))
-        totals = beside_cut.groupBy("_chunk", *self.keys).agg(
+        totals = cut_groups.groupBy("_chunk", *self.keys).agg(
             *named(**{name: f"{scan.aggregate}({scan.value})" for name, scan in scans.items()})
         )
         chunks = Window.partitionBy(*self.keys).orderBy("_chunk")
@@ -179,16 +173,20 @@ class OrderedGroups:
 
 
 def _hash(keys: Sequence[str]) -> str:
-    return f"hash({', '.join(keys)})" if keys else "0"
+    return f"xxhash64({', '.join(keys)})" if keys else "0"
 
 
 def _choose_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: int) -> list[Row]:
-    """Up to about `chunks` evenly spaced positions, as JSON. A group smaller than a chunk gets none."""
+    """About `chunks` evenly spaced positions or fewer, in order, as JSON. A group smaller than a chunk gets none."""
     share = min(1.0, chunks * _PROBES_PER_CHUNK / max(positions.count(), 1))
     probe_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     probes = positions.sample(share, seed=0).select(
-        F.to_json(F.struct("*"), _EXACT_JSON).alias("position"),
-        *named(group_hash=_hash(keys)),
-        probe_no.alias("probe_no"),
+        *named(position="struct(*)", group_hash=_hash(keys)), probe_no.alias("probe_no")
     )
-    return probes.where(f"pmod(probe_no, {_PROBES_PER_CHUNK}) = 0").collect()
+    cuts = probes.where(f"pmod(probe_no, {_PROBES_PER_CHUNK}) = 0").orderBy("position").limit(_MOST_CUTS)
+    return cuts.select(F.to_json("position", _EXACT_JSON).alias("json"), "group_hash").collect()
+
+
+def _as_literal(cuts: Sequence[Row], positions: DataFrame) -> Column:
+    """The cuts as one constant array of `positions` rows."""
+    return F.from_json(F.lit(f"[{','.join(cut.json for cut in cuts)}]"), ArrayType(positions.schema), _EXACT_JSON)

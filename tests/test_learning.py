@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import timedelta
+from functools import cache
 from itertools import groupby
 from statistics import mean, stdev
 
@@ -33,15 +34,24 @@ from tests.compare import assert_same_rows, duckdb_over
 
 IS_HELD_OUT = f"TIMESTAMP_NTZ '{LEARN_UNTIL}' <="
 
+on_both_plants = pytest.mark.parametrize("plant", ["large", "awkward"], indirect=True)
 
-@pytest.fixture(scope="module")
-def plant(spark, data_root):
-    return PlantTables(spark, f"{data_root}/sf0.1")
 
+@pytest.fixture
+def plant(request, spark, data_root, awkward_dir):
+    """Enough rows to learn from or, for the tests marked `on_both_plants`, also a few odd ones."""
+    is_awkward = getattr(request, "param", None) == "awkward"
+    return PlantTables(spark, awkward_dir if is_awkward else f"{data_root}/sf0.1")
 
-@pytest.fixture(scope="module")
-def summary(spark, plant):
-    return checkpoint(product_summary(spark, plant.data_dir))
+
+@cache
+def summary_of(plant: PlantTables):
+    return checkpoint(product_summary(plant.spark, plant.data_dir))
+
+
+@pytest.fixture
+def summary(plant):
+    return summary_of(plant)
 
 
 def area_under_curve(risks, outcomes) -> float:
@@ -98,6 +108,24 @@ def test_status_is_inferred_from_measures_alone(plant):
     assert_same_rows(untrained.select("inferred_status").distinct(), [("RUNNING",)])
 
 
+@pytest.mark.parametrize("plant", ["awkward"], indirect=True)
+def test_models_answer_for_every_odd_row(spark, plant, summary):
+    later = summary.where(f"{IS_HELD_OUT} process_1_start").select(*PRODUCT_KEY)
+    defects = predict_defects(summary, plant.inspections(), LEARN_UNTIL).where("defect_risk BETWEEN 0 AND 1")
+    assert_same_rows(defects.select(*PRODUCT_KEY), later)
+
+    stops = predict_stops(first_stage_summaries(spark, plant.data_dir), LEARN_UNTIL).where("stop_risk BETWEEN 0 AND 1")
+    assert_same_rows(stops.select(*PRODUCT_KEY), later.where("equipment_id IS NOT NULL"))
+
+    statuses = infer_statuses(plant.readings(), LEARN_UNTIL).where(f"inferred_status IN {KNOWN_STATUSES}")
+    asked = [
+        (row.sensor_type, row.msg_id, row.status)
+        for row in plant.readings().dropna(subset=["sensor_time", "value_1", "value_2"]).collect()
+        if row.status not in KNOWN_STATUSES or row.sensor_time.date() >= LEARN_UNTIL
+    ]
+    assert_same_rows(statuses.drop("inferred_status"), asked)
+
+
 def assert_resting_centres(modes: list, points: np.ndarray) -> float:
     """Check one sensor's modes against its points, and return the mean squared distance."""
     centres = np.array([(mode.center_1, mode.center_2) for mode in sorted(modes)])
@@ -111,6 +139,7 @@ def assert_resting_centres(modes: list, points: np.ndarray) -> float:
     return squares.min(axis=1).mean()
 
 
+@on_both_plants
 def test_operating_modes(plant):
     modes = find_modes(plant.readings()).collect()
     readings = plant.readings().select("sensor_type", "value_1", "value_2").dropna().toArrow().to_pandas()
@@ -138,13 +167,16 @@ def test_equal_values_have_no_spread_and_no_correlation(spark):
     assert_same_rows(equal.selectExpr(deviation("level") + " = 0", correlation("level", "id")), [(True, None)])
 
 
+@on_both_plants
 def test_anomaly_scores_equal_the_textbook_formula(summary):
     products = summary.dropna(subset=CONDITIONS).toArrow().to_pandas()
     vectors = products[list(CONDITIONS)].to_numpy()
     normal = vectors[~products.has_disturbance]
-    offsets = vectors - normal.mean(axis=0)
-    scores = (offsets @ np.linalg.inv(np.cov(normal.T)) * offsets).sum(axis=1)
-    expected = zip(products.serial_no, products.equipment_id, products.has_disturbance, scores.tolist())
+    scores = [None] * len(products)
+    if len(normal) >= 5:
+        offsets = vectors - normal.mean(axis=0)
+        scores = (offsets @ np.linalg.inv(np.cov(normal.T)) * offsets).sum(axis=1).tolist()
+    expected = zip(products.serial_no, products.equipment_id, products.has_disturbance, scores)
     assert_same_rows(score_anomalies(summary), expected)
 
 
@@ -177,6 +209,7 @@ def test_nearest_neighbours_are_exact_among_copies_clusters_and_outliers(spark,
     assert_true_neighbours(found, vectors, set(range(0, size, 4)), count=5)
 
 
+@on_both_plants
 def test_similar_products(plant, summary):
     products = with_verdicts(summary.dropna(subset=CONDITIONS), plant.inspections(), "left").collect()
     matrix = np.array([[product[name] for name in CONDITIONS] for product in products])
@@ -208,6 +241,7 @@ def test_a_planted_shape_is_discovered(spark, tmp_path):
     )
 
 
+@on_both_plants
 def test_estimated_quantiles_are_close_in_rank(spark, plant):
     all_values = duckdb_sql("measure_values")
     sorted_values = f"SELECT equipment_id, measure, status, list(v ORDER BY v) FROM ({all_values}) GROUP BY ALL"
@@ -222,6 +256,7 @@ def test_estimated_quantiles_are_close_in_rank(spark, plant):
             assert first_rank <= last_rank and first_rank - slack <= share * len(values) <= last_rank + slack
 
 
+@on_both_plants
 def test_estimated_serial_counts_are_close(spark, plant):
     serials_per_day = duckdb_over(plant.data_dir).sql(
         f"SELECT event_time::DATE, list(serial_no) FROM ({duckdb_sql('plant_events')}) "
