@@ -1,6 +1,7 @@
 """The command line: `python -m stagetrace <command>`."""
 
 import argparse
+import logging
 import signal
 import sys
 import threading
@@ -247,6 +248,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("stagetrace").setLevel(logging.INFO)
     try:
         result = options.command(build_session(options.master, dict(options.conf)), options)
         if result is not None and options.output:

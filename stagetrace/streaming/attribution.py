@@ -5,6 +5,7 @@ would drop late rows. So each micro-batch is handed to a tracker as one load, an
 revises are upserted into the job's table.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -32,6 +33,8 @@ from stagetrace.storage.scratch import staged, work_folder
 from stagetrace.storage.versioned import TableSpec, VersionedTable
 from stagetrace.streaming.runtime import COMMIT_INTERVAL, UNTIL_DRAINED, Job, for_each_batch
 
+log = logging.getLogger(__name__)
+
 JOB_NAMES = ("detail", "summary", "table")
 
 _COUNTS_KEY = ("equipment_id", "has_disturbance")
@@ -104,7 +107,7 @@ class JobRunner:
         runs = self._runs()
         number = int(runs[-1].partition("-")[0]) + 1 if runs else 1
         folder = f"{self.home}/runs/{number:06d}-{name}"
-        Files(self.spark).create_json(f"{folder}/submitted.json", {"job": name})
+        Files(self.spark).create_json(f"{folder}/submitted.json", {"table": self._full_table_name})
         return self._start(name, stream, folder)
 
     def resume(self, name: str, stream: DataFrame) -> Job:
@@ -113,8 +116,12 @@ class JobRunner:
         runs = [run for run in self._runs() if run.partition("-")[2] == name]
         if not runs:
             raise LookupError(f"The job {name} has never been submitted in {self.home}, so it cannot be resumed.")
+        folder = f"{self.home}/runs/{runs[-1]}"
+        submitted_to = Files(self.spark).read_json(f"{folder}/submitted.json")["table"]
+        if name == "table" and submitted_to != self._full_table_name:
+            raise ValueError(f"The job was submitted to {submitted_to} and cannot go on in {self._full_table_name}.")
         self.stop()
-        return self._start(name, stream, f"{self.home}/runs/{runs[-1]}")
+        return self._start(name, stream, folder)
 
     def stop(self) -> None:
         if self.job is not None:
@@ -125,6 +132,10 @@ class JobRunner:
         """Whether another runner, in any process, has submitted a job here since this one started."""
         return len(self._runs()) > self._runs_at_start
 
+    @property
+    def _full_table_name(self) -> str:
+        return f"{self.namespace}.{self.table_name}"
+
     def _runs(self) -> list[str]:
         return Files(self.spark).names(f"{self.home}/runs")
 
@@ -133,7 +144,12 @@ class JobRunner:
         table = self._table(name, folder)
 
         def deliver(number: int, load: Load) -> None:
-            tracker.merge_into(table, number, load)
+            if table.version < number:
+                revised = tracker.apply(number, load)
+                if self.is_superseded():
+                    raise RuntimeError("Another job was submitted meanwhile, so this one must not write any more.")
+                table.commit(number, revised)
+                log.info("The job %s committed batch %d.", name, number)
             if name != "table" and self.printed_rows:
                 _print_changes(f"{name}, batch {number}", table.written_by(number), self.printed_rows)
 

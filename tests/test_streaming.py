@@ -99,18 +99,30 @@ def test_runner_keeps_one_job_running(spark, empty_dir, tmp_path):
         assert read_table(spark, "switched", "product_summary").isEmpty()
         with pytest.raises(ValueError, match="Choose one of: detail, summary, table"):
             runner.submit("tabel", messages)
+        with pytest.raises(ValueError, match="submitted to switched.product_summary"):
+            JobRunner(spark, str(tmp_path), namespace="other").resume("table", messages)
         assert first.query.isActive
 
         second = runner.submit("Detail", messages)
         assert second.query.isActive and not first.query.isActive and not runner.is_superseded()
-        rival = JobRunner(spark, str(tmp_path))
-        rival.submit("summary", messages)
-        rival.stop()
-        assert runner.is_superseded()
     finally:
         runner.stop()
 
 
+def test_a_job_writes_nothing_once_another_runner_has_submitted(spark, tmp_path):
+    (tmp_path / "log").mkdir()
+    messages = ParquetLog(spark, str(tmp_path / "log")).subscribe()
+    old, new = (JobRunner(spark, str(tmp_path / "home"), every="1 second") for _ in range(2))
+    job = old.submit("detail", messages)
+    new.submit("summary", messages)
+    new.stop()
+    write_table(tmp_path / "messages.parquet", "topic_messages", TABLES["topic_messages"])
+    (tmp_path / "log/messages.parquet").hardlink_to(tmp_path / "messages.parquet")
+    with pytest.raises(StreamingQueryException, match="must not write any more"):
+        job.query.awaitTermination(300)
+    assert old.is_superseded() and job.read().isEmpty()
+
+
 def test_strict_job_fails_before_storing_anything(spark, awkward_dir, tmp_path):
     runner = JobRunner(spark, str(tmp_path), every=UNTIL_DRAINED, strict=True)
     job = runner.submit("summary", PlantTables(spark, awkward_dir, streaming=True).messages())
