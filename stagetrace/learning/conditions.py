@@ -32,7 +32,7 @@ def score_anomalies(summary: DataFrame) -> DataFrame:
 def _mahalanobis(normal: DataFrame) -> str:
     """SQL for the squared distance from the `normal` products; null if their covariance has no inverse.
 
-    It is written as a sum of squares along the principal axes, so it cannot round to less than zero.
+    It is written as a sum of squares along the principal axes, so it is never below zero.
     """
     count, means, covariances = normal.selectExpr(
         "count(*)",

@@ -82,6 +82,7 @@ class WarehouseTable(VersionedTable):
             if spark.catalog.getTable(self._segments).tableType != "EXTERNAL":
                 raise ValueError(f"The name {self._segments} is taken by a table that this warehouse did not create.")
             spark.sql(f"DROP TABLE {self._segments}")
+        self._files.ensure_folder(f"{location}/data")
         spark.sql(
             f"CREATE TABLE {self._segments} ({spec.schema}, {BOOKKEEPING_SCHEMA}, _segment string) "
             f"USING parquet PARTITIONED BY (_segment) LOCATION {quote_text(f'{location}/data')}"

@@ -25,6 +25,10 @@ class Files:
         names = [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def ensure_folder(self, folder: str) -> None:
+        system, path = self._resolve(folder)
+        system.mkdirs(path)
+
     def read_json(self, file: str) -> Any:
         system, path = self._resolve(file)
         stream = system.open(path)
