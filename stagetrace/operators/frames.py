@@ -48,15 +48,23 @@ def fence(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The memory that checkpointed `rows` of plain values and lists of them would take in a broadcast."""
+    sizes = [f"{_FIELD_BYTES * len(rows.columns)}L"]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length({name}), 0)")
+        elif kind.startswith("array"):
+            sizes.append(f"coalesce({_FIELD_BYTES}L * array_size({name}) + octet_length(string({name})), 0)")
+    return rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure flat, checkpointed `rows` and mark them for broadcast only if they fit the limit.
+    """Measure checkpointed `rows` and mark them for broadcast only if they fit the limit.
 
     Larger input comes back unmarked, so that its join shuffles and adaptive execution splits hot keys.
     """
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_FIELD_BYTES * len(rows.columns)}L", *texts])
-    size = rows.selectExpr(f"sum({row_bytes})").first()[0] or 0
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return F.broadcast(rows) if measured_bytes(rows) <= limit_bytes else rows
 
 
 def spread(rows: DataFrame) -> DataFrame:

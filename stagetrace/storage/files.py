@@ -38,12 +38,15 @@ class Files:
             stream.close()
 
     def create_json(self, file: str, content: Any) -> None:
+        self.create(file, json.dumps(content).encode())
+
+    def create(self, file: str, content: bytes) -> None:
         """Make `file` appear whole or not at all. It must not exist yet."""
         system, path = self._resolve(file)
         draft = self._path_class(path.getParent(), f"_{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):

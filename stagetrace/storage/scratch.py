@@ -36,6 +36,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def work_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table: it is compressed, can be pruned, and Spark knows its true size."""
+    folder = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Hold `rows` as a Parquet table in the shared folder for the length of the block.
