@@ -19,6 +19,11 @@ class Files:
         system, path = self._resolve(location)
         return system.makeQualified(path).toString()
 
+    def uri(self, location: str) -> str:
+        """Like `absolute`, but percent-encoded, as readers outside Spark expect it."""
+        system, path = self._resolve(location)
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in `folder` without the hidden ones; none if it does not exist."""
         system, path = self._resolve(folder)
