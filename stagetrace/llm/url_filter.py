@@ -105,11 +105,12 @@ def _merge(urls: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _even_cuts(positions: DataFrame) -> list[bytes]:
-    """Positions that cut the sequence evenly, from a sample of fixed size. No result depends on them."""
+    """Positions that cut the sequence evenly, from a sample of bounded size. No result depends on them."""
     ranges = min(4 * parallelism(positions.sparkSession), _MOST_RANGES)
-    drawn = positions.select(F.xxhash64("position").alias("draw"), F.substring("position", 1, _LONGEST_CUT_BYTES))
-    sample = sorted(bytes(cut) for _, cut in drawn.orderBy("draw").limit(ranges * _SAMPLES_PER_RANGE).collect())
-    return sample[::_SAMPLES_PER_RANGE] or [b""]
+    wanted = ranges * _SAMPLES_PER_RANGE
+    drawn = positions.sample(min(1.0, wanted / max(positions.count(), 1)), seed=0)
+    sample = drawn.select(F.substring("position", 1, _LONGEST_CUT_BYTES).alias("cut")).orderBy("cut").limit(2 * wanted)
+    return [bytes(row.cut) for row in sample.collect()[::_SAMPLES_PER_RANGE]] or [b""]
 
 
 def _range_of(position: Column, cuts: list[bytes]) -> Column:
