@@ -1,6 +1,7 @@
 """A BK-tree over 64-bit fingerprints, held in two flat arrays so that it can travel in a row."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -19,7 +20,7 @@ class BKTree:
     edges: np.ndarray
 
     @classmethod
-    def build(cls, fingerprints: np.ndarray) -> "BKTree":
+    def build(cls, fingerprints: np.ndarray) -> Self:
         """Insert one or more distinct, unsigned fingerprints, a whole level at a time."""
         nodes, edges, waiting = fingerprints[:1], np.empty(0, np.int32), fingerprints[1:]
         parent = np.zeros(len(waiting), np.int64)

@@ -44,12 +44,17 @@ class Recipe:
             raise ValueError("A recipe needs at least one level, and finite numbers that are not negative.")
 
 
+def word_count() -> Column:
+    """The runs of anything but ASCII white space in `text`, the measure of size where no tokenizer was run."""
+    return F.regexp_count("text", F.lit(r"\S+"))
+
+
 def mix_sources(
     docs: DataFrame, recipe: Recipe, tokens: Column | None = None, broadcast_bytes: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:
     """Select from `docs` (`doc_id` and the recipe's columns) one row per document and `epoch`, counted from 0.
 
-    `tokens` gives a document's size, by default the words of `text`; it is returned as `n_tokens`, beside the
+    `tokens` gives a document's size, by default its `word_count`; it is returned as `n_tokens`, beside the
     `leaf_budget`. A leaf takes the shortest prefix of its epochs that reaches its budget, so it passes it by less
     than one document. If the whole tree is short, all that it may give is taken. The selection depends on the
     seed and the rows, not on their order or partitioning. Texts are not shuffled while the leaves fit a broadcast.
@@ -58,7 +63,7 @@ def mix_sources(
     level is a node of its own. Rows of a leaf that share an id, or have none, tie: each counts, and they are taken
     or left together. Other columns pass through, but for those named like the three results. No rows give no rows.
     """
-    size = F.regexp_count("text", F.lit(r"\S+")) if tokens is None else tokens
+    size = word_count() if tokens is None else tokens
     sized = docs.select(
         "doc_id",
         F.array(*(F.col(level).cast("string") for level in recipe.weights)).alias("path"),

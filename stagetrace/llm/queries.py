@@ -5,17 +5,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagetrace.llm import warc
+from stagetrace.llm import recipes, toxicity, warc
 from stagetrace.llm.decontamination import find_contamination
-from stagetrace.llm.mixing import mix_sources
-from stagetrace.llm.recipes import TRAINING_MIX, with_domain
+from stagetrace.llm.language import identify_languages
+from stagetrace.llm.mixing import mix_sources, word_count
 from stagetrace.llm.simhash import find_near_duplicates
 from stagetrace.llm.tables import read_table
 from stagetrace.llm.token_counts import BytePairCounter, count_tokens
 from stagetrace.llm.url_filter import judge_urls
 from stagetrace.llm.vector_search import fixed_point, top_inner_products
 from stagetrace.operators.frames import literal_frame
-from stagetrace.storage.scratch import work_folder
+from stagetrace.storage.scratch import work_folder, work_table
 
 # Host, path and verdict.
 URL_RULES = (
@@ -28,6 +28,21 @@ VOCABULARY = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, and whether its label was kept from the model."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, recipes.toxicity_model(docs, read_table(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", recipes.held_out_from_toxicity().alias("held_out"), "score", predicted)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leading language, and whether its own was kept from the model."""
+    docs = read_table(spark, data_dir, "documents")
+    identified = identify_languages(docs, recipes.language_model(docs))
+    return identified.select("doc_id", recipes.held_out_from_languages().alias("held_out"), "lang_pred", "score")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and tell how each page's payload was stored."""
     folder = work_folder(spark, "archives")
@@ -43,9 +58,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of the training mix, once for each epoch that takes them."""
-    mixed = mix_sources(with_domain(read_table(spark, data_dir, "documents")), TRAINING_MIX)
-    return mixed.select("doc_id", *TRAINING_MIX.weights, "epoch", "n_tokens", "leaf_budget")
+    """The documents of the training mix, once for each epoch that takes them. Only their sizes are needed for it."""
+    docs, recipe = recipes.with_domain(read_table(spark, data_dir, "documents")), recipes.TRAINING_MIX
+    sizes = work_table(docs.select("doc_id", *recipe.weights, word_count().alias("n_tokens")), "document-sizes")
+    return mix_sources(sizes, recipe, tokens=F.col("n_tokens"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
-"""The mixture that the corpus is built to."""
+"""The choices behind this corpus: which documents its models learn from, and the mixture that it is built to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagetrace.llm.language import LanguageModel, fit_language_model
 from stagetrace.llm.mixing import Recipe
+from stagetrace.llm.toxicity import fit_toxicity_model
+from stagetrace.llm.toxicity_network import ToxicityModel
 
 # The sources of each curated domain. All other sources are general web text.
 CURATED_SOURCES = {
@@ -28,3 +31,21 @@ def with_domain(docs: DataFrame) -> DataFrame:
     """Add the `domain` of each document's `source`, in place of any column of that name."""
     curated = [F.when(F.col("source").isin(*sources), domain) for domain, sources in CURATED_SOURCES.items()]
     return docs.withColumn("domain", F.coalesce(*curated, F.lit("web")))
+
+
+def held_out_from_languages() -> Column:
+    """The third of the documents on which the language model is measured."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def held_out_from_toxicity() -> Column:
+    """The quarter of the documents on which the toxicity model is measured."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def language_model(docs: DataFrame) -> LanguageModel:
+    return fit_language_model(docs.where(~held_out_from_languages()))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    return fit_toxicity_model(docs, labels.where(~held_out_from_toxicity()))

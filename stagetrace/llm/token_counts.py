@@ -9,6 +9,7 @@ from functools import cached_property
 from heapq import heapify, heappop, heappush
 from operator import itemgetter
 from pathlib import Path
+from typing import Self
 
 import regex
 from pyspark.sql import DataFrame
@@ -33,7 +34,7 @@ class BytePairCounter:
     special: Sequence[str] = ()
 
     @classmethod
-    def from_file(cls, name: str, folder: str | None = None) -> "BytePairCounter":
+    def from_file(cls, name: str, folder: str | None = None) -> Self:
         """Read a byte-level `.json` vocabulary or `.tiktoken` ranks from `folder`, by default `$TOKENIZER_DIR`."""
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
         if path.suffix == ".json":

@@ -9,6 +9,7 @@ reach the k-th result. With the negated score as the distance, that is the order
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,7 @@ class ApproximationFile:
     vectors: np.ndarray
 
     @classmethod
-    def build(cls, ids: np.ndarray, vectors: np.ndarray, cell_bits: int = CELL_BITS) -> "ApproximationFile":
+    def build(cls, ids: np.ndarray, vectors: np.ndarray, cell_bits: int = CELL_BITS) -> Self:
         marks = np.sort(vectors, axis=0)[np.linspace(0, len(ids) - 1, 2**cell_bits + 1).round().astype(int)]
         cells = [np.searchsorted(inner, values) for inner, values in zip(marks[1:-1].T, vectors.T)]
         kind = np.unique(_as_records(vectors), return_inverse=True)[1]
