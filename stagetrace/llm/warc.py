@@ -24,17 +24,20 @@ from pyspark.sql.types import StructType
 from stagetrace.llm.joins import lookup
 from stagetrace.llm.warc_records import RECORD_COLUMNS, encode_record, parse_records, safe_value
 from stagetrace.llm.workers import ship_package
-from stagetrace.operators.frames import BROADCAST_LIMIT_BYTES
+from stagetrace.operators.frames import BROADCAST_LIMIT_BYTES, broadcast_if_small
 from stagetrace.storage.files import Files
-from stagetrace.storage.scratch import work_table
+from stagetrace.storage.scratch import checkpoint, work_table
 
 MIN_REVISIT_BYTES = 1000
 PAGE_ID_FIELD = "page-id"
 
 # The standard's name for a revisit whose payload equals that of an earlier response.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_ANCHOR_TYPES, _COMPANION_TYPES = ("response", "revisit", "resource"), ("request", "metadata")
 _HOST_AND_TARGET = re.compile(r"(?:.*?://([^/?#]*)/?([^#]*))?")
-_BATCH_BYTES = 8 << 20
+_PAGES_AT_ONCE = 64
+_BUFFER_BYTES = 1 << 18
+_BATCH_BYTES = 4 << 20
 _RECORD_OVERHEAD_BYTES = 2048
 
 
@@ -68,16 +71,16 @@ def write_archives(
         system, path = FileSystem.from_uri(location)
         name, draft = f"part-{TaskContext.get().partitionId():05d}.warc.gz", f"{path}/_{uuid.uuid4().hex}"
         written = 0
-        with system.open_output_stream(draft, compression=None, buffer_size=_BATCH_BYTES) as archive:
+        with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as archive:
             archive.write(_archive_info(name, date))
             for batch in chain([first], batches):
-                for values in zip(*batch.columns):
-                    archive.write(_capture(dict(zip(batch.schema.names, (value.as_py() for value in values))), date))
+                for start in range(0, len(batch), _PAGES_AT_ONCE):
+                    archive.writelines(_capture(page, date) for page in batch.slice(start, _PAGES_AT_ONCE).to_pylist())
                 written += len(batch)
         system.move(draft, f"{path}/{name}")
         yield pa.record_batch({"pages": [written]})
 
-    planned = _mark_revisits(pages, date, min_revisit_bytes, broadcast_bytes)
+    planned = _mark_revisits(pages, min_revisit_bytes, broadcast_bytes)
     return planned.mapInArrow(write, "pages long").agg(F.sum("pages")).first()[0] or 0
 
 
@@ -94,7 +97,7 @@ def read_records(spark: SparkSession, folder: str, keep_content: bool = True) ->
         records, size = [], 0
         for archive in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
             system, path = FileSystem.from_uri(archive)
-            with io.BufferedReader(system.open_input_stream(path), 1 << 20) as stream:
+            with io.BufferedReader(system.open_input_stream(path), _BUFFER_BYTES) as stream:
                 for record in parse_records(stream, archive, keep_content):
                     records.append(record)
                     size += _RECORD_OVERHEAD_BYTES + len(record["payload"] or b"")
@@ -111,25 +114,37 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """Join the records of `read_records` into `capture_id`, `response`, and lists of `requests` and `metadata`.
 
     A response, revisit or resource record anchors a capture. A request or metadata record joins it if either
-    names the other as concurrent, in whichever files they lie. Failing that, it joins through a record that it
-    names and that is tied so. One that reaches no anchor is a capture of its own with a null `response`.
+    names the other as concurrent, in whichever files they lie, or if it names another such record that does.
+    If the anchor is missing, they form a capture with a null `response`. Whole records are shuffled only once.
 
     Records that share an id count once. One without an id is known by its place in its archive. Other record
     types belong to no capture, other columns are ignored, and no records give no rows.
     """
+    place = F.concat_ws("#", "archive", "record_no")
     records = records.select(*StructType.fromDDL(RECORD_COLUMNS).names)
-    records = records.withColumn("record_id", F.coalesce("record_id", F.concat_ws("#", "archive", "record_no")))
-    records = work_table(records, "records").select("record_id", "record_type", F.struct("*").alias("record"))
-    is_anchor = F.col("record_type").isin("response", "revisit", "resource")
-    anchors, companions = records.where(is_anchor), records.where("record_type IN ('request', 'metadata')")
-
-    tied = companions.join(_ties(anchors, companions), "record_id", "left")
-    members = tied.unionByName(anchors, allowMissingColumns=True)
-    members = members.withColumn("capture_id", F.coalesce("capture_id", "record_id"))
-    place = F.struct("record.archive", "record.record_no")
-    once = members.groupBy("capture_id", "record_id", "record_type").agg(F.min_by("record", place).alias("record"))
-    return once.groupBy("capture_id").agg(
-        F.min_by("record", F.when(is_anchor, place)).alias("response"),
+    records = work_table(records.withColumn("record_id", F.coalesce("record_id", place)), "records")
+    records = records.where(F.col("record_type").isin(*_ANCHOR_TYPES, *_COMPANION_TYPES)).select(
+        "record_id",
+        "concurrent_to",
+        F.col("record_type").isin(*_ANCHOR_TYPES).alias("anchors"),
+        F.xxhash64(place).alias("place"),
+        F.struct("*").alias("record"),
+    )
+    unusual = checkpoint(_unusual_ids(records))
+    repeated = unusual.where("copies > 1").select("record_id", "chosen_place")
+    members = lookup(records, repeated, "record_id", "place").where("coalesce(chosen_place, place) = place")
+
+    claims = records.where("anchors").selectExpr("explode(concurrent_to) AS record_id", "record_id AS named")
+    claimants = claims.groupBy("record_id").agg(F.collect_set("named").alias("claimed_by"))
+    members = lookup(members, claimants, "record_id", "place").selectExpr(
+        "record", "explode_outer(IF(anchors, NULL, array_union(concurrent_to, coalesce(claimed_by, array())))) AS named"
+    )
+    onward = broadcast_if_small(checkpoint(_onward_links(records, claims, unusual.where("goes_between"))))
+    members = members.join(onward, "named", "left")
+    captures = members.groupBy(F.coalesce("onward", "named", "record.record_id").alias("capture_id"))
+    return captures.agg(F.collect_list("record").alias("records")).select(
+        "capture_id",
+        F.get(_records_of_type(*_ANCHOR_TYPES), 0).alias("response"),
         _records_of_type("request").alias("requests"),
         _records_of_type("metadata").alias("metadata"),
     )
@@ -165,39 +180,53 @@ def resolve_payloads(captures: DataFrame, broadcast_bytes: int = BROADCAST_LIMIT
     )
 
 
-def _ties(anchors: DataFrame, companions: DataFrame) -> DataFrame:
-    """The `capture_id`s of each companion's `record_id`. Only identifiers are shuffled to find them."""
-    named = companions.select("record_id", F.explode("record.concurrent_to").alias("other"))
-    naming_anchor = named.join(anchors.selectExpr("record_id AS other"), "other", "left_semi")
-    named_by_anchor = anchors.selectExpr("explode(record.concurrent_to) AS record_id", "record_id AS other")
-    direct = naming_anchor.unionByName(named_by_anchor).selectExpr("record_id", "other AS capture_id")
-    direct = work_table(direct.distinct(), "ties")
-    indirect = named.join(direct, "record_id", "left_anti").join(direct.toDF("other", "capture_id"), "other")
-    return direct.unionByName(indirect.select(*direct.columns).distinct())
+def _unusual_ids(records: DataFrame) -> DataFrame:
+    """The ids that several records have, and those of requests and metadata that others of their kind name."""
+    mentions = records.selectExpr(
+        "anchors", "place", "posexplode(array_prepend(IF(anchors, array(), concurrent_to), record_id)) AS (at, record_id)"
+    )
+    tallies = mentions.groupBy("record_id").agg(
+        F.expr("count_if(at = 0) AS copies"),
+        F.expr("min(place) FILTER (WHERE at = 0) AS chosen_place"),
+        F.expr("any(at > 0) AND any(at = 0 AND NOT anchors) AS goes_between"),
+    )
+    return tallies.where("copies > 1 OR goes_between")
+
 
+def _onward_links(records: DataFrame, claims: DataFrame, go_betweens: DataFrame) -> DataFrame:
+    """For each `named` go-between, the anchors that it leads `onward` to."""
+    ids = broadcast_if_small(go_betweens.selectExpr("record_id AS go_between"))
+    links = records.where("NOT anchors").selectExpr("record_id", "explode(concurrent_to) AS named").union(claims)
+    links = links.join(ids, F.expr("record_id = go_between"), "left_semi")
+    return links.join(ids, F.expr("named = go_between"), "left_anti").distinct().toDF("named", "onward")
 
-def _records_of_type(record_type: str) -> Column:
-    def by_id(left: Column, right: Column) -> Column:
-        return F.when(left.record_id < right.record_id, -1).otherwise((left.record_id > right.record_id).cast("int"))
 
-    return F.array_sort(F.collect_list(F.when(F.col("record_type") == record_type, F.col("record"))), by_id)
+def _records_of_type(*types: str) -> Column:
+    """Those of a capture's `records` in order of id, each once however many ways it came."""
+    ids = F.transform(F.filter("records", lambda record: record.record_type.isin(*types)), lambda record: record.record_id)
+    first_places = F.transform(F.sort_array(F.array_distinct(ids)), lambda id_: F.array_position("records.record_id", id_))
+    return F.transform(first_places, lambda at: F.element_at("records", at.cast("int")))
 
 
-def _mark_revisits(pages: DataFrame, date: str, min_revisit_bytes: int, broadcast_bytes: int) -> DataFrame:
-    """Give each page its capture's `key` and, if it is a revisit, the `original_key` and `original_url`."""
-    rows = pages.selectExpr("page_id", "coalesce(url, 'about:blank') AS url", "binary(coalesce(html, '')) AS payload")
-    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    rows = rows.withColumn("key", F.md5(F.to_json(F.struct("page_id", "url", "content", F.lit(date)))))
+def _mark_revisits(pages: DataFrame, min_revisit_bytes: int, broadcast_bytes: int) -> DataFrame:
+    """Give each page that is a revisit the `original_id` and `original_url` of the page that stores its payload."""
+    rows = pages.select("page_id", "url", "html").selectExpr(
+        "page_id",
+        "coalesce(url, 'about:blank') AS url",
+        "binary(coalesce(html, '')) AS payload",
+        "unhex(sha2(payload, 256)) AS content",
+    )
     copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    copies = copies.agg(F.max(F.struct("page_id", "url", "key")).alias("stored"), F.count("*").alias("pages"))
-    originals = copies.where("pages > 1").selectExpr("content", "stored.key AS stored_key", "stored.url AS original_url")
-    return lookup(rows, originals, "content", "key", broadcast_bytes).selectExpr(
-        "page_id", "url", "payload", "key", "nullif(stored_key, key) AS original_key", "original_url"
+    originals = copies.agg(F.max(F.struct("page_id", "url")).alias("stored"), F.count("*").alias("pages"))
+    originals = originals.where("pages > 1").selectExpr("content", "stored.page_id AS original_id", "stored.url AS at")
+    return lookup(rows, originals, "content", "page_id", broadcast_bytes).selectExpr(
+        "page_id", "url", "payload", "original_id", "IF(page_id <=> original_id AND url = at, NULL, at) AS original_url"
     )
 
 
-def _record_id(key: str, role: str) -> str:
-    return f"<{uuid.uuid5(uuid.UUID(key), role).urn}>"
+def _record_id(*identity: object) -> str:
+    """A name-based UUID, so that a revisit can name a response that another task writes."""
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr(identity)).urn}>"
 
 
 def _archive_info(name: str, date: str) -> bytes:
@@ -208,23 +237,25 @@ def _archive_info(name: str, date: str) -> bytes:
 
 def _capture(page: dict, date: str) -> bytes:
     """The response or revisit, the request and the metadata record of one page."""
-    url, payload, capture_id = safe_value(page["url"]), page["payload"], _record_id(page["key"], "response")
+    url, payload = safe_value(page["url"]), page["payload"]
+    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    capture_id = _record_id(page["page_id"], page["url"], digest, date)
 
     def record(record_type: str, record_id: str, content_type: str, fields: dict[str, str], block: bytes) -> bytes:
         common = {"WARC-Type": record_type, "WARC-Record-ID": record_id, "WARC-Date": date, "WARC-Target-URI": url}
         return encode_record(common | fields | {"Content-Type": content_type}, block)
 
     def companion(record_type: str, content_type: str, block: str) -> bytes:
-        record_id = _record_id(page["key"], record_type)
+        record_id = _record_id(capture_id, record_type)
         return record(record_type, record_id, content_type, {"WARC-Concurrent-To": capture_id}, block.encode())
 
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
-    fields = {"WARC-Payload-Digest": f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"}
+    fields = {"WARC-Payload-Digest": f"sha1:{digest}"}
     record_type = "response"
-    if page["original_key"]:
+    if page["original_url"] is not None:
         record_type, payload = "revisit", b""
         fields["WARC-Profile"] = _IDENTICAL_PAYLOAD
-        fields["WARC-Refers-To"] = _record_id(page["original_key"], "response")
+        fields["WARC-Refers-To"] = _record_id(page["original_id"], page["original_url"], digest, date)
         fields["WARC-Refers-To-Target-URI"] = safe_value(page["original_url"])
         fields["WARC-Refers-To-Date"] = date
     host, target = _HOST_AND_TARGET.match(url).groups("")

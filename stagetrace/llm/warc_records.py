@@ -26,7 +26,7 @@ _UNSAFE_IN_FIELD = re.compile(r"[\x00-\x20\x7f]")
 _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
 _EMPTY_LINE = re.compile(rb"\r?\n\r?\n")
 _CHUNK_BYTES = 1 << 20
-_GZIP_LEVEL, _GZIP_FRAMING = 3, 31
+_GZIP_LEVEL, _GZIP_FRAMING = 1, 31
 
 
 def safe_value(value: str) -> str:
