@@ -5,20 +5,26 @@ windows keep the same one, so joining these fingerprints misses no shared window
 discarded. Each hit is then extended to the windows around it, and those are compared word for word.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagetrace.llm.columns import ascii_lower, positions
-from stagetrace.operators.frames import BROADCAST_LIMIT_BYTES, broadcast_if_small, join_null_safe, measured_bytes
+from stagetrace.operators.frames import (
+    BROADCAST_LIMIT_BYTES,
+    broadcast_if_small,
+    join_null_safe,
+    measured_bytes,
+    spread,
+)
 from stagetrace.storage.scratch import checkpoint
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
-# All of ASCII but digits and lower-case letters.
-_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but digits and letters.
+_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _POSITION_MASK = 2**31 - 1
 _SIEVE_ROWS = 2**21
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -44,13 +50,16 @@ def find_contamination(
     """
     if min(window_words, gram_words) < 1:
         raise ValueError("Windows and k-grams need at least one word.")
-    windows = checkpoint(_benchmark_windows(benchmark, window_words))
-    widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [window_words]
-    tested = checkpoint(_window_fingerprints(windows, gram_words))
-
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words().alias("words"))
-    hits = _join_fingerprints(_winnow(texts, widths, gram_words), tested, broadcast_bytes)
-    known = broadcast_if_small(windows.drop("width"), broadcast_bytes)
+    items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
+    items = checkpoint(items.withColumn("width", F.least(F.size("words"), F.lit(window_words))))
+    widths = sorted(row.width for row in items.select("width").distinct().collect()) or [window_words]
+    tested = checkpoint(_winnow(items, widths, gram_words).select("fingerprint").distinct())
+
+    texts = spread(docs.select("doc_id", "text"))
+    texts = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), _words().alias("words"))
+    kept = _winnow(texts.withColumn("width", F.explode(F.lit(widths))), widths, gram_words)
+    hits = _join_fingerprints(_with_context(kept), tested, broadcast_bytes)
+    known = broadcast_if_small(checkpoint(_benchmark_windows(items)), broadcast_bytes)
     found = _extend(hits).join(known, "window", "left")
     span = F.struct("first", (F.col("first") + F.col("width") - 1).alias("last"))
     gathered = found.groupBy(*_DOCUMENT, "n_words").agg(
@@ -70,65 +79,72 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
 
 def _words() -> Column:
-    return F.array_remove(F.split(ascii_lower(F.coalesce("text", F.lit(""))), _SEPARATORS), "")
+    """The words of `text`, still in their own letter case."""
+    return F.array_remove(F.split(F.coalesce("text", F.lit("")), _SEPARATORS), "")
 
 
-def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct `window`, its `width` in words and the `item_ids` that have it."""
-    items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
-    items = items.withColumn("width", F.least(F.size("words"), F.lit(window_words)))
-    windows = items.select("item_id", "width", F.explode(_windows_of(F.col("words"))).alias("window"))
-    return windows.groupBy("window", "width").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+def _benchmark_windows(items: DataFrame) -> DataFrame:
+    """Each distinct `window` and the `item_ids` that have it."""
+    windows = items.select("item_id", F.explode(_windows_of(F.col("words"))).alias("window"))
+    return windows.groupBy("window").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
 def _windows_of(words: Column) -> Column:
     starts = positions(F.size(words) - F.col("width") + 1)
-    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, "width"), " "))
-
-
-def _gram_hashes(gram: Column) -> Column:
-    return F.transform(positions(F.size("words") - gram + 1), lambda start: F.xxhash64(F.slice("words", start, gram)))
-
+    return F.transform(starts, lambda start: ascii_lower(F.array_join(F.slice(words, start, "width"), " ")))
 
-def _tagged(hashes: Column) -> Column:
-    """Put each hash's index into its low bits. A minimum then tells where it lies, and ties go to the leftmost."""
-    return F.transform(hashes, lambda value, index: value.bitwiseAND(~_POSITION_MASK) + index)
 
+def _winnow(texts: DataFrame, widths: Sequence[int], gram_words: int) -> DataFrame:
+    """One row per k-gram of `words` that some window of `width` words keeps, or one with a null `index` if none does.
 
-def _index_of(tagged: Column) -> Column:
-    return tagged.bitwiseAND(_POSITION_MASK).cast("int")
-
+    It adds the k-gram's `index` in the words, its `gram` length, its `kept_no` from 0 and its `fingerprint`.
+    """
 
-def _window_fingerprints(windows: DataFrame, gram_words: int) -> DataFrame:
-    hashed = windows.withColumn("words", F.split("window", " "))
-    hashed = hashed.withColumn("hashes", _gram_hashes(F.least("width", F.lit(gram_words))))
-    least = F.get("hashes", _index_of(F.array_min(_tagged(F.col("hashes")))))
-    return hashed.select(F.xxhash64(least, "width").alias("fingerprint")).distinct()
+    def ahead(name: str, index: Column, count: int) -> list[Column]:
+        return [F.get(name, index + shift) for shift in range(1, count + 1)]
+
+    def gram_hashes(width: int) -> Column:
+        # With its index in the low bits, a minimum tells where it lies, and ties go to the leftmost.
+        def tagged(first: Column, index: Column) -> Column:
+            gram_hash = F.xxhash64(first, *ahead("word_hashes", index, min(width, gram_words) - 1))
+            return gram_hash.bitwiseAND(~_POSITION_MASK) + index
+
+        return F.transform("word_hashes", tagged)
+
+    def minima(width: int) -> Column:
+        firsts = F.slice("gram_hashes", 1, F.greatest(F.size("gram_hashes") - width + 1, F.lit(0)))
+        if width <= gram_words:
+            return firsts
+        least = F.transform(firsts, lambda first, at: F.least(first, *ahead("gram_hashes", at, width - gram_words)))
+        return F.array_distinct(least)
+
+    def by_width(expression: Callable[[int], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("width") == width, expression(width)) for width in widths))
+
+    hashed = texts.withColumn("word_hashes", F.transform("words", lambda word: F.xxhash64(ascii_lower(word))))
+    hashed = hashed.withColumn("gram_hashes", by_width(gram_hashes)).withColumn("minima", by_width(minima))
+    return hashed.select("*", F.posexplode_outer("minima").alias("kept_no", "minimum")).selectExpr(
+        *texts.columns,
+        "kept_no",
+        f"int(minimum & {_POSITION_MASK}) AS index",
+        f"least(width, {gram_words}) AS gram",
+        "xxhash64(slice(word_hashes, index + 1, gram), width) AS fingerprint",
+    )
 
 
-def _winnow(texts: DataFrame, widths: Sequence[int], gram_words: int) -> DataFrame:
-    """One row per kept k-gram and window width, with the `context` of words that its windows can reach.
+def _with_context(kept: DataFrame) -> DataFrame:
+    """Cut each fingerprint's words down to the `context` that the windows around it can reach.
 
     Each document has at least one row with `stands_in` set, which carries it to the result if nothing is hit.
     """
-    width, gram = F.col("width"), F.least("width", F.lit(gram_words))
-    minima = F.transform(
-        positions(F.size("tagged") - (width - gram)),
-        lambda start: F.array_min(F.slice("tagged", start, width - gram + 1)),
-    )
-    hashed = texts.withColumn("width", F.explode(F.lit(widths))).withColumn("hashes", _gram_hashes(gram))
-    hashed = hashed.withColumn("tagged", _tagged(F.col("hashes"))).withColumn("minima", F.array_distinct(minima))
-    kept = hashed.select("*", F.posexplode_outer("minima").alias("kept_no", "minimum"))
-    index = _index_of(F.col("minimum"))
-    context_start = F.greatest(index + gram - width, F.lit(0)) + 1
-    return kept.select(
+    return kept.selectExpr(
         *_DOCUMENT,
         "width",
-        F.size("words").cast("long").alias("n_words"),
-        (F.coalesce("kept_no", F.lit(0)) == 0).alias("stands_in"),
-        F.xxhash64(F.coalesce(F.get("hashes", index), F.xxhash64(*_DOCUMENT)), "width").alias("fingerprint"),
-        context_start.alias("context_start"),
-        F.slice("words", context_start, index + width - context_start + 1).alias("context"),
+        "bigint(size(words)) AS n_words",
+        "coalesce(kept_no, 0) = 0 AS stands_in",
+        "IF(index IS NULL, xxhash64(doc_id, text_hash), fingerprint) AS fingerprint",
+        "greatest(index + gram - width, 0) + 1 AS context_start",
+        "slice(words, context_start, index + width - context_start + 1) AS context",
     )
 
 
