@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _FIELD_BYTES = 16
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -68,6 +69,8 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows before costly per-row work, if their source has too few partitions to use the cluster."""
+    """Deal out rows before costly per-row work, if their sources are too small for Spark to split over the cluster."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 < cores else rows
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
+    return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows

@@ -1,6 +1,7 @@
 """Listing folders and keeping small JSON records on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -20,9 +21,9 @@ class Files:
         return system.makeQualified(path).toString()
 
     def uri(self, location: str) -> str:
-        """Like `absolute`, but percent-encoded, as readers outside Spark expect it."""
+        """Like `absolute`, but as Arrow's file systems expect it: percent-encoded, and with their name for S3."""
         system, path = self._resolve(location)
-        return system.makeQualified(path).toUri().toASCIIString()
+        return re.sub("^s3a:", "s3:", system.makeQualified(path).toUri().toASCIIString())
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in `folder` without the hidden ones; none if it does not exist."""
