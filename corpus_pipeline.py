@@ -3,6 +3,8 @@
 Each stage takes all that the one before it kept. The four filters return the documents' own columns unchanged.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stagetrace.llm.decontamination import drop_contaminated
@@ -12,6 +14,7 @@ from stagetrace.llm.recipes import TRAINING_MIX, language_model, toxicity_model,
 from stagetrace.llm.simhash import drop_near_duplicates
 from stagetrace.llm.tables import read_table
 from stagetrace.llm.toxicity import drop_toxic
+from stagetrace.session import build_session
 from stagetrace.storage.scratch import work_table
 
 
@@ -55,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = work_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the training mix")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)

@@ -14,7 +14,6 @@ from stagetrace.llm.tables import read_table
 from stagetrace.llm.token_counts import BytePairCounter, count_tokens
 from stagetrace.llm.url_filter import judge_urls
 from stagetrace.llm.vector_search import fixed_point, top_inner_products
-from stagetrace.operators.frames import literal_frame
 from stagetrace.storage.scratch import work_folder, work_table
 
 # Host, path and verdict.
@@ -53,7 +52,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used. A page that no rule fits is allowed."""
-    rules = literal_frame(spark, URL_RULES, "host string, path string, verdict string")
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.tvf.inline(listed).toDF("host", "path", "verdict")
     return judge_urls(read_table(spark, data_dir, "pages"), rules).drop("url")
 
 

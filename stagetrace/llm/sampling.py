@@ -15,7 +15,7 @@ _LEAST_TEXTS_IN_BUDGET = 64
 
 @dataclass(frozen=True)
 class Sample:
-    """Distinct texts with their labels, and how many documents have each label in the whole input."""
+    """Distinct texts with their labels, and how often each label occurs in the whole input."""
 
     texts: list[str]
     labels: list[Any]
@@ -29,7 +29,7 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
     ids alone, so only drawn texts are shuffled. Null ids, labels and texts are left out, and so is a text that
     would take more than a 64th of the bytes.
     """
-    labelled = labels.where("label IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
+    labelled = labels.dropna()
     sizes = checkpoint(labelled.groupBy("label").count().limit(MOST_LABELS + 1))
     population = dict(sizes.collect())
     if len(population) > MOST_LABELS:
@@ -37,7 +37,7 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
 
     turn = ((F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")).alias("turn")
     drawn = labelled.join(F.broadcast(sizes), "label").select(turn, "doc_id", "label")
-    drawn = drawn.where(F.col("turn") <= max_documents).orderBy(*drawn.columns).limit(max_documents)
+    drawn = drawn.where(F.col("turn") <= max_documents).distinct().orderBy(*drawn.columns).limit(max_documents)
     size = F.octet_length("text")
     texts = docs.select("doc_id", "text").join(F.broadcast(checkpoint(drawn)), "doc_id")
     texts = texts.where(size <= max_bytes // _LEAST_TEXTS_IN_BUDGET)

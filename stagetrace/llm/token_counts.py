@@ -99,6 +99,9 @@ def count_tokens(docs: DataFrame, counter: BytePairCounter) -> DataFrame:
     Null and empty texts count zero. A special string inside a text is one token. Every row is counted on its
     own, so repeated rows stay repeated and no rows give no rows. Other columns pass through, null or not,
     except that the two results replace columns of their names.
+
+    Letters and digits are those of the `regex` module's Unicode version. A tokenizer built on an older version
+    takes the characters added since for signs, and may count a text that holds one differently.
     """
     return describe_texts(docs, counter, "n_bytes long, n_tokens long", _BATCH_BYTES)
 

@@ -31,7 +31,8 @@ def fit_toxicity_model(
     a document. Repeats count once, and a document with both labels is an example of each. Unless there are
     examples of both kinds, every text scores the share of toxic labels, or 0.1 without any.
     """
-    sample = balanced_sample(docs, labels.selectExpr("doc_id", "boolean(toxic) AS label"), max_documents, max_bytes)
+    known = labels.selectExpr("doc_id", "boolean(toxic) AS label").join(docs.select("doc_id"), "doc_id", "left_semi")
+    sample = balanced_sample(docs, known.distinct(), max_documents, max_bytes)
     odds = (sample.population.get(True, 0) + _ASSUMED_TOXIC) / (sample.population.get(False, 0) + _ASSUMED_CLEAN)
     return ToxicityModel.fit(sample.texts, sample.labels, math.log(odds), steps)
 

@@ -136,9 +136,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     claims = records.where("anchors").selectExpr("explode(concurrent_to) AS record_id", "record_id AS named")
     claimants = claims.groupBy("record_id").agg(F.collect_set("named").alias("claimed_by"))
-    members = lookup(members, claimants, "record_id", "place").selectExpr(
-        "record", "explode_outer(IF(anchors, NULL, array_union(concurrent_to, coalesce(claimed_by, array())))) AS named"
-    )
+    tied_to = "IF(anchors, NULL, array_union(coalesce(concurrent_to, array()), coalesce(claimed_by, array())))"
+    members = lookup(members, claimants, "record_id", "place").selectExpr("record", f"explode_outer({tied_to}) named")
     onward = broadcast_if_small(checkpoint(_onward_links(records, claims, unusual.where("goes_between"))))
     members = members.join(onward, "named", "left")
     captures = members.groupBy(F.coalesce("onward", "named", "record.record_id").alias("capture_id"))
@@ -182,9 +181,8 @@ def resolve_payloads(captures: DataFrame, broadcast_bytes: int = BROADCAST_LIMIT
 
 def _unusual_ids(records: DataFrame) -> DataFrame:
     """The ids that several records have, and those of requests and metadata that others of their kind name."""
-    mentions = records.selectExpr(
-        "anchors", "place", "posexplode(array_prepend(IF(anchors, array(), concurrent_to), record_id)) AS (at, record_id)"
-    )
+    own_then_named = "array_prepend(IF(anchors, array(), coalesce(concurrent_to, array())), record_id)"
+    mentions = records.selectExpr("anchors", "place", f"posexplode({own_then_named}) AS (at, record_id)")
     tallies = mentions.groupBy("record_id").agg(
         F.expr("count_if(at = 0) AS copies"),
         F.expr("min(place) FILTER (WHERE at = 0) AS chosen_place"),
@@ -203,9 +201,9 @@ def _onward_links(records: DataFrame, claims: DataFrame, go_betweens: DataFrame)
 
 def _records_of_type(*types: str) -> Column:
     """Those of a capture's `records` in order of id, each once however many ways it came."""
-    ids = F.transform(F.filter("records", lambda record: record.record_type.isin(*types)), lambda record: record.record_id)
-    first_places = F.transform(F.sort_array(F.array_distinct(ids)), lambda id_: F.array_position("records.record_id", id_))
-    return F.transform(first_places, lambda at: F.element_at("records", at.cast("int")))
+    chosen = F.filter("records", lambda record: record.record_type.isin(*types))
+    ids = F.sort_array(F.array_distinct(chosen["record_id"]))
+    return F.transform(ids, lambda each: F.get("records", F.array_position("records.record_id", each).cast("int") - 1))
 
 
 def _mark_revisits(pages: DataFrame, min_revisit_bytes: int, broadcast_bytes: int) -> DataFrame:
