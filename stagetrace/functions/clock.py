@@ -74,6 +74,10 @@ def epoch_millis(time: str) -> str:
     return millis_between(_EPOCH, time)
 
 
+def epoch_micros(time: str) -> str:
+    return f"(({time} - {_EPOCH}) div INTERVAL '0.000001' SECOND)"
+
+
 def from_epoch_millis(count: str) -> str:
     return add_millis(_EPOCH, count)
 

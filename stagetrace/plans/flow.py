@@ -8,7 +8,16 @@ from stagetrace.model import INTERVAL_KEY, PRODUCT_KEY, STAGE_1, STAGE_2, STAGES
 from stagetrace.operators.frames import fence
 from stagetrace.operators.ordered import OrderedGroups, Scan, max_before, sum_so_far
 from stagetrace.operators.quantiles import percentile, rank_values
-from stagetrace.plans.products import IS_KNOWN_STAGE, LENGTH_MS, completed, only_for, process_intervals, well_formed
+from stagetrace.operators.ranges import RangeMatch, Total
+from stagetrace.plans.products import (
+    IS_KNOWN_STAGE,
+    LENGTH_MS,
+    completed,
+    only_for,
+    process_intervals,
+    summarize_stages,
+    well_formed,
+)
 from stagetrace.reports import report
 from stagetrace.sources.tables import PlantTables
 from stagetrace.storage.scratch import checkpoint
@@ -38,6 +47,25 @@ def split_passes(events: DataFrame) -> DataFrame:
     )
 
 
+def summarize_passes(events: DataFrame, readings: DataFrame) -> DataFrame:
+    """Sensor statistics and both signs of a disturbance for every pass that has ended."""
+    # Inside a struct, a null serial or machine equals another.
+    stage = f"struct({', '.join(INTERVAL_KEY)}) AS stage"
+    passes = checkpoint(split_passes(events).where("pass_end IS NOT NULL").selectExpr("*", stage))
+    reasons = events.where(f"{IS_KNOWN_STAGE} AND reason IS NOT NULL").selectExpr(stage, "event_time")
+    during_pass = RangeMatch(("stage",), "pass_start", "pass_end", at="event_time")
+    flagged = during_pass.totals(passes, reasons, {"has_reason_flag": Total("max", "1")}).fillna({"has_reason_flag": 0})
+    bounds = {"pass_start": "process_start", "pass_end": "process_end"}
+    summaries = summarize_stages(checkpoint(flagged.drop("stage").withColumnsRenamed(bounds)), readings, "pass_no")
+    return summaries.selectExpr(
+        *INTERVAL_KEY,
+        "pass_no",
+        *(f"{bound} AS {name}" for name, bound in bounds.items()),
+        f"{LENGTH_MS} AS duration_ms",
+        f"* EXCEPT ({', '.join([*INTERVAL_KEY, *bounds.values()])}, pass_no, duration_sec)",
+    )
+
+
 def _journeys(intervals: DataFrame) -> DataFrame:
     """The products that completed both stages, with `start_1`, `end_1`, `start_2` and `end_2`."""
     stages = completed(intervals).where("serial_no IS NOT NULL AND equipment_id IS NOT NULL")
@@ -63,10 +91,11 @@ def lead_times(intervals: DataFrame) -> DataFrame:
     )
 
 
-def count_handoffs(intervals: DataFrame, longest_wait_ms: int = HOUR_MS) -> DataFrame:
+def count_handoffs(intervals: DataFrame, long_wait_ms: int = HOUR_MS) -> DataFrame:
     """How many products went from stage 1 on one machine straight to stage 2 on another, and how long that took.
 
     Serials are reused, so a second stage is paired with the stage that its serial started just before it.
+    Every handoff counts. Those that waited over `long_wait_ms`, or whose stages overlap, are also counted apart.
     """
     order = ["process_start", "process", "equipment_id", "process_end"]
     stages = well_formed(intervals).where("serial_no IS NOT NULL AND equipment_id IS NOT NULL")
@@ -76,10 +105,15 @@ def count_handoffs(intervals: DataFrame, longest_wait_ms: int = HOUR_MS) -> Data
         "equipment_id AS to_equipment_id",
         f"{millis_between('previous.process_end', 'process_start')} AS wait_ms",
     )
-    return (
-        moves.where(f"from_equipment_id <> to_equipment_id AND wait_ms >= 0 AND wait_ms <= {longest_wait_ms}")
-        .groupBy("from_equipment_id", "to_equipment_id")
-        .agg(*named(products="count(*)", avg_wait_ms="avg(wait_ms)", max_wait_ms="max(wait_ms)"))
+    routes = moves.where("from_equipment_id <> to_equipment_id").groupBy("from_equipment_id", "to_equipment_id")
+    return routes.agg(
+        *named(
+            products="count(*)",
+            avg_wait_ms="avg(wait_ms)",
+            max_wait_ms="max(wait_ms)",
+            long_waits=f"count_if(wait_ms > {long_wait_ms})",
+            negative_waits="count_if(wait_ms < 0)",
+        )
     )
 
 
@@ -114,15 +148,20 @@ def count_in_progress(intervals: DataFrame) -> DataFrame:
     )
 
 
-def busy_time(passes: DataFrame) -> DataFrame:
-    """How long each machine worked on each day. A pass counts only where it goes beyond all earlier ones."""
+def busy_periods(passes: DataFrame) -> DataFrame:
+    """Each machine's work without overlaps: the part of each pass, from `busy_from`, that goes beyond earlier ones."""
     ended = passes.where("equipment_id IS NOT NULL AND pass_end > pass_start")
     ordered = OrderedGroups.of(
         checkpoint(ended.select("equipment_id", "pass_start", "pass_end")), ["equipment_id"], ["pass_start", "pass_end"]
     )
     reached = ordered.scan(reached=max_before("pass_end")).rows
-    added = reached.selectExpr("*", "greatest(pass_start, reached) AS busy_from").where("busy_from < pass_end")
-    daily = added.selectExpr("*", f"explode(sequence({date_of('busy_from')}, {date_of('pass_end')})) AS work_date")
+    return reached.selectExpr("*", "greatest(pass_start, reached) AS busy_from").where("busy_from < pass_end")
+
+
+def busy_time(passes: DataFrame) -> DataFrame:
+    """How long each machine worked on each day."""
+    days = f"explode(sequence({date_of('busy_from')}, {date_of('pass_end')})) AS work_date"
+    daily = busy_periods(passes).selectExpr("*", days)
     share_ms = millis_between(
         f"greatest(busy_from, {midnight('work_date')})", f"least(pass_end, {midnight('date_add(work_date, 1)')})"
     )
@@ -158,6 +197,13 @@ def stage_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_passes(PlantTables(spark, data_dir).events())
 
 
+@report
+def pass_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor statistics per stage pass, so that a reused serial does not mix two products' readings."""
+    tables = PlantTables(spark, data_dir)
+    return summarize_passes(tables.events(), tables.readings())
+
+
 @report
 def product_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each product's time went."""

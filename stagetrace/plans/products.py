@@ -19,6 +19,7 @@ READING_COLUMNS = ("process", "equipment_id", "sensor_time", "value_1", "value_2
 
 IS_KNOWN_STAGE = f"process IN {PROCESSES}"
 IS_COMPLETE = "process_start IS NOT NULL AND process_end IS NOT NULL"
+BELONGS_TO_PRODUCT = f"process = '{STAGE_1.process}' OR (serial_no IS NOT NULL AND equipment_id IS NOT NULL)"
 LENGTH_MS = millis_between("process_start", "process_end")
 
 # What a stage keeps of its readings. Totals over separate sets of readings can be merged.
@@ -158,14 +159,13 @@ def combine_stages(stage_totals: DataFrame, *also_by: str, **aggregates: str) ->
 
     Stage 1 makes a product. Stage 2 joins it only on an equal, non-null serial and machine.
     """
-    belongs = f"process = '{STAGE_1.process}' OR (serial_no IS NOT NULL AND equipment_id IS NOT NULL)"
     columns = named(
         **_summary_columns(STAGE_1),
         **_summary_columns(STAGE_2),
         has_disturbance="max(has_reason_flag = 1 OR coalesce(non_running, false))",
         **aggregates,
     )
-    products = completed(stage_totals).where(belongs).groupBy(*PRODUCT_KEY, *also_by).agg(*columns)
+    products = completed(stage_totals).where(BELONGS_TO_PRODUCT).groupBy(*PRODUCT_KEY, *also_by).agg(*columns)
     return products.where("process_1_start IS NOT NULL")
 
 

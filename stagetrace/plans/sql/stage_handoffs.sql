@@ -7,7 +7,8 @@ WITH steps AS (
     QUALIFY process = 'process_1' AND lead(process) OVER serial = 'process_2'
 )
 SELECT from_equipment_id, to_equipment_id, count(*) AS products,
-       avg(wait_ms) AS avg_wait_ms, max(wait_ms) AS max_wait_ms
+       avg(wait_ms) AS avg_wait_ms, max(wait_ms) AS max_wait_ms,
+       count(*) FILTER (wait_ms > 3600000) AS long_waits, count(*) FILTER (wait_ms < 0) AS negative_waits
 FROM steps
-WHERE from_equipment_id <> to_equipment_id AND wait_ms BETWEEN 0 AND 3600000
+WHERE from_equipment_id <> to_equipment_id
 GROUP BY ALL

@@ -30,6 +30,10 @@ SCHEMAS = {
         "inspection_id bigint, serial_no string, equipment_id string, inspected_at timestamp_ntz, "
         "is_defective boolean, defect_code string"
     ),
+    "shift_calendar": (
+        "plan_id bigint, equipment_id string, shift_start timestamp_ntz, planned_start timestamp_ntz, "
+        "planned_end timestamp_ntz, ideal_cycle_ms bigint"
+    ),
     "catalog_entries": (
         "catalog_name string, table_namespace string, table_name string, metadata_location string, "
         "previous_metadata_location string, iceberg_type string"

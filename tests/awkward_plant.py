@@ -61,6 +61,7 @@ def build_tables(seed: int = 1) -> dict[str, list[tuple]]:
         **tables,
         "topic_messages": _messages(random, tables),
         "quality_inspections": _inspections(random, tables["process_events_raw"]),
+        "shift_calendar": _calendar(random),
         **_lakehouse(),
     }
 
@@ -141,6 +142,18 @@ def _inspections(random: Random, events: list[tuple]) -> list[tuple]:
     return inspections + inspections[:10]
 
 
+def _calendar(random: Random) -> list[tuple]:
+    windows = []
+    for number in range(90):
+        shift, machine = random.choice(_SHIFTS), random.choice(_MACHINES)
+        start = shift + timedelta(seconds=5 * random.randrange(-4, 24))
+        end = start + timedelta(seconds=random.choice([5, 10, 10, 30, 0, -5, 8 * 3600]))
+        start, end = (None if random.random() < 0.05 else bound for bound in (start, end))
+        booked_to = shift + timedelta(hours=random.choice([0, 0, 8]))
+        windows.append((number, machine, booked_to, start, end, random.choice([9000, 11_000, 0, -1, None])))
+    return windows
+
+
 def _lakehouse() -> dict[str, list[tuple]]:
     big = 2**63 - 10
 

@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from stagetrace.sources.tables import SCHEMAS
-
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -23,8 +21,8 @@ _DUCKDB_TYPES = {
 def duckdb_over(data_dir: str):
     """An in-process DuckDB with a view for each table of the data folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{Path(data_dir) / table}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
     return connection
 
 
