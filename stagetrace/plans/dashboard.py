@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stagetrace.functions import named
 from stagetrace.functions.clock import HOUR_MS, event_time, floor_time, grain_start, moment
-from stagetrace.model import PRODUCT_KEY, TOPICS
+from stagetrace.model import PRODUCT_KEY, STAGE_1, TOPICS
 from stagetrace.operators.frames import fence, join_null_safe
 from stagetrace.plans.products import (
     READING_TOTALS,
@@ -17,6 +17,7 @@ from stagetrace.plans.products import (
     combine_stages,
     completed,
     listed_products,
+    only_for,
     pair_events,
     process_intervals,
     product_summary,
@@ -65,6 +66,13 @@ def count_products(
     return summary.groupBy(*period, *dimensions).agg(*named(products="count(*)"))
 
 
+def started_between(intervals: DataFrame, since: date, until: date) -> DataFrame:
+    """The intervals of the products in a time range of `count_products`, so that no others are matched to readings."""
+    start = f"max({only_for(STAGE_1, 'process_start')}) OVER (PARTITION BY {', '.join(PRODUCT_KEY)}) AS _start"
+    inside = f"_start >= {moment(since)} AND _start < {moment(until)}"
+    return completed(intervals).selectExpr("*", start).where(inside).drop("_start")
+
+
 def distinct_values(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every value of each of `columns`, as text, found in a single pass."""
     pairs = ", ".join(f"'{column}', string({column})" for column in columns)
@@ -172,14 +180,9 @@ def products_by_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
 @report
 def summary_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with stage-2 readings per week, machine and disturbance flag, from March to October 2025."""
-    return count_products(
-        product_summary(spark, data_dir),
-        dimensions=["equipment_id", "has_disturbance"],
-        where="cnt_sensor_b >= 1",
-        since=date(2025, 3, 1),
-        until=date(2025, 11, 1),
-        grain="week",
-    )
+    intervals = started_between(process_intervals(spark, data_dir), date(2025, 3, 1), date(2025, 11, 1))
+    summary = summarize_products(intervals, PlantTables(spark, data_dir).readings())
+    return count_products(summary, ["equipment_id", "has_disturbance"], where="cnt_sensor_b >= 1", grain="week")
 
 
 @report
