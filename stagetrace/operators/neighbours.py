@@ -3,7 +3,7 @@
 Points are first sorted along a space-filling curve. A point's neighbours on the curve are close to it,
 and so bound how far its true neighbours can be. Then it searches only the grid cells within that
 bound, on a grid whose cells are about as wide as the bound: fine where points are dense, coarse
-where they are sparse.
+where they are sparse. A crowded cell, such as an outlier finds, is not searched but replaced by finer ones.
 """
 
 from collections.abc import Sequence
@@ -11,12 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from stagetrace.functions import named
+from stagetrace.operators.frames import union_all
 from stagetrace.operators.ordered import OrderedGroups
 from stagetrace.storage.scratch import checkpoint
 
 _CURVE_BITS = 48
 _CURVE_NEIGHBOURS_PER_WANTED = 3
 _FINEST_LEVEL = -30
+_CELL_POINTS = 256
+_LEVELS_PER_STEP = 2
+_MOST_SKIPPED_CELLS = 100_000
 _ROUNDING_SLACK = 1 + 1e-9
 
 
@@ -30,21 +35,8 @@ def nearest_neighbours(
     """
     ids_list = ", ".join(ids)
     located = points.selectExpr(f"struct({ids_list}) AS id", f"struct({', '.join(axes)}) AS at", f"{asking} AS asks")
-    bounded = checkpoint(_with_search_radius(located, axes, count))
-    askers = bounded.where("asks")
-
-    # Levels are exponents of two, so there are few of them.
-    levels = [row.level for row in askers.select("level").distinct().collect()] or [0]
-    cell_key = ["level", *(f"cell_{axis}" for axis in axes)]
-    candidates = (
-        bounded.where("NOT is_spare")
-        .select(F.col("id").alias("neighbour"), F.col("at").alias("other"), F.explode(F.lit(levels)).alias("level"))
-        .selectExpr("*", *(f"floor(other.{axis} / pow(2, level)) AS cell_{axis}" for axis in axes))
-    )
     return (
-        _cells_in_reach(askers, axes)
-        .join(candidates, cell_key)
-        .selectExpr("id", "neighbour", "radius", f"{_distance('at', 'other', axes)} AS distance")
+        _compared_pairs(checkpoint(_with_search_radius(located, axes, count)), axes, count)
         .where("distance <= radius AND id <> neighbour")
         .selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY distance, neighbour) AS row_no")
         .where(f"row_no <= {count}")
@@ -52,6 +44,53 @@ def nearest_neighbours(
     )
 
 
+def _compared_pairs(bounded: DataFrame, axes: Sequence[str], count: int) -> DataFrame:
+    """Each asker with the points of the cells in its reach, none of which is crowded."""
+    cell_key = ["level", *(f"cell_{axis}" for axis in axes)]
+    others = bounded.where("NOT is_spare").selectExpr("id AS neighbour", "at AS other")
+    reach = _cells_in_reach(bounded.where("asks"), axes)
+    extent = {f"{side}_{axis}": f"{side}(other.{axis})" for side in ("min", "max") for axis in axes}
+    is_crowded = f"points > {_CELL_POINTS + count} AND level > {_FINEST_LEVEL}"
+    searched, skipped, all_levels = [reach.limit(0)], [], set()
+    # Levels are exponents of two, so there are few of them.
+    while levels := [row.level for row in reach.select("level").distinct().collect()]:
+        cells = _in_cells(others, axes, levels).groupBy(cell_key).agg(*named(points="count(*)", **extent))
+        crowded = checkpoint(cells.where(is_crowded))
+        marked = checkpoint(reach.join(crowded, cell_key, "left"))
+        searched.append(marked.where("points IS NULL").select(reach.columns))
+        skipped.append(crowded)
+        all_levels.update(levels)
+        reach = _finer_cells(marked.where("points IS NOT NULL"), axes)
+
+    candidates = _in_cells(others, axes, sorted(all_levels) or [0])
+    if skipped:
+        # Nobody searches these cells. Dropping the fullest before the shuffle keeps them out of any one task.
+        fullest = union_all(skipped).select("points", *cell_key).distinct().orderBy(F.desc("points"))
+        candidates = candidates.join(F.broadcast(fullest.limit(_MOST_SKIPPED_CELLS)), cell_key, "left_anti")
+    pairs = union_all(searched).join(candidates, cell_key)
+    return pairs.selectExpr("id", "neighbour", "radius", f"{_distance('at', 'other', axes)} AS distance")
+
+
+def _in_cells(others: DataFrame, axes: Sequence[str], levels: Sequence[int]) -> DataFrame:
+    copies = others.withColumn("level", F.explode(F.lit(levels)))
+    return copies.selectExpr("*", *(f"floor(other.{axis} / pow(2, level)) AS cell_{axis}" for axis in axes))
+
+
+def _finer_cells(crowded: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Replace an asker's crowded cells by the finer ones that both its radius and the box around their points touch.
+
+    Such a cell holds enough neighbours, so the radius first shrinks to the far corner of the nearest box.
+    """
+    far = " + ".join(f"pow(greatest(max_{axis} - at.{axis}, at.{axis} - min_{axis}), 2)" for axis in axes)
+    widths = ", ".join(f"max_{axis} - min_{axis}" for axis in axes)
+    box_level = f"least(level, int(ceil(log2(greatest({widths}, pow(2, {_FINEST_LEVEL}))))))"
+    nearer = {
+        "radius": f"least(radius, min(sqrt({far})) OVER (PARTITION BY id) * {_ROUNDING_SLACK}D)",
+        "level": f"greatest({box_level} - {_LEVELS_PER_STEP}, {_FINEST_LEVEL})",
+    }
+    return _cells_in_reach(crowded.withColumns({name: F.expr(sql) for name, sql in nearer.items()}), axes, boxed=True)
+
+
 def _distance(left: str, right: str, axes: Sequence[str]) -> str:
     squares = (f"({left}.{axis} - {right}.{axis}) * ({left}.{axis} - {right}.{axis})" for axis in axes)
     return f"sqrt({' + '.join(squares)})"
@@ -98,12 +137,16 @@ def _with_search_radius(located: DataFrame, axes: Sequence[str], count: int) ->
     )
 
 
-def _cells_in_reach(askers: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """One row per asker and cell of its level's grid that its search radius touches."""
-    cells = askers.selectExpr("id", "at", "radius", "level", "pow(2, level) AS width")
+def _cells_in_reach(askers: DataFrame, axes: Sequence[str], boxed: bool = False) -> DataFrame:
+    """One row per asker and cell of its level's grid that its search radius touches; if `boxed`, within its box."""
+    cells = askers.selectExpr("*", "pow(2, level) AS width").drop(*(f"cell_{axis}" for axis in axes))
     gaps = []
     for axis in axes:
-        reached = f"sequence(floor((at.{axis} - radius) / width), floor((at.{axis} + radius) / width))"
+        low, high = f"(at.{axis} - radius)", f"(at.{axis} + radius)"
+        if boxed:
+            low, high = f"greatest({low}, min_{axis})", f"least({high}, max_{axis})"
+        reached = f"IF({low} <= {high}, sequence(floor({low} / width), floor({high} / width)), NULL)"
         cells = cells.selectExpr("*", f"explode({reached}) AS cell_{axis}")
         gaps.append(f"pow(greatest(0, cell_{axis} * width - at.{axis}, at.{axis} - (cell_{axis} + 1) * width), 2)")
-    return cells.where(f"sqrt({' + '.join(gaps)}) <= radius")
+    touched = cells.where(f"sqrt({' + '.join(gaps)}) <= radius")
+    return touched.select("id", "at", "radius", "level", *(f"cell_{axis}" for axis in axes))

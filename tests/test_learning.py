@@ -20,6 +20,7 @@ from stagetrace.learning.patterns import pre_stop_pattern_discovery
 from stagetrace.learning.risk import LEARN_UNTIL, predict_defects, predict_stops
 from stagetrace.learning.status import KNOWN_STATUSES, infer_statuses
 from stagetrace.model import PRODUCT_KEY
+from stagetrace.operators import neighbours
 from stagetrace.operators.frames import literal_frame
 from stagetrace.operators.neighbours import nearest_neighbours
 from stagetrace.plans.drift import cusum_control_chart
@@ -190,8 +191,8 @@ def assert_true_neighbours(found: dict, vectors: dict, asking: set, count: int)
     """`found` maps each asker to its neighbours and their distances, nearest first."""
     assert set(found) == asking
     matrix = np.array(list(vectors.values()))
-    for asker, neighbours in found.items():
-        names, distances = zip(*neighbours)
+    for asker, nearest in found.items():
+        names, distances = zip(*nearest)
         assert asker not in names and len(set(names)) == len(names)
         assert distances == pytest.approx(np.sort(np.linalg.norm(matrix - vectors[asker], axis=1))[1 : count + 1])
         assert distances == pytest.approx([np.linalg.norm(vectors[name] - vectors[asker]) for name in names])
@@ -209,6 +210,16 @@ def test_nearest_neighbours_are_exact_among_copies_clusters_and_outliers(spark,
     assert_true_neighbours(found, vectors, set(range(0, size, 4)), count=5)
 
 
+def test_a_far_outlier_is_compared_only_with_the_near_edge_of_the_crowd(spark):
+    vectors = np.vstack([[500.0, -300.0], np.random.default_rng(0).normal(size=(20_000, 2))])
+    points = literal_frame(spark, [(n, *at) for n, at in enumerate(vectors)], "n int, x double, y double")
+    located = points.selectExpr("struct(n) AS id", "struct(x, y) AS at", "n = 0 AS asks")
+    bounded = checkpoint(neighbours._with_search_radius(located, ["x", "y"], 5))
+    distances = sorted(row.distance for row in neighbours._compared_pairs(bounded, ["x", "y"], 5).collect())
+    assert distances[:6] == pytest.approx(np.sort(np.linalg.norm(vectors - vectors[0], axis=1))[:6])
+    assert len(distances) < 3000
+
+
 @on_both_plants
 def test_similar_products(plant, summary):
     products = with_verdicts(summary.dropna(subset=CONDITIONS), plant.inspections(), "left").collect()
