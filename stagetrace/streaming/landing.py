@@ -8,7 +8,7 @@ from stagetrace.functions.clock import date_of
 from stagetrace.sources.transports import ParquetLog
 from stagetrace.streaming.runtime import COMMIT_INTERVAL, Job, keep_current, start
 
-# A busy topic's day is written by one task per this many offsets.
+# A busy topic's day is written by one task per partition and this many offsets, or per input split without them.
 _OFFSETS_PER_FILE = 500_000
 _LONGEST_FOLDER_LABEL = 200
 
@@ -22,9 +22,10 @@ def start_archive(messages: DataFrame, folder: str, every: str | None = COMMIT_I
     spark = messages.sparkSession
     # The topic stays a column of the files, since not every name survives as the name of a folder.
     label = f"left(regexp_replace(topic, '[^A-Za-z0-9._-]', '_'), {_LONGEST_FOLDER_LABEL})"
+    share = F.expr(f"coalesce(msg_offset div {_OFFSETS_PER_FILE}, spark_partition_id())")
     writer = (
         messages.select("*", *named(topic_folder=label, arrival_date=date_of("arrived_at")))
-        .repartition("topic_folder", "arrival_date", F.expr(f"msg_offset div {_OFFSETS_PER_FILE}"))
+        .repartition("topic_folder", "arrival_date", "partition_no", share)
         .writeStream.format("parquet")
         .partitionBy("topic_folder", "arrival_date")
         .option("path", f"{folder}/output")
