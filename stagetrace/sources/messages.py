@@ -57,7 +57,7 @@ def _with_quotes_marked(parsed: DataFrame, measures: Sequence[str]) -> DataFrame
     """
     signs = [r"'\\'", *(f"""concat('"', _fields.{field}, '"')""" for field in measures)]
     may_quote = " OR ".join(f"contains(payload, {sign})" for sign in signs)
-    marked = r"""regexp_replace(payload, r'"(?=[-0-9\\])', '"~')"""
+    marked = r"""regexp_replace(payload, r':\s*"(?=[-0-9\\])', ':"~')"""
     suspects = parsed.selectExpr("*", f"IF({may_quote}, {marked}, NULL) AS _marked_payload")
     return with_json_object(suspects, "_marked", "_marked_payload", _as_text(measures))
 
