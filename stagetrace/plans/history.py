@@ -1,13 +1,13 @@
 """The summary's past: rebuilding its versions from the arrival times, and reading what each commit changed."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stagetrace.functions import named
 from stagetrace.model import INTERVAL_KEY, PRODUCT_KEY
-from stagetrace.operators.frames import union_all
+from stagetrace.operators.frames import literal_frame, union_all
 from stagetrace.operators.ranges import combine_totals
 from stagetrace.plans.incremental import SUMMARY_TABLE
 from stagetrace.plans.products import (
@@ -84,24 +84,34 @@ def commit_loads(table: VersionedTable, events: DataFrame, readings: DataFrame,
 def change_feed(table: VersionedTable) -> DataFrame:
     """What each readable version of a summary table inserted, and each revised product before and after.
 
-    Only the rows that the commits wrote are read. The oldest readable version counts as inserted whole.
+    Only the rows that the commits wrote are read. After an expiry, the oldest version left counts as inserted whole.
     """
-    oldest, *later = table.versions() or [0]
-    written = {oldest: table.read(oldest), **{version: table.written_by(version) for version in later}}
-    steps = union_all(
-        rows.selectExpr(f"{version} AS version", *PRODUCT_KEY, "struct(*) AS new") for version, rows in written.items()
-    ).selectExpr("version", "new", f"lag(new) OVER (PARTITION BY {', '.join(PRODUCT_KEY)} ORDER BY version) AS old")
+    oldest = min(table.versions(), default=0)
+    written = union_all([table.read(oldest).selectExpr("*", f"{oldest}L AS _version"), table.written_after(oldest)])
+    steps = written.selectExpr("int(_version) AS version", *PRODUCT_KEY, f"struct({', '.join(table.columns)}) AS new")
+    steps = steps.selectExpr("*", f"lag(new) OVER (PARTITION BY {', '.join(PRODUCT_KEY)} ORDER BY version) AS old")
     unchanged = " AND ".join(f"old.{column} <=> new.{column}" for column in _TELLING_COLUMNS)
     old_and_new = "stack(2, 'update_before', old, IF(old IS NULL, 'insert', 'update_after'), new)"
     changes = steps.where(f"NOT ({unchanged})").selectExpr("version", f"{old_and_new} AS (change_type, product)")
     return changes.where("product IS NOT NULL").select("version", "change_type", "product.*")
 
 
+def list_versions(table: VersionedTable) -> DataFrame:
+    """One row per readable version: its parent, when it became current, and whether it still is."""
+    first_commits = {commit.version: commit for commit in reversed(table.commits)}
+    rows = [
+        (commit.version, commit.parent, datetime.fromisoformat(commit.committed_at), commit.version == table.version)
+        for commit in map(first_commits.get, table.versions())
+    ]
+    schema = "version int, parent_version int, made_current_at timestamp_ltz, is_current boolean"
+    return literal_frame(table.spark, rows, schema)
+
+
 def commit_history(table: VersionedTable) -> DataFrame:
     """The readable versions of a summary table with their parents, times and row counts."""
     changes = named(added="count_if(change_type = 'insert')", updated="count_if(change_type = 'update_after')")
     return (
-        table.history()
+        list_versions(table)
         .join(change_feed(table).groupBy("version").agg(*changes), "version", "left")
         .selectExpr(
             "version",

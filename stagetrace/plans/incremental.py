@@ -1,8 +1,9 @@
 """Keeping the summary and the detail current under new loads, however late their rows are.
 
 No result is ever final: a late reading joins an old interval, and a late event widens one over
-readings that came long ago. So a tracker stores every interval, and all readings in folders by day.
-A load looks up the intervals that it may touch, and reads old readings only for the time that those
+readings that came long ago. So a tracker stores all readings in folders by day, and every interval twice:
+with the serials like its own, where events look it up, and under its days, where readings do. A load
+opens only the folders that its rows name, and reads old readings only for the machines and the time that
 intervals gained.
 
 Loads are numbered from 1, and every write is a commit under that number. Applying a load again, after
@@ -14,8 +15,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from stagetrace.functions import named
-from stagetrace.functions.clock import add_millis, epoch_millis
-from stagetrace.model import INTERVAL_KEY, PRODUCT_KEY
+from stagetrace.functions.clock import add_millis, date_of, epoch_millis
+from stagetrace.model import INTERVAL_KEY, PRODUCT_KEY, STAGE_1
 from stagetrace.operators.frames import join_null_safe, union_all
 from stagetrace.operators.ranges import RangeMatch, combine_totals
 from stagetrace.plans.products import (
@@ -26,25 +27,27 @@ from stagetrace.plans.products import (
     SUMMARY_SCHEMA,
     attribute_readings,
     combine_stages,
+    only_for,
     pair_events,
     reading_points,
     total_readings,
 )
 from stagetrace.sources.messages import Load
+from stagetrace.sources.readings import placed
 from stagetrace.storage.catalog import Table
 from stagetrace.storage.reading_history import ReadingHistory
 from stagetrace.storage.scratch import staged
 from stagetrace.storage.versioned import TableSpec, VersionedTable
 
 SUMMARY_TABLE = TableSpec(SUMMARY_SCHEMA, PRODUCT_KEY)
-# Detail rows have no key of their own. All rows of an interval are replaced together.
+# Detail rows have no key of their own. All rows of an interval whose bounds move are replaced together.
 DETAIL_TABLE = TableSpec(DETAIL_SCHEMA, INTERVAL_KEY)
 
 # A stored interval is looked at again if an event names its product, or if its machine has a new
 # reading between `watch_start` and `watch_end`.
 _INTERVAL_STATE = (
     "serial_no string, process string, equipment_id string, process_start timestamp_ntz, process_end timestamp_ntz, "
-    "has_reason_flag int, watch_start timestamp_ntz, watch_end timestamp_ntz"
+    "has_reason_flag int, watch_start timestamp_ntz, watch_end timestamp_ntz, was_complete boolean, filed_under string"
 )
 _TOTALS_STATE = (
     "reading_count bigint, sum_1 double, count_1 bigint, max_1 double, sum_2 double, count_2 bigint, "
@@ -54,6 +57,35 @@ _SIGNAL_KEY = ("equipment_id", "_serial", "_period")
 _PERIOD_BITS = 16
 _MOST_WATCHED_PERIODS = 8
 
+# Serials are issued in sequence. Those that differ only in their last three places share a folder, so that
+# the products of one load lie in few of them.
+_SERIALS = "serials-"
+_SERIALS_FOLDER = f"concat('{_SERIALS}', pmod(xxhash64(left(serial_no, length(serial_no) - 3)), 1024))"
+# For the few watches that span more than one midnight.
+_LONG_FOLDER = "long"
+# For intervals that a load concerns without changing them. No later load looks there.
+_UNCHANGED_FOLDER = "unchanged"
+
+
+def _day_folder(time: str) -> str:
+    return f"string({date_of(time)})"
+
+
+def _filed(state: DataFrame) -> DataFrame:
+    """One row per interval and folder that it is `filed_under`."""
+    days = f"array_distinct(array({_day_folder('watch_start')}, {_day_folder('watch_end')}))"
+    watched = f"""CASE
+        WHEN datediff({date_of("watch_end")}, {date_of("watch_start")}) > 1 THEN array('{_LONG_FOLDER}')
+        WHEN watch_start <= watch_end THEN {days}
+        ELSE array()
+    END"""
+    folders = f"IF(changed, array_append({watched}, {_SERIALS_FOLDER}), array('{_UNCHANGED_FOLDER}'))"
+    return state.selectExpr("*", f"explode({folders}) AS filed_under")
+
+
+def _state_spec(columns: str) -> TableSpec:
+    return TableSpec(f"{_INTERVAL_STATE}, {columns}", partition="filed_under", sort_by=("equipment_id", "serial_no"))
+
 
 def _period(time: str) -> str:
     """The number of the period, of about a minute, that holds `time`."""
@@ -61,9 +93,16 @@ def _period(time: str) -> str:
 
 
 def _signals(load: Load) -> DataFrame:
-    """A signal for each product with an event. A reading gives two for its machine: with and without its period."""
-    products = load.events.selectExpr("equipment_id", "serial_no AS _serial")
-    machines = load.readings.selectExpr("equipment_id", f"explode(array({_period('sensor_time')}, NULL)) AS _period")
+    """A signal for each product with an event. A reading gives two for its machine: with and without its period.
+
+    Each names the `_folder` that holds its listeners.
+    """
+    products = load.events.selectExpr("equipment_id", "serial_no AS _serial", f"{_SERIALS_FOLDER} AS _folder")
+    machines = placed(load.readings).selectExpr(
+        "equipment_id",
+        f"explode(array({_period('sensor_time')}, NULL)) AS _period",
+        f"{_day_folder('sensor_time')} AS _folder",
+    )
     return union_all([products, machines]).distinct()
 
 
@@ -85,18 +124,22 @@ def _listeners(stored: DataFrame) -> DataFrame:
 class Tracker(ABC):
     """Stores intervals and readings under `folder`, and works out which result rows each load revises."""
 
-    _state_spec: TableSpec
+    _state_columns: str
     _stored_totals: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self._readings = ReadingHistory(spark, f"{folder}/readings")
-        self._intervals = VersionedTable(spark, f"{folder}/intervals", self._state_spec)
+        self._intervals = VersionedTable(spark, f"{folder}/intervals", _state_spec(self._state_columns))
+
+    @property
+    def tables(self) -> tuple[VersionedTable, ...]:
+        return self._readings.table, self._intervals
 
     def merge_into(self, table: Table, number: int, load: Load) -> None:
         """Commit the rows that `load` adds or revises to `table`, as version `number`."""
         if table.version < number:
-            table.commit(number, self.apply(number, load))
+            table.commit(number, self.apply(number, load), self.replaced(number))
 
     def apply(self, number: int, load: Load) -> DataFrame:
         """Take in `load` and return the result rows that it adds or revises."""
@@ -105,14 +148,19 @@ class Tracker(ABC):
         self._readings.add(number, load.readings)
         arrived = pair_events(load.events.where(IS_KNOWN_STAGE))
         if self._intervals.version == 0:
-            self._intervals.commit(number, self._first_state(arrived, load.readings))
+            state = self._first_state(arrived, load.readings).selectExpr("*", "false AS was_complete")
+            self._intervals.commit(number, _filed(state))
         elif self._intervals.version < number:
             with (
                 staged(self.spark, _signals(load)) as signals,
                 staged(self.spark, self._candidates(arrived, signals)) as candidates,
             ):
-                self._intervals.commit(number, self._next_state(candidates, load.readings))
-        return self._result(self._intervals.written_by(number))
+                self._intervals.commit(number, _filed(self._next_state(candidates, load.readings)))
+        return self._result(self._concerned_by(number), number, load.readings)
+
+    @abstractmethod
+    def replaced(self, number: int) -> DataFrame:
+        """The keys of the earlier result rows that load `number`, once applied, has made obsolete."""
 
     @abstractmethod
     def _first_state(self, intervals: DataFrame, readings: DataFrame) -> DataFrame:
@@ -120,19 +168,27 @@ class Tracker(ABC):
 
     @abstractmethod
     def _next_state(self, candidates: DataFrame, readings: DataFrame) -> DataFrame:
-        """The new state of those `candidates` that the load, which brought `readings`, really changes."""
+        """The new state of those `candidates` that the load, which brought `readings`, concerns: `changed` or not."""
 
     @abstractmethod
-    def _result(self, state: DataFrame) -> DataFrame:
-        """The result rows for changed state."""
+    def _result(self, state: DataFrame, number: int, readings: DataFrame) -> DataFrame:
+        """The new result rows, given the state that load `number` concerns and the `readings` that it brought."""
+
+    def _concerned_by(self, number: int) -> DataFrame:
+        """The state that load `number` wrote, each interval once."""
+        return self._intervals.written_by(number, lambda folder: folder.startswith((_SERIALS, _UNCHANGED_FOLDER)))
 
     def _candidates(self, arrived: DataFrame, signals: DataFrame) -> DataFrame:
         """The intervals that a load may touch, with new bounds, former bounds and stored totals.
 
-        The stored intervals are scanned once, and not shuffled if the signals are few enough to broadcast.
+        Only the signals' folders are read, and they are not shuffled if the signals are few enough to broadcast.
         """
+        folders = {folder for (folder,) in signals.select("_folder").distinct().collect()}
+        if not all(folder.startswith(_SERIALS) for folder in folders):
+            folders.add(_LONG_FOLDER)
+        stored = self._intervals.stored_rows(wanted=folders.__contains__)
         # Watches only grow, so whenever a superseded row is woken, the current one is too.
-        woken = join_null_safe(_listeners(self._intervals.stored_rows()), signals, _SIGNAL_KEY, "left_semi")
+        woken = join_null_safe(_listeners(stored), signals, _SIGNAL_KEY, "left_semi")
         merged = union_all([woken, arrived]).groupBy(*INTERVAL_KEY)
         return merged.agg(
             *named(
@@ -146,6 +202,7 @@ class Tracker(ABC):
             )
         ).selectExpr(
             "*",
+            "former_start IS NOT NULL AND former_end IS NOT NULL AS was_complete",
             """NOT (process_start <=> former_start AND process_end <=> former_end
                     AND has_reason_flag <=> former_reason_flag) AS revised""",
         )
@@ -154,12 +211,21 @@ class Tracker(ABC):
 class SummaryTracker(Tracker):
     """Revises the product summary. Totals are only added to, so no reading is ever counted a second time."""
 
-    _state_spec = TableSpec(f"{_INTERVAL_STATE}, {_TOTALS_STATE}", PRODUCT_KEY, kept_versions=2)
+    _state_columns = _TOTALS_STATE
     _stored_totals = tuple(READING_TOTALS)
 
-    def former_rows(self, number: int, products: DataFrame) -> DataFrame:
-        """The summary rows that `products` had after load `number`, which is the last but one."""
-        return combine_stages(self._intervals.read(number, only=products.select(*PRODUCT_KEY)))
+    def replaced(self, number: int) -> DataFrame:
+        was_listed = f"max({only_for(STAGE_1, 'was_complete')})"
+        products = combine_stages(self._concerned_by(number), revised="max(revised)", was_listed=was_listed)
+        return products.where("revised AND was_listed").select(*PRODUCT_KEY)
+
+    def former_rows(self, number: int) -> DataFrame:
+        """The summary rows that load `number`, the last one, has replaced."""
+        folders = {folder for folder in self._intervals.commits[-1].partitions if folder.startswith(_SERIALS)}
+        earlier = self._intervals.stored_rows(wanted=folders.__contains__).where(f"_version < {number}")
+        stages = join_null_safe(earlier, self.replaced(number), PRODUCT_KEY, "left_semi")
+        is_latest = f"_version = max(_version) OVER (PARTITION BY {', '.join(PRODUCT_KEY)}) AS is_latest"
+        return combine_stages(stages.selectExpr("*", is_latest).where("is_latest"))
 
     def _first_state(self, intervals: DataFrame, readings: DataFrame) -> DataFrame:
         return self._watch_products(total_readings(intervals, readings).selectExpr("*", "true AS revised"))
@@ -180,7 +246,8 @@ class SummaryTracker(Tracker):
         points = reading_points(readings, "true AS is_new").union(reading_points(stored, "false AS is_new"))
         match = RangeMatch((*READINGS_IN_INTERVAL.keys, "is_new"), "range_start", "range_end", at="sensor_time")
         gains = match.partial_totals(uncounted, points, READING_TOTALS).selectExpr("*", "true AS revised")
-        facts = {name: f"max({name})" for name in ("process_start", "process_end", "has_reason_flag", "revised")}
+        carried = ("process_start", "process_end", "has_reason_flag", "was_complete", "revised")
+        facts = {name: f"max({name})" for name in carried}
         stages = union_all([candidates, gains]).groupBy(*INTERVAL_KEY)
         stages = stages.agg(*named(**facts), *combine_totals(READING_TOTALS))
         return self._watch_products(stages)
@@ -193,29 +260,36 @@ class SummaryTracker(Tracker):
             "*",
             f"min(process_start) {product} AS watch_start",
             f"max(process_end) {product} AS watch_end",
-            f"max(revised) {product} AS product_revised",
-        ).where("product_revised")
+            f"max(revised) {product} AS changed",
+        ).where("changed")
 
-    def _result(self, state: DataFrame) -> DataFrame:
+    def _result(self, state: DataFrame, number: int, readings: DataFrame) -> DataFrame:
         return combine_stages(state, revised="max(revised)").where("revised").drop("revised")
 
 
 class DetailTracker(Tracker):
-    """Revises the detail by rebuilding all rows of each interval that moved or got a new reading."""
+    """Revises the detail. A new reading only adds its own rows; an interval is rebuilt only if its bounds move."""
 
-    _state_spec = TableSpec(_INTERVAL_STATE, INTERVAL_KEY, kept_versions=2)
+    _state_columns = "moved boolean"
+
+    def replaced(self, number: int) -> DataFrame:
+        return self._concerned_by(number).where("moved AND was_complete").select(*INTERVAL_KEY)
 
     def _first_state(self, intervals: DataFrame, readings: DataFrame) -> DataFrame:
-        return self._watch_intervals(intervals)
+        return self._watch_intervals(intervals, moved="true")
 
     def _next_state(self, candidates: DataFrame, readings: DataFrame) -> DataFrame:
-        points = readings.select(*READINGS_IN_INTERVAL.keys, "sensor_time")
-        reached = READINGS_IN_INTERVAL.pairs(candidates.where("NOT revised"), points).drop("sensor_time").distinct()
-        return self._watch_intervals(candidates.where("revised").unionByName(reached))
+        return self._watch_intervals(candidates, "NOT (process_start <=> former_start AND process_end <=> former_end)")
 
     @staticmethod
-    def _watch_intervals(intervals: DataFrame) -> DataFrame:
-        return intervals.selectExpr("*", "process_start AS watch_start", "process_end AS watch_end")
-
-    def _result(self, state: DataFrame) -> DataFrame:
-        return attribute_readings(state, self._readings.during(state, "process_start", "process_end"))
+    def _watch_intervals(intervals: DataFrame, moved: str) -> DataFrame:
+        watch = "process_start AS watch_start", "process_end AS watch_end"
+        return intervals.selectExpr("*", *watch, f"{moved} AS moved", "moved AS changed")
+
+    def _result(self, state: DataFrame, number: int, readings: DataFrame) -> DataFrame:
+        added = attribute_readings(state, readings)
+        if number == 1:
+            return added
+        moved = state.where("moved")
+        earlier = self._readings.during(moved, "process_start", "process_end", up_to_load=number - 1)
+        return added.union(attribute_readings(moved, earlier))

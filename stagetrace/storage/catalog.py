@@ -2,15 +2,16 @@
 
 import re
 from dataclasses import asdict
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stagetrace.functions.text import quote_name, quote_text
 from stagetrace.storage.files import Files
-from stagetrace.storage.versioned import BOOKKEEPING_SCHEMA, Commit, TableSpec, VersionedTable
+from stagetrace.storage.versioned import DELETES, TableSpec, VersionedTable
 
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]*")
+_LOCATION_PROPERTY = "stagetrace.location"
 
 
 class TableNotFoundError(LookupError):
@@ -28,8 +29,8 @@ class Table(Protocol):
     def version(self) -> int:
         """The number of the last commit, 0 before the first."""
 
-    def commit(self, version: int, rows: DataFrame) -> None:
-        """Upsert `rows`, unless the table has reached `version` already."""
+    def commit(self, version: int, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Upsert `rows`, unless the table has reached `version`. `replaced` has those of their keys that it holds."""
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -59,13 +60,45 @@ def list_tables(spark: SparkSession, namespace: str) -> list[str]:
 
 def read_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     """All current rows of a table that is known only by its names."""
+    return spark.table(_identifier(spark, namespace, name))
+
+
+def find_stored_table(spark: SparkSession, namespace: str, name: str) -> VersionedTable:
+    """The files and commits behind a warehouse table that is known only by its names."""
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(spark, namespace, name)}").collect())
+    if (location := properties.get(_LOCATION_PROPERTY)) is None:
+        raise ValueError(f"{namespace}.{name} is not a table of a Parquet warehouse.")
+    return VersionedTable(spark, location, _read_spec(spark, location))
+
+
+def _identifier(spark: SparkSession, namespace: str, name: str) -> str:
     present = list_tables(spark, namespace)
     if name.lower() not in map(str.lower, present):
         raise TableNotFoundError(namespace, name, present)
-    return spark.table(quote_name(*namespace.split("."), name))
+    return quote_name(*namespace.split("."), name)
+
+
+def _read_spec(spark: SparkSession, location: str) -> TableSpec:
+    return TableSpec(**Files(spark).read_json(f"{location}/table.json"))
 
 
-class WarehouseTable(VersionedTable):
+class _DescribedTable(VersionedTable):
+    """A versioned table whose commits note what an inspector asks about."""
+
+    def _summarize(self, folder: str, partitions: list[str]) -> dict[str, Any]:
+        """The records and files that were really stored, and the streaming query or application that wrote them."""
+        files = {f"{folder}/part={name}": len(self._files.names(f"{folder}/part={name}")) for name in partitions}
+        data = {path: count for path, count in files.items() if not path.endswith(DELETES)}
+        context = self.spark.sparkContext
+        return {
+            "records": self.spark.read.schema("_version bigint").parquet(*data).count() if data else 0,
+            "data_files": sum(data.values()),
+            "delete_files": sum(files.values()) - sum(data.values()),
+            "job_id": context.getLocalProperty("sql.streaming.queryId") or context.applicationId,
+        }
+
+
+class WarehouseTable(_DescribedTable):
     """A versioned table that Spark's catalog knows.
 
     The Parquet table `<name>_segments` holds the stored rows. `<name>` itself shows the current ones,
@@ -76,7 +109,7 @@ class WarehouseTable(VersionedTable):
         super().__init__(spark, location, spec)
         self._current = quote_name(namespace, name)
         self._segments = quote_name(namespace, f"{name}_segments")
-        self._listed: set[str] = set()
+        self._listed: dict[str, str] = {}
         if spark.catalog.tableExists(self._segments):
             # Dropping an external table deletes no file. A managed one is somebody else's.
             if spark.catalog.getTable(self._segments).tableType != "EXTERNAL":
@@ -84,33 +117,40 @@ class WarehouseTable(VersionedTable):
             spark.sql(f"DROP TABLE {self._segments}")
         self._files.ensure_folder(f"{location}/data")
         spark.sql(
-            f"CREATE TABLE {self._segments} ({spec.schema}, {BOOKKEEPING_SCHEMA}, _segment string) "
-            f"USING parquet PARTITIONED BY (_segment) LOCATION {quote_text(f'{location}/data')}"
+            f"CREATE TABLE {self._segments} ({spec.schema}, _version bigint, _commit bigint, _part string) "
+            f"USING parquet PARTITIONED BY (_commit, _part) LOCATION {quote_text(f'{location}/data')}"
         )
         self._show_current_rows()
 
-    def _publish(self, commit: Commit) -> None:
-        super()._publish(commit)
+    def _add_segment(self, rows: DataFrame, version: int, parent: int | None) -> None:
+        super()._add_segment(rows, version, parent)
         self._show_current_rows()
 
     def _show_current_rows(self) -> None:
-        names = [segment.name for segment in self._head.segments]
-        for name in set(names) - self._listed:
-            folder = quote_text(f"{self.location}/data/{name}")
-            self.spark.sql(f"ALTER TABLE {self._segments} ADD PARTITION (_segment = '{name}') LOCATION {folder}")
-
-        def rows_of(chosen: list[str]) -> str:
-            return f"(SELECT * FROM {self._segments} WHERE _segment IN ({', '.join(map(quote_text, chosen or ['']))}))"
-
-        if len(names) > 1 and self.spec.keys:
-            current = self._newest_rows(rows_of(names), rows_of(names[1:]))
-        else:
-            current = f"SELECT {', '.join(self.columns)} FROM {rows_of(names)} WHERE NOT _removed"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._current} AS {current}")
+        commits = self.lineage()
+        folders = {
+            f"PARTITION (_commit = {commit.number}, _part = {quote_text(name)})": f"{commit.segment}/part={name}"
+            for commit in commits
+            for name in commit.partitions
+        }
+        if added := folders.keys() - self._listed.keys():
+            places = (f"{part} LOCATION {quote_text(f'{self.location}/data/{folders[part]}')}" for part in added)
+            self.spark.sql(f"ALTER TABLE {self._segments} ADD {' '.join(places)}")
+
+        is_current = f"_commit >= {commits[0].number} AND _commit <= {commits[-1].number}" if commits else "false"
+        stored = f"SELECT * FROM {self._segments} WHERE {is_current}"
+        rows = f"{stored} AND NOT endswith(_part, '{DELETES}')"
+        if any(folder.endswith(DELETES) for folder in folders.values()):
+            rows = self._unreplaced(f"({rows})", f"({stored} AND endswith(_part, '{DELETES}'))")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self._current} "
+            f"TBLPROPERTIES ('{_LOCATION_PROPERTY}' = {quote_text(self.location)}) "
+            f"AS SELECT {', '.join(self.columns)} FROM ({rows})"
+        )
 
-        for name in self._listed - set(names):
-            self.spark.sql(f"ALTER TABLE {self._segments} DROP PARTITION (_segment = '{name}')")
-        self._listed = set(names)
+        if dropped := self._listed.keys() - folders.keys():
+            self.spark.sql(f"ALTER TABLE {self._segments} DROP {', '.join(dropped)}")
+        self._listed = folders
 
 
 class Warehouse:
@@ -130,7 +170,7 @@ class Warehouse:
         last = max(map(int, self._files.names(home)), default=0)
         location = f"{home}/{last + 1:06d}"
         if rows is not None:
-            VersionedTable(self.spark, location, spec).commit(1, rows)
+            _DescribedTable(self.spark, location, spec).commit(1, rows)
         self._files.create_json(f"{location}/table.json", asdict(spec))
         return self._register(namespace, name, location, spec)
 
@@ -138,7 +178,7 @@ class Warehouse:
         location = self._current_location(namespace, name)
         if location is None:
             raise TableNotFoundError(namespace, name, [table for space, table in self.tables() if space == namespace])
-        return self._register(namespace, name, location, TableSpec(**self._files.read_json(f"{location}/table.json")))
+        return self._register(namespace, name, location, _read_spec(self.spark, location))
 
     def attach(self) -> None:
         for namespace, name in self.tables():

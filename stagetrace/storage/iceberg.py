@@ -5,7 +5,10 @@ Needs Iceberg's Spark runtime and AWS bundle on the class path.
 
 from dataclasses import dataclass, field
 from typing import Self
+from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from stagetrace.functions.text import quote_name
@@ -18,6 +21,10 @@ _KEYS_PROPERTY = "stagetrace.keys"
 _VERSION_PROPERTY = "stagetrace.version"
 
 
+class CatalogUnavailableError(ConnectionError):
+    """The catalog could not be loaded, or did not answer."""
+
+
 @dataclass(frozen=True)
 class IcebergTable:
     """A table with one row per key. Its history, snapshots and upkeep are Iceberg's own."""
@@ -29,8 +36,11 @@ class IcebergTable:
     def version(self) -> int:
         return int(self._properties().get(_VERSION_PROPERTY, 0))
 
-    def commit(self, version: int, rows: DataFrame) -> None:
-        """Upsert `rows`. After a crash between the two statements they are merged again, which changes nothing."""
+    def commit(self, version: int, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Upsert `rows`; the merge finds the `replaced` ones by itself.
+
+        After a crash between the two statements the rows are merged again, which changes nothing.
+        """
         if version <= self.version:
             return
         same_key = " AND ".join(f"stored.{key} <=> new.{key}" for key in self._properties()[_KEYS_PROPERTY].split(","))
@@ -55,22 +65,81 @@ class IcebergTable:
 
 
 @dataclass(frozen=True)
-class RestCatalog:
+class SqlCatalog:
+    """The catalog that Spark knows as `name`, whose tables have the format `provider`."""
+
+    spark: SparkSession
+    name: str = field(default=CATALOG_NAME, kw_only=True)
+    provider: str = field(default="iceberg", kw_only=True)
+
+    def attach(self) -> None:
+        """Ask the catalog for its namespaces, so that one that cannot be reached fails here and says so."""
+        try:
+            self._namespaces()
+        except (PySparkException, Py4JJavaError) as error:
+            cause = str(getattr(error, "java_exception", error)).partition("\n")[0]
+            raise CatalogUnavailableError(f"The catalog {self.name} cannot be reached: {cause}") from error
+
+    def create_table(self, namespace: str, name: str, spec: TableSpec, rows: DataFrame | None = None) -> IcebergTable:
+        table = self._define("CREATE OR REPLACE TABLE", namespace, name, spec)
+        if rows is not None:
+            table.commit(1, rows)
+        return table
+
+    def ensure_table(self, namespace: str, name: str, spec: TableSpec) -> IcebergTable:
+        """Open the table, or create it empty if it is absent. One that exists is never replaced."""
+        return self._define("CREATE TABLE IF NOT EXISTS", namespace, name, spec)
+
+    def open_table(self, namespace: str, name: str) -> IcebergTable:
+        self.attach()
+        present = list_tables(self.spark, f"{self.name}.{namespace}")
+        if name not in present:
+            raise TableNotFoundError(namespace, name, present)
+        return IcebergTable(self.spark, quote_name(self.name, namespace, name))
+
+    def tables(self) -> list[tuple[str, str]]:
+        self.attach()
+        namespaces = self._namespaces()
+        return [(space, name) for space in namespaces for name in list_tables(self.spark, f"{self.name}.{space}")]
+
+    def _namespaces(self) -> list[str]:
+        listed = self.spark.sql(f"SHOW NAMESPACES IN {quote_name(self.name)}").collect()
+        return sorted(row.namespace.strip("`") for row in listed)
+
+    def _define(self, statement: str, namespace: str, name: str, spec: TableSpec) -> IcebergTable:
+        self.attach()
+        table = IcebergTable(self.spark, quote_name(self.name, namespace, name))
+        properties = {
+            "format-version": "2",
+            "write.format.default": "parquet",
+            "write.merge.mode": "merge-on-read",
+            _KEYS_PROPERTY: ",".join(spec.keys),
+            _VERSION_PROPERTY: "0",
+        }
+        listed = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(self.name, namespace)}")
+        self.spark.sql(f"{statement} {table.identifier} ({spec.schema}) USING {self.provider} TBLPROPERTIES ({listed})")
+        return table
+
+
+@dataclass(frozen=True)
+class RestCatalog(SqlCatalog):
     """The catalog at `uri` with its tables in `warehouse`.
 
     `endpoint` names an S3-compatible store other than AWS. Without keys, the AWS default credentials apply.
     """
 
-    spark: SparkSession
     uri: str
     warehouse: str | None = None
     endpoint: str | None = None
     region: str | None = None
     access_key: str | None = field(default=None, repr=False)
     secret_key: str | None = field(default=None, repr=False)
-    name: str = CATALOG_NAME
 
     def __post_init__(self) -> None:
+        address = urlsplit(self.uri)
+        if address.scheme not in ("http", "https") or not address.hostname:
+            raise ValueError(f"The catalog's URI must be an http or https address, not {self.uri!r}.")
         if (self.access_key is None) != (self.secret_key is None):
             raise ValueError("Give both the access key and the secret key, or neither.")
 
@@ -103,34 +172,4 @@ class RestCatalog:
     def attach(self) -> None:
         for key, value in self.settings().items():
             self.spark.conf.set(key, value)
-
-    def create_table(self, namespace: str, name: str, spec: TableSpec, rows: DataFrame | None = None) -> IcebergTable:
-        self.attach()
-        table = IcebergTable(self.spark, quote_name(self.name, namespace, name))
-        properties = {
-            "format-version": "2",
-            "write.format.default": "parquet",
-            "write.merge.mode": "merge-on-read",
-            _KEYS_PROPERTY: ",".join(spec.keys),
-            _VERSION_PROPERTY: "0",
-        }
-        listed = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(self.name, namespace)}")
-        self.spark.sql(
-            f"CREATE OR REPLACE TABLE {table.identifier} ({spec.schema}) USING iceberg TBLPROPERTIES ({listed})"
-        )
-        if rows is not None:
-            table.commit(1, rows)
-        return table
-
-    def open_table(self, namespace: str, name: str) -> IcebergTable:
-        self.attach()
-        present = list_tables(self.spark, f"{self.name}.{namespace}")
-        if name not in present:
-            raise TableNotFoundError(namespace, name, present)
-        return IcebergTable(self.spark, quote_name(self.name, namespace, name))
-
-    def tables(self) -> list[tuple[str, str]]:
-        self.attach()
-        namespaces = sorted(row[0] for row in self.spark.sql(f"SHOW NAMESPACES IN {quote_name(self.name)}").collect())
-        return [(space, name) for space in namespaces for name in list_tables(self.spark, f"{self.name}.{space}")]
+        super().attach()

@@ -1,4 +1,4 @@
-"""All readings so far, stored so that those of a given time can be fetched without touching the rest."""
+"""All readings so far, stored so that those of given machines and times can be fetched without touching the rest."""
 
 from bisect import bisect_left
 from datetime import date
@@ -13,11 +13,12 @@ from stagetrace.storage.versioned import TableSpec, VersionedTable
 
 # Times are kept as numbers, because Spark passes no filter on a zoneless timestamp down to Parquet.
 _SPEC = TableSpec(
-    "process string, equipment_id string, sensor_ms bigint, value_1 double, value_2 double, status string",
+    "process string, equipment_id string, slot int, sensor_ms bigint, value_1 double, value_2 double, status string",
     partition=date_of(from_epoch_millis("sensor_ms")),
-    sort_by=("sensor_ms",),
-    kept_versions=2,
+    sort_by=("slot", "sensor_ms"),
 )
+# Machines are filtered by a slot of their name's hash, which bounds the length of the filter.
+_MACHINE_SLOT = "pmod(hash(equipment_id), 4096) AS slot"
 _MOST_FILTER_RANGES = 16
 
 # A first and a last millisecond since the epoch.
@@ -25,38 +26,43 @@ Range = tuple[int, int]
 
 
 class ReadingHistory:
-    """Readings in folders by day, sorted by time, with one version per load."""
+    """Readings in folders by day, sorted by machine and time, with one version per load."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._table = VersionedTable(spark, location, _SPEC)
+        self.table = VersionedTable(spark, location, _SPEC)
 
     def add(self, load_no: int, readings: DataFrame) -> None:
-        self._table.commit(load_no, placed(readings).selectExpr("*", f"{epoch_millis('sensor_time')} AS sensor_ms"))
+        rows = placed(readings).selectExpr("*", _MACHINE_SLOT, f"{epoch_millis('sensor_time')} AS sensor_ms")
+        self.table.commit(load_no, rows)
 
     def during(self, spans: DataFrame, start: str, end: str, up_to_load: int | None = None) -> DataFrame:
-        """At least the readings in the times that `spans` cover.
+        """At least the readings of the machines of `spans` in the times that these cover.
 
         Other days' folders are not even listed, and Parquet's statistics skip the rest of a day.
         """
-        ranges = _covered_ranges(spans, start, end)
-        stored = self._table.stored_rows(up_to_load, wanted=lambda day: _touches_day(ranges, day))
+        slots, ranges = _reach(spans, start, end)
+        stored = self.table.stored_rows(wanted=lambda day: _touches_day(ranges, day))
         inside = [f"sensor_ms >= {first} AND sensor_ms <= {last}" for first, last in _bridge_small_gaps(ranges)]
-        return stored.where(" OR ".join(inside) or "false").selectExpr(
-            "* EXCEPT (sensor_ms)", f"{from_epoch_millis('sensor_ms')} AS sensor_time"
+        reached = f"slot IN ({', '.join(map(str, slots))}) AND ({' OR '.join(inside)})" if ranges else "false"
+        loaded = "true" if up_to_load is None else f"_version <= {up_to_load}"
+        return stored.where(f"{reached} AND {loaded}").selectExpr(
+            "* EXCEPT (slot, sensor_ms)", f"{from_epoch_millis('sensor_ms')} AS sensor_time"
         )
 
 
-def _covered_ranges(spans: DataFrame, start: str, end: str) -> list[Range]:
-    """Separate ranges, in order, that hold all `spans`. One row per clock hour is collected to find them."""
-    hours = spans.where(f"{start} <= {end}").groupBy(*named(hour=floor_time(start, HOUR_MS)))
-    extents = hours.agg(*named(first=epoch_millis(f"min({start})"), last=epoch_millis(f"max({end})")))
+def _reach(spans: DataFrame, start: str, end: str) -> tuple[list[int], list[Range]]:
+    """The machines' slots, and separate ranges in order that hold all `spans`, from one row per slot and clock hour."""
+    located = spans.where(f"{start} <= {end}").selectExpr("*", _MACHINE_SLOT, f"{floor_time(start, HOUR_MS)} AS hour")
+    groups = located.groupingSets([["slot"], ["hour"]], "slot", "hour")
+    bounds = named(first=epoch_millis(f"min({start})"), last=epoch_millis(f"max({end})"))
+    extents = groups.agg(*bounds).drop("hour").collect()
     ranges: list[Range] = []
-    for first, last in sorted(extents.drop("hour").collect()):
+    for first, last in sorted((first, last) for slot, first, last in extents if slot is None):
         if ranges and first <= ranges[-1][1]:
             ranges[-1] = (ranges[-1][0], max(ranges[-1][1], last))
         else:
             ranges.append((first, last))
-    return ranges
+    return [slot for slot, *_ in extents if slot is not None], ranges
 
 
 def _touches_day(ranges: list[Range], day: str) -> bool:

@@ -1,26 +1,26 @@
 """Keeping a changing result in plain Parquet, for clusters without a table format.
 
-A commit writes only its own rows, into a new folder (a segment), and then a small record that names
-the segments of that version. Readers follow the record, so they never see half a commit, and Spark
-picks each key's newest rows as it reads. One process writes a table at a time.
+A commit writes its rows, and the keys whose earlier rows they replace, into a new folder (a segment), and then a
+small record. Readers follow the records, so they never see half a commit. Nothing is rewritten or dropped unless
+`compact` or `expire` is called. One process writes a table at a time.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stagetrace.operators.frames import join_null_safe, literal_frame, union_all
+from stagetrace.operators.frames import union_all
 from stagetrace.storage.files import Files, new_folder
 
-BOOKKEEPING_SCHEMA = "_version bigint, _removed boolean"
-_HISTORY_SCHEMA = "version int, parent_version int, made_current_at timestamp_ltz, is_current boolean"
+# Ends the names of the partitions that hold replaced keys instead of rows.
+DELETES = ".deletes"
+_UNDIVIDED = "'all'"
 
-# Once this many segments of like size have gathered, they are rewritten as one. A table then has
-# few segments, and a row is rewritten few times, however many commits there were.
-_SEGMENTS_PER_MERGE = 16
+Wanted = Callable[[str], bool] | None
 
 
 class UnknownVersionError(LookupError):
@@ -29,40 +29,29 @@ class UnknownVersionError(LookupError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds.
+    """What a table holds. Rows are replaced by their `keys`, where null equals null; without keys they only add up.
 
-    A commit replaces all rows of the `keys` that it brings, where null equals null; without keys it
-    only appends. `partition` is a SQL expression by whose value each segment is divided into folders.
+    `partition` is a SQL expression by whose value each segment is divided into folders.
     """
 
     schema: str
     keys: Sequence[str] = ()
-    partition: str | None = None
+    partition: str = _UNDIVIDED
     sort_by: Sequence[str] = ()
-    kept_versions: int = 100
-
-
-@dataclass(frozen=True)
-class Segment:
-    name: str
-    commits: int
-    partitions: list[str]
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A version's record. Compaction and expiry leave the version as it is and raise its `revision`."""
-
-    version: int = 0
-    revision: int = 0
-    parent: int | None = None
-    committed_at: str | None = None
-    oldest_version: int = 0
-    segments: tuple[Segment, ...] = ()
-
-    @property
-    def file_name(self) -> str:
-        return f"{self.version:012d}.{self.revision:06d}.json"
+    """A segment's record. A compaction gets the next `number` but keeps the `version`."""
+
+    number: int
+    version: int
+    parent: int | None
+    committed_at: str
+    is_compaction: bool
+    segment: str
+    partitions: list[str]
+    summary: Mapping[str, Any]
 
 
 class VersionedTable:
@@ -71,74 +60,70 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
         self.spark, self.location, self.spec = spark, location, spec
         self.columns = StructType.fromDDL(spec.schema).names
-        self._files = Files(spark)
-        records = self._files.names(f"{location}/commits")
-        self._head = self._load(records[-1]) if records else Commit()
+        self._files = files = Files(spark)
+        expiries = files.names(f"{location}/expiries")
+        self._oldest, first = files.read_json(f"{location}/expiries/{expiries[-1]}") if expiries else (0, 0)
+        names = [name for name in files.names(f"{location}/commits") if name >= _file_name(first)]
+        self.commits = [Commit(**files.read_json(f"{location}/commits/{name}")) for name in names]
 
     @property
     def version(self) -> int:
-        return self._head.version
+        return self.commits[-1].version if self.commits else 0
 
-    def commit(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Make `rows` current as `version`, and drop the keys in `removed` that they do not bring back.
+    def commit(self, version: int, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Add `rows` as `version`, in place of all earlier rows with the keys of `replaced`, by default their own.
 
         Versions rise. One that the table has reached already is a repeated delivery and changes nothing.
         """
         if version <= self.version:
             return
-        changes = rows.selectExpr(*self.columns, "false AS _removed")
-        if removed is not None:
-            changes = union_all([changes, removed.selectExpr(*self.spec.keys, "true AS _removed")])
-        segment = self._write(changes.selectExpr("*", f"{version}L AS _version"), commits=1)
-        self._publish(
-            Commit(
-                version=version,
-                parent=self.version or None,
-                committed_at=datetime.now(UTC).isoformat(),
-                oldest_version=self._head.oldest_version,
-                segments=(*self._head.segments, segment),
-            )
-        )
-        self._maintain()
-
-    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The rows as of `version` (by default the current one); with `only`, just those of its keys."""
-        segments = self._find(version).segments
-
-        def scan(chosen: Sequence[Segment]) -> DataFrame:
-            rows = self._scan(chosen)
-            return rows if only is None else join_null_safe(rows, only, self.spec.keys, "left_semi")
-
-        if len(segments) < 2 or not self.spec.keys:
-            return scan(segments).where("NOT _removed").selectExpr(*self.columns)
-        return self.spark.sql(self._newest_rows("{rows}", "{later}"), rows=scan(segments), later=scan(segments[1:]))
-
-    def stored_rows(self, version: int | None = None, wanted: Callable[[str], bool] | None = None) -> DataFrame:
-        """All rows as of `version` with their `_version`, superseded or not, from the `wanted` partitions."""
-        return self._scan(self._find(version).segments, wanted).where("NOT _removed").drop("_removed")
-
-    def written_by(self, version: int) -> DataFrame:
+        part, keys = self.spec.partition, self.spec.keys
+        changes = rows.selectExpr(*self.columns, f"string({part}) AS part")
+        if self.commits and replaced is not None:
+            changes = union_all([changes, replaced.selectExpr(*keys, f"concat({part}, '{DELETES}') AS part")])
+        elif self.commits and keys:
+            kept = [name if name in keys else f"IF(kind = '', {name}, NULL) AS {name}" for name in self.columns]
+            twice = changes.selectExpr("*", f"explode(array('', '{DELETES}')) AS kind")
+            changes = twice.selectExpr(*kept, "concat(part, kind) AS part")
+        self._add_segment(changes.selectExpr("*", f"{version}L AS _version"), version, self.version or None)
+
+    def read(self, version: int | None = None, wanted: Wanted = None) -> DataFrame:
+        """The rows as of `version` (by default the current one). Partitions that are not `wanted` are not touched."""
+        return self.stored_rows(version, wanted).drop("_version")
+
+    def stored_rows(self, version: int | None = None, wanted: Wanted = None) -> DataFrame:
+        """Like `read`, with the `_version` that brought each row."""
+        commits = self.lineage(version)
+        rows = self._scan(commits, wanted)
+        if not self._folders(commits, wanted, DELETES):
+            return rows
+        deletes = self._scan(commits, wanted, DELETES)
+        return self.spark.sql(self._unreplaced("{rows}", "{deletes}"), rows=rows, deletes=deletes)
+
+    def written_by(self, version: int, wanted: Wanted = None) -> DataFrame:
         """The rows that the commit of `version` brought."""
-        rows = self._scan(self._find(version).segments[-1:])
-        return rows.where(f"_version = {version} AND NOT _removed").selectExpr(*self.columns)
+        return self._scan(self.lineage(version)[-1:], wanted).where(f"_version = {version}").drop("_version")
+
+    def written_after(self, version: int) -> DataFrame:
+        """The rows that all later commits brought, replaced since or not, with their `_version`."""
+        return self._scan([each for each in self.commits if each.version > version and not each.is_compaction])
 
     def versions(self) -> list[int]:
         """The versions that can be read."""
-        return list(self._records())
+        return sorted({commit.version for commit in self.commits if commit.version >= self._oldest})
 
-    def history(self) -> DataFrame:
-        """One row per readable version: its parent, when it became current, and whether it still is."""
-        commits = [self._load(name) for name in self._records().values()]
-        rows = [
-            (commit.version, commit.parent, datetime.fromisoformat(commit.committed_at), commit.version == self.version)
-            for commit in commits
-        ]
-        return literal_frame(self.spark, rows, _HISTORY_SCHEMA)
+    def lineage(self, version: int | None = None) -> list[Commit]:
+        """The commits whose segments make up `version`: those since the last compaction."""
+        if version not in (None, self.version) and version not in (known := self.versions()):
+            raise UnknownVersionError(f"The table at {self.location} has no version {version}, only {known}.")
+        commits = [commit for commit in self.commits if version is None or commit.version <= version]
+        return commits[max((at for at, commit in enumerate(commits) if commit.is_compaction), default=0) :]
 
     def compact(self) -> None:
         """Rewrite the current rows into few, well-sized files. Readers switch to them only once they are whole."""
-        if len(self._head.segments) > 1:
-            self._merge_newest(len(self._head.segments))
+        if len(self.lineage()) > 1:
+            rows = self.stored_rows().selectExpr("*", f"string({self.spec.partition}) AS part").hint("rebalance")
+            self._add_segment(rows, self.version, self.commits[-1].parent)
 
     def expire(self, keep: int = 1) -> list[str]:
         """Give up all but the `keep` newest versions, and free the storage that only those others used.
@@ -148,91 +133,56 @@ class VersionedTable:
         """
         if keep < 1:
             raise ValueError("The current version cannot be expired.")
-        kept = [self._load(name) for name in list(self._records().values())[-keep:]]
-        if kept and kept[0].version > self._head.oldest_version:
-            self._publish(replace(self._head, revision=self._head.revision + 1, oldest_version=kept[0].version))
-        used = {
-            "commits": set(self._records().values()),
-            "data": {segment.name for commit in kept for segment in commit.segments},
-        }
-        unused = [
-            f"{self.location}/{folder}/{name}"
-            for folder, names in used.items()
-            for name in self._files.names(f"{self.location}/{folder}")
-            if name not in names
-        ]
+        if self.commits:
+            self._oldest = self.versions()[-keep:][0]
+            self.commits = self.commits[self.commits.index(self.lineage(self._oldest)[0]) :]
+            expiry = self._oldest, self.commits[0].number
+            if _file_name(*expiry) not in self._files.names(f"{self.location}/expiries"):
+                self._files.create_json(f"{self.location}/expiries/{_file_name(*expiry)}", expiry)
+        used = {name for commit in self.commits for name in (commit.segment, _file_name(commit.number))}
+        folders = f"{self.location}/commits", f"{self.location}/data"
+        unused = [f"{folder}/{name}" for folder in folders for name in self._files.names(folder) if name not in used]
         return [path for path in unused if not self._files.remove_if_own(path)]
 
-    def _maintain(self) -> None:
-        """Merge segments of like size and expire old versions, as far as that is due."""
-        revision = self._head.revision
-        while True:
-            sizes = [segment.commits for segment in self._head.segments[-_SEGMENTS_PER_MERGE:]]
-            if len(sizes) < _SEGMENTS_PER_MERGE or sizes[0] > sizes[-1]:
-                break
-            self._merge_newest(_SEGMENTS_PER_MERGE)
-        if self._head.revision > revision:
-            self.expire(self.spec.kept_versions)
-
-    def _merge_newest(self, count: int) -> None:
-        older, merged = self._head.segments[:-count], self._head.segments[-count:]
-        rows = self._scan(merged)
-        if self.spec.keys:
-            rows = self.spark.sql(self._unsuperseded("{rows}", "{later}"), rows=rows, later=self._scan(merged[1:]))
-        if not older:
-            rows = rows.where("NOT _removed")
-        segment = self._write(rows.hint("rebalance"), commits=sum(each.commits for each in merged))
-        self._publish(replace(self._head, revision=self._head.revision + 1, segments=(*older, segment)))
-
-    def _unsuperseded(self, rows: str, later: str) -> str:
-        """SQL for those `rows` whose key has no higher version among the `later` ones, which are far fewer."""
+    def _unreplaced(self, rows: str, deletes: str) -> str:
+        """SQL for those `rows` whose key is not among the `deletes` of a later version."""
         keys = ", ".join(self.spec.keys)
-        same_key = " AND ".join(f"stored.{key} <=> newest.{key}" for key in self.spec.keys)
+        same_key = " AND ".join(f"stored.{key} <=> gone.{key}" for key in self.spec.keys)
         return f"""
             SELECT * FROM {rows} stored
-            LEFT ANTI JOIN (SELECT {keys}, max(_version) AS _version FROM {later} GROUP BY {keys}) newest
-            ON {same_key} AND stored._version < newest._version
+            LEFT ANTI JOIN (SELECT {keys}, max(_version) AS _version FROM {deletes} GROUP BY {keys}) gone
+            ON {same_key} AND stored._version < gone._version
         """
 
-    def _newest_rows(self, rows: str, later: str) -> str:
-        return f"SELECT {', '.join(self.columns)} FROM ({self._unsuperseded(rows, later)}) WHERE NOT _removed"
-
-    def _write(self, rows: DataFrame, commits: int) -> Segment:
+    def _add_segment(self, rows: DataFrame, version: int, parent: int | None) -> None:
         folder = new_folder(f"{self.location}/data/segment")
-        divided_by = ["part"] if self.spec.partition else []
-        if divided_by:
-            rows = rows.selectExpr("*", f"{self.spec.partition} AS part").hint("rebalance", "part")
-        if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*divided_by, *self.spec.sort_by)
-        rows.write.parquet(folder, partitionBy=divided_by)
-        partitions = [name.removeprefix("part=") for name in self._files.names(folder)] if divided_by else []
-        return Segment(folder.rpartition("/")[2], commits, partitions)
-
-    def _scan(self, segments: Sequence[Segment], wanted: Callable[[str], bool] | None = None) -> DataFrame:
-        if self.spec.partition:
-            names = [f"{each.name}/part={value}" for each in segments for value in filter(wanted, each.partitions)]
-        else:
-            names = [each.name for each in segments]
-        reader = self.spark.read.schema(f"{self.spec.schema}, {BOOKKEEPING_SCHEMA}")
-        return reader.parquet(*(f"{self.location}/data/{name}" for name in names))
-
-    def _publish(self, commit: Commit) -> None:
-        self._files.create_json(f"{self.location}/commits/{commit.file_name}", asdict(commit))
-        self._head = commit
-
-    def _records(self) -> dict[int, str]:
-        """The file name of each readable version's last revision."""
-        names = {int(name.partition(".")[0]): name for name in self._files.names(f"{self.location}/commits")}
-        return {version: name for version, name in names.items() if self._head.oldest_version <= version}
-
-    def _find(self, version: int | None) -> Commit:
-        if version in (None, self.version):
-            return self._head
-        records = self._records()
-        if version not in records:
-            raise UnknownVersionError(f"The table at {self.location} has no version {version}, only {list(records)}.")
-        return self._load(records[version])
-
-    def _load(self, file_name: str) -> Commit:
-        record = self._files.read_json(f"{self.location}/commits/{file_name}")
-        return Commit(**{**record, "segments": tuple(Segment(**segment) for segment in record["segments"])})
+        if self.spec.partition != _UNDIVIDED:
+            rows = rows.hint("rebalance", "part").sortWithinPartitions("part", *self.spec.sort_by)
+        rows.write.parquet(folder, partitionBy="part")
+        partitions = [name.removeprefix("part=") for name in self._files.names(folder)]
+        number = self.commits[-1].number + 1 if self.commits else 1
+        now = max([datetime.now(UTC).isoformat(), *(last.committed_at for last in self.commits[-1:])])
+        segment, summary = folder.rpartition("/")[2], self._summarize(folder, partitions)
+        commit = Commit(number, version, parent, now, version == self.version, segment, partitions, summary)
+        self._files.create_json(f"{self.location}/commits/{_file_name(number)}", asdict(commit))
+        self.commits.append(commit)
+
+    def _summarize(self, folder: str, partitions: list[str]) -> dict[str, Any]:
+        """What a commit's record notes about its segment, beyond what reading it needs."""
+        return {}
+
+    def _folders(self, commits: Sequence[Commit], wanted: Wanted, kind: str) -> list[str]:
+        return [
+            f"{self.location}/data/{commit.segment}/part={name}"
+            for commit in commits
+            for name in commit.partitions
+            if name.endswith(DELETES) == bool(kind) and (wanted is None or wanted(name.removesuffix(DELETES)))
+        ]
+
+    def _scan(self, commits: Sequence[Commit], wanted: Wanted = None, kind: str = "") -> DataFrame:
+        reader = self.spark.read.schema(f"{self.spec.schema}, _version bigint").option("recursiveFileLookup", True)
+        return reader.parquet(*self._folders(commits, wanted, kind))
+
+
+def _file_name(*numbers: int) -> str:
+    return "".join(f"{number:012d}." for number in numbers) + "json"

@@ -31,16 +31,16 @@ from stagetrace.storage.files import Files
 from stagetrace.storage.iceberg import RestCatalog
 from stagetrace.storage.scratch import staged, work_folder
 from stagetrace.storage.versioned import TableSpec, VersionedTable
-from stagetrace.streaming.runtime import COMMIT_INTERVAL, UNTIL_DRAINED, Job, for_each_batch
+from stagetrace.streaming.progress import SourceProgress, record_times
+from stagetrace.streaming.runtime import COMMIT_INTERVAL, UNTIL_DRAINED, Job, for_each_batch, print_rows
 
 log = logging.getLogger(__name__)
 
 JOB_NAMES = ("detail", "summary", "table")
 
 _COUNTS_KEY = ("equipment_id", "has_disturbance")
-_COUNTS_TABLE = TableSpec(
-    "equipment_id string, has_disturbance boolean, products bigint, finished_products bigint", _COUNTS_KEY
-)
+_COUNTS_TABLE = TableSpec("equipment_id string, has_disturbance boolean, products bigint, finished_products bigint")
+_QUARANTINE_TABLE = TableSpec(f"{MESSAGE_SCHEMA}, source_file string, problem string")
 
 
 def default_catalog(spark: SparkSession, home: str) -> Catalog:
@@ -49,8 +49,8 @@ def default_catalog(spark: SparkSession, home: str) -> Catalog:
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The messages that the job in `folder` has set aside."""
-    return VersionedTable(spark, f"{folder}/quarantine", TableSpec(f"{MESSAGE_SCHEMA}, problem string"))
+    """The messages that the job in `folder` has set aside. One without an offset is placed by its `source_file`."""
+    return VersionedTable(spark, f"{folder}/quarantine", _QUARANTINE_TABLE)
 
 
 def for_each_load(
@@ -59,13 +59,15 @@ def for_each_load(
     """Call `handle` with each micro-batch of messages or typed records, as a numbered load.
 
     Invalid messages go to the quarantine. If `strict`, they fail the job before the batch has any effect.
+    Each source's progress in event time is recorded and logged after every batch.
     """
     spark = stream.sparkSession
-    quarantine = quarantine_table(spark, folder)
+    quarantine, progress = quarantine_table(spark, folder), SourceProgress(spark, folder)
 
     def take_records(number: int, records: DataFrame) -> None:
         with staged(spark, records) as stored:
             handle(number, Load.of(stored))
+            progress.advance(number, record_times(stored))
 
     def take_messages(number: int, messages: DataFrame) -> None:
         with staged(spark, without_valid_payloads(decode_messages(spread(messages)))) as records:
@@ -75,17 +77,22 @@ def for_each_load(
             else:
                 quarantine.commit(number, rejected)
             handle(number, Load.of(records))
+            progress.advance(number, record_times(records))
 
-    return for_each_batch(stream, take_messages if "payload" in stream.columns else take_records, folder, every)
+    if "payload" not in stream.columns:
+        return for_each_batch(stream, take_records, folder, every)
+    if "source_file" not in stream.columns:
+        stream = stream.selectExpr("*", "string(NULL) AS source_file")
+    return for_each_batch(stream, take_messages, folder, every)
 
 
 @dataclass
 class JobRunner:
     """Runs one job at a time and keeps each submission's checkpoint and state under `home`.
 
-    `detail` and `summary` print up to `printed_rows` of the rows that each batch adds or changes, and keep
-    all of them as versions of a table of their own. `table` keeps the summary in `catalog`, or else in
-    the `default_catalog`.
+    `detail` and `summary` print every row that a batch adds or changes, unless the caller limits that to
+    `printed_rows`, and keep the rows as versions of a table of their own. `table` keeps the summary in
+    `catalog`, or else in the `default_catalog`.
     """
 
     spark: SparkSession
@@ -95,7 +102,7 @@ class JobRunner:
     table_name: str = SUMMARY_NAME
     every: str | None = COMMIT_INTERVAL
     strict: bool = False
-    printed_rows: int = 20
+    printed_rows: int | None = None
     job: Job | None = field(default=None, init=False)
     folder: str | None = field(default=None, init=False)
     _runs_at_start: int = field(default=0, init=False)
@@ -128,6 +135,10 @@ class JobRunner:
             self.job.query.stop()
             self.job = None
 
+    def progress(self) -> DataFrame:
+        """How far event time has come on each source of the job that was started last."""
+        return SourceProgress(self.spark, self.folder).read()
+
     def is_superseded(self) -> bool:
         """Whether another runner, in any process, has submitted a job here since this one started."""
         return len(self._runs()) > self._runs_at_start
@@ -148,13 +159,15 @@ class JobRunner:
                 revised = tracker.apply(number, load)
                 if self.is_superseded():
                     raise RuntimeError("Another job was submitted meanwhile, so this one must not write any more.")
-                table.commit(number, revised)
+                table.commit(number, revised, tracker.replaced(number))
                 log.info("The job %s committed batch %d.", name, number)
-            if name != "table" and self.printed_rows:
-                _print_changes(f"{name}, batch {number}", table.written_by(number), self.printed_rows)
+            if name != "table":
+                changes = table.written_by(number)
+                print(f"{name}, batch {number}: {changes.count()} new or revised rows")
+                print_rows(changes if self.printed_rows is None else changes.limit(self.printed_rows))
 
         self.folder, self._runs_at_start = folder, len(self._runs())
-        self.job = Job(for_each_load(stream, deliver, folder, self.every, self.strict), table.read)
+        self.job = Job(for_each_load(stream, deliver, folder, self.every, self.strict), table.read, tracker.tables)
         return self.job
 
     def _table(self, name: str, folder: str) -> Table:
@@ -172,15 +185,11 @@ def _known_job(name: str) -> str:
     return name.lower()
 
 
-def _print_changes(title: str, changes: DataFrame, most: int) -> None:
-    print(f"{title}: {changes.count()} new or revised rows")
-    changes.show(most, truncate=False)
-
-
 def start_dashboard_counts(stream: DataFrame, folder: str, every: str | None = COMMIT_INTERVAL) -> Job:
     """Keep product counts per machine and disturbance flag current.
 
     A revised product is taken out of its former group and put into its new one, so nothing is recounted.
+    Each commit holds all the counts, so only the last one is ever read.
     """
     spark = stream.sparkSession
     tracker = SummaryTracker(spark, f"{folder}/state")
@@ -191,18 +200,19 @@ def start_dashboard_counts(stream: DataFrame, folder: str, every: str | None = C
             *_COUNTS_KEY, f"{weight}L AS products", f"IF(process_2_start IS NULL, 0, {weight}L) AS finished_products"
         )
 
+    def current() -> DataFrame:
+        return counts.written_by(counts.version)
+
     def update(number: int, load: Load) -> None:
         if number <= counts.version:
             return
-        revised = tracker.apply(number, load)
-        moves = [weighted(revised, 1)]
+        moves = [weighted(tracker.apply(number, load), 1)]
         if counts.version:
-            moves += [weighted(tracker.former_rows(counts.version, revised), -1), counts.read()]
+            moves += [weighted(tracker.former_rows(number), -1), current()]
         sums = named(products="sum(products)", finished_products="sum(finished_products)")
-        groups = union_all(moves).groupBy(*_COUNTS_KEY).agg(*sums)
-        counts.commit(number, groups.where("products > 0"), removed=counts.read())
+        counts.commit(number, union_all(moves).groupBy(*_COUNTS_KEY).agg(*sums).where("products > 0"))
 
-    return Job(for_each_load(stream, update, folder, every), counts.read)
+    return Job(for_each_load(stream, update, folder, every), current, tracker.tables)
 
 
 def _run_to_end(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

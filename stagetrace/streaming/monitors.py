@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagetrace.functions import named
-from stagetrace.functions.clock import MINUTE_MS, SECOND_MS, add_millis, floor_time
+from stagetrace.functions.clock import MINUTE_MS, SECOND_MS, add_millis, date_of, floor_time
 from stagetrace.model import IDLE, INTERVAL_KEY, STAGE_1, STAGE_2
 from stagetrace.operators.ranges import RangeMatch
 from stagetrace.operators.spans import merge_spans
@@ -34,9 +34,14 @@ STAGE_DEADLINE_MS = 30 * SECOND_MS
 RUN_GAP_MS = MINUTE_MS
 _RUN_CELL_BITS = 18
 
+# A run is stored under the day of its start, or apart if it spans more than one midnight.
+_LONG_RUNS = "long"
 _RUNS_TABLE = TableSpec(
     "equipment_id string, run_start timestamp_ntz, run_end timestamp_ntz, readings bigint, idle_readings bigint",
     keys=("equipment_id", "run_start"),
+    partition=f"""IF(
+        datediff({date_of("run_end")}, {date_of("run_start")}) > 1, '{_LONG_RUNS}', string({date_of("run_start")})
+    )""",
 )
 _UNFINISHED_TABLE = TableSpec(
     "serial_no string, process string, equipment_id string, process_start timestamp_ntz, process_end timestamp_ntz",
@@ -105,6 +110,7 @@ def start_machine_runs(readings: DataFrame, folder: str, every: str | None = COM
 
     Spark's session windows either drop late rows or emit every session in every batch. Here a batch is
     reduced to short pieces, which are merged with just the stored runs that they reach.
+    The runs of other days are not read.
     """
     spark = readings.sparkSession
     runs = VersionedTable(spark, f"{folder}/output", _RUNS_TABLE)
@@ -112,14 +118,14 @@ def start_machine_runs(readings: DataFrame, folder: str, every: str | None = COM
     def update(number: int, batch: DataFrame) -> None:
         if number <= runs.version:
             return
-        with staged(spark, _run_pieces(batch)) as pieces, staged(spark, _reached_runs(runs.read(), pieces)) as reached:
+        with staged(spark, _run_pieces(batch)) as pieces, staged(spark, _reached_runs(runs, pieces)) as reached:
             sums = {"readings": "sum(readings)", "idle_readings": "sum(idle_readings)"}
             parts = pieces.unionByName(reached)
             merged = merge_spans(parts, ["equipment_id"], "run_start", "run_end", RUN_GAP_MS, **sums)
-            runs.commit(number, merged, removed=reached)
+            runs.commit(number, merged, replaced=reached)
 
     stream = placed(readings).select("equipment_id", "sensor_time", "status")
-    return Job(for_each_batch(stream, update, folder, every), runs.read)
+    return Job(for_each_batch(stream, update, folder, every), runs.read, [runs])
 
 
 def _run_pieces(readings: DataFrame) -> DataFrame:
@@ -135,8 +141,11 @@ def _run_pieces(readings: DataFrame) -> DataFrame:
     ).drop("period")
 
 
-def _reached_runs(runs: DataFrame, pieces: DataFrame) -> DataFrame:
+def _reached_runs(table: VersionedTable, pieces: DataFrame) -> DataFrame:
     """The runs within the gap of some piece. A piece is so short that one of its two edges must be, too."""
+    first, last = date_of(add_millis("run_start", -RUN_GAP_MS)), date_of(add_millis("run_end", RUN_GAP_MS))
+    days = pieces.selectExpr(f"explode(sequence({first} - 1, {last})) AS day").distinct().selectExpr("string(day)")
+    runs = table.read(wanted={_LONG_RUNS, *(day for (day,) in days.collect())}.__contains__)
     reaches = runs.select(
         "*", *named(reach_start=add_millis("run_start", -RUN_GAP_MS), reach_end=add_millis("run_end", RUN_GAP_MS))
     )
@@ -160,8 +169,7 @@ def start_overdue_stages(events: DataFrame, folder: str, every: str | None = COM
         with staged(spark, batch) as intervals:
             started = intervals.where(f"{IS_KNOWN_STAGE} AND process_start IS NOT NULL")
             in_time = f"(process_end <= {deadline}) IS TRUE"
-            withdrawn = unfinished.read(only=started.where(in_time).select(*INTERVAL_KEY))
-            unfinished.commit(number, started.where(f"NOT ({in_time})"), removed=withdrawn)
+            unfinished.commit(number, started.where(f"NOT ({in_time})"), replaced=started)
             clocks.commit(number, intervals.selectExpr("max(last_event) AS clock"))
 
     def overdue() -> DataFrame:
@@ -170,7 +178,8 @@ def start_overdue_stages(events: DataFrame, folder: str, every: str | None = COM
             "* EXCEPT (clock)", "IF(process_end IS NULL, 'still_open', 'ended_late') AS state"
         )
 
-    return Job(for_each_batch(pair_events(events, last_event="max(event_time)"), update, folder, every), overdue)
+    query = for_each_batch(pair_events(events, last_event="max(event_time)"), update, folder, every)
+    return Job(query, overdue, [unfinished, clocks])
 
 
 def _streams(spark: SparkSession, data_dir: str) -> PlantTables:

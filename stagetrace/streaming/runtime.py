@@ -1,19 +1,23 @@
 """Starting streaming queries, with the settings that all jobs share."""
 
+import sys
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stagetrace.functions.clock import epoch_micros
 from stagetrace.session import is_local
 from stagetrace.storage.versioned import TableSpec, VersionedTable
 
 COMMIT_INTERVAL = "10 seconds"
 # In place of an interval: work off what the source holds, then stop.
 UNTIL_DRAINED = None
+WATERMARK_DELAY_MS = 1000
 
 # Late data can revise any result, so state is never dropped. It must not be limited by the heap, and
 # needs no empty batches to clear it.
@@ -31,16 +35,25 @@ _settings_lock = threading.Lock()
 
 @dataclass(frozen=True)
 class Job:
-    """A running query, and the way to read what it has produced so far."""
+    """A running query, the way to read what it has produced so far, and its `tables` whose past nobody reads."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    tables: Sequence[VersionedTable] = ()
 
     def result(self) -> DataFrame:
         """Wait for the query to end and read its output."""
         self.query.awaitTermination()
         return self.read()
 
+    def compact(self) -> list[str]:
+        """Once the query has ended, merge the small files that its batches left. Returns what `expire` does."""
+        if self.query.isActive:
+            raise RuntimeError("Stop the job before compacting its tables.")
+        for table in self.tables:
+            table.compact()
+        return [path for table in self.tables for path in table.expire()]
+
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
@@ -86,12 +99,27 @@ def keep_current(updates: DataFrame, keys: tuple[str, ...], folder: str, every:
             # The table has this batch already, but Spark's state takes it in only while its rows are read.
             rows.count()
 
-    return Job(for_each_batch(updates, upsert, folder, every), table.read)
+    return Job(for_each_batch(updates, upsert, folder, every), table.read, [table])
 
 
-def with_watermark(stream: DataFrame, time: str, delay: str = "1 second") -> DataFrame:
+def with_watermark(stream: DataFrame, time: str, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Report in the query's progress how far event time has come.
 
-    The watermark sits on a zoned copy of `time`. No job groups by that copy, so no late row is dropped.
+    The watermark sits on a copy of `time` read as UTC. No job groups by that copy, so no late row is dropped.
     """
-    return stream.selectExpr("*", f"CAST({time} AS timestamp_ltz) AS _clock").withWatermark("_clock", delay)
+    zoned = stream.selectExpr("*", f"timestamp_micros({epoch_micros(time)}) AS _clock")
+    return zoned.withWatermark("_clock", f"{delay_ms} milliseconds")
+
+
+def as_json_lines(rows: DataFrame) -> DataFrame:
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return rows.select(F.to_json(F.struct("*"), options))
+
+
+def print_rows(rows: DataFrame) -> int:
+    """Print every row as a line of JSON, fetching one partition at a time, and count them."""
+    printed = 0
+    for printed, (line,) in enumerate(as_json_lines(rows).toLocalIterator(), start=1):
+        print(line)
+    sys.stdout.flush()
+    return printed

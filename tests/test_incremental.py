@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stagetrace.crosscheck import duckdb_sql
@@ -53,7 +54,10 @@ def test_shuffled_loads_with_crashes(spark, awkward_dir, tmp_path, monkeypatch,
     assert_matches_sql(table.read(), duckdb_sql(statement), awkward_dir)
 
 
-def test_a_load_touches_only_its_products_and_days(spark, tmp_path):
+@pytest.fixture
+def loads(spark, tmp_path) -> tuple[Load, Load]:
+    """Four products on four days in a row, then late and resent messages for three of them."""
+
     def load(name: str, events: list[tuple], readings: list[tuple]) -> Load:
         tables = {
             "process_events_raw": [(0, serial, "process_1", *mark, "m1", None, None) for serial, *mark in events],
@@ -61,7 +65,7 @@ def test_a_load_touches_only_its_products_and_days(spark, tmp_path):
         }
         return PlantTables(spark, write_tables(tmp_path / name, tables)).loads()[0]
 
-    days = {"untouched": "2025-01-01", "late reading": "2025-02-01", "late end": "2025-03-01"}
+    days = {"untouched": "2025-01-01", "late reading": "2025-01-02", "late end": "2025-01-03", "resent": "2025-01-04"}
     bounds = {"start": "10:00:00", "end": "10:00:05"}
     first = load(
         "first",
@@ -70,17 +74,37 @@ def test_a_load_touches_only_its_products_and_days(spark, tmp_path):
     )
     second = load(
         "second",
-        [("late end", "end", "2025-03-01T10:00:08"), ("untouched", "end", "2025-01-01T10:00:05")],
-        [("2025-02-01T10:00:01", 32.0), ("2025-01-01T10:00:06", 99.0)],
+        [("late end", "end", "2025-01-03T10:00:08"), ("resent", "end", "2025-01-04T10:00:05")],
+        [("2025-01-02T10:00:01", 32.0), ("2025-01-04T10:00:06", 99.0)],
     )
-    tracker = SummaryTracker(spark, str(tmp_path / "state"))
-    tracker.apply(1, first)
-    # The other days' stored readings are spoilt on purpose: reading them would fail.
-    spoilt = list(Path(tmp_path).glob("state/readings/data/*/*2025-0[12]-01/*.parquet"))
-    for file in spoilt:
+    return first, second
+
+
+def spoil_what_the_second_load_does_not_need(state: Path) -> None:
+    """These files are corrupted on purpose, so that reading any of them would fail."""
+    readings = list(state.glob("readings/data/*/*2025-01-0[124]/*.parquet"))
+    files = state.glob("intervals/data/*/*/*.parquet")
+    intervals = [file for file in files if "untouched" in pq.read_table(file)["serial_no"].to_pylist()]
+    assert (len(readings), len(intervals)) == (3, 2)
+    for file in readings + intervals:
         file.write_text("not parquet")
-    assert len(spoilt) == 2
+
+
+def test_a_load_touches_only_its_products_and_days(spark, tmp_path, loads):
+    tracker = SummaryTracker(spark, str(tmp_path / "state"))
+    tracker.apply(1, loads[0])
+    spoil_what_the_second_load_does_not_need(tmp_path / "state")
     with pytest.raises(ValueError, match="before load 2"):
-        tracker.apply(3, second)
-    revised = tracker.apply(2, second).select(*PRODUCT_KEY, "avg_temp_a", "cnt_sensor_a")
+        tracker.apply(3, loads[1])
+    revised = tracker.apply(2, loads[1]).select(*PRODUCT_KEY, "avg_temp_a", "cnt_sensor_a")
     assert_same_rows(revised, [("late reading", "m1", 31.0, 2), ("late end", "m1", 35.0, 2)])
+    assert_same_rows(tracker.former_rows(2).select("serial_no", "cnt_sensor_a"), [("late reading", 1), ("late end", 1)])
+
+
+def test_a_late_reading_adds_one_detail_row_and_reads_no_old_reading(spark, tmp_path, loads):
+    tracker = DetailTracker(spark, str(tmp_path / "state"))
+    tracker.apply(1, loads[0])
+    spoil_what_the_second_load_does_not_need(tmp_path / "state")
+    written = tracker.apply(2, loads[1]).select("serial_no", "temp")
+    assert_same_rows(written, [("late reading", 32.0), ("late end", 30.0), ("late end", 40.0)])
+    assert_same_rows(tracker.replaced(2), [("late end", "process_1", "m1")])

@@ -1,5 +1,6 @@
 """Streams that are shuffled, cut into batches, stopped and replayed must end like the batch."""
 
+import json
 from collections.abc import Callable
 from pathlib import Path
 from random import Random
@@ -10,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from stagetrace.crosscheck import duckdb_sql
 from stagetrace.model import STAGE_1, TOPICS
 from stagetrace.sources.tables import PlantTables
-from stagetrace.sources.transports import ParquetLog
+from stagetrace.sources.transports import JsonLineTopics, ParquetLog
 from stagetrace.storage.catalog import read_table
 from stagetrace.streaming import landing, monitors
 from stagetrace.streaming.attribution import JobRunner, quarantine_table, start_dashboard_counts
+from stagetrace.streaming.progress import start_source_progress
 from stagetrace.streaming.runtime import UNTIL_DRAINED, Job
 from tests.awkward_plant import build_tables, write_table
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -55,6 +57,42 @@ def test_live_view(spark, awkward_dir, tmp_path, start, source, statement):
     assert_matches_sql(job.read(), duckdb_sql(statement), awkward_dir)
 
 
+def test_all_three_sources_have_a_watermark_that_drops_nothing(spark, awkward_dir, tmp_path, caplog):
+    def start(streams: PlantTables, folder: str) -> Job:
+        return start_source_progress(streams.messages(), folder, UNTIL_DRAINED)
+
+    caplog.set_level("INFO", "stagetrace")
+    job = run_in_two_parts(spark, tmp_path, start)
+    assert_matches_sql(job.read(), duckdb_sql("source_progress"), awkward_dir)
+    after_first = [json.loads(record.args[1]) for record in caplog.records if "after batch 1" in record.message]
+    assert {source["topic"] for source in after_first} == {topic.name for topic in TOPICS}
+    assert job.query.lastProgress.eventTime["watermark"][:23] == after_first[0]["job_watermark"][:23]
+
+
+def test_a_job_goes_on_after_its_state_was_compacted(spark, awkward_dir, tmp_path):
+    streams = PlantTables(spark, str(tmp_path / "in"), streaming=True)
+    for third in range(3):
+        for table in STREAMED_TABLES:
+            write_table(tmp_path / f"in/{table}.parquet/{third}.parquet", table, TABLES[table][third::3])
+        job = start_dashboard_counts(streams.records(), str(tmp_path / "job"), UNTIL_DRAINED)
+        job.query.awaitTermination()
+        if third == 1:
+            assert job.compact() == [] and len(list(tmp_path.glob("job/state/*/data/*"))) == 2
+    assert_matches_sql(job.read(), duckdb_sql("dashboard_counts"), awkward_dir)
+
+
+def test_a_topic_day_without_offsets_is_archived_by_several_tasks(spark, tmp_path):
+    (tmp_path / "lines").mkdir()
+    for number in range(8):
+        (tmp_path / f"lines/{number}.txt").write_text("{}\n" * 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = JsonLineTopics(session, {"sensor-a": str(tmp_path / "lines")}).subscribe()
+    assert landing.start_archive(lines, str(tmp_path / "job"), UNTIL_DRAINED).result().count() == 8000
+    assert len(list(tmp_path.glob("job/output/*/*/*.parquet"))) > 3
+
+
 def test_archive_holds_every_message_once_and_can_be_replayed(spark, tmp_path):
     def start(streams: PlantTables, folder: str) -> Job:
         return landing.start_archive(streams.messages(), folder, UNTIL_DRAINED)
@@ -85,7 +123,8 @@ def test_table_job_resumes_in_a_new_runner(spark, awkward_dir, tmp_path):
     start(PlantTables(spark, str(tmp_path / "in"), streaming=True), str(tmp_path / "job")).result()
     assert_matches_sql(read_table(spark, "resumed", "product_summary"), duckdb_sql("topic_summary"), awkward_dir)
     quarantine = quarantine_table(spark, runners[-1].folder)
-    assert_matches_sql(quarantine.read(), duckdb_sql("message_quarantine"), awkward_dir)
+    assert_matches_sql(quarantine.read().drop("source_file"), duckdb_sql("message_quarantine"), awkward_dir)
+    assert_matches_sql(runners[-1].progress(), duckdb_sql("source_progress"), awkward_dir)
 
 
 def test_runner_keeps_one_job_running(spark, empty_dir, tmp_path):
