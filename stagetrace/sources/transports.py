@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from stagetrace.functions.text import quote_text
 from stagetrace.model import TOPIC_NAMES
 from stagetrace.operators.frames import union_all
 from stagetrace.sources.tables import BYTES_PER_BATCH, MESSAGE_SCHEMA
@@ -33,21 +34,23 @@ class KafkaTopics:
     """Topics on a Kafka broker. Needs the `spark-sql-kafka-0-10` package.
 
     `options` go to the connector unchanged, for example `kafka.security.protocol` or `minPartitions`.
+    On the broker the topics' names start with `prefix`, which keeps several plants or a rehearsal apart.
     """
 
     spark: SparkSession
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    prefix: str = ""
 
     def scan(self) -> DataFrame:
-        return from_kafka_records(self.spark.read.format("kafka").options(**self._reading).load())
+        return from_kafka_records(self.spark.read.format("kafka").options(**self._reading).load(), self.prefix)
 
     def subscribe(self) -> DataFrame:
         options = {"maxOffsetsPerTrigger": str(_OFFSETS_PER_BATCH), **self._reading}
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load(), self.prefix)
 
     def publish(self, messages: DataFrame) -> None:
-        to_kafka_records(messages).write.format("kafka").options(**self._connection).save()
+        to_kafka_records(messages, self.prefix).write.format("kafka").options(**self._connection).save()
 
     @property
     def _connection(self) -> dict[str, str]:
@@ -56,7 +59,7 @@ class KafkaTopics:
     @property
     def _reading(self) -> dict[str, str]:
         return {
-            "subscribe": ",".join(TOPIC_NAMES),
+            "subscribe": ",".join(self.prefix + topic for topic in TOPIC_NAMES),
             "startingOffsets": "earliest",
             # Splits offset ranges, so that a topic with few or uneven partitions still uses every core.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
@@ -64,10 +67,10 @@ class KafkaTopics:
         }
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def from_kafka_records(records: DataFrame, prefix: str = "") -> DataFrame:
     """Messages from the connector's rows. The broker's timestamp is read on the session's wall clock."""
     return records.selectExpr(
-        "topic",
+        f"substring(topic, {len(prefix) + 1}) AS topic",
         "bigint(partition) AS partition_no",
         "offset AS msg_offset",
         "CAST(timestamp AS timestamp_ntz) AS arrived_at",
@@ -75,9 +78,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
+def to_kafka_records(messages: DataFrame, prefix: str = "") -> DataFrame:
     """Rows for the connector. They have no key, so a busy machine does not overload one partition."""
-    return messages.selectExpr("topic", "binary(payload) AS value")
+    return messages.selectExpr(f"concat({quote_text(prefix)}, topic) AS topic", "binary(payload) AS value")
 
 
 @dataclass(frozen=True)

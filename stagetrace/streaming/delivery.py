@@ -1,47 +1,37 @@
-"""Checking that a transport delivers what is published to it, before jobs are trusted to it."""
+"""Running the summary job through a broker, as a rehearsal that leaves the plant's own topics alone."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagetrace.functions import named
 from stagetrace.model import TOPIC_NAMES
+from stagetrace.plans.stored import private_namespace
 from stagetrace.reports import report
 from stagetrace.sources.tables import PlantTables
 from stagetrace.sources.transports import BROKERS_SETTING, KafkaTopics, ParquetLog, Transport
 from stagetrace.storage.scratch import work_folder
-from stagetrace.streaming.runtime import UNTIL_DRAINED, keep_current
+from stagetrace.streaming.attribution import JobRunner
+from stagetrace.streaming.runtime import UNTIL_DRAINED
 
 
-def _tally(messages: DataFrame, name: str) -> DataFrame:
-    """Per topic, the number of messages and a checksum of their payloads that ignores their order."""
-    checksum = "sum(CAST(xxhash64(payload) AS decimal(28)))"
-    return messages.groupBy("topic").agg(*named(**{name: "count(*)", f"{name}_checksum": checksum}))
+def private_topics(spark: SparkSession) -> Transport:
+    """Three new topics that nobody else reads: on the broker in `spark.stagetrace.brokers`, or else in a folder.
 
+    The broker must create topics on first use.
+    """
+    if brokers := spark.conf.get(BROKERS_SETTING, None):
+        return KafkaTopics(spark, brokers, prefix=f"rehearsal-{uuid.uuid4().hex}.")
+    return ParquetLog(spark, work_folder(spark, "topics"))
 
-def check_delivery(messages: DataFrame, transport: Transport, folder: str) -> DataFrame:
-    """Publish `messages` to the three topics, stream those back from their earliest offsets, and compare.
 
-    A topic is `intact` if it holds exactly what was published, so it should be empty beforehand.
-    """
-    outgoing = messages.where(f"topic IN {TOPIC_NAMES}")
-    transport.publish(outgoing)
-    received = keep_current(_tally(transport.subscribe(), "received"), ("topic",), folder, UNTIL_DRAINED).result()
-    return (
-        _tally(outgoing, "published")
-        .join(received, "topic", "full")
-        .selectExpr(
-            f"'{type(transport).__name__}' AS transport",
-            "topic",
-            "coalesce(published, 0) AS published",
-            "coalesce(received, 0) AS received",
-            "published <=> received AND published_checksum <=> received_checksum AS intact",
-        )
-    )
+def summarize_through(messages: DataFrame, transport: Transport, home: str) -> DataFrame:
+    """Publish `messages`, run the table job on the topics from their earliest offsets, and read its table."""
+    transport.publish(messages.where(f"topic IN {TOPIC_NAMES}"))
+    runner = JobRunner(messages.sparkSession, home, namespace=private_namespace(), every=UNTIL_DRAINED)
+    return runner.submit("table", transport.subscribe()).result()
 
 
 @report
 def broker_topic_transport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the message log through the broker in `spark.stagetrace.brokers` and back; without one, through a folder."""
-    folder = work_folder(spark, "delivery")
-    brokers = spark.conf.get(BROKERS_SETTING, None)
-    transport = KafkaTopics(spark, brokers) if brokers else ParquetLog(spark, f"{folder}/log")
-    return check_delivery(PlantTables(spark, data_dir).messages(), transport, folder)
+    """The stored summary, after the message log was published to topics of its own and the job subscribed to them."""
+    return summarize_through(PlantTables(spark, data_dir).messages(), private_topics(spark), work_folder(spark, "jobs"))

@@ -6,15 +6,16 @@ from unittest.mock import MagicMock
 
 import pytest
 
+from stagetrace.crosscheck import duckdb_sql
 from stagetrace.model import SENSOR_A, TOPICS, wire_name
 from stagetrace.operators.frames import literal_frame
 from stagetrace.plans.topics import decode_topic, encode_tables, publish_wire_messages, quarantine
 from stagetrace.sources.messages import InvalidMessageError, decode_messages
 from stagetrace.sources.tables import MESSAGE_SCHEMA, PlantTables
 from stagetrace.sources.transports import JsonLineTopics, KafkaTopics, from_kafka_records, to_kafka_records
-from stagetrace.streaming.delivery import broker_topic_transport, check_delivery
+from stagetrace.streaming.delivery import private_topics, summarize_through
 from tests.awkward_plant import build_tables
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_clock import read_time
 
 PROBLEMS = {
@@ -39,6 +40,8 @@ PROBLEMS = {
     r'{"value_temp": "1\n"}': "bad_measure",
     r'{"value_temp": "\u0031"}': "bad_measure",
     r'{"value\u005ftemp": "1"}': "bad_measure",
+    r'{"\u0076alue_temp": "1"}': "bad_measure",
+    r'{"\u0076alue_temp": 1, "status": "a:\"1"}': None,
     '{"value_vibration": [1]}': "bad_measure",
     '{"value_vibration": false}': "bad_measure",
     '{"value_temp": 3, "value_temp": "3"}': "bad_measure",
@@ -95,17 +98,20 @@ def test_published_payloads_hold_every_field_in_order(spark, awkward_dir):
             assert message.wire_time == fields[topic.time_column]
 
 
-def test_json_lines_deliver_what_was_published(spark, awkward_dir, tmp_path):
+def test_the_summary_job_runs_on_what_was_published_as_json_lines(spark, awkward_dir, tmp_path):
     messages, folders = encode_tables(PlantTables(spark, awkward_dir)), JsonLineTopics.under(spark, str(tmp_path))
-    first = check_delivery(messages, folders, str(tmp_path / "first")).collect()
-    assert [row.intact for row in first] == [True] * 3
-    again = check_delivery(messages, folders, str(tmp_path / "again")).collect()
-    assert [(row.received / row.published, row.intact) for row in again] == [(2, False)] * 3
+    summary = summarize_through(messages, folders, str(tmp_path / "home"))
+    assert_matches_sql(summary, duckdb_sql("product_summary"), awkward_dir)
 
 
-def test_delivery_check_uses_a_folder_without_a_broker(spark, awkward_dir):
-    checked = broker_topic_transport(spark, awkward_dir).select("transport", "topic", "intact")
-    assert_same_rows(checked, [("ParquetLog", topic.name, True) for topic in TOPICS])
+def test_each_rehearsal_has_topics_of_its_own(spark):
+    assert private_topics(spark).folder != private_topics(spark).folder
+    session = MagicMock()
+    for _ in range(2):
+        private_topics(session).subscribe()
+    calls = session.readStream.format().options.call_args_list
+    first, second = (set(call.kwargs["subscribe"].split(",")) for call in calls)
+    assert len(first | second | {topic.name for topic in TOPICS}) == 9
 
 
 def test_kafka_subscription_starts_at_the_earliest_offsets():
@@ -122,9 +128,8 @@ def test_kafka_subscription_starts_at_the_earliest_offsets():
 
 def test_kafka_records_round_trip(spark):
     values = ['{"status": "点検中"}'.encode(), None]
-    rows = [("sensor-a", 3, offset, datetime(2025, 1, 1, tzinfo=UTC), value) for offset, value in enumerate(values)]
-    messages = from_kafka_records(
-        literal_frame(spark, rows, "topic string, partition int, offset bigint, timestamp timestamp, value binary")
-    )
-    assert ", ".join(map(" ".join, messages.dtypes)) == MESSAGE_SCHEMA
-    assert_same_rows(to_kafka_records(messages), [("sensor-a", value) for value in values])
+    rows = [("x.sensor-a", 3, offset, datetime(2025, 1, 1, tzinfo=UTC), value) for offset, value in enumerate(values)]
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
+    messages = from_kafka_records(literal_frame(spark, rows, schema), prefix="x.")
+    assert ", ".join(map(" ".join, messages.dtypes)) == MESSAGE_SCHEMA and messages.first().topic == "sensor-a"
+    assert_same_rows(to_kafka_records(messages, prefix="x."), [("x.sensor-a", value) for value in values])

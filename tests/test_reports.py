@@ -12,6 +12,7 @@ from tests.compare import assert_matches_sql
 # The reports whose statement is named for the result that they share with another, or compute as a stream.
 _STATEMENT_NAMES = {
     "adhoc_sql_views": "disturbed_product_statuses",
+    "broker_topic_transport": "topic_summary",
     "detail_incremental_replace": "product_sensor_detail",
     "detail_stream_job": "topic_detail",
     "job_resubmit": "topic_summary",
@@ -23,6 +24,7 @@ _STATEMENT_NAMES = {
     "stream_machine_state": "machine_state",
     "stream_overdue_stages": "overdue_stages",
     "stream_sensor_minutes": "sensor_minutes",
+    "stream_source_progress": "source_progress",
     "stream_stop_warnings": "stop_warnings",
     "summary_incremental_upsert": "product_summary",
     "summary_stream_job": "topic_summary",
@@ -34,6 +36,8 @@ CASES = [
     *((name, "awkward") for name in STATEMENTS),
     *((name, "plant") for name in ("product_summary", "product_sensor_detail", "inspect_tables", "table_history")),
     *((name, "empty") for name in ("total_products", "defect_sensor_contrast", "summary_commit_history")),
+    ("stream_source_progress", "empty"),
+    ("machine_oee", "plant"),
 ]
 
 
