@@ -5,15 +5,20 @@ import logging
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stagetrace.functions import named
 from stagetrace.functions.clock import from_epoch_millis
-from stagetrace.functions.text import quote_name, quote_text, whole_number
+from stagetrace.functions.text import quote_text, whole_number
+from stagetrace.operators.frames import literal_frame
 from stagetrace.operators.json_objects import with_json_object
 from stagetrace.operators.ordered import ROW_NUMBER, OrderedGroups
+from stagetrace.plans.incremental import SUMMARY_TABLE
+from stagetrace.plans.stored import NAMESPACE, SUMMARY_NAME, private_namespace
 from stagetrace.reports import report
 from stagetrace.sources.tables import PlantTables
-from stagetrace.storage.iceberg import CATALOG_NAME, RestCatalog
+from stagetrace.storage.iceberg import RestCatalog, SqlCatalog
+from stagetrace.storage.scratch import work_folder
 
 log = logging.getLogger(__name__)
 
@@ -48,24 +53,22 @@ def list_entries(entries: DataFrame) -> DataFrame:
     return numbered.rows.selectExpr("row_no", *_ENTRY_COLUMNS)
 
 
-def plan_binding(entries: DataFrame, catalog_name: str, scheme: str = STORE_SCHEME) -> DataFrame:
-    """For each entry, its name in the remote catalog and the statement that registers it there, or why none can."""
-    catalog = quote_name(catalog_name)
-    name = F.concat_ws(".", *(F.format_string("`%s`", F.regexp_replace(part, "`", "``")) for part in FOLDER_KEY))
-    arguments = (F.regexp_replace(text, r"['\\]", r"\\$0") for text in (name, "metadata_location"))
-    obstacle = F.expr(
-        f"""CASE
-            WHEN iceberg_type = 'VIEW' THEN 'view'
-            WHEN metadata_location IS NULL THEN 'no_metadata'
-            WHEN NOT startswith(metadata_location, {quote_text(scheme)}) THEN 'outside_store'
-        END"""
-    )
-    statement = F.format_string(f"CALL {catalog}.system.register_table('%s', '%s')", *arguments)
-    return entries.select(
+def bind_summary(catalog: SqlCatalog, entries: DataFrame, namespace: str, name: str = SUMMARY_NAME) -> DataFrame:
+    """Attach `catalog`, open the summary table in it or create it if it is absent, and list what the catalog holds.
+
+    Gives one row per entry of the register and per other table of the catalog. `in_catalog` says whether the
+    catalog really has a table of that name. A catalog that does not answer raises `CatalogUnavailableError`.
+    """
+    summary = catalog.ensure_table(namespace, name, SUMMARY_TABLE).read()
+    if summary.schema.simpleString() != StructType.fromDDL(SUMMARY_TABLE.schema).simpleString():
+        raise ValueError(f"{namespace}.{name} exists in the catalog {catalog.name}, but it is no summary table.")
+    tables = [(*table, table == (namespace, name)) for table in catalog.tables()]
+    held = literal_frame(catalog.spark, tables, "table_namespace string, table_name string, is_summary boolean")
+    return entries.join(held, list(FOLDER_KEY), "full").selectExpr(
         *ENTRY_KEY,
-        F.concat(F.lit(f"{catalog}."), name).alias("identifier"),
-        obstacle.alias("obstacle"),
-        F.when(obstacle.isNull(), statement).alias("register_statement"),
+        f"{quote_text(catalog.name)} AS attached_catalog",
+        "is_summary IS NOT NULL AS in_catalog",
+        "is_summary IS TRUE AS is_summary_table",
     )
 
 
@@ -237,12 +240,12 @@ def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @report
 def remote_catalog_binding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the catalog in `spark.stagetrace.catalog.*`, if set, and say how each registered table joins it."""
-    catalog = RestCatalog.from_session(spark)
-    if catalog is not None:
-        catalog.attach()
-    binding = plan_binding(PlantTables(spark, data_dir).read("catalog_entries"), CATALOG_NAME)
-    return binding.withColumn("catalog_attached", F.lit(catalog is not None))
+    """Bind the summary table in the remote catalog, or else in Spark's own, and say which tables that one holds."""
+    catalog, namespace = RestCatalog.from_session(spark), NAMESPACE
+    if catalog is None:
+        catalog, namespace = SqlCatalog(spark, name="spark_catalog", provider="parquet"), private_namespace()
+        spark.sql(f"CREATE NAMESPACE {catalog.name}.{namespace} LOCATION {quote_text(work_folder(spark, 'catalog'))}")
+    return bind_summary(catalog, PlantTables(spark, data_dir).read("catalog_entries"), namespace)
 
 
 @report

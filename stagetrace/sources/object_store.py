@@ -1,19 +1,65 @@
-"""A live warehouse, read in the layouts of the `warehouse_objects` and `metadata_files` tables."""
+"""A live warehouse, read in the layouts of the `warehouse_objects` and `metadata_files` tables.
 
+Spark's own listing hides empty objects and names that start with `_` or `.`, and holds all others on the
+driver. So executors list the folders, through Arrow's file systems (shared mounts, S3, GCS and HDFS).
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from stagetrace.operators.frames import literal_frame, union_all
+from stagetrace.session import parallelism
+from stagetrace.storage.files import Files
+from stagetrace.storage.scratch import checkpoint
 
-def _files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    return spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+_ENTRY_SCHEMA = "path string, size_bytes bigint, modified_at timestamp_ltz"
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The objects under `root`, none of which is opened. Spark leaves out hidden and empty ones."""
-    return _files(spark, root).selectExpr(
-        "path AS object_path", "length AS size_bytes", "CAST(modificationTime AS timestamp_ntz) AS modified_at"
-    )
+    """Every object under `root`, none of which is opened."""
+    objects = _walk(spark, root)
+    return objects.selectExpr("object_path", "size_bytes", "CAST(modified_at AS timestamp_ntz) AS modified_at")
 
 
 def read_metadata_files(spark: SparkSession, root: str) -> DataFrame:
     """The location and text of every Iceberg metadata file under `root`."""
-    return _files(spark, root, "*.metadata.json").selectExpr("path AS metadata_location", "string(content) AS body")
+    store = Files(spark).uri(root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = FileSystem.from_uri(store)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with system.open_input_stream(file["path"]) as stream:
+                body = stream.read().decode(errors="replace")
+            yield pa.record_batch({"metadata_location": [file["object_path"]], "body": [body]})
+
+    files = _walk(spark, root).where("endswith(path, '.metadata.json')").select("path", "object_path")
+    return files.repartition(parallelism(spark)).mapInArrow(read, "metadata_location string, body string")
+
+
+def _walk(spark: SparkSession, root: str) -> DataFrame:
+    """List the tree one depth at a time, with the folders of each depth dealt over the cluster."""
+    files = Files(spark)
+    store = files.uri(root)
+    top, schema = FileSystem.from_uri(store)[1], to_arrow_schema(StructType.fromDDL(_ENTRY_SCHEMA))
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = FileSystem.from_uri(store)
+        for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+            found = system.get_file_info(FileSelector(folder, allow_not_found=True))
+            columns = [[getattr(entry, name) for entry in found] for name in ("path", "size", "mtime")]
+            yield pa.record_batch(columns, schema)
+
+    depths, folders, count = [], literal_frame(spark, [(top,)], "path string"), 1
+    while count:
+        dealt = folders.repartition(min(count, parallelism(spark)))
+        depths.append(checkpoint(dealt.mapInArrow(list_folders, _ENTRY_SCHEMA)))
+        folders = depths[-1].where("size_bytes IS NULL").select("path")
+        count = folders.count()
+    full_path = F.concat(F.lit(files.absolute(root)), F.expr(f"substring(path, {len(top) + 1})"))
+    return union_all(depths).where("size_bytes IS NOT NULL").withColumn("object_path", full_path)

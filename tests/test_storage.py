@@ -1,5 +1,4 @@
 import shutil
-from dataclasses import replace
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -7,12 +6,20 @@ import pytest
 
 from stagetrace.functions.clock import from_epoch_millis
 from stagetrace.operators.frames import literal_frame
-from stagetrace.plans.lakehouse import inspect_tables, remote_catalog_binding, report_snapshots, take_inventory
+from stagetrace.plans.history import change_feed, list_versions
+from stagetrace.plans.incremental import SUMMARY_TABLE
+from stagetrace.plans.lakehouse import (
+    bind_summary,
+    inspect_tables,
+    remote_catalog_binding,
+    report_snapshots,
+    take_inventory,
+)
 from stagetrace.sources.object_store import list_objects, read_metadata_files
-from stagetrace.storage import versioned
+from stagetrace.sources.tables import SCHEMAS
 from stagetrace.storage.catalog import TableNotFoundError, Warehouse, read_table
 from stagetrace.storage.files import Files
-from stagetrace.storage.iceberg import RestCatalog
+from stagetrace.storage.iceberg import CatalogUnavailableError, RestCatalog, SqlCatalog
 from stagetrace.storage.reading_history import ReadingHistory
 from stagetrace.storage.scratch import shared_folder, staged
 from stagetrace.storage.versioned import TableSpec, UnknownVersionError, VersionedTable
@@ -32,7 +39,7 @@ def frame(spark):
 def table(spark, frame, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "table"), SPEC)
     table.commit(1, frame(*FIRST))
-    table.commit(2, frame(("b", 2), (None, 2), ("", 2)), removed=frame(("gone", 0), ("b", 0)))
+    table.commit(2, frame(("b", 2), (None, 2), ("", 2)), replaced=frame(("gone", 0), ("b", 0), (None, 0)))
     return table
 
 
@@ -41,10 +48,11 @@ def test_a_commit_replaces_all_rows_of_its_keys_once(spark, table, frame):
     reopened = VersionedTable(spark, table.location, SPEC)
     assert_same_rows(reopened.read(), CURRENT)
     assert_same_rows(reopened.read(1), FIRST)
-    assert_same_rows(reopened.read(only=frame((None, 0)).select("key")), [(None, 2)])
-    assert_same_rows(reopened.history().drop("made_current_at"), [(1, None, False), (2, 1, True)])
+    assert_same_rows(list_versions(reopened).drop("made_current_at"), [(1, None, False), (2, 1, True)])
     with pytest.raises(UnknownVersionError, match=r"no version 3, only \[1, 2\]"):
         reopened.read(3)
+    reopened.commit(3, frame((None, 3), ("b", 3), ("b", 4)))
+    assert_same_rows(reopened.read(), [("a", 1), ("", 2), (None, 3), ("b", 3), ("b", 4)])
 
 
 def test_a_second_writer_is_refused(spark, table, frame):
@@ -59,7 +67,7 @@ def test_compaction_and_expiry_leave_only_the_current_rows_in_storage(spark, tab
     for _ in range(2):
         table.compact()
         assert table.expire() == []
-        files = [str(file) for file in Path(table.location).glob("data/*/*.parquet")]
+        files = [str(file) for file in Path(table.location).glob("data/**/*.parquet")]
         assert len(files) == 1
         assert_same_rows(spark.read.parquet(*files).select("key", "value"), CURRENT)
         assert_same_rows(table.read(2), CURRENT)
@@ -80,19 +88,33 @@ def test_expiry_only_reports_files_that_it_did_not_write(spark, table, tmp_path)
     inherited.compact()
     assert set(inherited.expire()) == before
     assert all(Path(path).exists() for path in before)
-    assert inherited.versions() == [2]
-
-
-def test_many_commits_keep_few_segments(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "_SEGMENTS_PER_MERGE", 2)
-    table = Warehouse(spark, str(tmp_path)).create_table("upkeep", "t", replace(SPEC, kept_versions=2))
-    for version in range(1, 7):
-        table.commit(version, frame(("last", version), (str(version), 0)), removed=frame((str(version - 3), 0)))
-    assert table.versions() == [5, 6]
+    assert inherited.versions() == VersionedTable(spark, inherited.location, SPEC).versions() == [2]
+
+
+def test_commits_rewrite_nothing_and_all_their_versions_stay(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SUMMARY_TABLE)
+    for version in range(1, 121):
+        product = (f"SN{version % 2}", "m1", *[None] * 6, version)
+        table.commit(version, literal_frame(spark, [product], SUMMARY_TABLE.schema))
+    assert len(list(tmp_path.glob("data/*/part=all/*.parquet"))) == 120
+    assert_same_rows(table.read(1).select("serial_no", "cnt_sensor_a"), [("SN1", 1)])
+    expected = [(1, "insert", 1), (2, "insert", 2)]
+    for version in range(3, 121):
+        expected += [(version, "update_before", version - 2), (version, "update_after", version)]
+    assert_same_rows(change_feed(table).select("version", "change_type", "cnt_sensor_a"), expected)
+
+
+def test_a_named_table_keeps_the_versions_asked_for_across_a_compaction(spark, frame, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).create_table("upkeep", "t", SPEC)
+    for version in range(1, 5):
+        table.commit(version, frame(("last", version), (str(version), 0)), frame(("last", 0), (str(version - 2), 0)))
+        if version == 2:
+            table.compact()
+    assert table.expire(keep=2) == [] and table.versions() == [3, 4]
     assert len(list(tmp_path.glob("upkeep/t/*/data/segment*"))) == 3
-    assert_same_rows(spark.table("upkeep.t"), [("last", 6), ("4", 0), ("5", 0), ("6", 0)])
-    assert_same_rows(table.read(5), [("last", 5), ("3", 0), ("4", 0), ("5", 0)])
-    assert_same_rows(table.written_by(6), [("last", 6), ("6", 0)])
+    assert_same_rows(spark.table("upkeep.t"), [("last", 4), ("3", 0), ("4", 0)])
+    assert_same_rows(table.read(3), [("last", 3), ("2", 0), ("3", 0)])
+    assert_same_rows(table.written_by(4), [("last", 4), ("4", 0)])
 
 
 def test_a_named_table_is_found_reopened_and_created_anew(spark, frame, tmp_path):
@@ -122,14 +144,17 @@ def test_reading_history_fetches_the_wanted_times_and_little_else(spark, tmp_pat
         "id", f"{from_epoch_millis('id * 600000')} AS sensor_time", "double(id) AS value_1", "value_1 AS value_2"
     )
     history = ReadingHistory(spark, str(tmp_path))
-    history.add(1, every_ten_minutes.selectExpr("*", "'process_1' AS process", "'m1' AS equipment_id", "'' AS status"))
-    wanted = every_ten_minutes.where("id % 12 = 0 AND id <= 144")
+    machines = "explode(array('m1', 'm2')) AS equipment_id"
+    readings = every_ten_minutes.selectExpr("*", "'process_1' AS process", machines, "'' AS status")
+    history.add(1, readings)
+    wanted = readings.where("id % 12 = 0 AND id <= 144 AND equipment_id = 'm1'")
     fetched = history.during(wanted, "sensor_time", "sensor_time")
 
-    assert wanted.join(fetched, ["sensor_time", "value_1"], "left_anti").isEmpty()
-    assert fetched.count() < every_ten_minutes.count() / 3
+    assert wanted.join(fetched, ["equipment_id", "sensor_time", "value_1"], "left_anti").isEmpty()
+    assert fetched.count() < every_ten_minutes.count() / 3 and fetched.where("equipment_id = 'm2'").isEmpty()
     fetched.explain("formatted")
-    assert "GreaterThanOrEqual(sensor_ms" in capsys.readouterr().out
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(sensor_ms" in pushed and "EqualTo(slot" in pushed
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -154,7 +179,8 @@ def test_remote_catalog_settings_carry_the_callers_credentials(spark):
     for setting, value in given.items():
         session.conf.set(f"spark.stagetrace.catalog.{setting}", value)
     catalog = RestCatalog.from_session(session)
-    catalog.attach()
+    with pytest.raises(CatalogUnavailableError, match="The catalog lake cannot be reached"):
+        catalog.attach()
     assert session.conf.get("spark.sql.catalog.lake.uri") == "https://catalog.example"
     assert session.conf.get("spark.sql.catalog.lake.s3.secret-access-key") == "hush"
     assert session.conf.get("spark.sql.catalog.lake.s3.path-style-access") == "true"
@@ -173,23 +199,41 @@ def test_remote_table_statements_are_valid_spark_sql(spark):
     assert any("ON stored.key <=> new.key" in statement for statement in statements)
 
 
-def test_binding_quotes_any_table_name(spark, awkward_dir):
-    binding = remote_catalog_binding(spark, awkward_dir).collect()
-    assert {row.obstacle for row in binding} == {None, "view", "no_metadata", "outside_store"}
-    assert "`lake`.`é`.`it's`" in {row.identifier for row in binding}
-    for row in binding:
-        assert (row.register_statement is None) == (row.obstacle is not None) and not row.catalog_attached
-        if row.register_statement:
-            spark._jsparkSession.sessionState().sqlParser().parsePlan(row.register_statement)
+def test_binding_creates_the_summary_once_and_reports_what_the_catalog_holds(spark):
+    catalog = SqlCatalog(spark, name="spark_catalog", provider="parquet")
+    spark.sql("CREATE NAMESPACE bound")
+    spark.sql("CREATE TABLE bound.other (id int) USING parquet")
+    entries = literal_frame(spark, [("c", "bound", "other"), ("c", "bound", "absent")], SCHEMAS["catalog_entries"])
+    expected = [("c", "other", True, False), ("c", "absent", False, False), (None, "product_summary", True, True)]
+    for stored_rows in (0, 1):
+        bound = bind_summary(catalog, entries, "bound").where("table_namespace = 'bound'")
+        assert_same_rows(bound.drop("table_namespace", "attached_catalog"), expected)
+        assert read_table(spark, "bound", "product_summary").count() == stored_rows
+        spark.sql("INSERT INTO bound.product_summary (serial_no) VALUES ('SN1')")
+    with pytest.raises(ValueError, match="no summary table"):
+        bind_summary(catalog, entries, "bound", "other")
+
+
+def test_binding_fails_clearly_on_a_bad_address_and_uses_the_session_catalog_without_one(spark, awkward_dir):
+    summary = remote_catalog_binding(spark, awkward_dir).where("is_summary_table").first()
+    assert summary.attached_catalog == "spark_catalog" and read_table(spark, *summary[1:3]).isEmpty()
+    session = spark.newSession()
+    session.conf.set("spark.stagetrace.catalog.uri", "not a uri")
+    with pytest.raises(ValueError, match="must be an http or https address"):
+        remote_catalog_binding(session, awkward_dir)
 
 
 def test_a_live_warehouse_is_inspected_like_its_export(spark, tmp_path):
     contents = {"data/a.parquet": "12345", "metadata/v1.metadata.json": '{\n"format-version": 2\n}'}
+    contents |= {"data/_temporary/deep/x y": "12", "data/.hidden": "1", "data/empty": ""}
     for name, text in contents.items():
-        (tmp_path / "n/t" / name).parent.mkdir(parents=True)
+        (tmp_path / "n/t" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "n/t" / name).write_text(text)
-    inventory = take_inventory(list_objects(spark, str(tmp_path)), root=f"file:{tmp_path}/")
-    assert_same_rows(inventory.select("table_name", "kind", "total_bytes"), [("t", "data", 5), ("t", "metadata", 23)])
+    objects = list_objects(spark, str(tmp_path))
+    expected = [(f"file:{tmp_path}/n/t/{name}", len(text)) for name, text in contents.items()]
+    assert_same_rows(objects.drop("modified_at"), expected)
+    inventory = take_inventory(objects, root=f"file:{tmp_path}/")
+    assert_same_rows(inventory.select("table_name", "kind", "total_bytes"), [("t", "data", 8), ("t", "metadata", 23)])
     snapshots = report_snapshots(read_metadata_files(spark, str(tmp_path)))
     assert_same_rows(snapshots.select("format_version", "file_format", "snapshot_count"), [(2, "unknown", 0)])
 
