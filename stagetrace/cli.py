@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stagetrace.model import STAGE_1
 from stagetrace.operators.frames import literal_frame
-from stagetrace.plans import dashboard, lakehouse, stored, topics
+from stagetrace.plans import dashboard, inspection, lakehouse, stored, topics
 from stagetrace.plans.history import change_feed, commit_history
 from stagetrace.reports import all_reports
 from stagetrace.session import build_session
@@ -23,21 +23,26 @@ from stagetrace.sources.tables import PlantTables
 from stagetrace.sources.transports import JsonLineTopics, KafkaTopics, ParquetLog, Transport
 from stagetrace.storage.catalog import Table
 from stagetrace.storage.files import new_folder
+from stagetrace.storage.scratch import work_folder
 from stagetrace.storage.versioned import VersionedTable
 from stagetrace.streaming import landing, monitors
 from stagetrace.streaming.attribution import JOB_NAMES, JobRunner, default_catalog, start_dashboard_counts
+from stagetrace.streaming.following import TopicFollower
+from stagetrace.streaming.progress import start_source_progress
 from stagetrace.streaming.runtime import COMMIT_INTERVAL, UNTIL_DRAINED, Job
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | None]
 
 _POLL_SECONDS = 2
+_PREVIEW_ROWS = 25
 
 # Each live view, and how its input comes from the messages.
 _MONITORS = {
     "archive": (landing.start_archive, lambda messages: messages),
     "first-copies": (landing.start_resend_filter, lambda messages: messages),
     "counts": (start_dashboard_counts, lambda messages: messages),
+    "progress": (start_source_progress, lambda messages: messages),
     "intervals": (monitors.start_intervals, lambda messages: decode_load(messages).events),
     "overdue": (monitors.start_overdue_stages, lambda messages: decode_load(messages).events),
     "minutes": (monitors.start_sensor_minutes, lambda messages: decode_load(messages).readings),
@@ -57,6 +62,8 @@ def run(spark: SparkSession, options: Options) -> None:
     )
     job = (runner.resume if options.resume else runner.submit)(options.job, _transport(spark, options).subscribe())
     _follow(job, until=runner.is_superseded)
+    if options.compact:
+        _report_unused(job.compact())
 
 
 def monitor(spark: SparkSession, options: Options) -> DataFrame:
@@ -65,6 +72,8 @@ def monitor(spark: SparkSession, options: Options) -> DataFrame:
     stream = prepare(_transport(spark, options).subscribe())
     job = start(stream, f"{options.home}/monitors/{options.view}", options.every)
     _follow(job)
+    if options.compact:
+        _report_unused(job.compact())
     return job.read()
 
 
@@ -105,8 +114,21 @@ def compact(spark: SparkSession, options: Options) -> None:
     """Compact the stored summary and expire its old versions. Stop its job first."""
     table = _warehouse_table(spark, options)
     table.compact()
-    for path in table.expire(options.keep):
-        print(f"No longer used: {path}")
+    _report_unused(table.expire(options.keep))
+
+
+def inspect(spark: SparkSession, options: Options) -> DataFrame:
+    """Report the stored summary's location, file totals and last commit."""
+    _warehouse_table(spark, options)
+    return inspection.inspect_stored_table(spark, options.namespace, options.table)
+
+
+def snapshots(spark: SparkSession, options: Options) -> DataFrame:
+    """List each commit of the stored summary with its operation, records and files."""
+    table = _table(spark, options)
+    if isinstance(table, VersionedTable):
+        return inspection.list_summary_snapshots(spark, options.namespace, options.table).orderBy("commit_no")
+    return table.snapshots()
 
 
 def tables(spark: SparkSession, options: Options) -> DataFrame:
@@ -123,7 +145,14 @@ def sql(spark: SparkSession, options: Options) -> DataFrame:
     return spark.sql(options.statement)
 
 
-def watch(spark: SparkSession, options: Options) -> DataFrame:
+def watch(spark: SparkSession, options: Options) -> None:
+    """Print a topic's messages as they arrive, until interrupted."""
+    messages, folder = _transport(spark, options).subscribe(), work_folder(spark, "watch")
+    follower = TopicFollower(messages, options.topic, folder, options.from_beginning, options.count)
+    _follow(follower.job, until=follower.is_done)
+
+
+def head(spark: SparkSession, options: Options) -> DataFrame:
     """Show each topic's size and first messages."""
     messages = _transport(spark, options).scan()
     chosen = messages.where(F.col("topic") == options.topic) if options.topic else messages
@@ -167,6 +196,11 @@ def _follow(job: Job, until: Callable[[], bool] = lambda: False) -> None:
             signal.signal(number, handler)
 
 
+def _report_unused(paths: Sequence[str]) -> None:
+    for path in paths:
+        print(f"No longer used: {path}")
+
+
 def _transport(spark: SparkSession, options: Options) -> Transport:
     if options.brokers:
         return KafkaTopics(spark, options.brokers, dict(options.kafka_option))
@@ -195,7 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     common, source, table, pace, strict, data = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     common.add_argument("--master", help="Spark master URL")
     common.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
-    common.add_argument("--rows", type=int, default=25, help="how many rows to print (default: %(default)s)")
+    common.add_argument("--rows", type=int, help=f"rows to print (default: {_PREVIEW_ROWS} of a result, all of a job)")
     common.add_argument("--output", help="write the whole result to this new Parquet folder instead")
 
     places = source.add_mutually_exclusive_group(required=True)
@@ -210,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
 
     pace.add_argument("--every", default=COMMIT_INTERVAL, help="commit interval (default: %(default)s)")
     pace.add_argument("--drain", dest="every", action="store_const", const=UNTIL_DRAINED, help="stop when caught up")
+    pace.add_argument("--compact", action="store_true", help="merge the small files of the job's state when it ends")
     strict.add_argument("--strict", action="store_true", help="fail on an invalid message instead of setting it aside")
     data.add_argument("--data", required=True, help="folder with the plant's Parquet tables")
 
@@ -228,15 +263,19 @@ def _parser() -> argparse.ArgumentParser:
     add(monitor, source, table, pace).add_argument("view", choices=_MONITORS)
     add(backfill, source, table, strict)
     add(read, table).add_argument("--version", type=int)
-    for command in (overview, history, changes, tables):
+    for command in (overview, history, changes, inspect, snapshots, tables):
         add(command, table)
     add(compact, table).add_argument("--keep", type=int, default=1, help="versions to keep (default: %(default)s)")
     asking = add(sql)
     for argument in ("statement", "--home", "--data"):
         asking.add_argument(argument)
     watching = add(watch, source)
-    watching.add_argument("topic", nargs="?")
-    watching.add_argument("--count", type=int, default=5)
+    watching.add_argument("topic")
+    watching.add_argument("--from-beginning", action="store_true", help="also show the messages that are there already")
+    watching.add_argument("--count", type=int, help="stop at this many messages, or after 5 seconds without one")
+    heading = add(head, source)
+    heading.add_argument("topic", nargs="?")
+    heading.add_argument("--count", type=int, default=5)
     add(publish, source, data)
     for command in (objects, metadata):
         add(command).add_argument("location")
@@ -255,8 +294,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if result is not None and options.output:
             result.write.parquet(options.output)
         elif result is not None:
-            result.show(options.rows, truncate=False)
-    except (LookupError, ValueError, AnalysisException, StreamingQueryException) as error:
+            result.show(_PREVIEW_ROWS if options.rows is None else options.rows, truncate=False)
+    except (LookupError, ValueError, ConnectionError, AnalysisException, StreamingQueryException) as error:
         print(f"stagetrace: {error}", file=sys.stderr)
         return 1
     return 0

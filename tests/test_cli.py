@@ -1,3 +1,4 @@
+import json
 import signal
 import threading
 import time
@@ -6,7 +7,8 @@ import pytest
 
 from stagetrace.cli import main
 from stagetrace.crosscheck import duckdb_sql
-from tests.compare import assert_matches_sql
+from stagetrace.streaming.attribution import quarantine_table
+from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over
 
 
 @pytest.fixture
@@ -43,13 +45,18 @@ def test_backfill_and_the_commands_on_its_table(spark, run, topics, awkward_dir,
     assert "no version 7" in run("read", *home, "--version", 7, status=1)
     assert "|insert" in run("changes", *home)
     counting = ("sql", "SELECT count(*) FROM cli.product_summary", "--home", tmp_path / "home")
-    for command in (("overview", *home), ("history", *home), counting):
+    for command in (("overview", *home), ("history", *home), ("inspect", *home), ("snapshots", *home), counting):
         assert f"|{summary.count()} " in run(*command)
 
 
-def test_a_job_is_started_by_name_and_prints_its_rows(run, topics, tmp_path):
-    printed = run("run", "Detail", *topics, "--home", tmp_path, "--drain")
-    assert "detail, batch 1" in printed and "sensor_status" in printed
+def test_a_job_is_started_by_name_and_prints_all_its_rows(spark, run, topics, awkward_dir, tmp_path):
+    title, *lines = run("run", "Detail", *topics, "--home", tmp_path, "--drain").splitlines()
+    detail = duckdb_sql("product_sensor_detail")
+    expected = duckdb_over(awkward_dir).sql(f"SELECT serial_no, sensor_status FROM ({detail})")
+    assert title == f"detail, batch 1: {len(lines)} new or revised rows" and len(lines) > 100
+    assert_same_rows([(row["serial_no"], row["sensor_status"]) for row in map(json.loads, lines)], expected.fetchall())
+    (rejected,) = quarantine_table(spark, str(tmp_path / "runs/000001-detail")).read().collect()
+    assert rejected.source_file.endswith("broken.txt")
     assert run("run", "detail", *topics, "--home", tmp_path, "--drain", "--resume") == ""
 
 
@@ -71,7 +78,8 @@ def test_a_live_view_runs_on_messages(spark, run, topics, awkward_dir, tmp_path)
 
 
 def test_watch_report_and_views(run, topics, awkward_dir):
-    assert run("watch", "sensor-b", *topics, "--count", 2).count("sensor_code") == 2
+    assert run("head", "sensor-b", *topics, "--count", 2).count("sensor_code") == 2
+    assert run("watch", "sensor-b", *topics, "--from-beginning", "--count", 3).count("sensor_code") == 3
     assert "|m1 " in run("report", "products_by_equipment", "--data", awkward_dir)
     for _ in range(2):
         assert "|probe " in run("sql", "SELECT DISTINCT sensor_id FROM sensor_a", "--data", awkward_dir)
