@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagetrace.llm.sampling import balanced_sample
+from stagetrace.llm.sampling import Sample, fit_on_sample
 from stagetrace.llm.words import Words, owners
 from stagetrace.llm.workers import describe_texts
 
@@ -110,8 +110,11 @@ def fit_language_model(
 
     Rows with a null `doc_id`, `text` or `lang` teach nothing, and copies of a text count once.
     """
-    sample = balanced_sample(docs, docs.selectExpr("doc_id", "lang AS label"), max_documents, max_bytes)
-    return LanguageModel.fit(sample.texts, sample.labels)
+
+    def fit(sample: Sample) -> LanguageModel:
+        return LanguageModel.fit(sample.texts, sample.labels)
+
+    return fit_on_sample(fit, docs, docs.selectExpr("doc_id", "lang AS label"), max_documents, max_bytes)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -1,13 +1,19 @@
-"""Bounded samples of labelled texts, on which the classifiers are fitted."""
+"""Fitting a classifier on a bounded sample of labelled texts."""
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagetrace.llm.workers import ship_package
 from stagetrace.storage.scratch import checkpoint
 
+Model = TypeVar("Model")
+
 MOST_LABELS = 256
 
 _LEAST_TEXTS_IN_BUDGET = 64
@@ -22,8 +28,12 @@ class Sample:
     population: dict[Any, int]
 
 
-def balanced_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> Sample:
-    """At most `max_documents` whole texts of `docs` and `max_bytes` in all, drawn from each of `labels` in turn.
+def fit_on_sample(
+    fit: Callable[[Sample], Model], docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
+) -> Model:
+    """Run `fit` on at most `max_documents` whole texts of `docs` and `max_bytes` in all, drawn from each label in turn.
+
+    It runs in a task, from which only the model comes back.
 
     `labels` has `doc_id` and `label`. The draw is by a hash of the id, so it is repeatable, and it is made on the
     ids alone, so only drawn texts are shuffled. Null ids, labels and texts are left out, and so is a text that
@@ -43,5 +53,14 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
     texts = texts.where(size <= max_bytes // _LEAST_TEXTS_IN_BUDGET)
     so_far = Window.orderBy(*drawn.columns, "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = texts.withColumn("bytes", F.sum(size).over(so_far)).where(F.col("bytes") <= max_bytes)
-    rows = dict.fromkeys(within.select("text", "label").collect())
-    return Sample([row.text for row in rows], [row.label for row in rows], population)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(batch["text"], batch["label"].to_pylist()))
+        distinct = dict.fromkeys((text.as_py().decode(errors="replace"), label) for text, label in pairs)
+        model = fit(Sample([text for text, _ in distinct], [label for _, label in distinct], population))
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    ship_package(docs.sparkSession)
+    sample = within.selectExpr("binary(text) AS text", "label").coalesce(1)
+    fitted = sample.mapInArrow(run, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit(Sample([], [], population))

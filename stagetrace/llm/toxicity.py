@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagetrace.llm.sampling import balanced_sample
+from stagetrace.llm.sampling import Sample, fit_on_sample
 from stagetrace.llm.toxicity_network import TRAINING_STEPS, ToxicityModel
 from stagetrace.llm.workers import describe_texts
 
@@ -13,7 +13,7 @@ THRESHOLD = 0.3
 SAMPLE_DOCUMENTS = 8_000
 SAMPLE_BYTES = 16 << 20
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 # Before any label is seen, one document in ten is taken to be toxic.
 _ASSUMED_TOXIC, _ASSUMED_CLEAN = 1, 9
 
@@ -31,10 +31,13 @@ def fit_toxicity_model(
     a document. Repeats count once, and a document with both labels is an example of each. Unless there are
     examples of both kinds, every text scores the share of toxic labels, or 0.1 without any.
     """
+
+    def fit(sample: Sample) -> ToxicityModel:
+        odds = (sample.population.get(True, 0) + _ASSUMED_TOXIC) / (sample.population.get(False, 0) + _ASSUMED_CLEAN)
+        return ToxicityModel.fit(sample.texts, sample.labels, math.log(odds), steps)
+
     known = labels.selectExpr("doc_id", "boolean(toxic) AS label").join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = balanced_sample(docs, known.distinct(), max_documents, max_bytes)
-    odds = (sample.population.get(True, 0) + _ASSUMED_TOXIC) / (sample.population.get(False, 0) + _ASSUMED_CLEAN)
-    return ToxicityModel.fit(sample.texts, sample.labels, math.log(odds), steps)
+    return fit_on_sample(fit, docs, known.distinct(), max_documents, max_bytes)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -53,15 +53,19 @@ class Lexicon:
         Also returns the evidence without each fold of the texts. Training uses that of a text's own fold, and
         so sees the evidence as it will be for new texts.
         """
-        feature, keys = pd.factorize(hashes)
-        text, word, _ = words.counts()
-        lengths, group = np.diff(bounds), toxic[text] * _FOLDS + text % _FOLDS
-        totals = np.bincount(feature, np.bincount(word).repeat(lengths))
+        (feature, keys), lengths = pd.factorize(hashes, size_hint=_MOST_FEATURES), np.diff(bounds)
+        bags = [np.unique(tokens) for tokens in np.split(words.tokens, words.text_bounds[1:-1])]
+
+        def sightings(label: int, fold: int) -> np.ndarray:
+            chosen = (bags[text] for text in range(fold, len(toxic), _FOLDS) if toxic[text] == label)
+            seen = np.concatenate([words.tokens[:0], *chosen])
+            return np.bincount(feature[spans(bounds[seen], lengths[seen])], minlength=len(keys))
+
+        totals = sum(sightings(*group) for group in np.ndindex(2, _FOLDS))
         kept = np.argsort(-totals, kind="stable")[: min(_MOST_FEATURES, np.count_nonzero(totals > 1))]
         counts = np.zeros((2, _FOLDS, len(kept) + 1), np.float32)
-        for label, fold in np.ndindex(2, _FOLDS):
-            seen = word[group == label * _FOLDS + fold]
-            counts[label, fold, :-1] = np.bincount(feature[spans(bounds[seen], lengths[seen])], None, len(keys))[kept]
+        for group in np.ndindex(2, _FOLDS):
+            counts[group][:-1] = sightings(*group)[kept]
         everywhere = counts.sum(axis=1, keepdims=True)
         return cls(pd.Index(keys[kept]), _log_odds(everywhere)[0]), _log_odds(everywhere - counts)
 
@@ -207,7 +211,7 @@ class ToxicityModel:
             texts = np.concatenate([random.choice(members, _TEXTS_PER_STEP // 2) for members in classes])
             # A word's evidence depends on the fold of its text, so it is a different input in each fold.
             tokens = words.tokens[spans(words.text_bounds[texts], sizes[texts])]
-            tokens, distinct = pd.factorize(tokens * _FOLDS + np.repeat(texts % _FOLDS, sizes[texts]))
+            tokens, distinct = pd.factorize(tokens * np.int64(_FOLDS) + np.repeat(texts % _FOLDS, sizes[texts]))
             batch, fold = spelled.take(distinct // _FOLDS), distinct % _FOLDS
             gram_fold = fold.repeat(np.diff(batch.gram_bounds))
             evidence = word_evidence[fold, batch.word_rows], gram_evidence[gram_fold, batch.gram_rows]

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
+_TEXTS_AT_ONCE = 64
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _NO_CONTEXT, _WORD_START = np.uint64(1 << 62), np.uint64(1 << 63)
 
@@ -32,23 +33,14 @@ class Words:
     @classmethod
     def split(cls, texts: Sequence[str], alphabet: str) -> Self:
         """Words are the longest runs of the characters in the regular expression class `alphabet`."""
-        joined = "\0".join([*texts, ""]).encode("utf-32-le", "surrogatepass")
-        codes = _folding(alphabet).take(np.frombuffer(joined, np.uint32))
-        inside = codes != 0
-        just_after = np.roll(inside, 1) & ~inside
-        spelled = codes[inside | just_after]
-        offsets = np.append(0, np.flatnonzero(spelled == 0) + 1) * spelled.itemsize
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(spelled)]
-        encoded = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
-
-        characters = np.frombuffer(encoded.dictionary.buffers()[2] or b"", np.uint32)
-        text_ends = np.cumsum([0, *(len(text) + 1 for text in texts)])
-        return cls(
-            encoded.indices.to_numpy().astype(np.int64),
-            np.searchsorted(np.flatnonzero(just_after), text_ends),
-            characters,
-            np.append(0, np.flatnonzero(characters == 0) + 1),
-        )
+        slices = [_spell_out(texts[at : at + _TEXTS_AT_ONCE], alphabet) for at in range(0, len(texts), _TEXTS_AT_ONCE)]
+        text_bounds = np.cumsum(np.concatenate([[0], *(sizes for _, sizes in slices)]))
+        if text_bounds[-1] == 0:
+            return cls(np.empty(0, np.int32), text_bounds, np.empty(0, np.uint32), text_bounds[:1])
+        encoded = pa.chunked_array(words for words, _ in slices).dictionary_encode().combine_chunks()
+        characters = np.frombuffer(encoded.dictionary.buffers()[2], np.uint32)
+        word_bounds = np.append(0, np.flatnonzero(characters == 0) + 1)
+        return cls(encoded.indices.to_numpy(), text_bounds, characters, word_bounds)
 
     @property
     def distinct(self) -> int:
@@ -88,6 +80,19 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts + lengths - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
 
 
+def _spell_out(texts: Sequence[str], alphabet: str) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts as folded code points and a zero, and how many words each text has."""
+    joined = "\0".join([*texts, ""]).encode("utf-32-le", "surrogatepass")
+    codes = _folding(alphabet)[np.frombuffer(joined, np.uint32)]
+    inside = codes != 0
+    just_after = np.roll(inside, 1) & ~inside
+    spelled = codes[inside | just_after]
+    offsets = np.append(0, np.flatnonzero(spelled == 0) + 1) * spelled.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(spelled)]
+    text_bounds = np.searchsorted(np.flatnonzero(just_after), np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers), np.diff(text_bounds)
+
+
 def _scramble(values: np.ndarray) -> np.ndarray:
     values = values * _ODD_MULTIPLIER
     return values ^ (values >> np.uint64(29))

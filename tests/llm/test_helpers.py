@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import pairwise
 from random import Random
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stagetrace.llm.components import connected_components
 from stagetrace.llm.joins import lookup
-from stagetrace.llm.sampling import balanced_sample
+from stagetrace.llm.sampling import fit_on_sample
 from stagetrace.llm.words import Words
 from stagetrace.operators.frames import literal_frame
 from tests.compare import assert_same_rows
@@ -36,6 +37,7 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
 
 def test_a_sample_is_balanced_and_keeps_both_bounds(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "lpad(id, 10, 'x') AS text", "id % 30 = 0 AS label")
+    balanced_sample = partial(fit_on_sample, lambda sample: sample)
     by_count = balanced_sample(docs, docs.select("doc_id", "label"), max_documents=120, max_bytes=10**6)
     assert len(by_count.texts) == 120 and 45 < sum(by_count.labels) < 75
     assert by_count.population == {False: 2900, True: 100}
