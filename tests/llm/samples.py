@@ -18,7 +18,8 @@ SYLLABLES = {
     "bb": ("sch", "ung", "ber", "zü", "ein", "pf", "ach"),
     "cc": ("qué", "oi", "eau", "vè", "dan", "ça", "ri"),
 }
-ODD_TEXTS = [None, "", " \t\n", "7 ... !", "\0", "É İ ß Σ ǅ", "日本語 🙂 e\u0301", "a\u00a0b\u2028c\x1cd\x85e", "x" * 50_000]
+ODD_TEXTS = [None, "", " \t\n", "7 ... !", "\0", "É İ ß Σ ǅ"]
+ODD_TEXTS += ["日本語 🙂 e\u0301", "a\u00a0b\u2028c\x1cd\x85e", "x" * 50_000]
 
 
 def prose(random: Random, words: int, language: str = "aa") -> str:

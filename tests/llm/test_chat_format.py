@@ -61,7 +61,8 @@ def test_digests_do_not_depend_on_the_parts(spark, turns_per_part):
     for conv_id, turns in in_order(rows).items():
         listed = "".join(f"{role}\n{text}\n" for role, text in turns).encode()
         masked = "".join(text for role, text in turns if role == "assistant")
-        expected.append((conv_id, len(turns), sha256(listed).hexdigest(), len(masked), sha256(masked.encode()).hexdigest()))
+        loss = len(masked), sha256(masked.encode()).hexdigest()
+        expected.append((conv_id, len(turns), sha256(listed).hexdigest(), *loss))
     turns = with_clutter(literal_frame(spark, rows, TURNS), "part", "turns", "blocks", "transcript")
     formatted = format_conversations(turns, turns_per_part=turns_per_part)
     digests = digest_transcripts(formatted)

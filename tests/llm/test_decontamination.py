@@ -47,14 +47,15 @@ def test_winnowing_finds_what_a_full_comparison_finds(spark, gram_words, broadca
     for passage in passages[6:] * 8:
         start, length = random.randrange(20), random.choice([9, 10, 11, 25])
         excerpt = " ".join(passage.split()[start : start + length]).title()
-        texts.append(f"{prose(random, random.randrange(4), 'bb')} {excerpt}. {prose(random, random.randrange(4), 'bb')}")
+        before, after = (prose(random, random.randrange(4), "bb") for _ in range(2))
+        texts.append(f"{before} {excerpt}. {after}")
     texts.append(f"{prose(random, 20_000, 'cc')} {passages[-1]}")
 
     benchmark = with_clutter(literal_frame(spark, items * 2, ITEMS), "doc_id", "words")
     docs = with_clutter(documents(spark, texts), "item_id", "words", "width", "window")
     result = find_contamination(docs.union(docs), benchmark, 10, gram_words, broadcast_bytes)
     assert_native(result)
-    found = [(row.doc_id, row.n_words, list(map(tuple, row.spans)), row.n_hit, row.item_ids) for row in result.collect()]
+    found = [(row.doc_id, row.n_words, [*map(tuple, row.spans)], row.n_hit, row.item_ids) for row in result.collect()]
     assert_same_rows(found, [(doc_id, *plain_search(text, items)) for doc_id, text in enumerate(texts)])
 
 

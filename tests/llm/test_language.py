@@ -21,7 +21,9 @@ def model():
     return LanguageModel.fit([prose(random, 80, language) for language in labels], labels)
 
 
-@pytest.mark.parametrize("words", [{"bb": 5}, {"aa": 300, "cc": 100}, {"cc": 500, "aa": 300, "bb": 200}, {"aa": 950, "bb": 50}])
+@pytest.mark.parametrize(
+    "words", [{"bb": 5}, {"aa": 300, "cc": 100}, {"cc": 500, "aa": 300, "bb": 200}, {"aa": 950, "bb": 50}]
+)
 def test_the_languages_of_a_mixture_and_their_shares(model, words):
     random = Random(1)
     mixed = " ".join(prose(random, count, language) for language, count in words.items()).split()
@@ -61,7 +63,8 @@ def test_odd_repeated_and_no_rows(spark, model):
 
 def test_only_labelled_texts_that_are_not_held_out_are_learned(spark):
     rows = [(at, "some words", "secret" if zlib.crc32(str(at).encode()) % 3 == 1 else "open") for at in range(30)]
-    rows += [(None, "no id", "a"), *((at, text, "b") for at in range(30, 40) for text in (None, "42")), (40, "text", None)]
+    rows += [(None, "no id", "a"), (40, "text", None)]
+    rows += [(at, text, "b") for at in range(30, 40) for text in (None, "42")]
     assert language_model(literal_frame(spark, rows, LABELLED)).languages == ["open"]
     untaught = fit_language_model(literal_frame(spark, [], LABELLED))
     assert untaught.describe(["some words"])["lang_pred"] == ["und"]

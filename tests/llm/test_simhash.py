@@ -1,5 +1,4 @@
 import re
-from collections import Counter
 from random import Random
 
 import numpy as np

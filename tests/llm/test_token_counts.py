@@ -14,7 +14,8 @@ from stagetrace.llm.token_counts import BytePairCounter, count_tokens
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clutter
 
-FRAGMENTS = [*"aaeinst'  \n\t.!01é語🙂\u0301\u00a0\x1c\x85\0", "the", "'ll", "'S", "ing", "<|endoftext|>", "<|end", "\r\n"]
+FRAGMENTS = [*"aaeinst'  \n\t.!01é語🙂\u0301\u00a0\x1c\x85\0"]
+FRAGMENTS += ["the", "'ll", "'S", "ing", "<|endoftext|>", "<|end", "\r\n"]
 
 
 def jumbled_texts() -> list[str]:

@@ -48,7 +48,8 @@ def test_gradients_equal_finite_differences(monkeypatch, read_out):
     for name, values in weights.items():
         nudge = 1e-6 * random.normal(size=values.shape)
         higher, lower = (loss_and_gradients(weights | {name: values + sign * nudge}, *batch)[0] for sign in (1, -1))
-        assert (gradients[name] * nudge[rows.get(name, ...)]).sum() == pytest.approx((higher - lower) / 2, rel=1e-4), name
+        predicted = (gradients[name] * nudge[rows.get(name, ...)]).sum()
+        assert predicted == pytest.approx((higher - lower) / 2, rel=1e-4), name
 
 
 def test_each_output_sees_both_sides_and_no_padding():

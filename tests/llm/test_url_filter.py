@@ -45,7 +45,8 @@ def plain_verdict(url: str, rules: list[tuple], default: str) -> tuple:
 
 
 def test_addresses_on_every_edge(spark):
-    pages = with_clutter(literal_frame(spark, [(None, url) for url in JUDGED] * 2, PAGES), "host", "key", "step", "rule")
+    pages = literal_frame(spark, [(None, url) for url in JUDGED] * 2, PAGES)
+    pages = with_clutter(pages, "host", "key", "step", "rule")
     unusable = [(None, "/", "block"), ("", "", "block"), ("planet", "/", None), ("planet", "/", "maybe")]
     judged = judge_urls(pages, with_clutter(literal_frame(spark, [*URL_RULES, *URL_RULES, *unusable], RULES), "url"))
     assert_native(judged)

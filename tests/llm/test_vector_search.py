@@ -24,7 +24,9 @@ def brute_force(rows: list[tuple], queries: list[tuple], k: int, skip_own: bool
     return ranked
 
 
-@pytest.mark.parametrize(("cell_bits", "block_components", "skip_own"), [(1, 200, True), (5, 10**6, True), (8, 999, False)])
+@pytest.mark.parametrize(
+    ("cell_bits", "block_components", "skip_own"), [(1, 200, True), (5, 10**6, True), (8, 999, False)]
+)
 def test_search_equals_brute_force_among_ties_copies_and_giants(spark, cell_bits, block_components, skip_own):
     random = np.random.default_rng(cell_bits)
     spreads = random.choice([1, 2, 300, 10**9], size=(600, 1), p=[0.3, 0.3, 0.39, 0.01])

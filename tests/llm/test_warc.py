@@ -44,8 +44,9 @@ def test_odd_pages_come_back_from_the_archives(spark, tmp_path, broadcast_bytes)
 
     whole = captures.withColumn("page_id", metadata_field("page-id").cast("long")).collect()
     stored = {row.page_id: row for row in whole if row.response.record_type == "response"}
-    assert {key: row.response.payload.decode() for key, row in stored.items()} == {row[0]: row[2] or "" for row in responses}
-    assert {(len(row.requests), len(row.metadata), row.response.date) for row in whole} == {(1, 1, "2025-03-01T12:00:00Z")}
+    assert all(stored[page_id].response.payload.decode() == (html or "") for page_id, _, html in responses)
+    assert {(len(row.requests), len(row.metadata)) for row in whole} == {(1, 1)}
+    assert {row.response.date for row in whole} == {"2025-03-01T12:00:00Z"}
     assert stored[900].requests[0].http_head == "GET / HTTP/1.1\r\nHost: a.example"
     with pytest.raises(FileExistsError):
         write_archives(pages, str(folder), NOON)
@@ -66,7 +67,7 @@ def test_each_record_is_a_gzip_member_of_the_stated_length(spark, tmp_path):
 
 
 def test_records_are_tied_in_either_direction_and_across_files(spark, tmp_path):
-    first = [record("warcinfo", "info"), record("response", "r1", "q1"), b"stray bytes\r\n", record("request", "q2", "r2")]
+    first = [record("warcinfo", "info"), record("response", "r1", "q1"), b"stray\r\n", record("request", "q2", "r2")]
     first += [record("metadata", "m3", "r1", "r2"), record("request", "lost", "gone"), record("resource", None)]
     second = [record("request", "q1"), record("metadata", "m1", "q1"), record("request", "q2", "r2")]
     second += [record("metadata", "m2", "r2", "q2"), record("revisit", "r2", "q2", block="cut off here")[:-9]]
