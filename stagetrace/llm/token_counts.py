@@ -3,9 +3,11 @@
 import base64
 import json
 import os
-from collections.abc import Callable, Mapping, Sequence
+import sys
+import unicodedata
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from heapq import heapify, heappop, heappush
 from operator import itemgetter
 from pathlib import Path
@@ -13,6 +15,7 @@ from typing import Self
 
 import regex
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stagetrace.llm.workers import describe_texts
 
@@ -28,19 +31,23 @@ _LONGEST_REMEMBERED_PIECE = 48
 
 @dataclass
 class BytePairCounter:
-    """The `ranks` of the pairs that merge, lowest first, and the `special` strings that are one token each."""
+    """The `ranks` of the pairs that merge, lowest first, and the `special` strings that are one token each.
+
+    `signs` are letters and digits too new for the tokenizer libraries, which split them off like punctuation.
+    """
 
     ranks: Mapping[tuple[bytes, bytes], int]
     special: Sequence[str] = ()
+    signs: frozenset[str] = frozenset()
 
     @classmethod
     def from_file(cls, name: str, folder: str | None = None) -> Self:
         """Read a byte-level `.json` vocabulary or `.tiktoken` ranks from `folder`, by default `$TOKENIZER_DIR`."""
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
         if path.suffix == ".json":
-            return cls(*_read_merges(json.loads(path.read_bytes())))
+            return cls(*_read_merges(json.loads(path.read_bytes())), _too_new_for_tokenizers())
         if path.suffix == ".tiktoken":
-            return cls(_read_token_ranks(path.read_bytes()))
+            return cls(_read_token_ranks(path.read_bytes()), (), _too_new_for_tokenizers())
         raise ValueError(f"{name} is neither a .json nor a .tiktoken vocabulary.")
 
     def describe(self, texts: Sequence[str]) -> dict[str, list[int]]:
@@ -48,10 +55,8 @@ class BytePairCounter:
 
     def count(self, text: str) -> int:
         stretches = self._special_strings.split(text) if self.special else [text]
-        tokens = len(stretches) - 1
-        for stretch in stretches:
-            tokens += sum(map(self._piece_counts.__getitem__, map(itemgetter(0), _PIECES.finditer(stretch))))
-        return tokens
+        counted = self._piece_counts.__getitem__
+        return len(stretches) - 1 + sum(sum(map(counted, self._pieces(stretch))) for stretch in stretches)
 
     def count_piece(self, piece: str) -> int:
         """The bytes of `piece` minus the merges made, in O(n log n).
@@ -84,6 +89,12 @@ class BytePairCounter:
                 heappush(heap, (rank, left))
         return size - merges
 
+    def _pieces(self, text: str) -> Iterator[str]:
+        if text.isascii() or self.signs.isdisjoint(text):
+            return map(itemgetter(0), _PIECES.finditer(text))
+        masked = "".join("!" if character in self.signs else character for character in text)
+        return (text[piece.start() : piece.end()] for piece in _PIECES.finditer(masked))
+
     @cached_property
     def _special_strings(self) -> regex.Pattern:
         return regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))))
@@ -99,9 +110,6 @@ def count_tokens(docs: DataFrame, counter: BytePairCounter) -> DataFrame:
     Null and empty texts count zero. A special string inside a text is one token. Every row is counted on its
     own, so repeated rows stay repeated and no rows give no rows. Other columns pass through, null or not,
     except that the two results replace columns of their names.
-
-    Letters and digits are those of the `regex` module's Unicode version. A tokenizer built on an older version
-    takes the characters added since for signs, and may count a text that holds one differently.
     """
     return describe_texts(docs, counter, "n_bytes long, n_tokens long", _BATCH_BYTES)
 
@@ -121,6 +129,15 @@ class _PieceCounts(dict):
         return tokens
 
 
+@cache
+def _too_new_for_tokenizers() -> frozenset[str]:
+    """The letters and digits that `regex` knows from a later Unicode version than the `tokenizers` library has."""
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent = (character for character in known if unicodedata.category(character) == "Cn")
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    return frozenset(character for character in recent if len(split(f"!{character}")) == 1)
+
+
 def _read_merges(tokenizer: dict) -> tuple[dict[tuple[bytes, bytes], int], list[str]]:
     model, splitter, added = tokenizer["model"], tokenizer.get("pre_tokenizer") or {}, tokenizer.get("added_tokens", [])
     unsupported = [

@@ -16,6 +16,8 @@ from tests.llm.samples import ODD_TEXTS, documents, prose, with_clutter
 
 FRAGMENTS = [*"aaeinst'  \n\t.!01é語🙂\u0301\u00a0\x1c\x85\0"]
 FRAGMENTS += ["the", "'ll", "'S", "ing", "<|endoftext|>", "<|end", "\r\n"]
+# Letters and a digit from recent versions of Unicode.
+FRAGMENTS += map(chr, (0x1C89, 0xA7CE, 0x323B0, 0x11DE0))
 
 
 def jumbled_texts() -> list[str]:
