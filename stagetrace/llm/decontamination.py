@@ -61,14 +61,12 @@ def find_contamination(
     hits = _join_fingerprints(_with_context(kept), tested, broadcast_bytes)
     known = broadcast_if_small(checkpoint(_benchmark_windows(items)), broadcast_bytes)
     found = _extend(hits).join(known, "window", "left")
-    span = F.struct("first", (F.col("first") + F.col("width") - 1).alias("last"))
     gathered = found.groupBy(*_DOCUMENT, "n_words").agg(
-        F.sort_array(F.collect_set(F.when(F.col("item_ids").isNotNull(), span))).alias("windows"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        _sorted_union(F.expr("IF(item_ids IS NULL, NULL, sequence(first, first + width - 1))")).alias("hit_words"),
+        _sorted_union(F.col("item_ids")).alias("item_ids"),
     )
-    n_hit = F.expr("aggregate(spans, 0L, (words, span) -> words + span.last - span.first + 1)")
-    merged = gathered.withColumn("spans", _merge_spans(F.col("windows")))
-    return merged.select(*_DOCUMENT, "n_words", "spans", n_hit.alias("n_hit"), "item_ids")
+    spans, n_hit = _runs(F.col("hit_words")), F.size("hit_words").cast("long")
+    return gathered.select(*_DOCUMENT, "n_words", spans.alias("spans"), n_hit.alias("n_hit"), "item_ids")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -173,13 +171,12 @@ def _extend(hits: DataFrame) -> DataFrame:
     return around.select(*_DOCUMENT, "n_words", "width", F.expr("context_start + shift AS first"), window)
 
 
-def _merge_spans(windows: Column) -> Column:
-    """Merge sorted windows that overlap or touch."""
+def _sorted_union(lists: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists))))
 
-    def add(spans: Column, window: Column) -> Column:
-        latest = F.try_element_at(spans, F.lit(-1))
-        longer = latest.withField("last", F.greatest(latest["last"], window["last"]))
-        extended = F.array_append(F.slice(spans, 1, F.size(spans) - 1), longer)
-        return F.when(window["first"] <= latest["last"] + 1, extended).otherwise(F.array_append(spans, window))
 
-    return F.aggregate(windows, F.array().cast("array<struct<first: int, last: int>>"), add)
+def _runs(numbers: Column) -> Column:
+    """The `first` and `last` of each run of consecutive `numbers`, which are sorted."""
+    firsts = F.filter(numbers, lambda number, at: ~F.get(numbers, at - 1).eqNullSafe(number - 1))
+    lasts = F.filter(numbers, lambda number, at: ~F.get(numbers, at + 1).eqNullSafe(number + 1))
+    return F.arrays_zip(firsts.alias("first"), lasts.alias("last"))
