@@ -1,6 +1,7 @@
 """From raw documents to a training mix: identify languages, drop toxic texts, near duplicates and benchmark leaks, mix.
 
 Each stage takes all that the one before it kept. The four filters return the documents' own columns unchanged.
+In every stage, long texts count whole, further columns pass through whatever their names, and no rows give no rows.
 """
 
 import argparse
@@ -19,27 +20,45 @@ from stagetrace.storage.scratch import work_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those in which no learned language has the majority."""
+    """Drop documents without letters, and those in which no learned language has the majority.
+
+    Null and empty texts go. A null `lang` or `doc_id` only keeps a row out of the training. Repeated rows share
+    their fate. If no language can be learned, nothing is identified and nothing stays.
+    """
     return keep_identified(docs, language_model(docs))
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a model trained on the folder's `labels` finds toxic."""
+    """Drop documents that a model trained on the folder's `labels` finds toxic.
+
+    The text alone decides, so repeated rows share their fate, and a null text is scored as an empty one. Null
+    labels are ignored. Without any label, everything stays.
+    """
     return drop_toxic(docs, toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of SimHash near duplicates."""
+    """Keep the document with the smallest id of each group of SimHash near duplicates.
+
+    Of repeated rows, one stays. Null and blank texts are one group, and a null `doc_id` ranks last.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the folder's `benchmark`."""
+    """Drop documents that hold a passage of the folder's `benchmark`.
+
+    Null and empty texts stay, repeated rows share their fate, and with an empty benchmark everything stays.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mix: one row per document and epoch that takes it."""
+    """Draw the training mix: one row per document and epoch that takes it.
+
+    Null and empty texts are not taken. A null `lang` or `source` is a node of its own, and repeated rows are taken
+    or left together. `domain`, `epoch`, `n_tokens` and `leaf_budget` are added, in place of columns of these names.
+    """
     return mix_sources(with_domain(docs), TRAINING_MIX)
 
 
