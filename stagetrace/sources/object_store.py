@@ -1,7 +1,7 @@
 """A live warehouse, read in the layouts of the `warehouse_objects` and `metadata_files` tables.
 
-Spark's own listing hides empty objects and names that start with `_` or `.`, and holds all others on the
-driver. So executors list the folders, through Arrow's file systems (shared mounts, S3, GCS and HDFS).
+Spark's own listing hides empty objects and names that start with `_` or `.`, and holds all others in one
+process. So executors list the folders, through Arrow's file systems (shared mounts, S3, GCS and HDFS).
 """
 
 from collections.abc import Iterator

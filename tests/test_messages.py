@@ -13,7 +13,7 @@ from stagetrace.plans.topics import decode_topic, encode_tables, publish_wire_me
 from stagetrace.sources.messages import InvalidMessageError, decode_messages
 from stagetrace.sources.tables import MESSAGE_SCHEMA, PlantTables
 from stagetrace.sources.transports import JsonLineTopics, KafkaTopics, from_kafka_records, to_kafka_records
-from stagetrace.streaming.delivery import private_topics, summarize_through
+from stagetrace.streaming.delivery import broker_topic_transport, private_topics, summarize_through
 from tests.awkward_plant import build_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_clock import read_time
@@ -104,8 +104,9 @@ def test_the_summary_job_runs_on_what_was_published_as_json_lines(spark, awkward
     assert_matches_sql(summary, duckdb_sql("product_summary"), awkward_dir)
 
 
-def test_each_rehearsal_has_topics_of_its_own(spark):
-    assert private_topics(spark).folder != private_topics(spark).folder
+def test_each_rehearsal_has_topics_of_its_own(spark, awkward_dir):
+    for _ in range(2):
+        assert_matches_sql(broker_topic_transport(spark, awkward_dir), duckdb_sql("topic_summary"), awkward_dir)
     session = MagicMock()
     for _ in range(2):
         private_topics(session).subscribe()
