@@ -57,6 +57,11 @@ def date_of(time: str) -> str:
     return f"CAST({time} AS date)"
 
 
+def hour_label(time: str) -> str:
+    """The clock hour that holds `time`, as ISO text such as `2025-03-01T09`."""
+    return f"replace(substring_index(string({time}), ':', 1), ' ', 'T')"
+
+
 def add_millis(time: str, count: str | int) -> str:
     return f"({time} + {_MILLISECOND} * ({count}))"
 

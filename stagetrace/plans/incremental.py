@@ -1,8 +1,8 @@
 """Keeping the summary and the detail current under new loads, however late their rows are.
 
 No result is ever final: a late reading joins an old interval, and a late event widens one over
-readings that came long ago. So a tracker stores all readings in folders by day, and every interval twice:
-with the serials like its own, where events look it up, and under its days, where readings do. A load
+readings that came long ago. So a tracker stores all readings in folders by hour, and every interval twice:
+with the serials like its own, where events look it up, and under its hours, where readings do. A load
 opens only the folders that its rows name, and reads old readings only for the machines and the time that
 intervals gained.
 
@@ -15,7 +15,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from stagetrace.functions import named
-from stagetrace.functions.clock import add_millis, date_of, epoch_millis
+from stagetrace.functions.clock import DAY_MS, HOUR_MS, add_millis, date_of, epoch_millis, hour_label
 from stagetrace.model import INTERVAL_KEY, PRODUCT_KEY, STAGE_1
 from stagetrace.operators.frames import join_null_safe, union_all
 from stagetrace.operators.ranges import RangeMatch, combine_totals
@@ -61,7 +61,7 @@ _MOST_WATCHED_PERIODS = 8
 # the products of one load lie in few of them.
 _SERIALS = "serials-"
 _SERIALS_FOLDER = f"concat('{_SERIALS}', pmod(xxhash64(left(serial_no, length(serial_no) - 3)), 1024))"
-# For the few watches that span more than one midnight.
+# A watch is filed under its one or two hours; if it lasts longer, under its days; and beyond a day, here.
 _LONG_FOLDER = "long"
 # For intervals that a load concerns without changing them. No later load looks there.
 _UNCHANGED_FOLDER = "unchanged"
@@ -73,13 +73,15 @@ def _day_folder(time: str) -> str:
 
 def _filed(state: DataFrame) -> DataFrame:
     """One row per interval and folder that it is `filed_under`."""
-    days = f"array_distinct(array({_day_folder('watch_start')}, {_day_folder('watch_end')}))"
     watched = f"""CASE
-        WHEN datediff({date_of("watch_end")}, {date_of("watch_start")}) > 1 THEN array('{_LONG_FOLDER}')
-        WHEN watch_start <= watch_end THEN {days}
-        ELSE array()
+        WHEN (watch_start <= watch_end) IS NOT TRUE THEN array()
+        WHEN watch_end <= {add_millis("watch_start", HOUR_MS)}
+            THEN array({hour_label("watch_start")}, {hour_label("watch_end")})
+        WHEN watch_end <= {add_millis("watch_start", DAY_MS)}
+            THEN array({_day_folder("watch_start")}, {_day_folder("watch_end")})
+        ELSE array('{_LONG_FOLDER}')
     END"""
-    folders = f"IF(changed, array_append({watched}, {_SERIALS_FOLDER}), array('{_UNCHANGED_FOLDER}'))"
+    folders = f"IF(changed, array_union({watched}, array({_SERIALS_FOLDER})), array('{_UNCHANGED_FOLDER}'))"
     return state.selectExpr("*", f"explode({folders}) AS filed_under")
 
 
@@ -95,13 +97,13 @@ def _period(time: str) -> str:
 def _signals(load: Load) -> DataFrame:
     """A signal for each product with an event. A reading gives two for its machine: with and without its period.
 
-    Each names the `_folder` that holds its listeners.
+    Each names the `_folders` that hold its listeners.
     """
-    products = load.events.selectExpr("equipment_id", "serial_no AS _serial", f"{_SERIALS_FOLDER} AS _folder")
+    products = load.events.selectExpr("equipment_id", "serial_no AS _serial", f"array({_SERIALS_FOLDER}) AS _folders")
     machines = placed(load.readings).selectExpr(
         "equipment_id",
         f"explode(array({_period('sensor_time')}, NULL)) AS _period",
-        f"{_day_folder('sensor_time')} AS _folder",
+        f"array({hour_label('sensor_time')}, {_day_folder('sensor_time')}, '{_LONG_FOLDER}') AS _folders",
     )
     return union_all([products, machines]).distinct()
 
@@ -183,9 +185,7 @@ class Tracker(ABC):
 
         Only the signals' folders are read, and they are not shuffled if the signals are few enough to broadcast.
         """
-        folders = {folder for (folder,) in signals.select("_folder").distinct().collect()}
-        if not all(folder.startswith(_SERIALS) for folder in folders):
-            folders.add(_LONG_FOLDER)
+        folders = {folder for (folder,) in signals.selectExpr("explode(_folders)").distinct().collect()}
         stored = self._intervals.stored_rows(wanted=folders.__contains__)
         # Watches only grow, so whenever a superseded row is woken, the current one is too.
         woken = join_null_safe(_listeners(stored), signals, _SIGNAL_KEY, "left_semi")

@@ -1,20 +1,20 @@
 """All readings so far, stored so that those of given machines and times can be fetched without touching the rest."""
 
 from bisect import bisect_left
-from datetime import date
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stagetrace.functions import named
-from stagetrace.functions.clock import DAY_MS, HOUR_MS, date_of, epoch_millis, floor_time, from_epoch_millis
+from stagetrace.functions.clock import HOUR_MS, epoch_millis, floor_time, from_epoch_millis, hour_label
 from stagetrace.sources.readings import placed
 from stagetrace.storage.versioned import TableSpec, VersionedTable
 
 # Times are kept as numbers, because Spark passes no filter on a zoneless timestamp down to Parquet.
 _SPEC = TableSpec(
     "process string, equipment_id string, slot int, sensor_ms bigint, value_1 double, value_2 double, status string",
-    partition=date_of(from_epoch_millis("sensor_ms")),
+    partition=hour_label(from_epoch_millis("sensor_ms")),
     sort_by=("slot", "sensor_ms"),
 )
 # Machines are filtered by a slot of their name's hash, which bounds the length of the filter.
@@ -26,7 +26,7 @@ Range = tuple[int, int]
 
 
 class ReadingHistory:
-    """Readings in folders by day, sorted by machine and time, with one version per load."""
+    """Readings in folders by hour, sorted by machine and time, with one version per load."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.table = VersionedTable(spark, location, _SPEC)
@@ -38,10 +38,10 @@ class ReadingHistory:
     def during(self, spans: DataFrame, start: str, end: str, up_to_load: int | None = None) -> DataFrame:
         """At least the readings of the machines of `spans` in the times that these cover.
 
-        Other days' folders are not even listed, and Parquet's statistics skip the rest of a day.
+        Other hours' folders are not even listed, and Parquet's statistics skip the rest of an hour.
         """
         slots, ranges = _reach(spans, start, end)
-        stored = self.table.stored_rows(wanted=lambda day: _touches_day(ranges, day))
+        stored = self.table.stored_rows(wanted=lambda hour: _touches_hour(ranges, hour))
         inside = [f"sensor_ms >= {first} AND sensor_ms <= {last}" for first, last in _bridge_small_gaps(ranges)]
         reached = f"slot IN ({', '.join(map(str, slots))}) AND ({' OR '.join(inside)})" if ranges else "false"
         loaded = "true" if up_to_load is None else f"_version <= {up_to_load}"
@@ -65,10 +65,10 @@ def _reach(spans: DataFrame, start: str, end: str) -> tuple[list[int], list[Rang
     return [slot for slot, *_ in extents if slot is not None], ranges
 
 
-def _touches_day(ranges: list[Range], day: str) -> bool:
-    midnight = (date.fromisoformat(day) - date(1970, 1, 1)).days * DAY_MS
-    position = bisect_left(ranges, midnight, key=lambda bounds: bounds[1])
-    return position < len(ranges) and ranges[position][0] < midnight + DAY_MS
+def _touches_hour(ranges: list[Range], hour: str) -> bool:
+    start = (datetime.fromisoformat(hour) - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+    position = bisect_left(ranges, start, key=lambda bounds: bounds[1])
+    return position < len(ranges) and ranges[position][0] < start + HOUR_MS
 
 
 def _bridge_small_gaps(ranges: list[Range]) -> list[Range]:

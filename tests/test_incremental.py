@@ -82,7 +82,7 @@ def loads(spark, tmp_path) -> tuple[Load, Load]:
 
 def spoil_what_the_second_load_does_not_need(state: Path) -> None:
     """These files are corrupted on purpose, so that reading any of them would fail."""
-    readings = list(state.glob("readings/data/*/*2025-01-0[124]/*.parquet"))
+    readings = list(state.glob("readings/data/*/*2025-01-0[124]*/*.parquet"))
     files = state.glob("intervals/data/*/*/*.parquet")
     intervals = [file for file in files if "untouched" in pq.read_table(file)["serial_no"].to_pylist()]
     assert (len(readings), len(intervals)) == (3, 2)
