@@ -32,6 +32,7 @@ from stagetrace.plans.products import (
     reading_points,
     total_readings,
 )
+from stagetrace.session import meanwhile
 from stagetrace.sources.messages import Load
 from stagetrace.sources.readings import placed
 from stagetrace.storage.catalog import Table
@@ -147,17 +148,8 @@ class Tracker(ABC):
         """Take in `load` and return the result rows that it adds or revises."""
         if number > self._intervals.version + 1:
             raise ValueError(f"Load {number} cannot be applied before load {self._intervals.version + 1}.")
-        self._readings.add(number, load.readings)
-        arrived = pair_events(load.events.where(IS_KNOWN_STAGE))
-        if self._intervals.version == 0:
-            state = self._first_state(arrived, load.readings).selectExpr("*", "false AS was_complete")
-            self._intervals.commit(number, _filed(state))
-        elif self._intervals.version < number:
-            with (
-                staged(self.spark, _signals(load)) as signals,
-                staged(self.spark, self._candidates(arrived, signals)) as candidates,
-            ):
-                self._intervals.commit(number, _filed(self._next_state(candidates, load.readings)))
+        with meanwhile(self.spark, lambda: self._readings.add(number, load.readings)):
+            self._revise_intervals(number, load)
         return self._result(self._concerned_by(number), number, load.readings)
 
     @abstractmethod
@@ -176,6 +168,18 @@ class Tracker(ABC):
     def _result(self, state: DataFrame, number: int, readings: DataFrame) -> DataFrame:
         """The new result rows, given the state that load `number` concerns and the `readings` that it brought."""
 
+    def _revise_intervals(self, number: int, load: Load) -> None:
+        arrived = pair_events(load.events.where(IS_KNOWN_STAGE))
+        if self._intervals.version == 0:
+            state = self._first_state(arrived, load.readings).selectExpr("*", "false AS was_complete")
+            self._intervals.commit(number, _filed(state))
+        elif self._intervals.version < number:
+            with (
+                staged(self.spark, _signals(load)) as signals,
+                staged(self.spark, self._candidates(arrived, signals)) as candidates,
+            ):
+                self._intervals.commit(number, _filed(self._next_state(candidates, load.readings)))
+
     def _concerned_by(self, number: int) -> DataFrame:
         """The state that load `number` wrote, each interval once."""
         return self._intervals.written_by(number, lambda folder: folder.startswith((_SERIALS, _UNCHANGED_FOLDER)))

@@ -1,7 +1,10 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these, so the jobs also run in a session that the caller made.
@@ -31,6 +34,15 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], None]) -> Iterator[None]:
+    """Run `action` beside the block, in the same job group. A small job alone leaves most cores idle."""
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        outcome.result()
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("stagetrace").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})

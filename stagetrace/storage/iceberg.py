@@ -104,7 +104,7 @@ class SqlCatalog:
 
     def _namespaces(self) -> list[str]:
         listed = self.spark.sql(f"SHOW NAMESPACES IN {quote_name(self.name)}").collect()
-        return sorted(row.namespace.strip("`") for row in listed)
+        return sorted(row[0].strip("`") for row in listed)
 
     def _define(self, statement: str, namespace: str, name: str, spec: TableSpec) -> IcebergTable:
         self.attach()
