@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagetrace.llm.workers import ship_package
+from stagetrace.llm.workers import prepare_workers
 from stagetrace.storage.scratch import checkpoint
 
 Model = TypeVar("Model")
@@ -58,9 +58,10 @@ def fit_on_sample(
         pairs = (pair for batch in batches for pair in zip(batch["text"], batch["label"].to_pylist()))
         distinct = dict.fromkeys((text.as_py().decode(errors="replace"), label) for text, label in pairs)
         model = fit(Sample([text for text, _ in distinct], [label for _, label in distinct], population))
+        pa.default_memory_pool().release_unused()
         yield pa.record_batch({"model": [pickle.dumps(model)]})
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     sample = within.selectExpr("binary(text) AS text", "label").coalesce(1)
     fitted = sample.mapInArrow(run, "model binary").collect()
     return pickle.loads(fitted[0].model) if fitted else fit(Sample([], [], population))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stagetrace.llm.bk_tree import BKTree
 from stagetrace.llm.components import connected_components
 from stagetrace.llm.joins import lookup
-from stagetrace.llm.workers import ship_package
+from stagetrace.llm.workers import prepare_workers
 from stagetrace.operators.frames import BROADCAST_LIMIT_BYTES, broadcast_if_small, join_null_safe, spread
 from stagetrace.session import parallelism
 from stagetrace.storage.scratch import checkpoint, work_table
@@ -98,7 +98,7 @@ def drop_near_duplicates(
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Add the `fingerprint` of each `text`."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -124,7 +124,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def link_fingerprints(distinct: DataFrame, max_distance: int, tree_size: int, broadcast_bytes: int) -> DataFrame:
     """Pairs `a`, `b` that connect the same fingerprints as all links do, without listing a dense group's pairs."""
-    ship_package(distinct.sparkSession)
+    prepare_workers(distinct.sparkSession)
     trees = work_table(_shard_trees(distinct, max_distance, tree_size, broadcast_bytes), "trees")
     own_members = trees.selectExpr("nodes", "edges", "nodes AS probes")
     visitors = trees.where("tree_no > 0").selectExpr(

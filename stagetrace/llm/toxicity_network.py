@@ -172,7 +172,7 @@ class ToxicityModel:
     ) -> Self:
         """Train by backpropagation. Without texts of both kinds nothing is learned, and all score the prior."""
         random, toxic, words = np.random.default_rng(seed), np.array(toxic, int), Words.split(texts, _ALPHABET)
-        known_words, word_evidence = Lexicon.gather(words.hashes(), np.arange(words.distinct + 1), words, toxic)
+        known_words, word_evidence = Lexicon.gather(*_word_hashes(words), words, toxic)
         known_grams, gram_evidence = Lexicon.gather(*_gram_hashes(words), words, toxic)
         weights = recurrent.initial_weights(2 * _EMBEDDING + 3, _HIDDEN, 2, random)
         weights["output"][:] = 0
@@ -199,8 +199,8 @@ class ToxicityModel:
         }
 
     def _spell(self, words: Words) -> Spellings:
-        hashes, bounds = _gram_hashes(words)
-        return Spellings(self.words.keys.get_indexer(words.hashes()), self.grams.keys.get_indexer(hashes), bounds)
+        (whole, _), (grams, bounds) = _word_hashes(words), _gram_hashes(words)
+        return Spellings(self.words.keys.get_indexer(whole), self.grams.keys.get_indexer(grams), bounds)
 
     def _train(
         self, words: Words, toxic: np.ndarray, by_fold: Sequence[np.ndarray], steps: int, random: np.random.Generator
@@ -242,10 +242,18 @@ def _log_odds(counts: np.ndarray) -> np.ndarray:
     return np.where(counts.sum(axis=0) > 1, toxic - clean, 0)
 
 
+def _word_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate([some.hashes() for some in words.slices()]), np.arange(words.distinct + 1)
+
+
 def _gram_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of all distinct words, and the bounds of each word's."""
-    grams = [gram for size, (_, gram) in enumerate(words.grams(max(_GRAM_LENGTHS)), 1) if size in _GRAM_LENGTHS]
-    return np.column_stack(grams).ravel(), words.word_bounds * len(grams)
+    """32-bit hashes of the n-grams of all distinct words, and the bounds of each word's."""
+
+    def hashes(some: Words) -> np.ndarray:
+        grams = [gram for size, (_, gram) in enumerate(some.grams(max(_GRAM_LENGTHS)), 1) if size in _GRAM_LENGTHS]
+        return np.column_stack(grams).ravel().astype(np.uint32)
+
+    return np.concatenate([*map(hashes, words.slices())]), words.word_bounds * len(_GRAM_LENGTHS)
 
 
 def _sum_rows(group: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagetrace.llm.workers import ship_package
+from stagetrace.llm.workers import prepare_workers
 from stagetrace.session import parallelism
 from stagetrace.storage.scratch import work_table
 
@@ -126,7 +126,7 @@ def top_inner_products(
     """
     if k < 1 or cell_bits < 1:
         raise ValueError("k and the bits per cell must be at least 1.")
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     parts = [part.name for part in fields(ApproximationFile)]
 
     def index_block(block: pa.Table) -> pa.Table:

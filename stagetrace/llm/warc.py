@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from stagetrace.llm.joins import lookup
 from stagetrace.llm.warc_records import RECORD_COLUMNS, encode_record, parse_records, safe_value
-from stagetrace.llm.workers import ship_package
+from stagetrace.llm.workers import prepare_workers
 from stagetrace.operators.frames import BROADCAST_LIMIT_BYTES, broadcast_if_small
 from stagetrace.storage.files import Files
 from stagetrace.storage.scratch import checkpoint, work_table
@@ -63,7 +63,7 @@ def write_archives(
         raise FileExistsError(f"{folder} is not empty.")
     files.ensure_folder(folder)
     location, date = files.uri(folder), f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -90,7 +90,7 @@ def read_records(spark: SparkSession, folder: str, keep_content: bool = True) ->
     `payload_bytes` and `payload_sha1` are measured on the bytes read. Without `keep_content`, the captured
     content itself is left out. A record that is cut off is marked `truncated`; damaged compression is an error.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     schema = to_arrow_schema(StructType.fromDDL(RECORD_COLUMNS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ import pyarrow as pa
 import regex
 
 _TEXTS_AT_ONCE = 64
+_WORDS_AT_ONCE = 4096
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _NO_CONTEXT, _WORD_START = np.uint64(1 << 62), np.uint64(1 << 63)
 
@@ -63,6 +64,13 @@ class Words:
             context = np.roll(gram, 1)
             context[self.word_bounds[:-1]] = _WORD_START
 
+    def slices(self) -> Iterator[Self]:
+        """The spellings alone, some thousand distinct words at a time, for work that takes memory per character."""
+        for first in range(0, max(self.distinct, 1), _WORDS_AT_ONCE):
+            bounds = self.word_bounds[first : first + _WORDS_AT_ONCE + 1]
+            characters = self.characters[bounds[0] : bounds[-1]]
+            yield type(self)(self.tokens[:0], self.text_bounds[:1], characters, bounds - bounds[0])
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word."""
         place = np.arange(len(self.characters)) - self.word_bounds[owners(self.word_bounds)]

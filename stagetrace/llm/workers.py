@@ -19,6 +19,7 @@ from stagetrace.operators.frames import spread
 from stagetrace.storage.files import Files
 from stagetrace.storage.scratch import work_folder
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -29,8 +30,14 @@ class TextModel(Protocol):
         """For each output column, one value per text."""
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on executors that do not have it installed, also on those that join later."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on all executors, also on those that join later, and keep their batches small.
+
+    Rows of whole texts fill Spark's default batch of 64 MB, which both the JVM and Python then hold several
+    times outside the heap. A batch size that the caller has set is left alone.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
     if spark.sparkContext in _supplied:
         return
     package, content = Path(__file__).parents[1], io.BytesIO()
@@ -49,7 +56,7 @@ def describe_texts(docs: DataFrame, model: TextModel, columns: str, batch_bytes:
 
     Only the text travels to Python. The model sees whole texts, about `batch_bytes` of them at a time.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = StructType.fromDDL(columns)
     schema = to_arrow_schema(fields)
