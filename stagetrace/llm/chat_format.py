@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagetrace.operators.frames import broadcast_if_small, join_null_safe
-from stagetrace.storage.scratch import checkpoint
+from stagetrace.operators.ordered import ROW_NUMBER, OrderedGroups
+from stagetrace.storage.scratch import checkpoint, work_table
 
 TURNS_PER_PART = 256
 
+_TURN_ORDER = ("number", "role", "text")
 _ESCAPED_NEWLINE = "<\\n"
 
 
@@ -47,19 +49,18 @@ def format_conversations(
 
     The spans (`start` from 1 and `length`, in code points) cover each text of `trained_role` and no control string.
 
-    So that no task has to hold an endless conversation, each `turns_per_part` turn numbers form a `part`. Most
-    conversations are just part 0. Parts hold whole blocks, and joined in order they are the whole transcript.
-    Pass None if the turn numbers do not count turns.
+    So that no task has to hold an endless conversation, every `turns_per_part` turns form a `part`. Most
+    conversations are just part 0; with None, all are. Parts hold whole blocks, and joined in order they are the
+    whole transcript.
 
     Turns are ordered by number, null last, then by role and text; repeated rows are repeated turns. A null role or
     text is empty, and texts are never cut. Rows without a `conv_id` are one conversation. Other columns are
     ignored, and no rows give no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    part = F.floor(number / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    rows = turns.select("conv_id", part.alias("part"), F.struct(number, role, text).alias("turn"))
-    ordered = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("number")
+    parts = _with_parts(turns.select("conv_id", number, role, text), turns_per_part).groupBy("conv_id", "part")
+    ordered = parts.agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
     blocks = ordered.withColumn("blocks", _merge_same_role(F.col("turns")))
 
     def render(block: Column) -> Column:
@@ -126,6 +127,21 @@ def digest_transcripts(formatted: DataFrame, template: ChatTemplate = ChatTempla
     )
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int | None) -> DataFrame:
+    """Add each turn's `part`. Only the turns of long conversations have to be ranked for it."""
+    whole = turns.selectExpr("*", "0L AS part")
+    if turns_per_part is None:
+        return whole
+    long_ones = checkpoint(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part).drop("count"))
+    if long_ones.isEmpty():
+        return whole
+    long_ones = broadcast_if_small(long_ones)
+    theirs = work_table(join_null_safe(turns, long_ones, ["conv_id"], "left_semi"), "long-conversations")
+    ranked = OrderedGroups.of(theirs, ["conv_id"], _TURN_ORDER).scan(place=ROW_NUMBER).rows
+    cut = ranked.selectExpr(*turns.columns, f"(place - 1) DIV {turns_per_part} AS part")
+    return join_null_safe(whole, long_ones, ["conv_id"], "left_anti").unionByName(cut)
+
+
 def _merge_same_role(turns: Column) -> Column:
     """Fold ordered turns into blocks of one escaped `role` and its escaped `texts`."""
 

@@ -27,7 +27,8 @@ def hostile_turns() -> list[tuple]:
         return conv_id, number, role, random.choice([jumble()] * 9 + [None])
 
     rows = [turn(random.choice([None, *range(60)]), random.choice([None, *range(-1, 6)] + [2] * 9)) for _ in range(400)]
-    return [*rows, *rows[:20], *(turn(100, number) for number in range(700)), (101, 0, "assistant", "<|" * 100_000)]
+    endless = [turn(100, min(number, 300)) for number in range(700)]
+    return [*rows, *rows[:20], *endless, (101, 0, "assistant", "<|" * 100_000)]
 
 
 def in_order(rows: list[tuple]) -> dict[int | None, list[tuple[str, str]]]:
