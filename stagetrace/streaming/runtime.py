@@ -120,6 +120,6 @@ def print_rows(rows: DataFrame) -> int:
     """Print every row as a line of JSON, fetching one partition at a time, and count them."""
     printed = 0
     for printed, (line,) in enumerate(as_json_lines(rows).toLocalIterator(), start=1):
-        print(line)
+        sys.stdout.write(f"{line}\n")
     sys.stdout.flush()
     return printed
