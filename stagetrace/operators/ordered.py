@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from stagetrace.functions import named
 from stagetrace.operators.frames import fence, join_null_safe
+from stagetrace.operators.probes import draw_probes
 from stagetrace.session import parallelism
 
 # Bounds the cuts that are collected, and with them the carried rows that are broadcast.
@@ -85,8 +86,8 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: int | None = None) -> Self:
         """Cut every group that holds more than about 1 / `chunks` of the rows.
 
-        `rows` is read several times and must give the same keys and order each time. Checkpoint it
-        first if it is costly to compute.
+        `rows` is read twice: its keys and order to place the cuts, and then whole into one shuffle, which
+        serves every scan. Pass only the columns that are needed, and checkpoint rows that are costly to compute.
         """
         chunks = min(chunks or _CHUNKS_PER_TASK * parallelism(rows.sparkSession), _MOST_CHUNKS)
         positions = rows.selectExpr(*keys, *order)
@@ -103,12 +104,16 @@ class OrderedGroups:
             further = F.when(deciding < F.col("_position"), step).otherwise(0)
             chunked = chunked.withColumn("_chunk", F.col("_chunk") + further)
         chunked = fence(chunked, "_chunk").selectExpr("* EXCEPT (_position)", group_hash)
+        # The windows and the carries share this shuffle only if they take the same rows and columns from it.
+        payload = (column for column in rows.columns if column not in keys)
+        chunked = fence(chunked.repartition("_group_hash", "_chunk", *keys), *payload).select(chunked.columns)
         cut_groups = frozenset(cut.group_hash for cut in cuts)
         return cls(chunked, tuple(keys), tuple(order), _as_literal(cuts, positions), cut_groups)
 
     @property
     def rows(self) -> DataFrame:
-        return self._chunked.drop("_group_hash", "_chunk")
+        rows = self._chunked.drop("_group_hash", "_chunk")
+        return rows if self._cuts is None else fence(rows, *self.keys).select(rows.columns)
 
     def with_previous(self) -> Self:
         """Add the struct `previous` with the `order` columns of the row before; null for a group's first row."""
@@ -160,7 +165,8 @@ class OrderedGroups:
 
     def _carries(self, scans: Mapping[str, Scan]) -> DataFrame:
         """What each chunk of a cut group takes over from the others: at most two rows per cut."""
-        cut_groups = self._chunked.where(f"_group_hash IN ({', '.join(map(str, sorted(self._cut_group_hashes)))})")
+        hashes = ", ".join(map(str, sorted(self._cut_group_hashes)))
+        cut_groups = fence(self._chunked, "_group_hash", "_chunk", *self.keys).where(f"_group_hash IN ({hashes})")
         totals = cut_groups.groupBy("_chunk", *self.keys).agg(
             *named(**{name: f"{scan.aggregate}({scan.value})" for name, scan in scans.items()})
         )
@@ -178,9 +184,8 @@ def _hash(keys: Sequence[str]) -> str:
 
 def _choose_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: int) -> list[Row]:
     """About `chunks` evenly spaced positions or fewer, in order, as JSON. A group smaller than a chunk gets none."""
-    share = min(1.0, chunks * _PROBES_PER_CHUNK / max(positions.count(), 1))
     probe_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    probes = positions.sample(share, seed=0).select(
+    probes = draw_probes(positions, chunks * _PROBES_PER_CHUNK).select(
         *named(position="struct(*)", group_hash=_hash(keys)), probe_no.alias("probe_no")
     )
     cuts = probes.where(f"pmod(probe_no, {_PROBES_PER_CHUNK}) = 0").orderBy("position").limit(_MOST_CUTS)

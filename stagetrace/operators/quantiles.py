@@ -17,7 +17,7 @@ def rank_values(
     """Add `last_rank`, the rank of each row's last copy, and `group_size`, the group's total weight.
 
     A row stands for `weight` copies of its `value`. If equal values were not counted beforehand,
-    `tie_break` columns let them spread over tasks. `rows` is read several times.
+    `tie_break` columns let them spread over tasks. `rows` is read twice.
     """
     groups = OrderedGroups.of(rows, keys, [value, *tie_break])
     return groups.scan(last_rank=sum_so_far(weight), group_size=sum_of_group(weight)).rows

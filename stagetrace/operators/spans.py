@@ -14,7 +14,7 @@ def merge_spans(
 ) -> DataFrame:
     """Per key, join spans that are at most `gap_ms` apart into one, with `aggregates` over its parts.
 
-    No span may end before it starts. `spans` is read several times.
+    No span may end before it starts. `spans` is read twice.
     """
     reached = OrderedGroups.of(spans, keys, [start, end]).scan(_reached=max_before(end))
     continues = f"{start} <= {add_millis('_reached', gap_ms)}"

@@ -45,7 +45,8 @@ def find_gaps(readings: DataFrame, silence_ms: int = SILENCE_MS) -> DataFrame:
 def find_stuck(readings: DataFrame, shortest_streak: int = 10) -> DataFrame:
     """Streaks of `shortest_streak` (two or more) neighbouring readings in which a measure did not change."""
     keys = ["equipment_id", "measure"]
-    ordered = OrderedGroups.of(measure_values(placed(readings)), keys, [*TIME_ORDER, "value"]).with_previous()
+    order = [*TIME_ORDER, "value"]
+    ordered = OrderedGroups.of(measure_values(placed(readings)).select(*keys, *order), keys, order).with_previous()
     numbered = ordered.scan(streak_no=sum_so_far("int(NOT value <=> previous.value)")).rows
     # Only repeats are grouped, which spares the shuffle all streaks of one. The first repeat names the opener.
     streaks = (
@@ -65,7 +66,8 @@ def find_stuck(readings: DataFrame, shortest_streak: int = 10) -> DataFrame:
 
 def align_sensors(readings: DataFrame, tolerance_ms: int = SILENCE_MS) -> DataFrame:
     """Each sensor A reading beside its machine's latest B reading that is at most `tolerance_ms` older."""
-    both = placed(readings).selectExpr("*", f"sensor_type = '{STAGE_1.sensor_type}' AS is_a")
+    is_a = f"sensor_type = '{STAGE_1.sensor_type}' AS is_a"
+    both = placed(readings).selectExpr("equipment_id", *TIME_ORDER, "value_1", "value_2", is_a)
     ordered = OrderedGroups.of(both, ["equipment_id"], ["sensor_time", "is_a", "msg_id"])
     carried = ordered.scan(latest_b=max_so_far("IF(is_a, NULL, struct(sensor_time, msg_id, value_1, value_2))")).rows
     is_fresh = f"{millis_between('latest_b.sensor_time', 'sensor_time')} <= {tolerance_ms}"
@@ -88,7 +90,7 @@ def align_sensors(readings: DataFrame, tolerance_ms: int = SILENCE_MS) -> DataFr
 def split_episodes(readings: DataFrame, silence_ms: int = SILENCE_MS) -> DataFrame:
     """Stretches of one status per sensor and machine. A change of status or a silence begins the next."""
     keys = ["sensor_type", "equipment_id"]
-    reported = placed(readings.where("status IS NOT NULL"))
+    reported = placed(readings.where("status IS NOT NULL")).select(*keys, *TIME_ORDER, "status")
     ordered = OrderedGroups.of(reported, keys, [*TIME_ORDER, "status"]).with_previous()
     continues = f"status = previous.status AND {millis_between('previous.sensor_time', 'sensor_time')} <= {silence_ms}"
     numbered = ordered.scan(episode_no=sum_so_far(f"IF({continues}, 0, 1)")).rows

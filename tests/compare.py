@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -57,3 +59,11 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     wanted = list(zip(expected.columns, map(str, expected.types)))
     assert columns == wanted, f"got {columns}, wanted {wanted}"
     assert_same_rows(actual, expected.fetchall())
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run `rows`, and give the plan on which adaptive execution settled."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]

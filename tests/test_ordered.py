@@ -10,9 +10,10 @@ from stagetrace.functions import named
 from stagetrace.operators import ordered
 from stagetrace.operators.frames import broadcast_if_small, literal_frame
 from stagetrace.operators.ordered import OrderedGroups
+from stagetrace.operators.probes import draw_probes
 from stagetrace.operators.quantiles import median, percentile, rank_values
 from stagetrace.operators.spans import merge_spans
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, executed_plan
 
 ORDER = ["label", "time", "level", "id"]
 
@@ -67,6 +68,20 @@ def test_a_burst_with_one_key_and_time_is_split_evenly(spark):
     assert max(size for _, size in chunks.collect()) < 50_000 / 10
 
 
+def test_windows_and_carries_share_one_scan_whatever_follows(rows):
+    groups = OrderedGroups.of(rows, ["key"], ORDER, chunks=13).with_previous()
+    scanned = groups.scan(steps=ordered.sum_so_far("id - previous.id")).scan(lowest=ordered.min_so_far("steps"))
+    assert executed_plan(scanned.rows.where("key = 'hot'").select("lowest")).count("Range (0, 12000") == 1
+
+
+def test_probes_are_even_within_and_across_partitions_of_unequal_size(spark):
+    uneven = spark.range(0, 90_000, numPartitions=1).union(spark.range(90_000, 100_000, numPartitions=20))
+    tenths = draw_probes(uneven, 1000).groupBy(F.expr("id div 10000")).count().collect()
+    assert len(tenths) == 10 and all(60 < size < 140 for _, size in tenths)
+    assert draw_probes(spark.range(7), 1000).count() == 7
+    assert draw_probes(spark.range(0), 1000).isEmpty()
+
+
 def test_exact_quantiles(rows):
     values = rows.where("value IS NOT NULL")
     ranked = rank_values(values.groupBy("key", "value").count(), ["key"], "value", weight="count")
