@@ -93,6 +93,7 @@ class RangeMatch:
 
         The work grows with spans plus points, not with their pairs. The inside of a long span is
         answered from totals per tile. So are all spans of a crowded key, with tiles down to a millisecond.
+        The points are read once: one aggregation gives both the totals of listed cells and the smallest tiles.
         """
         columns = [*spans.columns, *per]
         values, combined = _point_values(totals), combine_totals(totals)
@@ -101,20 +102,20 @@ class RangeMatch:
         tiled_slots = F.broadcast(self._finest_tiles(bounded))
 
         listed = self._listed_cells(bounded.join(tiled_slots.where("_finest = 0"), "_slot", "left_anti"))
-        from_points = listed.join(self._locate(points), self._cell_key).where(self._holds)
-
-        tiled_points = self._in_slots(points, tiled_slots).join(tiled_slots, "_slot")
-        leaf = f"shiftright({epoch_millis(self.at)}, _finest) AS _leaf"
-        leaves = (
-            fence(tiled_points.selectExpr(*self.keys, *per, "_finest", leaf, *values), "_leaf")
-            .groupBy("_leaf", "_finest", *self.keys, *per)
-            .agg(*combined)
-        )
-        tiles = _enclosing_tiles(leaves).groupBy(*self._tile_key, *per).agg(*combined)
+        # With a blank entry in each listed cell, the outer join also gives every point exactly once without a span.
+        blanks = listed.join(tiled_slots, "_slot", "left_semi").select(self._cell_key).distinct()
+        entries = union_all([listed.selectExpr(*spans.columns, "_cell", "true AS _is_span"), blanks])
+        met = self._locate(points).join(entries, self._cell_key, "left").where(f"_is_span IS NULL OR ({self._holds})")
+        met = met.selectExpr("*", self._slot).join(tiled_slots, "_slot", "left").where("_is_span OR _finest >= 0")
+
+        leaf = f"IF(_is_span, NULL, shiftright({epoch_millis(self.at)}, _finest)) AS _leaf"
+        parts = met.selectExpr(*columns, "_finest", leaf, *values)
+        parts = fence(parts.groupBy("_leaf", "_finest", *columns).agg(*combined))
+        tiles = _enclosing_tiles(parts.where("_leaf IS NOT NULL")).groupBy(*self._tile_key, *per).agg(*combined)
         tiled_spans = bounded.join(tiled_slots, "_slot").where("_finest = 0 OR _long")
         from_tiles = _covering_tiles(tiled_spans).join(tiles, self._tile_key)
 
-        return from_points.selectExpr(*columns, *values).union(from_tiles.selectExpr(*columns, *totals))
+        return union_all(rows.selectExpr(*columns, *totals) for rows in (parts.where("_leaf IS NULL"), from_tiles))
 
     @property
     def _cell_key(self) -> list[str]:

@@ -7,7 +7,7 @@ import pytest
 from stagetrace.functions.clock import from_epoch_millis
 from stagetrace.operators.frames import literal_frame
 from stagetrace.operators.ranges import POINT_COUNT, RangeMatch, Total
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, executed_plan
 
 MATCH = RangeMatch(("key",), "first", "last", at="time")
 TOTALS = {"points": POINT_COUNT, "total": Total("sum", "point_no"), "peak": Total("max", "point_no")}
@@ -78,6 +78,16 @@ def test_totals_do_not_form_the_pairs_of_a_crowded_key(spark):
     assert_same_rows(MATCH.totals(spans, points, {"points": POINT_COUNT}).groupBy("points").count(), [(50_000, count)])
 
 
+def test_one_scan_of_the_points_serves_cells_and_tiles(spark):
+    spans = spark.range(2).selectExpr(
+        "'busy' AS key", f"{from_epoch_millis('id')} AS first", f"{from_epoch_millis('5000 + id * 995000')} AS last"
+    )
+    points = spark.range(2000).selectExpr("'busy' AS key", f"{from_epoch_millis('id * 1000')} AS time")
+    totals = MATCH.totals(spans, points, {"points": POINT_COUNT}).select("points")
+    assert executed_plan(totals).count("Range (0, 2000") == 1
+    assert_same_rows(totals, [(6,), (1000,)])
+
+
 def test_a_cell_full_of_copies_is_split_over_tasks(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
