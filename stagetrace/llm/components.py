@@ -1,20 +1,23 @@
 """Connected components of a graph that fits on no single machine."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagetrace.llm.joins import lookup, salted_join
+from stagetrace.operators.frames import BROADCAST_LIMIT_BYTES, measured_bytes
 from stagetrace.storage.scratch import work_table
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, broadcast_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """For `links` between the integer nodes `a` and `b`: each linked `node` and its component's `leader`.
 
     In every step each node moves to the neighbour that is first in a fresh pseudo-random order, and links
     follow their ends. That shrinks the graph by a constant factor, also along a chain, so the number of steps
-    is logarithmic. Hubs are pre-aggregated, and split by adaptive execution in the joins. Each step is written
-    to the shared folder, so a lost executor repeats no earlier one.
+    is logarithmic. A hub never fills a task: its neighbours are pre-aggregated, and the moves are either measured
+    and broadcast or joined with a salt. Each step is written to the shared folder, so a lost executor repeats no
+    earlier one.
     """
     moves = []
     links = _distinct_links(links)
@@ -22,16 +25,26 @@ def connected_components(links: DataFrame) -> DataFrame:
         options = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, option)")
         first = F.min_by("option", F.xxhash64(F.lit(len(moves)), "option"))
         move = work_table(options.groupBy("node").agg(first.alias("leader")), "moves")
-        moved = links.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
-        links = _distinct_links(moved.selectExpr("new_a AS a", "new_b AS b"))
+        links = _distinct_links(_follow(links, move, broadcast_bytes))
         moves.append(move)
-    return reduce(_preceded_by, reversed(moves)) if moves else links.toDF("node", "leader")
+    if not moves:
+        return links.toDF("node", "leader")
+    return reduce(partial(_preceded_by, broadcast_bytes=broadcast_bytes), reversed(moves))
+
+
+def _follow(links: DataFrame, move: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """The links with each end replaced by the node that it moved to."""
+    fits = measured_bytes(move) <= broadcast_bytes
+    for end, other in (("a", "b"), ("b", "a")):
+        targets = move.toDF(end, f"new_{end}")
+        links = links.join(F.broadcast(targets), end) if fits else salted_join(links, targets, end, other)
+    return links.selectExpr("new_a AS a", "new_b AS b")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     return work_table(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "links")
 
 
-def _preceded_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    followed = earlier.join(later.toDF("leader", "final"), "leader", "left")
+def _preceded_by(later: DataFrame, earlier: DataFrame, broadcast_bytes: int) -> DataFrame:
+    followed = lookup(earlier, later.toDF("leader", "final"), "leader", "node", broadcast_bytes)
     return followed.selectExpr("node", "coalesce(final, leader) AS leader")

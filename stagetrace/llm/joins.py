@@ -20,13 +20,22 @@ def lookup(
 ) -> DataFrame:
     """Left-join `rows` to `table`, which has one row per `key`. A null key matches nothing.
 
-    The table is measured and broadcast if it fits. Otherwise the most frequent keys are salted by the
-    column `spread_by`, which should tell their rows apart, and their table rows are copied to each salt.
+    The table is measured and broadcast if it fits. Otherwise this is a `salted_join`.
     """
     table = checkpoint(table)
     if measured_bytes(table) <= broadcast_bytes:
         return rows.join(F.broadcast(table), key, "left")
+    return salted_join(rows, table, key, spread_by, rows_per_salt)
 
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, rows_per_salt: int = _ROWS_PER_SALT
+) -> DataFrame:
+    """A left join by shuffle, in which no key fills a task. `rows` is read twice.
+
+    The most frequent keys are salted by the column `spread_by`, which should tell their rows apart, and their
+    table rows are copied to each salt.
+    """
     frequent = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")).where("_salts > 1")
     frequent = F.broadcast(checkpoint(frequent.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
     salts, draw = F.coalesce("_salts", F.lit(1)), F.xxhash64(spread_by)

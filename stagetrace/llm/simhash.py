@@ -58,8 +58,8 @@ def find_near_duplicates(
     classes = work_table(classes, "distinct-fingerprints")
     links = link_fingerprints(classes.select("fingerprint"), max_distance, tree_size, broadcast_bytes)
 
-    members = classes.join(connected_components(links).toDF("fingerprint", "leader"), "fingerprint", "left")
-    members = members.where("copies > 1 OR leader IS NOT NULL")
+    leaders = connected_components(links, broadcast_bytes).toDF("fingerprint", "leader")
+    members = classes.join(leaders, "fingerprint", "left").where("copies > 1 OR leader IS NOT NULL")
     members = checkpoint(members.withColumn("leader", F.coalesce("leader", "fingerprint")))
     firsts = members.groupBy("leader").agg(F.expr("min(struct(isnull(doc_id), doc_id, fingerprint)) AS first"))
     firsts = firsts.selectExpr("leader", "first.doc_id AS first_id", "first.fingerprint AS first_print")

@@ -26,11 +26,12 @@ def test_a_lookup_too_large_to_broadcast_spreads_hot_and_null_keys(spark):
     assert max(Counter(row.task for row in placed).values()) < 600
 
 
-def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
+@pytest.mark.parametrize("broadcast_bytes", [1000, 10**6])
+def test_components_of_a_long_chain_a_hub_and_a_pair(spark, broadcast_bytes):
     groups = [list(range(300)), list(range(-500, -1)), [2**63 - 1, -(2**63)]]
     links = [*pairwise(groups[0]), *((-2, node) for node in groups[1]), groups[2], groups[2][::-1], (999, 999)]
     found = defaultdict(set)
-    for node, leader in connected_components(literal_frame(spark, links, "a long, b long")).collect():
+    for node, leader in connected_components(literal_frame(spark, links, "a long, b long"), broadcast_bytes).collect():
         found[leader].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
 
