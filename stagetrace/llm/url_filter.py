@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stagetrace.llm.columns import ascii_lower
 from stagetrace.operators.frames import union_all
+from stagetrace.operators.probes import draw_probes
 from stagetrace.session import parallelism
 from stagetrace.storage.scratch import checkpoint, work_table
 
@@ -108,8 +109,8 @@ def _even_cuts(positions: DataFrame) -> list[bytes]:
     """Positions that cut the sequence evenly, from a sample of bounded size. No result depends on them."""
     ranges = min(4 * parallelism(positions.sparkSession), _MOST_RANGES)
     wanted = ranges * _SAMPLES_PER_RANGE
-    drawn = positions.sample(min(1.0, wanted / max(positions.count(), 1)), seed=0)
-    sample = drawn.select(F.substring("position", 1, _LONGEST_CUT_BYTES).alias("cut")).orderBy("cut").limit(2 * wanted)
+    drawn = draw_probes(positions.select(F.substring("position", 1, _LONGEST_CUT_BYTES).alias("cut")), wanted)
+    sample = drawn.orderBy("cut").limit(2 * wanted)
     return [bytes(row.cut) for row in sample.collect()[::_SAMPLES_PER_RANGE]] or [b""]
 
 
