@@ -1,8 +1,8 @@
 """The toxicity classifier: a bidirectional GRU over word and character inputs, with attention pooling.
 
 A word enters as an embedding of itself and the mean embedding of its character n-grams, so that new spellings
-of a known insult are recognised. Beside each embedding stands the log-odds with which the word or n-gram marks
-toxic texts in the sample, which lets a few hundred labels suffice.
+of a known insult are recognised. Beside each embedding stands the sample's evidence that the word or n-gram marks
+toxic texts, which lets a few hundred labels suffice.
 
 The GRU reads overlapping windows and gives each word a vote and an attention weight. Votes are pooled over each
 window and over the whole text, against a learned weight of silence: a lone doubtful word is outweighed, several
@@ -25,14 +25,16 @@ STRIDE_WORDS = 24
 TRAINING_STEPS = 200
 
 _ALPHABET = r"[\p{L}\p{M}\p{N}]"
-_GRAM_LENGTHS = (4, 7)
+_GRAM_LENGTHS = (5, 7)
 _EMBEDDING = 4
 _HIDDEN = 12
 _ATTENTION_GAIN = 3.0
 # A text has many windows, so a single one must be this much surer than the whole text to decide it.
 _WINDOW_MARGIN = 4.0
 _MOST_FEATURES = 1 << 17
-_PRIOR_SIGHTINGS = 20.0
+# A marker is this many times as frequent in toxic texts as in clean ones. Few words and n-grams are markers.
+_MARKER_LIFT = 50.0
+_MARKER_PRIOR_LOGIT = -6.0
 _FOLDS = 12
 _TEXTS_PER_STEP = 24
 _LEARNING_RATE = 0.02
@@ -67,7 +69,7 @@ class Lexicon:
         for group in np.ndindex(2, _FOLDS):
             counts[group][:-1] = sightings(*group)[kept]
         everywhere = counts.sum(axis=1, keepdims=True)
-        return cls(pd.Index(keys[kept]), _log_odds(everywhere)[0]), _log_odds(everywhere - counts)
+        return cls(pd.Index(keys[kept]), _marker_evidence(everywhere)[0]), _marker_evidence(everywhere - counts)
 
 
 @dataclass(frozen=True)
@@ -235,11 +237,16 @@ def loss_and_gradients(
     return loss, gradients | by_embedding | {"pool": by_pool}, rows
 
 
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """From counts in clean and in toxic texts: the log-ratio of a feature's rates, shrunk to zero where it is rare."""
-    exposure = counts.sum(axis=-1, keepdims=True) + 1
-    clean, toxic = np.log1p(counts / (_PRIOR_SIGHTINGS * exposure / exposure.sum(axis=0)))
-    return np.where(counts.sum(axis=0) > 1, toxic - clean, 0)
+def _marker_evidence(counts: np.ndarray) -> np.ndarray:
+    """From a feature's counts in clean and in toxic texts: how sure it is that the feature is a marker.
+
+    The sightings of a neutral feature divide between the two kinds as all sightings do. The log-odds against
+    that are floored at zero, so that chance imbalances add no noise, and compressed for the network's sake.
+    """
+    clean_total, toxic_total = counts.sum(axis=-1, keepdims=True) + 1
+    dilution = (clean_total + toxic_total) / (clean_total + _MARKER_LIFT * toxic_total)
+    logit = _MARKER_PRIOR_LOGIT + counts[0] * np.log(dilution) + counts[1] * np.log(_MARKER_LIFT * dilution)
+    return np.log1p(np.logaddexp(0, logit))
 
 
 def _word_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -36,9 +36,9 @@ def test_texts_without_letters_go_and_prose_stays(stages):
     assert set(range(10**6, 10**6 + 5)) <= dropped and len(dropped) < len(ODD_TEXTS) + 3
 
 
-def test_toxic_documents_go_and_clean_ones_stay(spark, data_root):
-    """On the larger corpus, since the small one has only two to four toxic examples in most of its languages."""
-    data_dir = f"{data_root}/sf0.1"
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_toxic_documents_go_and_clean_ones_stay(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
     docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
     kept = ids(corpus_pipeline.filter_toxicity(spark, docs, data_dir))
     clean, toxic = (ids(labels.where(f"toxic = {label}")) for label in (0, 1))
