@@ -22,7 +22,18 @@ def lookup(
 
     The table is measured and broadcast if it fits. Otherwise this is a `salted_join`.
     """
-    table = checkpoint(table)
+    return stored_lookup(rows, checkpoint(table), key, spread_by, broadcast_bytes, rows_per_salt)
+
+
+def stored_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    broadcast_bytes: int = BROADCAST_LIMIT_BYTES,
+    rows_per_salt: int = _ROWS_PER_SALT,
+) -> DataFrame:
+    """A `lookup` in a table that is already stored, and so is cheap to read again."""
     if measured_bytes(table) <= broadcast_bytes:
         return rows.join(F.broadcast(table), key, "left")
     return salted_join(rows, table, key, spread_by, rows_per_salt)

@@ -3,7 +3,8 @@
 Texts are read once; all later steps see 8 bytes per distinct fingerprint, however many copies share it.
 The bits are cut into blocks, of which two linked fingerprints must agree on all but `max_distance`.
 Each choice of agreeing blocks sends a fingerprint to one shard, so every link lies within some shard.
-A shard is one BK-tree. A crowded shard becomes several, which are broadcast to each other's members.
+A shard is one BK-tree. A crowded shard becomes several, which are broadcast to each other's members. One that
+would need many, as in a huge group of near copies, is first cut again by fresh blocks, which loses no link either.
 """
 
 import math
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 
 from stagetrace.llm.bk_tree import BKTree
 from stagetrace.llm.components import connected_components
-from stagetrace.llm.joins import lookup
+from stagetrace.llm.joins import lookup, stored_lookup
 from stagetrace.llm.workers import prepare_workers
-from stagetrace.operators.frames import BROADCAST_LIMIT_BYTES, broadcast_if_small, join_null_safe, spread
+from stagetrace.operators.frames import BROADCAST_LIMIT_BYTES, broadcast_if_small, join_null_safe, spread, union_all
 from stagetrace.session import parallelism
 from stagetrace.storage.scratch import checkpoint, work_table
 
@@ -32,6 +33,8 @@ _BITS = 64
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 65_536
 _MOST_AGREEING_BLOCKS = 3
+# Cutting a shard copies its members once per block, which pays from about this many trees per block.
+_TREES_PER_BLOCK = 4
 
 
 def find_near_duplicates(
@@ -144,28 +147,56 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, tree_size: int, br
     return own_members.union(visits.hint("rebalance")).mapInArrow(search, "a long, b long")
 
 
-def block_masks(count: int, max_distance: int, tree_size: int) -> list[int]:
+def block_masks(count: int, max_distance: int, tree_size: int, seed: int = 0) -> list[int]:
     """Signed bit masks, under one of which any two linked fingerprints are equal.
 
     More fingerprints get more and wider masks, so that those equal under a mask by chance still fit a tree.
+    Each `seed` deals the bits into other blocks.
     """
     for agreeing in range(1, _MOST_AGREEING_BLOCKS + 1):
         blocks = max_distance + agreeing
         if count >> (_BITS * agreeing // blocks) <= tree_size // 4:
             break
-    block_of_bit = np.arange(_BITS) % blocks
+    block_of_bit = np.random.default_rng(seed).permutation(_BITS) % blocks
     choices = (np.isin(block_of_bit, chosen) for chosen in combinations(range(blocks), agreeing))
     return [int.from_bytes(np.packbits(bits).tobytes(), signed=True) for bits in choices]
 
 
-def _shard_trees(distinct: DataFrame, max_distance: int, tree_size: int, broadcast_bytes: int) -> DataFrame:
+def shard_fingerprints(distinct: DataFrame, max_distance: int, tree_size: int, broadcast_bytes: int) -> DataFrame:
+    """Each `fingerprint` with each `shard` that it lies in and that shard's number of `trees`.
+
+    Any two linked fingerprints share a shard. The trees of a shard all meet each other, so overfull shards are
+    cut again for as long as that lowers their number of meetings.
+    """
     count = distinct.count()
     masks = block_masks(count, max_distance, tree_size)
-    shards = max(1, math.ceil(3 * count * len(masks) / tree_size))
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    entries = distinct.withColumn("shard", F.explode(F.array(*(F.pmod(key, F.lit(shards)) for key in keys))))
-    crowded = entries.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("trees")).where("trees > 1")
-    entries = lookup(entries, crowded, "shard", "fingerprint", broadcast_bytes).fillna({"trees": 1})
+    overfull = F.col("trees") > _TREES_PER_BLOCK * (max_distance + 1)
+    uncut = distinct.withColumns({"shard": F.lit(0), "trees": F.lit(count / tree_size)})
+    settled, meetings_before = [], math.inf
+    while True:
+        entries = _cut_shards(uncut, masks)
+        sizes = entries.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("trees"))
+        crowded = checkpoint(sizes.where("trees > 1"))
+        entries = stored_lookup(entries, crowded, "shard", "fingerprint", broadcast_bytes).fillna({"trees": 1})
+        meetings = crowded.where(overfull).agg(F.sum(F.pow("trees", 2))).first()[0]
+        if meetings is None or meetings >= meetings_before:
+            return union_all([*settled, entries])
+        entries = work_table(entries, "shards")
+        settled.append(entries.where(~overfull))
+        uncut, meetings_before = entries.where(overfull), meetings
+        masks = block_masks(0, max_distance, tree_size, seed=len(settled))
+
+
+def _cut_shards(entries: DataFrame, masks: list[int]) -> DataFrame:
+    """Send each fingerprint to one part of its shard per mask. An average part fills a third of a tree."""
+    parts = F.ceil(3 * len(masks) * F.col("trees"))
+    keys = (F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks)
+    shards = F.array(*(F.xxhash64("shard", F.pmod(key, parts)) for key in keys))
+    return entries.select("fingerprint", F.explode(F.array_distinct(shards)).alias("shard"))
+
+
+def _shard_trees(distinct: DataFrame, max_distance: int, tree_size: int, broadcast_bytes: int) -> DataFrame:
+    entries = shard_fingerprints(distinct, max_distance, tree_size, broadcast_bytes)
     entries = entries.withColumn("tree_no", F.pmod(F.xxhash64("fingerprint"), "trees"))
     entries = entries.repartition(parallelism(distinct.sparkSession), "shard", "tree_no")
     members = entries.groupBy("shard", "tree_no", "trees").agg(F.collect_set("fingerprint").alias("members"))

@@ -7,7 +7,13 @@ import xxhash
 
 from stagetrace.llm.bk_tree import BKTree
 from stagetrace.llm.queries import near_duplicate_groups
-from stagetrace.llm.simhash import block_masks, drop_near_duplicates, find_near_duplicates, link_fingerprints
+from stagetrace.llm.simhash import (
+    block_masks,
+    drop_near_duplicates,
+    find_near_duplicates,
+    link_fingerprints,
+    shard_fingerprints,
+)
 from stagetrace.llm.tables import read_table
 from stagetrace.operators.frames import literal_frame
 from tests.compare import assert_same_rows
@@ -72,6 +78,22 @@ def test_crowded_shards_lose_no_link(spark, broadcast_bytes):
     assert reach_first(linked) == plain_components(values)
 
 
+def test_a_huge_group_of_near_copies_is_cut_into_small_shards_that_hold_every_link(spark):
+    """These fingerprints agree on a whole block, so at first they all lie in one shard of 125 trees."""
+    random, agreed = Random(3), block_masks(0, 3, 1024)[0] % 2**64
+    free, found = [bit for bit in range(64) if not agreed >> bit & 1], set()
+    while len(found) < 4000:
+        found.add(sum(1 << bit for bit in random.sample(free, random.randint(3, 9))))
+    values = np.array(sorted(found), np.uint64)
+    distinct = literal_frame(spark, zip(values.view(np.int64).tolist()), "fingerprint long")
+    shards_of = {value: set() for value in found}
+    for row in shard_fingerprints(distinct, 3, tree_size=32, broadcast_bytes=2**25).collect():
+        assert row.trees <= 16
+        shards_of[row.fingerprint % 2**64].add(row.shard)
+    links = values[np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= 3, 1))].tolist()
+    assert len(links) > 4000 and all(shards_of[a] & shards_of[b] for a, b in links)
+
+
 def test_groups_of_odd_texts_copies_and_a_drifting_text(spark):
     random = Random(2)
     words, texts = prose(random, 900).split(), [*ODD_TEXTS, "One two", "ONE\n\ttwo", prose(random, 70_000)]
