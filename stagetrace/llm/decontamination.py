@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagetrace.llm.columns import ascii_lower, positions
+from stagetrace.llm.joins import salted_join
 from stagetrace.operators.frames import (
     BROADCAST_LIMIT_BYTES,
     broadcast_if_small,
@@ -18,7 +19,7 @@ from stagetrace.operators.frames import (
     measured_bytes,
     spread,
 )
-from stagetrace.storage.scratch import checkpoint
+from stagetrace.storage.scratch import checkpoint, work_table
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
@@ -53,14 +54,13 @@ def find_contamination(
     items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
     items = checkpoint(items.withColumn("width", F.least(F.size("words"), F.lit(window_words))))
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or [window_words]
-    tested = checkpoint(_winnow(items, widths, gram_words).select("fingerprint").distinct())
+    tested = checkpoint(_winnow(_with_word_hashes(items), widths, gram_words).select("fingerprint").distinct())
 
     texts = spread(docs.select("doc_id", "text"))
     texts = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), _words().alias("words"))
-    kept = _winnow(texts.withColumn("width", F.explode(F.lit(widths))), widths, gram_words)
+    kept = _winnow(_with_word_hashes(texts).withColumn("width", F.explode(F.lit(widths))), widths, gram_words)
     hits = _join_fingerprints(_with_context(kept), tested, broadcast_bytes)
-    known = broadcast_if_small(checkpoint(_benchmark_windows(items)), broadcast_bytes)
-    found = _extend(hits).join(known, "window", "left")
+    found = _join_windows(_extend(hits), checkpoint(_benchmark_windows(items)), broadcast_bytes)
     gathered = found.groupBy(*_DOCUMENT, "n_words").agg(
         _sorted_union(F.expr("IF(item_ids IS NULL, NULL, sequence(first, first + width - 1))")).alias("hit_words"),
         _sorted_union(F.col("item_ids")).alias("item_ids"),
@@ -81,6 +81,10 @@ def _words() -> Column:
     return F.array_remove(F.split(F.coalesce("text", F.lit("")), _SEPARATORS), "")
 
 
+def _with_word_hashes(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("word_hashes", F.transform("words", lambda word: F.xxhash64(ascii_lower(word))))
+
+
 def _benchmark_windows(items: DataFrame) -> DataFrame:
     """Each distinct `window` and the `item_ids` that have it."""
     windows = items.select("item_id", F.explode(_windows_of(F.col("words"))).alias("window"))
@@ -119,8 +123,7 @@ def _winnow(texts: DataFrame, widths: Sequence[int], gram_words: int) -> DataFra
     def by_width(expression: Callable[[int], Column]) -> Column:
         return F.coalesce(*(F.when(F.col("width") == width, expression(width)) for width in widths))
 
-    hashed = texts.withColumn("word_hashes", F.transform("words", lambda word: F.xxhash64(ascii_lower(word))))
-    hashed = hashed.withColumn("gram_hashes", by_width(gram_hashes)).withColumn("minima", by_width(minima))
+    hashed = texts.withColumn("gram_hashes", by_width(gram_hashes)).withColumn("minima", by_width(minima))
     return hashed.select("*", F.posexplode_outer("minima").alias("kept_no", "minimum")).selectExpr(
         *texts.columns,
         "kept_no",
@@ -150,18 +153,25 @@ def _join_fingerprints(kept: DataFrame, tested: DataFrame, broadcast_bytes: int)
     """Keep the hits, and the stand-ins without their context.
 
     If the benchmark's fingerprints are too many to broadcast, a bitmap of them of fixed size is broadcast
-    instead, and only the fingerprints that pass it are shuffled.
+    instead. Only the fingerprints that pass it are shuffled, with a salt on those that many documents share.
     """
     marked = tested.withColumn("hit", F.lit(True))
     if measured_bytes(tested) <= broadcast_bytes:
-        marked = F.broadcast(marked)
+        joined = kept.join(F.broadcast(marked), "fingerprint", "left")
     else:
         slot = F.pmod(F.shiftright("fingerprint", 6), F.lit(_SIEVE_ROWS)).alias("slot")
         sieve = tested.groupBy(slot).agg(F.expr("bit_or(shiftleft(1L, int(fingerprint & 63))) AS bits"))
         kept = kept.select("*", slot).join(F.broadcast(sieve), "slot", "left")
-        kept = kept.where("stands_in OR getbit(bits, int(fingerprint & 63)) = 1")
-    hits = kept.join(marked, "fingerprint", "left").where("hit OR stands_in")
-    return hits.withColumn("context", F.when(F.col("hit"), F.col("context")))
+        passed = kept.where("stands_in OR getbit(bits, int(fingerprint & 63)) = 1").drop("slot", "bits")
+        joined = salted_join(work_table(passed, "sieved-fingerprints"), marked, "fingerprint", "doc_id")
+    return joined.where("hit OR stands_in").withColumn("context", F.when(F.col("hit"), F.col("context")))
+
+
+def _join_windows(candidates: DataFrame, known: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """Add the `item_ids` that have each candidate window. Without a broadcast, much-quoted windows are salted."""
+    if measured_bytes(known) <= broadcast_bytes:
+        return candidates.join(F.broadcast(known), "window", "left")
+    return salted_join(work_table(candidates, "candidate-windows"), known, "window", "doc_id")
 
 
 def _extend(hits: DataFrame) -> DataFrame:

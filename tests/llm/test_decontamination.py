@@ -59,6 +59,13 @@ def test_winnowing_finds_what_a_full_comparison_finds(spark, gram_words, broadca
     assert_same_rows(found, [(doc_id, *plain_search(text, items)) for doc_id, text in enumerate(texts)])
 
 
+def test_a_passage_in_most_documents_is_found_without_a_broadcast(spark):
+    ten_words = TWELVE_WORDS.rsplit(" ", 2)[0]
+    docs = spark.range(50_000).selectExpr("id AS doc_id", f"concat(id, IF(id < 45000, ' {ten_words}', '')) AS text")
+    found = find_contamination(docs, literal_frame(spark, [(7, TWELVE_WORDS)], ITEMS), broadcast_bytes=0)
+    assert_same_rows(found.groupBy("n_hit", "item_ids").count(), [(10, [7], 45_000), (0, [], 5_000)])
+
+
 def test_only_contaminated_rows_go(spark):
     nine_words = TWELVE_WORDS.rsplit(" ", 3)[0]
     clean = [(1, nine_words), (1, nine_words), (None, "no id"), (3, None)]
