@@ -16,7 +16,7 @@ from stagetrace.operators.frames import literal_frame
 from stagetrace.plans import dashboard, inspection, lakehouse, stored, topics
 from stagetrace.plans.history import change_feed, commit_history
 from stagetrace.reports import all_reports
-from stagetrace.session import build_session
+from stagetrace.session import build_session, is_local
 from stagetrace.sources import object_store
 from stagetrace.sources.messages import decode_load
 from stagetrace.sources.tables import PlantTables
@@ -29,7 +29,7 @@ from stagetrace.streaming import landing, monitors
 from stagetrace.streaming.attribution import JOB_NAMES, JobRunner, default_catalog, start_dashboard_counts
 from stagetrace.streaming.following import TopicFollower
 from stagetrace.streaming.progress import start_source_progress
-from stagetrace.streaming.runtime import COMMIT_INTERVAL, UNTIL_DRAINED, Job
+from stagetrace.streaming.runtime import COMMIT_INTERVAL, CONSOLE_BYTES, UNTIL_DRAINED, Job
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | None]
@@ -148,7 +148,8 @@ def sql(spark: SparkSession, options: Options) -> DataFrame:
 def watch(spark: SparkSession, options: Options) -> None:
     """Print a topic's messages as they arrive, until interrupted."""
     messages, folder = _transport(spark, options).subscribe(), work_folder(spark, "watch")
-    follower = TopicFollower(messages, options.topic, folder, options.from_beginning, options.count)
+    console_bytes = _console_bytes(spark, options)
+    follower = TopicFollower(messages, options.topic, folder, options.from_beginning, options.count, console_bytes)
     _follow(follower.job, until=follower.is_done)
 
 
@@ -196,6 +197,11 @@ def _follow(job: Job, until: Callable[[], bool] = lambda: False) -> None:
             signal.signal(number, handler)
 
 
+def _console_bytes(spark: SparkSession, options: Options) -> int | None:
+    """A local session has no other machine to print on, so its standard output gets every row."""
+    return None if options.print_here or is_local(spark) else CONSOLE_BYTES
+
+
 def _report_unused(paths: Sequence[str]) -> None:
     for path in paths:
         print(f"No longer used: {path}")
@@ -230,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--master", help="Spark master URL")
     common.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     common.add_argument("--rows", type=int, help=f"rows to print (default: {_PREVIEW_ROWS} of a result, all of a job)")
+    common.add_argument("--print-here", action="store_true", help="print large batches here, not on the executors")
     common.add_argument("--output", help="write the whole result to this new Parquet folder instead")
 
     places = source.add_mutually_exclusive_group(required=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stagetrace.sources.tables import MESSAGE_SCHEMA
 from stagetrace.storage.versioned import TableSpec, VersionedTable
-from stagetrace.streaming.runtime import UNTIL_DRAINED, Job, for_each_batch, print_rows
+from stagetrace.streaming.runtime import CONSOLE_BYTES, UNTIL_DRAINED, Job, for_each_batch, print_rows
 
 IDLE_SECONDS = 5
 
@@ -20,17 +20,24 @@ class TopicFollower:
 
     It waits for more until `job` is stopped. Only with a maximum, `most`, does it become done: at that many
     messages, or after five seconds without one. `job` reads all that was shown, which is kept in the new `folder`.
+    A batch of more than `console_bytes`, such as a backlog, is printed by the executors; with None, all are shown here.
     """
 
     def __init__(
-        self, messages: DataFrame, topic: str, folder: str, from_beginning: bool = False, most: int | None = None
+        self,
+        messages: DataFrame,
+        topic: str,
+        folder: str,
+        from_beginning: bool = False,
+        most: int | None = None,
+        console_bytes: int | None = CONSOLE_BYTES,
     ) -> None:
         stream = messages.where(F.col("topic") == topic)
         if not from_beginning:
             # This moves the checkpoint to the end of any kind of source, and reads no message.
             for_each_batch(stream, lambda number, batch: None, folder, UNTIL_DRAINED).awaitTermination()
         self._shown = VersionedTable(messages.sparkSession, f"{folder}/shown", TableSpec(MESSAGE_SCHEMA))
-        self._left, self._last_message = most, time.monotonic()
+        self._left, self._last_message, self._console_bytes = most, time.monotonic(), console_bytes
         self.job = Job(for_each_batch(stream, self._show, folder, _POLL_INTERVAL), self._shown.read)
 
     def is_done(self) -> bool:
@@ -44,7 +51,7 @@ class TopicFollower:
 
     def _show(self, number: int, batch: DataFrame) -> None:
         self._shown.commit(number, batch if self._left is None else batch.orderBy(*_ARRIVAL_ORDER).limit(self._left))
-        if printed := print_rows(self._shown.written_by(number).orderBy(*_ARRIVAL_ORDER)):
+        if printed := print_rows(self._shown.written_by(number).orderBy(*_ARRIVAL_ORDER), self._console_bytes):
             self._last_message = time.monotonic()
             if self._left is not None:
                 self._left -= printed

@@ -52,3 +52,17 @@ def test_a_maximum_ends_it_when_reached_or_after_a_silence(follow, monkeypatch,
     while not follower.is_done():
         time.sleep(0.1)
     assert_same_rows(follower.job.read(), MESSAGES[: min(most, 2)])
+
+
+def test_a_backlog_is_printed_by_the_executors_and_a_trickle_on_the_console(follow, tmp_path, capsys):
+    backlog = [("t", 1, offset, datetime(2025, 1, 1), "x" * 1000) for offset in range(5000)]
+    deliver(tmp_path, "backlog", backlog)
+    follower = follow(from_beginning=True)
+    follower.job.query.processAllAvailable()
+    deliver(tmp_path, "new", MESSAGES[2:])
+    for _ in range(2):
+        follower.job.query.processAllAvailable()
+    printed = capsys.readouterr()
+    assert [json.loads(line)["payload"] for line in printed.out.splitlines()] == PAYLOADS[2:]
+    assert "5002 rows were printed to the executors' logs" in printed.err
+    assert_same_rows(follower.job.read(), MESSAGES + backlog)
