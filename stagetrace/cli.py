@@ -57,8 +57,9 @@ _MONITORS = {
 
 def run(spark: SparkSession, options: Options) -> None:
     """Run a continuous job until it is interrupted, or until another is submitted to the same home."""
+    printing = options.rows, _console_bytes(spark, options)
     runner = JobRunner(
-        spark, options.home, None, options.namespace, options.table, options.every, options.strict, options.rows
+        spark, options.home, None, options.namespace, options.table, options.every, options.strict, *printing
     )
     job = (runner.resume if options.resume else runner.submit)(options.job, _transport(spark, options).subscribe())
     _follow(job, until=runner.is_superseded)

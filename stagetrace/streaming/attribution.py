@@ -32,7 +32,7 @@ from stagetrace.storage.iceberg import RestCatalog
 from stagetrace.storage.scratch import staged, work_folder
 from stagetrace.storage.versioned import TableSpec, VersionedTable
 from stagetrace.streaming.progress import SourceProgress, record_times
-from stagetrace.streaming.runtime import COMMIT_INTERVAL, UNTIL_DRAINED, Job, for_each_batch, print_rows
+from stagetrace.streaming.runtime import COMMIT_INTERVAL, CONSOLE_BYTES, UNTIL_DRAINED, Job, for_each_batch, print_rows
 
 log = logging.getLogger(__name__)
 
@@ -91,8 +91,9 @@ class JobRunner:
     """Runs one job at a time and keeps each submission's checkpoint and state under `home`.
 
     `detail` and `summary` print every row that a batch adds or changes, unless the caller limits that to
-    `printed_rows`, and keep the rows as versions of a table of their own. `table` keeps the summary in
-    `catalog`, or else in the `default_catalog`.
+    `printed_rows`, and keep the rows as versions of a table of their own. A batch of more than `console_bytes`
+    is printed by the executors; with None, all are shown here. `table` keeps the summary in `catalog`, or else
+    in the `default_catalog`.
     """
 
     spark: SparkSession
@@ -103,6 +104,7 @@ class JobRunner:
     every: str | None = COMMIT_INTERVAL
     strict: bool = False
     printed_rows: int | None = None
+    console_bytes: int | None = CONSOLE_BYTES
     job: Job | None = field(default=None, init=False)
     folder: str | None = field(default=None, init=False)
     _runs_at_start: int = field(default=0, init=False)
@@ -164,7 +166,8 @@ class JobRunner:
             if name != "table":
                 changes = table.written_by(number)
                 print(f"{name}, batch {number}: {changes.count()} new or revised rows")
-                print_rows(changes if self.printed_rows is None else changes.limit(self.printed_rows))
+                shown = changes if self.printed_rows is None else changes.limit(self.printed_rows)
+                print_rows(shown, self.console_bytes)
 
         self.folder, self._runs_at_start = folder, len(self._runs())
         self.job = Job(for_each_load(stream, deliver, folder, self.every, self.strict), table.read, tracker.tables)

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
@@ -168,3 +169,20 @@ def test_strict_job_fails_before_storing_anything(spark, awkward_dir, tmp_path):
     with pytest.raises(StreamingQueryException, match=r"Invalid message \(\w+\) at topic=.*msg_offset=\d+"):
         job.result()
     assert job.read().isEmpty()
+
+
+def test_a_large_batch_of_detail_rows_is_printed_by_the_executors(spark, tmp_path, capsys):
+    # These messages are made up for the test.
+    stage = {"serial_no": "SN1", "process": "process_1", "equipment_id": "m1"}
+    sent = [
+        ("process-events", {**stage, "event_type": "start", "event_time_str": "2025-01-01T10:00:00"}),
+        ("process-events", {**stage, "event_type": "end", "event_time_str": "2025-01-01T10:00:09"}),
+        *[("sensor-a", {"unit": "m1", "event_time_str": "2025-01-01T10:00:05", "value_temp": 30.0})] * 25_000,
+    ]
+    messages = [(topic, 0, at, datetime(2025, 1, 1), json.dumps(fields)) for at, (topic, fields) in enumerate(sent)]
+    write_table(tmp_path / "log/messages.parquet", "topic_messages", messages)
+    runner = JobRunner(spark, str(tmp_path / "home"), every=UNTIL_DRAINED)
+    assert runner.submit("detail", ParquetLog(spark, str(tmp_path / "log")).subscribe()).result().count() == 25_000
+    printed = capsys.readouterr()
+    assert printed.out.splitlines() == ["detail, batch 1: 25000 new or revised rows"]
+    assert "25000 rows were printed to the executors' logs" in printed.err
