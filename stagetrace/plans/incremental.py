@@ -4,7 +4,7 @@ No result is ever final: a late reading joins an old interval, and a late event
 readings that came long ago. So a tracker stores all readings in folders by hour, and every interval twice:
 with the serials like its own, where events look it up, and under its hours, where readings do. A load
 opens only the folders that its rows name, and reads old readings only for the machines and the time that
-intervals gained.
+intervals gained. A bulk load, such as a backlog, would fill thousands of folders, so it packs them into few files.
 
 Loads are numbered from 1, and every write is a commit under that number. Applying a load again, after
 a crash at any point or after none, finishes what is missing and repeats nothing.
@@ -15,7 +15,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from stagetrace.functions import named
-from stagetrace.functions.clock import DAY_MS, HOUR_MS, add_millis, date_of, epoch_millis, hour_label
+from stagetrace.functions.clock import DAY_MS, HOUR_MS, add_millis, date_of, epoch_millis, floor_time, hour_label
 from stagetrace.model import INTERVAL_KEY, PRODUCT_KEY, STAGE_1
 from stagetrace.operators.frames import join_null_safe, union_all
 from stagetrace.operators.ranges import RangeMatch, combine_totals
@@ -67,6 +67,17 @@ _LONG_FOLDER = "long"
 # For intervals that a load concerns without changing them. No later load looks there.
 _UNCHANGED_FOLDER = "unchanged"
 
+# From so many rows, or different clock hours, a load is a bulk load.
+_BULK_ROWS = 10_000
+_BULK_HOURS = 24
+
+
+def _is_bulk(load: Load) -> bool:
+    """Whether the state that `load` writes should be packed. That shapes its files, but no result."""
+    times = load.readings.selectExpr("sensor_time AS at").union(load.events.select("event_time"))
+    hours = times.selectExpr(hour_label("at")).take(_BULK_ROWS)
+    return len(hours) == _BULK_ROWS or len(set(hours)) >= _BULK_HOURS
+
 
 def _day_folder(time: str) -> str:
     return f"string({date_of(time)})"
@@ -101,10 +112,13 @@ def _signals(load: Load) -> DataFrame:
     Each names the `_folders` that hold its listeners.
     """
     products = load.events.selectExpr("equipment_id", "serial_no AS _serial", f"array({_SERIALS_FOLDER}) AS _folders")
-    machines = placed(load.readings).selectExpr(
+    periods = placed(load.readings).selectExpr(
+        "equipment_id", f"{_period('sensor_time')} AS period", f"{floor_time('sensor_time', HOUR_MS)} AS hour"
+    )
+    machines = periods.distinct().selectExpr(
         "equipment_id",
-        f"explode(array({_period('sensor_time')}, NULL)) AS _period",
-        f"array({hour_label('sensor_time')}, {_day_folder('sensor_time')}, '{_LONG_FOLDER}') AS _folders",
+        "explode(array(period, NULL)) AS _period",
+        f"array({hour_label('hour')}, {_day_folder('hour')}, '{_LONG_FOLDER}') AS _folders",
     )
     return union_all([products, machines]).distinct()
 
@@ -148,8 +162,9 @@ class Tracker(ABC):
         """Take in `load` and return the result rows that it adds or revises."""
         if number > self._intervals.version + 1:
             raise ValueError(f"Load {number} cannot be applied before load {self._intervals.version + 1}.")
-        with meanwhile(self.spark, lambda: self._readings.add(number, load.readings)):
-            self._revise_intervals(number, load)
+        packed = _is_bulk(load)
+        with meanwhile(self.spark, lambda: self._readings.add(number, load.readings, packed)):
+            self._revise_intervals(number, load, packed)
         return self._result(self._concerned_by(number), number, load.readings)
 
     @abstractmethod
@@ -168,17 +183,17 @@ class Tracker(ABC):
     def _result(self, state: DataFrame, number: int, readings: DataFrame) -> DataFrame:
         """The new result rows, given the state that load `number` concerns and the `readings` that it brought."""
 
-    def _revise_intervals(self, number: int, load: Load) -> None:
+    def _revise_intervals(self, number: int, load: Load, packed: bool) -> None:
         arrived = pair_events(load.events.where(IS_KNOWN_STAGE))
         if self._intervals.version == 0:
             state = self._first_state(arrived, load.readings).selectExpr("*", "false AS was_complete")
-            self._intervals.commit(number, _filed(state))
+            self._intervals.commit(number, _filed(state), packed=packed)
         elif self._intervals.version < number:
             with (
                 staged(self.spark, _signals(load)) as signals,
                 staged(self.spark, self._candidates(arrived, signals)) as candidates,
             ):
-                self._intervals.commit(number, _filed(self._next_state(candidates, load.readings)))
+                self._intervals.commit(number, _filed(self._next_state(candidates, load.readings)), packed=packed)
 
     def _concerned_by(self, number: int) -> DataFrame:
         """The state that load `number` wrote, each interval once."""

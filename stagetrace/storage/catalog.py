@@ -122,8 +122,9 @@ class WarehouseTable(_DescribedTable):
         )
         self._show_current_rows()
 
-    def _add_segment(self, rows: DataFrame, version: int, parent: int | None) -> None:
-        super()._add_segment(rows, version, parent)
+    def _add_segment(self, rows: DataFrame, version: int, parent: int | None, packed: bool) -> None:
+        # Spark's catalog needs a folder for each partition.
+        super()._add_segment(rows, version, parent, packed=False)
         self._show_current_rows()
 
     def _show_current_rows(self) -> None:

@@ -26,19 +26,19 @@ Range = tuple[int, int]
 
 
 class ReadingHistory:
-    """Readings in folders by hour, sorted by machine and time, with one version per load."""
+    """Readings in partitions by hour, sorted by machine and time, with one version per load."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.table = VersionedTable(spark, location, _SPEC)
 
-    def add(self, load_no: int, readings: DataFrame) -> None:
+    def add(self, load_no: int, readings: DataFrame, packed: bool = False) -> None:
         rows = placed(readings).selectExpr("*", _MACHINE_SLOT, f"{epoch_millis('sensor_time')} AS sensor_ms")
-        self.table.commit(load_no, rows)
+        self.table.commit(load_no, rows, packed=packed)
 
     def during(self, spans: DataFrame, start: str, end: str, up_to_load: int | None = None) -> DataFrame:
         """At least the readings of the machines of `spans` in the times that these cover.
 
-        Other hours' folders are not even listed, and Parquet's statistics skip the rest of an hour.
+        Files that hold only other hours are not even listed, and Parquet's statistics skip the rest of a file.
         """
         slots, ranges = _reach(spans, start, end)
         stored = self.table.stored_rows(wanted=lambda hour: _touches_hour(ranges, hour))

@@ -3,16 +3,20 @@
 A commit writes its rows, and the keys whose earlier rows they replace, into a new folder (a segment), and then a
 small record. Readers follow the records, so they never see half a commit. Nothing is rewritten or dropped unless
 `compact` or `expire` is called. One process writes a table at a time.
+
+A segment has a folder for each partition, unless it is packed. Then partitions share files, one for each writing task,
+and the record says which file holds which. That spares a commit over thousands of partitions as many tiny files.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stagetrace.functions.text import quote_text
 from stagetrace.operators.frames import union_all
 from stagetrace.storage.files import Files, new_folder
 
@@ -42,7 +46,10 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Commit:
-    """A segment's record. A compaction gets the next `number` but keeps the `version`."""
+    """A segment's record. A compaction gets the next `number` but keeps the `version`.
+
+    `packs` has the partitions in each file of a packed segment.
+    """
 
     number: int
     version: int
@@ -52,6 +59,7 @@ class Commit:
     segment: str
     partitions: list[str]
     summary: Mapping[str, Any]
+    packs: Mapping[str, list[str]] = field(default_factory=dict)
 
 
 class VersionedTable:
@@ -70,7 +78,7 @@ class VersionedTable:
     def version(self) -> int:
         return self.commits[-1].version if self.commits else 0
 
-    def commit(self, version: int, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+    def commit(self, version: int, rows: DataFrame, replaced: DataFrame | None = None, packed: bool = False) -> None:
         """Add `rows` as `version`, in place of all earlier rows with the keys of `replaced`, by default their own.
 
         Versions rise. One that the table has reached already is a repeated delivery and changes nothing.
@@ -85,7 +93,7 @@ class VersionedTable:
             kept = [name if name in keys else f"IF(kind = '', {name}, NULL) AS {name}" for name in self.columns]
             twice = changes.selectExpr("*", f"explode(array('', '{DELETES}')) AS kind")
             changes = twice.selectExpr(*kept, "concat(part, kind) AS part")
-        self._add_segment(changes.selectExpr("*", f"{version}L AS _version"), version, self.version or None)
+        self._add_segment(changes.selectExpr("*", f"{version}L AS _version"), version, self.version or None, packed)
 
     def read(self, version: int | None = None, wanted: Wanted = None) -> DataFrame:
         """The rows as of `version` (by default the current one). Partitions that are not `wanted` are not touched."""
@@ -95,7 +103,7 @@ class VersionedTable:
         """Like `read`, with the `_version` that brought each row."""
         commits = self.lineage(version)
         rows = self._scan(commits, wanted)
-        if not self._folders(commits, wanted, DELETES):
+        if not _partitions(commits, wanted, DELETES):
             return rows
         deletes = self._scan(commits, wanted, DELETES)
         return self.spark.sql(self._unreplaced("{rows}", "{deletes}"), rows=rows, deletes=deletes)
@@ -123,7 +131,7 @@ class VersionedTable:
         """Rewrite the current rows into few, well-sized files. Readers switch to them only once they are whole."""
         if len(self.lineage()) > 1:
             rows = self.stored_rows().selectExpr("*", f"string({self.spec.partition}) AS part").hint("rebalance")
-            self._add_segment(rows, self.version, self.commits[-1].parent)
+            self._add_segment(rows, self.version, self.commits[-1].parent, any(each.packs for each in self.lineage()))
 
     def expire(self, keep: int = 1) -> list[str]:
         """Give up all but the `keep` newest versions, and free the storage that only those others used.
@@ -154,34 +162,60 @@ class VersionedTable:
             ON {same_key} AND stored._version < gone._version
         """
 
-    def _add_segment(self, rows: DataFrame, version: int, parent: int | None) -> None:
+    def _add_segment(self, rows: DataFrame, version: int, parent: int | None, packed: bool) -> None:
         folder = new_folder(f"{self.location}/data/segment")
         if self.spec.partition != _UNDIVIDED:
             rows = rows.hint("rebalance", "part").sortWithinPartitions("part", *self.spec.sort_by)
-        rows.write.parquet(folder, partitionBy="part")
-        partitions = [name.removeprefix("part=") for name in self._files.names(folder)]
+        if packed:
+            packs = self._write_packs(rows, folder)
+            partitions = sorted({name for names in packs.values() for name in names})
+        else:
+            rows.write.parquet(folder, partitionBy="part")
+            packs, partitions = {}, [name.removeprefix("part=") for name in self._files.names(folder)]
         number = self.commits[-1].number + 1 if self.commits else 1
         now = max([datetime.now(UTC).isoformat(), *(last.committed_at for last in self.commits[-1:])])
         segment, summary = folder.rpartition("/")[2], self._summarize(folder, partitions)
-        commit = Commit(number, version, parent, now, version == self.version, segment, partitions, summary)
+        commit = Commit(number, version, parent, now, version == self.version, segment, partitions, summary, packs)
         self._files.create_json(f"{self.location}/commits/{_file_name(number)}", asdict(commit))
         self.commits.append(commit)
 
+    def _write_packs(self, rows: DataFrame, folder: str) -> dict[str, list[str]]:
+        """Write `rows` with their partition as a column, and find the partitions that each file got."""
+        rows.write.parquet(folder)
+        stored = self.spark.read.schema("part string").parquet(folder)
+        packs: dict[str, list[str]] = {}
+        for file, name in sorted(stored.select("_metadata.file_name", "part").distinct().collect()):
+            packs.setdefault(file, []).append(name)
+        return packs
+
     def _summarize(self, folder: str, partitions: list[str]) -> dict[str, Any]:
         """What a commit's record notes about its segment, beyond what reading it needs."""
         return {}
 
-    def _folders(self, commits: Sequence[Commit], wanted: Wanted, kind: str) -> list[str]:
-        return [
-            f"{self.location}/data/{commit.segment}/part={name}"
-            for commit in commits
-            for name in commit.partitions
-            if name.endswith(DELETES) == bool(kind) and (wanted is None or wanted(name.removesuffix(DELETES)))
-        ]
+    def _paths(self, commit: Commit, partitions: set[str]) -> list[str]:
+        """The folders or files in which a segment keeps those of `partitions` that it has."""
+        places = commit.packs or {f"part={name}": [name] for name in commit.partitions}
+        segment = f"{self.location}/data/{commit.segment}"
+        return [f"{segment}/{place}" for place, names in places.items() if not partitions.isdisjoint(names)]
 
     def _scan(self, commits: Sequence[Commit], wanted: Wanted = None, kind: str = "") -> DataFrame:
-        reader = self.spark.read.schema(f"{self.spec.schema}, _version bigint").option("recursiveFileLookup", True)
-        return reader.parquet(*self._folders(commits, wanted, kind))
+        partitions = _partitions(commits, wanted, kind)
+        paths = [path for commit in commits for path in self._paths(commit, partitions)]
+        reader = self.spark.read.schema(f"{self.spec.schema}, _version bigint, part string")
+        rows = reader.option("recursiveFileLookup", True).parquet(*paths)
+        packed = {name for commit in commits if commit.packs for name in commit.partitions}
+        if packed & partitions and packed - partitions:
+            # Only packs have this column. They are sorted by it, so Parquet's statistics skip the other partitions.
+            rows = rows.where(f"part IS NULL OR part IN ({', '.join(map(quote_text, sorted(packed & partitions)))})")
+        return rows.drop("part")
+
+
+def _partitions(commits: Sequence[Commit], wanted: Wanted, kind: str) -> set[str]:
+    return {
+        name
+        for name in {name for commit in commits for name in commit.partitions}
+        if name.endswith(DELETES) == bool(kind) and (wanted is None or wanted(name.removesuffix(DELETES)))
+    }
 
 
 def _file_name(*numbers: int) -> str:

@@ -1,5 +1,6 @@
 """Loads in any order and after any crash must add up to the batch result."""
 
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -108,3 +109,29 @@ def test_a_late_reading_adds_one_detail_row_and_reads_no_old_reading(spark, tmp_
     written = tracker.apply(2, loads[1]).select("serial_no", "temp")
     assert_same_rows(written, [("late reading", 32.0), ("late end", 30.0), ("late end", 40.0)])
     assert_same_rows(tracker.replaced(2), [("late end", "process_1", "m1")])
+
+
+def test_a_backlog_over_many_hours_is_kept_in_few_files_and_can_be_revised(spark, tmp_path, loads):
+    hours = [(datetime(2025, 1, 1) + timedelta(hours=count)).isoformat(timespec="hours") for count in range(200)]
+    bounds = {"start": "00:00", "end": "00:05"}
+    serials = {hour: hour for hour in hours} | {"2025-01-02T10": "late reading", "2025-01-03T10": "late end"}
+    tables = {
+        "process_events_raw": [
+            (0, serial, "process_1", kind, f"{hour}:{time}", "m1", None, None)
+            for hour, serial in serials.items()
+            for kind, time in bounds.items()
+        ],
+        "sensor_a_raw": [
+            (0, "A", f"{hour}:00:0{second}", temp, None, "m1", "RUNNING", None)
+            for hour in hours
+            for second, temp in ((5, 30.0), (7, 40.0))
+        ],
+    }
+    (backlog,) = PlantTables(spark, write_tables(tmp_path / "backlog", tables)).loads()
+    assert SummaryTracker(spark, str(tmp_path / "state")).apply(1, backlog).count() == 200
+    assert len(list(tmp_path.glob("state/**/*.parquet"))) <= 16
+
+    tracker = SummaryTracker(spark, str(tmp_path / "state"))
+    revised = tracker.apply(2, loads[1]).select(*PRODUCT_KEY, "avg_temp_a", "cnt_sensor_a")
+    assert_same_rows(revised, [("late reading", "m1", 31.0, 2), ("late end", "m1", 35.0, 2)])
+    assert_same_rows(tracker.former_rows(2).select("serial_no", "cnt_sensor_a"), [("late reading", 1), ("late end", 1)])

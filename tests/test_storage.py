@@ -55,6 +55,23 @@ def test_a_commit_replaces_all_rows_of_its_keys_once(spark, table, frame):
     assert_same_rows(reopened.read(), [("a", 1), ("", 2), (None, 3), ("b", 3), ("b", 4)])
 
 
+def test_packed_partitions_are_chosen_replaced_and_compacted_like_folders(spark, frame, tmp_path):
+    spec = TableSpec(SPEC.schema, SPEC.keys, partition="left(key, 1)")
+    table = VersionedTable(spark, str(tmp_path), spec)
+    table.commit(1, frame(("a1", 1), ("a2", 1), ("b1", 1), ("c1", 1)), packed=True)
+    table.commit(2, frame(("a1", 2), ("d1", 2)))
+    table.commit(3, frame(("b1", 3), ("a3", 3)), packed=True)
+    table.commit(4, frame(), packed=True)
+    opened = table.read(wanted="d".__eq__).inputFiles()
+    assert sorted(Path(file).parent.name for file in opened) == ["part=d", "part=d.deletes"]
+    for _ in range(2):
+        table = VersionedTable(spark, str(tmp_path), spec)
+        assert_same_rows(table.read(wanted="a".__eq__), [("a1", 2), ("a2", 1), ("a3", 3)])
+        assert_same_rows(table.read(), [("a1", 2), ("a2", 1), ("a3", 3), ("b1", 3), ("c1", 1), ("d1", 2)])
+        table.compact()
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_a_second_writer_is_refused(spark, table, frame):
     rival = VersionedTable(spark, table.location, SPEC)
     table.commit(3, frame())
